@@ -24,6 +24,11 @@ def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
     return materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
 
 
+def basket_count(members: DataFrame) -> int:
+    """The number of baskets that have an item."""
+    return members.select("basket").distinct().count()
+
+
 def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     """(`item`, `baskets`) for the items that are in at least `min_baskets` baskets."""
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))

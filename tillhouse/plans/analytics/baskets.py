@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import date_or_unknown, key_or_unknown
 from tillhouse.functions.measures import money_total, total
-from tillhouse.operators.baskets import basket_members, frequent_pairs, frequent_sets
+from tillhouse.operators.baskets import basket_count, basket_members, frequent_pairs, frequent_sets
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import with_sale_date
@@ -16,10 +16,6 @@ def _ticket_items(lines: DataFrame) -> DataFrame:
     return basket_members(lines, "ss_ticket_number", "ss_item_sk")
 
 
-def _basket_count(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()
-
-
 def summarise_tickets(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per ticket of raw lines. Where its lines disagree, the smallest key or date stands."""
     return (
@@ -46,14 +42,14 @@ def pair_affinities(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
         frequent_pairs(members, min_baskets)
         .withColumn("confidence_ab", F.col("pair_baskets") / F.col("a_baskets"))
         .withColumn("confidence_ba", F.col("pair_baskets") / F.col("b_baskets"))
-        .withColumn("lift", F.col("confidence_ab") * _basket_count(members) / F.col("b_baskets"))
+        .withColumn("lift", F.col("confidence_ab") * basket_count(members) / F.col("b_baskets"))
     )
 
 
 def common_itemsets(lines: DataFrame, min_baskets: int = 5, one_in: int = 1000, max_items: int = 4) -> DataFrame:
     """The sets of items that are on at least `min_baskets` tickets and on one ticket in `one_in`."""
     members = _ticket_items(lines)
-    baskets = _basket_count(members)
+    baskets = basket_count(members)
     needed = max(min_baskets, (baskets + one_in - 1) // one_in)
     return frequent_sets(members, needed, max_items).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("itemset"),
