@@ -24,6 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"A lookup is one of {LOOKUP_JOINS}, not '{how}'")
+    if not fits_broadcast(table):
+        # Estimates for joins and aggregates are far too high. Storing the table tells its true size.
+        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = None if rows.isStreaming else materialize(_hot_keys(rows, key))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY, days_between, moving_averages, on_calendar
-from tillhouse.plans.incremental.deliveries import pending_rows
+from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
 from tillhouse.plans.incremental.fact import STORE_DAY, change_log, load_fact, merge_tickets, stored_fact
 from tillhouse.plans.star import STORE
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA
@@ -26,8 +26,10 @@ from tillhouse.sources.versioned import VersionedTable, by_period
 ROLLUP_SCHEMA = {**STORE_DAILY.schema(FACT_SCHEMA), "is_restated": "boolean"}
 
 
-def _touched_since(table: VersionedTable, folder: str) -> DataFrame:
-    return pending_rows(change_log(table.spark, folder).read(), table).select(*STORE_DAY)
+def _touched_between(table: VersionedTable, source: VersionedTable, folder: str) -> DataFrame:
+    """The store-days touched by the deliveries that `source` reflects and `table` doesn't."""
+    pending = pending_rows(change_log(table.spark, folder).read(), table)
+    return pending.where(F.col(DELIVERY) <= source.progress).select(*STORE_DAY)
 
 
 def refresh_store_rollup(spark: SparkSession, folder: str) -> VersionedTable:
@@ -44,7 +46,7 @@ def refresh_store_rollup(spark: SparkSession, folder: str) -> VersionedTable:
         # Store-days that deliveries have touched so far are marked by the refresh below.
         rollup.commit(roll_up(fact.read(), STORE_DAILY).withColumn("is_restated", F.lit(False)))
     if rollup.progress != fact.progress:
-        touched = _touched_since(rollup, folder)
+        touched = _touched_between(rollup, fact, folder)
         rows = fact.read(fact.partitions_of(touched)).join(touched, list(STORE_DAY), "left_semi")
         restated = roll_up(rows, STORE_DAILY).withColumn("is_restated", F.lit(True))
         rollup.upsert(restated, STORE_DAY, fact.progress, stale=touched)
@@ -60,7 +62,8 @@ def refresh_store_series(calendar: DataFrame, folder: str) -> VersionedTable:
     if not series.exists:
         series.commit(quantity_series(means, calendar, store), progress=rollup.progress)
     if series.progress != rollup.progress:
-        days = materialize(_days_to_read(_touched_since(series, folder), series.read(), means, _reach(calendar)))
+        touched = _touched_between(series, rollup, folder)
+        days = materialize(_days_to_read(touched, series.read(), means, _reach(calendar)))
         values = on_calendar(days.where("in_range"), calendar).join(means, list(STORE_DAY), "left")
         recomputed = moving_averages(values.fillna(0, DAILY_MEAN), store, DAILY_MEAN, WINDOW_ROWS)
         rows = recomputed.where("is_stale").select(*STORE_SERIES_SCHEMA)

@@ -15,12 +15,13 @@ def pending_rows(rows: DataFrame, table: VersionedTable) -> DataFrame:
     return rows if table.progress is None else rows.where(F.col(DELIVERY) > table.progress)
 
 
-def delivery_numbers(rows: DataFrame) -> list[int]:
-    """The numbers of the deliveries that the rows came in, ascending."""
-    return sorted(row[0] for row in rows.select(DELIVERY).distinct().collect())
-
-
 def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each delivery's number and rows, in order."""
-    for number in delivery_numbers(rows):
+    for (number,) in sorted(rows.select(DELIVERY).distinct().collect()):
         yield number, rows.where(F.col(DELIVERY) == number)
+
+
+def pending_deliveries(rows: DataFrame, table: VersionedTable) -> Iterator[tuple[int, DataFrame, list[str]]]:
+    """Each delivery that the table doesn't reflect, in order: its number, its rows and their partitions."""
+    for number, partitions in table.partitions_by(pending_rows(rows, table), DELIVERY).items():
+        yield number, rows.where(F.col(DELIVERY) == number), partitions

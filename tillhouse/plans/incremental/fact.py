@@ -1,11 +1,11 @@
 """Merging new, late and corrected tickets into the stored sales fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.series import DAY
-from tillhouse.plans.incremental.deliveries import DELIVERY, delivery_numbers, pending_rows
+from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
 from tillhouse.plans.incremental.keys import key_tables
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
@@ -40,32 +40,44 @@ def load_fact(raw: RawLayer, folder: str) -> VersionedTable:
 def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: bool = False) -> VersionedTable:
     """Let each delivered ticket replace all stored rows with its number, whatever their dates.
 
-    Deliveries are committed one at a time. With `catch_up`, all that are pending go into one
-    commit, which gives the same table and rewrites each partition only once.
+    Deliveries are committed one at a time, each rewriting only the months that gain or lose rows.
+    With `catch_up`, all that are pending go into one commit, which gives the same table.
     """
     fact, log = load_fact(raw, folder), change_log(raw.spark, folder)
     pending = pending_rows(deliveries, fact)
-    numbers = delivery_numbers(pending)
-    if numbers:
-        delivered = materialize(to_fact(pending, raw, key_tables(raw, folder)))
-        for number in numbers[-1:] if catch_up else numbers:
-            _merge(fact, log, pending_rows(delivered, fact).where(F.col(DELIVERY) <= number), number)
+    if pending.isEmpty():
+        return fact
+    delivered = materialize(to_fact(pending, raw, key_tables(raw, folder)))
+
+    # The log is written first: after a stop it may name a store-day twice, but it never misses one.
+    log.commit(_touched_store_days(fact.read(), delivered))
+    months = fact.partitions_by(log.last_written(), DELIVERY)
+    if catch_up:
+        months = {max(months): set().union(*months.values())}
+    for number, touched in months.items():
+        rows = pending_rows(delivered, fact).where(F.col(DELIVERY) <= number)
+        kept = lookup(fact.read(touched), rows.select(TICKET), TICKET, "left_anti")
+        current = _latest_delivered(rows) if catch_up else rows
+        fact.commit(kept.unionByName(current.drop(DELIVERY)), touched, number)
     return fact
 
 
-def _merge(fact: VersionedTable, log: VersionedTable, delivered: DataFrame, number: int) -> None:
-    tickets = delivered.groupBy(TICKET).agg(F.max(DELIVERY).alias("latest"))
+def _touched_store_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each delivery, the store-days of its rows and of the rows that they replace.
+
+    A corrected ticket may lie in any month, but one scan of three columns serves all deliveries.
+    """
+    columns = (TICKET, *STORE_DAY)
+    previous = F.lag(DELIVERY).over(Window.partitionBy(TICKET).orderBy(DELIVERY))
+    arrivals = delivered.select(TICKET, DELIVERY).distinct().withColumn("replaces", previous)
+    placed = stored.select(*columns, F.lit(None).alias("came_in")).union(delivered.select(*columns, DELIVERY))
+    replaced = lookup(placed, arrivals, TICKET, "inner").where(F.col("came_in").eqNullSafe(F.col("replaces")))
+    return replaced.select(*CHANGE_LOG_SCHEMA).union(delivered.select(*CHANGE_LOG_SCHEMA)).distinct()
 
-    # A corrected ticket may lie in any partition, but finding it reads just three columns. The log
-    # is written first: after a stop it may name a day too often, but it never misses one.
-    replaced = lookup(fact.read().select(TICKET, *STORE_DAY), delivered.select(TICKET), TICKET, "left_semi")
-    touched = replaced.select(*STORE_DAY).union(delivered.select(*STORE_DAY)).distinct()
-    log.commit(touched.withColumn(DELIVERY, F.lit(number)))
 
-    months = fact.partitions_of(log.last_written())
-    kept = lookup(fact.read(months), delivered.select(TICKET), TICKET, "left_anti")
-    current = lookup(delivered, tickets, TICKET, "inner").where(F.col(DELIVERY) == F.col("latest"))
-    fact.commit(kept.unionByName(current.select(*FACT_SCHEMA)), months, number)
+def _latest_delivered(delivered: DataFrame) -> DataFrame:
+    latest = delivered.groupBy(TICKET).agg(F.max(DELIVERY).alias("latest"))
+    return lookup(delivered, latest, TICKET, "inner").where(F.col(DELIVERY) == F.col("latest")).drop("latest")
 
 
 def fact_upsert_deliveries(spark: SparkSession, location: str) -> DataFrame:

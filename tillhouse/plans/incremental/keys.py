@@ -21,10 +21,12 @@ def attribute_keys(attribute: Attribute, members: DataFrame, folder: str) -> Dat
     spark = members.sparkSession
     table = VersionedTable(spark, files.join(folder, attribute.table), attribute.schema)
     texts = members.select(attribute.column).union(spark.range(1).select(F.lit(UNKNOWN))).toDF(attribute.label)
-    added = extend_keys(table.read(), texts, attribute.label, attribute.label_key)
-    if not table.exists or not added.isEmpty():
-        table.commit(added)
-    return table.read()
+    if not table.exists:
+        table.commit(assign_keys(texts, attribute.label, attribute.label_key))
+    elif not texts.dropna().join(table.read(), attribute.label, "left_anti").isEmpty():
+        table.commit(extend_keys(table.read(), texts, attribute.label, attribute.label_key))
+    # The texts are unique already. Saying so lets Spark see that a join to them adds no rows.
+    return table.read().dropDuplicates([attribute.label])
 
 
 def key_tables(raw: RawLayer, folder: str) -> KeyTables:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.versions import close_versions, keep_greatest
-from tillhouse.plans.incremental.deliveries import DELIVERY, each_delivery, pending_rows
+from tillhouse.plans.incremental.deliveries import DELIVERY, pending_deliveries
 from tillhouse.sources import files
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import DELIVERY_SCHEMAS
@@ -37,8 +37,7 @@ def upsert_customers(customers: DataFrame, deliveries: DataFrame, folder: str) -
     table = VersionedTable(customers.sparkSession, location, CUSTOMER_SCHEMA, by_hash(key, BUCKETS))
     if not table.exists:
         table.commit(customers.withColumns({DELIVERY: F.lit(0), "change_type": F.lit("kept")}))
-    for number, rows in each_delivery(pending_rows(deliveries, table)):
-        buckets = table.partitions_of(rows)
+    for number, rows, buckets in pending_deliveries(deliveries, table):
         stored, delivered_keys = table.read(buckets), rows.select(key)
         extracted = stored.where(F.col("change_type") != "inserted").select(key, F.lit("updated").alias("change_type"))
         updated = lookup(extracted, delivered_keys, key, "left_semi").distinct()
@@ -68,8 +67,7 @@ def merge_item_history(items: DataFrame, deliveries: DataFrame, folder: str) ->
     table = VersionedTable(items.sparkSession, location, HISTORY_SCHEMA, by_hash(key, BUCKETS))
     if not table.exists:
         table.commit(seamless_history(_dated_versions(items.withColumn(DELIVERY, F.lit(0)))))
-    for number, rows in each_delivery(pending_rows(_dated_versions(deliveries), table)):
-        buckets = table.partitions_of(rows)
+    for number, rows, buckets in pending_deliveries(_dated_versions(deliveries), table):
         stored, products = table.read(buckets), rows.select(key)
         revised = seamless_history(lookup(stored, products, key, "left_semi").drop("is_current").unionByName(rows))
         table.commit(lookup(stored, products, key, "left_anti").unionByName(revised), buckets, number)

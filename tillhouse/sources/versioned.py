@@ -118,6 +118,10 @@ class VersionedTable:
         """The names of the partitions that these rows belong to."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
+    def partitions_by(self, rows: DataFrame, column: str) -> dict[int, list[str]]:
+        """Like `partitions_of` for each value of a column with few values, in their order."""
+        return dict(sorted(rows.groupBy(column).agg(F.collect_set(self._partition)).collect()))
+
     def commit(
         self,
         rows: DataFrame,
