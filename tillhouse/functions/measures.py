@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import quoted
-
 MONEY = "decimal(7,2)"
 MONEY_TOTAL = "decimal(17,2)"
 MONEY_MEAN = "decimal(11,6)"
@@ -20,16 +18,12 @@ def money_total(column: Column | str) -> Column:
     return total(column).cast(MONEY_TOTAL)
 
 
-def money_mean(total_column: str, count_column: str) -> Column:
+def money_mean(amount: Column, count: Column) -> Column:
     """A money total over a positive count, exact to six places with ties away from zero.
 
-    Spark's `avg` takes narrow decimals through doubles, which can round a tie the wrong way, and
-    decimal division is several times slower than the long division on cents that is used here.
+    Spark's `avg` takes narrow decimals through doubles, which can round a tie the wrong way.
     """
-    cents, count = f"CAST({quoted(total_column)} * 100 AS BIGINT)", quoted(count_column)
-    rounded_rest = f"({cents} % {count} * 20000 + IF({cents} < 0, -{count}, {count})) DIV (2 * {count})"
-    millionths = f"({cents} DIV {count}) * 10000 + {rounded_rest}"
-    return F.expr(f"CAST(CAST({millionths} AS DECIMAL(11,0)) * 0.000001 AS {MONEY_MEAN})")
+    return (amount / count).cast(MONEY_MEAN)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

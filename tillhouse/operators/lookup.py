@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import fits_broadcast
+from tillhouse.sources.sizes import fits_broadcast, is_plain_scan
 
 # Hot keys are spotted in a sample. The sample decides where rows go, never which rows match.
 HOT_KEY_SAMPLE = 0.01
@@ -24,9 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"A lookup is one of {LOOKUP_JOINS}, not '{how}'")
-    if not fits_broadcast(table):
-        # Estimates for joins and aggregates are far too high. Storing the table tells its true size.
-        table = materialize(table)
+    table = measured(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = None if rows.isStreaming else materialize(_hot_keys(rows, key))
@@ -47,6 +45,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     )
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table, stored first if only that can tell whether it is small enough to broadcast.
+
+    Spark's estimates for filters, joins and aggregates are far too high.
+    """
+    return table if fits_broadcast(table) or is_plain_scan(table) else materialize(table)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """Keys that fill over half a shuffle partition, so fewer than two per partition in all."""
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()

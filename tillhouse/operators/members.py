@@ -1,23 +1,25 @@
 """Dividing a dimension into the members that facts refer to and those that they don't."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.defaults import key_or_unknown
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 
 
-def _referenced_keys(facts: DataFrame, fact_key: str, key: str) -> DataFrame:
-    return facts.select(key_or_unknown(fact_key).alias(key)).distinct()
+def referenced_members(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every member row with one of the distinct `keys`, and a row of nulls for each key that has none."""
+    keys, (key,) = measured(keys), keys.columns
+    missing = keys.join(members.select(key).distinct(), key, "left_anti")
+    held = lookup(members, keys, key, "left_semi").select(*members.columns)
+    return held.unionByName(missing, allowMissingColumns=True)
 
 
-def referenced_members(members: DataFrame, key: str, facts: DataFrame, fact_key: str) -> DataFrame:
-    """Every member row that facts refer to, and a row of nulls for each key that has none.
+def unreferenced_members(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every member row that has none of the `keys`, which includes all rows with a null key."""
+    (key,) = keys.columns
+    return lookup(members, keys, key, "left_anti").select(*members.columns)
 
-    A null in `fact_key` refers to -1. Facts are reduced to their distinct keys before the shuffle.
-    """
-    return _referenced_keys(facts, fact_key, key).join(members, key, "left").select(*members.columns)
 
-
-def unreferenced_members(members: DataFrame, key: str, facts: DataFrame, fact_key: str) -> DataFrame:
-    """Every member row that no fact refers to, which includes all rows with a null key."""
-    return lookup(members, _referenced_keys(facts, fact_key, key), key, "left_anti")
+def repeated_keys(members: DataFrame, key: str, name: str) -> DataFrame:
+    """The non-null keys that several member rows have, with the number of those rows as `name`."""
+    return members.dropna(subset=key).groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)

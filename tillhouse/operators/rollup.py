@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY, MONEY_MEAN, MONEY_TOTAL, money_mean
+from tillhouse.functions.measures import MONEY, MONEY_MEAN, MONEY_TOTAL, money_mean, total
 from tillhouse.sources.parquet import Schema
 
 
@@ -52,11 +52,13 @@ def roll_up(rows: DataFrame, spec: RollupSpec) -> DataFrame:
 
     Several distinct counts in one aggregation would make Spark shuffle every sum once per distinct
     value. Here sums are combined before their shuffle, and only narrow rows are shuffled for the
-    distinct counts, by group and value, so a group of any size is spread over all tasks. Both
-    halves end up partitioned by group and are joined in place.
+    distinct counts, by group and value, so a group of any size is spread over all tasks. A distinct
+    count is then the group's rows less its repeats, so values that occur once travel no further.
     """
-    counts = count_distinct_values(distinct_values(rows, spec), spec)
-    return with_means(sum_measures(rows, spec).join(counts, list(spec.group), "left"), spec)
+    repeated = _values(rows, spec).groupBy(*spec.group, "position", "value").count().where(F.col("count") > 1)
+    repeats = _total_by_position(repeated, spec, F.col("count") - 1)
+    counts = {name: F.col(spec.count_column) - F.zeroifnull(name) for name in spec.distinct_columns}
+    return with_means(sum_measures(rows, spec).join(repeats, list(spec.group), "left").withColumns(counts), spec)
 
 
 def sum_measures(rows: DataFrame, spec: RollupSpec) -> DataFrame:
@@ -67,17 +69,24 @@ def sum_measures(rows: DataFrame, spec: RollupSpec) -> DataFrame:
 
 def distinct_values(rows: DataFrame, spec: RollupSpec) -> DataFrame:
     """One row per group, `position` of a column in `spec.distinct` and `value` of that column."""
-    values = F.posexplode(F.array(*spec.distinct)).alias("position", "value")
-    return rows.select(*spec.group, values).distinct()
+    return _values(rows, spec).distinct()
 
 
 def count_distinct_values(values: DataFrame, spec: RollupSpec) -> DataFrame:
     """The distinct counts of each group, from rows as `distinct_values` gives them."""
-    counts = [
-        F.count_if(F.col("position") == position).alias(column)
-        for position, column in enumerate(spec.distinct_columns)
+    return _total_by_position(values, spec, F.lit(1))
+
+
+def _values(rows: DataFrame, spec: RollupSpec) -> DataFrame:
+    return rows.select(*spec.group, F.posexplode(F.array(*spec.distinct)).alias("position", "value"))
+
+
+def _total_by_position(values: DataFrame, spec: RollupSpec, amount: Column) -> DataFrame:
+    totals = [
+        total(F.when(F.col("position") == position, amount)).alias(name)
+        for position, name in enumerate(spec.distinct_columns)
     ]
-    return values.groupBy(*spec.group).agg(*counts)
+    return values.groupBy(*spec.group).agg(*totals)
 
 
 def add_up(parts: Sequence[DataFrame], spec: RollupSpec) -> DataFrame:
@@ -94,12 +103,9 @@ def add_up(parts: Sequence[DataFrame], spec: RollupSpec) -> DataFrame:
 
 def with_means(totals: DataFrame, spec: RollupSpec) -> DataFrame:
     """Complete a rollup from its counts and sums."""
-    types = dict(totals.dtypes)
+    types, count = dict(totals.dtypes), F.col(spec.count_column)
     means = []
     for name, column in zip(spec.measures, spec.sum_columns):
-        if types[column] == MONEY_TOTAL:
-            mean = money_mean(column, spec.count_column)
-        else:
-            mean = F.col(column) / F.col(spec.count_column)
+        mean = money_mean(F.col(column), count) if types[column] == MONEY_TOTAL else F.col(column) / count
         means.append(mean.alias(f"avg_{name}"))
     return totals.select(*spec.group, spec.count_column, *spec.distinct_columns, *spec.sum_columns, *means)

@@ -10,8 +10,8 @@ from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import dated_lines, product_names
-from tillhouse.plans.warehouse.fact import fact_lines
+from tillhouse.plans.star import clean_lines, dated_lines, product_names
+from tillhouse.plans.warehouse.fact import with_attributes
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
@@ -107,7 +107,8 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 
 def category_geography_subtotals(spark: SparkSession, location: str) -> DataFrame:
     """Yearly sales by category and by country and city, with subtotals."""
-    return geography_subtotals(fact_lines(RawLayer(spark, location)))
+    raw = RawLayer(spark, location)
+    return geography_subtotals(with_attributes(clean_lines(raw.sales, raw.calendar), raw))
 
 
 def top_products_per_store_quarter(spark: SparkSession, location: str) -> DataFrame:
@@ -125,7 +126,7 @@ def top_products_per_store_quarter(spark: SparkSession, location: str) -> DataFr
 def category_day_type_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each category's daily units on holidays, days after them and weekends, against weekdays."""
     raw = RawLayer(spark, location)
-    return sales_by_day_type(fact_lines(raw), raw.calendar)
+    return sales_by_day_type(with_attributes(clean_lines(raw.sales, raw.calendar), raw), raw.calendar)
 
 
 def item_abc_classes(spark: SparkSession, location: str) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.cleaning import fill_nulls
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.incremental.deliveries import DELIVERY
 from tillhouse.plans.incremental.fact import load_fact, stored_fact
 from tillhouse.plans.incremental.keys import attribute_keys
 from tillhouse.plans.incremental.members import BUCKETS
 from tillhouse.plans.star import ITEM
-from tillhouse.plans.warehouse.dimensions import CATEGORY, conformed, with_generated_keys
+from tillhouse.plans.warehouse.dimensions import CATEGORY, conformed
 from tillhouse.plans.warehouse.tables import REPORTING_SCHEMAS
 from tillhouse.sources import files
 from tillhouse.sources.raw import RawLayer
@@ -30,9 +29,9 @@ def stored_items(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, files.join(folder, ITEM.warehouse_name), ITEM_SCHEMA, by_hash(ITEM.key, BUCKETS))
 
 
-def _with_category_keys(items: DataFrame, origin: str, folder: str) -> DataFrame:
+def _dimension_rows(items: DataFrame, sold: DataFrame, origin: str, folder: str) -> DataFrame:
     keys = {CATEGORY: attribute_keys(CATEGORY, items, folder)}
-    return with_generated_keys(ITEM, items, keys).withColumn(ORIGIN, F.lit(origin))
+    return conformed(ITEM, items.withColumn(ORIGIN, F.lit(origin)), sold, keys)
 
 
 def repair_late_items(raw: RawLayer, deliveries: DataFrame, folder: str) -> VersionedTable:
@@ -42,15 +41,13 @@ def repair_late_items(raw: RawLayer, deliveries: DataFrame, folder: str) -> Vers
     """
     fact, items = load_fact(raw, folder), stored_items(raw.spark, folder)
     if not items.exists or items.progress != fact.progress:
-        sold = fact.read().select(ITEM.line_key).distinct()
-        newly_sold = sold.join(ITEM.by_line_key(items.read()), ITEM.line_key, "left_anti")
-        members = _with_category_keys(raw.items, EXTRACTED, folder)
-        items.commit(conformed(ITEM, members, newly_sold), progress=fact.progress)
+        newly_sold = ITEM.sold_keys(fact.read()).join(items.read().select(ITEM.key).distinct(), ITEM.key, "left_anti")
+        items.commit(_dimension_rows(raw.items, newly_sold, EXTRACTED, folder), progress=fact.progress)
 
     placeholders = items.read().where(~F.col(ORIGIN).isin(EXTRACTED, DELIVERED))
     late = materialize(deliveries.drop(DELIVERY).distinct().join(placeholders, ITEM.key, "left_semi"))
     if not late.isEmpty():
-        rows = fill_nulls(_with_category_keys(late, DELIVERED, folder), [CATEGORY.key])
+        rows = _dimension_rows(late, late.select(ITEM.key), DELIVERED, folder)
         items.upsert(rows, [ITEM.key], stale=late)
     _restate_categories(fact, items.read().where(F.col(ORIGIN) == DELIVERED))
     return items

@@ -1,6 +1,7 @@
 """Are dimension keys unique, and do sale lines find the members that they refer to?"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from tillhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-PRIMARY_KEYS = {CUSTOMER: CUSTOMER.key, DATE: "d_date_id", ITEM: ITEM.key, STORE: STORE.key}
+PRIMARY_KEYS = ((CUSTOMER, CUSTOMER.key), (DATE, "d_date_id"), (ITEM, ITEM.key), (STORE, STORE.key))
+
+# A day is identified by its business id, but sale lines find it by its surrogate key.
+BUILD_KEYS = (*PRIMARY_KEYS, (DATE, DATE.key))
 
 
 class DuplicateKeyError(ValueError):
@@ -26,14 +30,14 @@ def key_uniqueness(table: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
 
 
-def check_primary_keys(raw: RawLayer, strict: bool = False) -> DataFrame:
+def check_keys(raw: RawLayer, keys: Sequence[tuple[Dimension, str]], strict: bool = False) -> DataFrame:
     """Report on each dimension's key and log a warning for each that fails; raise only if `strict`."""
     report = materialize(
         union_all(
             key_uniqueness(raw.read(dimension.table), key).select(
                 F.lit(dimension.raw_name).alias("table_name"), F.lit(key).alias("key_column"), "*"
             )
-            for dimension, key in PRIMARY_KEYS.items()
+            for dimension, key in keys
         )
     )
     problems = [
@@ -69,7 +73,7 @@ def reference_counts(dimension: Dimension, members: DataFrame, lines: DataFrame)
     )
 
 
-def repeated_keys(dimension: Dimension, members: DataFrame, lines: DataFrame) -> DataFrame:
+def key_conflicts(dimension: Dimension, members: DataFrame, lines: DataFrame) -> DataFrame:
     """The keys held by several members: how many rows, how many different ones, and how many lines."""
     copies = members.where(F.col(dimension.key).isNotNull()).groupBy(*members.columns).count()
     repeated = (
@@ -87,7 +91,7 @@ def repeated_keys(dimension: Dimension, members: DataFrame, lines: DataFrame) ->
 
 def pk_check(spark: SparkSession, location: str) -> DataFrame:
     """Whether each raw dimension's key is unique. Failures are logged and don't stop the run."""
-    return check_primary_keys(RawLayer(spark, location))
+    return check_keys(RawLayer(spark, location), PRIMARY_KEYS)
 
 
 def foreign_key_report(spark: SparkSession, location: str) -> DataFrame:
@@ -102,5 +106,5 @@ def duplicate_key_report(spark: SparkSession, location: str) -> DataFrame:
     """The repeated customer, item and store keys behind a failed key check."""
     raw = RawLayer(spark, location)
     return union_all(
-        repeated_keys(dimension, raw.read(dimension.table), raw.sales) for dimension in NAMED_DIMENSIONS
+        key_conflicts(dimension, raw.read(dimension.table), raw.sales) for dimension in NAMED_DIMENSIONS
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.defaults import UNKNOWN
 from tillhouse.operators.cleaning import fill_nulls
 from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension, filled_lines
-from tillhouse.plans.warehouse.fact import with_attributes
+from tillhouse.plans.warehouse.fact import with_copies
 from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, Warehouse
 from tillhouse.sources.raw import RawLayer
 
@@ -107,22 +107,31 @@ QUESTIONS: dict[str, Question] = {
 }
 
 
+def _member_units(dimension: Dimension, sold: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    """Join each key's `units` to its members. Copies of a member are counted first, and multiply its units."""
+    key, names = dimension.line_key, dimension.names
+    copies = dimension.by_line_key(members, *names).groupBy(key, *names).count()
+    return sold.join(copies, key, how).withColumn("units", F.col("units") * F.coalesce("count", F.lit(1)))
+
+
 def ask_warehouse(question: Question, warehouse: Warehouse) -> DataFrame:
-    """Answer from a stored daily rollup and dimension."""
+    """Answer from a stored daily rollup and dimension.
+
+    If the dimension has unknown members but the rollup has lost all their rows, their total is null.
+    """
     dimension = question.dimension
     rollup = warehouse.read(ROLLUP_TABLES[dimension])
     sold = rollup.groupBy(dimension.line_key).agg(F.sum("sum_ss_quantity").alias("units"))
-    members = dimension.by_line_key(warehouse.read(dimension.warehouse_name), *dimension.names)
-    return question.answer(sold.join(members, dimension.line_key))
+    how = "right" if isinstance(question, UnknownTotal) else "inner"
+    return question.answer(_member_units(dimension, sold, warehouse.read(dimension.warehouse_name), how))
 
 
 def ask_raw(question: Question, raw: RawLayer) -> DataFrame:
     """Give the warehouse's answer without building it, in one narrow scan of the raw lines."""
     dimension = question.dimension
-    lines = with_attributes(filled_lines(raw.sales), raw)
-    sold = lines.groupBy(dimension.line_key).agg(F.sum("ss_quantity").alias("units"))
-    members = dimension.by_line_key(raw.read(dimension.table), *dimension.names)
-    return question.answer(fill_nulls(sold.join(members, dimension.line_key, "left")))
+    lines = with_copies(filled_lines(raw.sales), raw)
+    sold = lines.groupBy(dimension.line_key).agg(F.sum(F.col("ss_quantity") * F.col("copies")).alias("units"))
+    return question.answer(fill_nulls(_member_units(dimension, sold, raw.read(dimension.table), "left")))
 
 
 def top_products(spark: SparkSession, location: str) -> DataFrame:

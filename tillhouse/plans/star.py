@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.defaults import date_or_unknown, is_unknown
+from tillhouse.functions.defaults import date_or_unknown, is_unknown, key_or_unknown
 from tillhouse.operators.cleaning import fill_nulls
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.series import DAY
@@ -31,6 +31,15 @@ class Dimension:
         """The dimension's table in the warehouse."""
         return f"d_{self.table}"
 
+    @property
+    def audit_name(self) -> str:
+        """The warehouse's table of the members without sales."""
+        return f"d_{self.table}_invalid"
+
+    def sold_keys(self, sales: DataFrame) -> DataFrame:
+        """The distinct keys that raw lines, fact rows or rollup rows refer to; null refers to -1."""
+        return sales.select(key_or_unknown(self.line_key).alias(self.key)).distinct()
+
     def by_line_key(self, members: DataFrame, *columns: str) -> DataFrame:
         """The members' `columns`, with their key named as it is on sale lines."""
         return members.select(F.col(self.key).alias(self.line_key), *columns)

@@ -1,28 +1,23 @@
 """The job that builds the whole warehouse from the raw extract.
 
-The raw sale lines are read once. Each later step reads the smallest table already written that has
-what it needs, so nothing large is computed twice and a lost executor sets back one step at most.
+The fact, each rollup and each dimension is a step of its own that reads just the raw columns it
+needs. Steps don't wait for each other: generated keys depend on the raw members alone, so they agree
+in all tables. Within a step, smaller tables are derived from the larger ones already written.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.members import unreferenced_members
 from tillhouse.operators.rollup import roll_up
-from tillhouse.plans.quality.keys import check_primary_keys
-from tillhouse.plans.star import CUSTOMER, DATE, ITEM, STORE
-from tillhouse.plans.warehouse.dimensions import (
-    CATEGORY,
-    CITY,
-    COUNTRY,
-    attribute_dimension,
-    audited,
-    conformed,
-    customer_dimension,
-    with_generated_keys,
-)
-from tillhouse.plans.warehouse.fact import to_fact
+from tillhouse.plans.quality.keys import BUILD_KEYS, check_keys
+from tillhouse.plans.star import DIMENSIONS, STORE, Dimension
+from tillhouse.plans.warehouse.dimensions import attribute_dimension, attributes_of, conformed
+from tillhouse.plans.warehouse.fact import fact_lines, to_fact
 from tillhouse.plans.warehouse.moving_averages import quantity_series
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import (
@@ -32,10 +27,10 @@ from tillhouse.plans.warehouse.tables import (
     WAREHOUSE_SCHEMAS,
     Warehouse,
 )
-from tillhouse.session import run_concurrently
+from tillhouse.session import run_concurrently, run_together
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import EXTRACT_SCHEMAS
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 UNITS_COLUMNS = {FACT_TABLE: "ss_quantity", **dict.fromkeys(ROLLUP_TABLES.values(), "sum_ss_quantity")}
 
@@ -49,45 +44,43 @@ def build_warehouse(
     keeps undated lines out of the stores' daily series.
     """
     run_concurrently(raw.spark, raw.require_columns, EXTRACT_SCHEMAS)
-    check_primary_keys(raw, strict_keys)
-    write_fact(raw, warehouse)
-    write_rollups(warehouse)
-    write_dimensions_and_series(raw, warehouse, skip_undated)
+    steps = [
+        partial(write_fact, raw, warehouse),
+        partial(write_store_rollup_and_series, raw, warehouse, skip_undated),
+        *(partial(write_rollup, dimension, raw, warehouse) for dimension in DAILY_ROLLUPS if dimension != STORE),
+        *(partial(write_dimension, dimension, raw, warehouse) for dimension in DIMENSIONS),
+    ]
+    if strict_keys:
+        check_keys(raw, BUILD_KEYS, strict=True)
+    else:
+        steps.append(partial(check_keys, raw, BUILD_KEYS))
+    run_together(raw.spark, *steps)
 
 
 def write_fact(raw: RawLayer, warehouse: Warehouse) -> None:
-    """First step: the sales fact, from the raw tables."""
-    warehouse.write({FACT_TABLE: to_fact(raw.sales, raw)})
-
-
-def write_rollups(warehouse: Warehouse) -> None:
-    """Second step: the three daily rollups, from the stored fact."""
-    fact = warehouse.read(FACT_TABLE)
-    warehouse.write({ROLLUP_TABLES[dimension]: roll_up(fact, spec) for dimension, spec in DAILY_ROLLUPS.items()})
-
-
-def write_dimensions_and_series(raw: RawLayer, warehouse: Warehouse, skip_undated: bool = False) -> None:
-    """Third step: the other twelve tables. The stored rollups tell which members have sales."""
-    fact = warehouse.read(FACT_TABLE)
-    sales = {dimension: warehouse.read(name) for dimension, name in ROLLUP_TABLES.items()}
-    items = conformed(ITEM, with_generated_keys(ITEM, raw.items), sales[ITEM])
-    stores = conformed(STORE, with_generated_keys(STORE, raw.stores), sales[STORE])
-    warehouse.write(
-        {
-            STORE_SERIES_TABLE: quantity_series(sales[STORE], raw.calendar, STORE.line_key, skip_undated),
-            "d_customer": customer_dimension(raw.customers, sales[CUSTOMER]),
-            "d_date_dim": conformed(DATE, raw.calendar, fact),
-            "d_item": items,
-            "d_store": stores,
-            "d_item_category": attribute_dimension(CATEGORY, items),
-            "d_store_city": attribute_dimension(CITY, stores),
-            "d_store_country": attribute_dimension(COUNTRY, stores),
-            "d_customer_invalid": audited(CUSTOMER, raw.customers, sales[CUSTOMER]),
-            "d_date_dim_invalid": audited(DATE, raw.calendar, fact),
-            "d_item_invalid": audited(ITEM, raw.items, sales[ITEM]),
-            "d_store_invalid": audited(STORE, raw.stores, sales[STORE]),
-        }
-    )
+    """Write the sales fact."""
+    warehouse.write(FACT_TABLE, to_fact(raw.sales, raw))
+
+
+def write_rollup(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:
+    """Write the daily rollup by store, customer or item."""
+    warehouse.write(ROLLUP_TABLES[dimension], roll_up(fact_lines(raw), DAILY_ROLLUPS[dimension]))
+
+
+def write_store_rollup_and_series(raw: RawLayer, warehouse: Warehouse, skip_undated: bool = False) -> None:
+    """Write the daily store rollup, and from it the stores' moving averages."""
+    write_rollup(STORE, raw, warehouse)
+    rollup = warehouse.read(ROLLUP_TABLES[STORE])
+    warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, raw.calendar, STORE.line_key, skip_undated))
+
+
+def write_dimension(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:
+    """Write a dimension, its audit table and the small dimensions of its attributes."""
+    members, sold = raw.read(dimension.table), materialize(dimension.sold_keys(raw.sales))
+    warehouse.write(dimension.warehouse_name, conformed(dimension, members, sold))
+    warehouse.write(dimension.audit_name, unreferenced_members(members, sold))
+    for attribute in attributes_of(dimension):
+        warehouse.write(attribute.table, attribute_dimension(attribute, warehouse.read(dimension.warehouse_name)))
 
 
 def scratch_warehouse(raw: RawLayer) -> Warehouse:

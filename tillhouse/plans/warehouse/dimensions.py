@@ -1,7 +1,7 @@
 """The seven dimensions and the four audit tables.
 
-Wherever a function takes `sales`, any table with the dimension's sale line key will do: raw lines,
-the fact or a rollup.
+Sale lines are reduced to their distinct keys before they meet a dimension, so a best seller or the
+house account weighs no more than any other member.
 """
 
 from collections.abc import Mapping
@@ -75,20 +75,13 @@ def with_generated_keys(dimension: Dimension, members: DataFrame, keys: KeyTable
     return keyed
 
 
-def conformed(dimension: Dimension, members: DataFrame, sales: DataFrame) -> DataFrame:
-    """The members that sales refer to, with a placeholder for each missing one, and no nulls."""
-    referenced = referenced_members(members, dimension.key, sales, dimension.line_key)
-    return fill_nulls(referenced, [attribute.key for attribute in attributes_of(dimension)])
+def conformed(dimension: Dimension, members: DataFrame, sold: DataFrame, keys: KeyTables | None = None) -> DataFrame:
+    """The raw members with the `sold` keys as the warehouse holds them.
 
-
-def audited(dimension: Dimension, members: DataFrame, sales: DataFrame) -> DataFrame:
-    """The raw members that no sale refers to, unchanged."""
-    return unreferenced_members(members, dimension.key, sales, dimension.line_key)
-
-
-def customer_dimension(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """The warehouse's customers."""
-    return conformed(CUSTOMER, customers.drop(*UNUSED_CUSTOMER_KEYS), sales)
+    They have generated keys and no nulls, and each key that no member has gets a placeholder.
+    """
+    keyed = with_generated_keys(dimension, members.drop(*UNUSED_CUSTOMER_KEYS), keys)
+    return fill_nulls(referenced_members(keyed, sold), [attribute.key for attribute in attributes_of(dimension)])
 
 
 def attribute_dimension(attribute: Attribute, members: DataFrame) -> DataFrame:
@@ -96,28 +89,32 @@ def attribute_dimension(attribute: Attribute, members: DataFrame) -> DataFrame:
     return members.select(attribute.column, attribute.key).toDF(*attribute.schema).distinct()
 
 
+def _sold_members(dimension: Dimension, raw: RawLayer) -> DataFrame:
+    return conformed(dimension, raw.read(dimension.table), dimension.sold_keys(raw.sales))
+
+
+def _unsold_members(dimension: Dimension, raw: RawLayer) -> DataFrame:
+    return unreferenced_members(raw.read(dimension.table), dimension.sold_keys(raw.sales))
+
+
 def dim_customer(spark: SparkSession, location: str) -> DataFrame:
     """The customers that sales refer to, with placeholders for missing ones."""
-    raw = RawLayer(spark, location)
-    return customer_dimension(raw.customers, raw.sales)
+    return _sold_members(CUSTOMER, RawLayer(spark, location))
 
 
 def dim_date(spark: SparkSession, location: str) -> DataFrame:
     """The days that sales refer to, with placeholders for date keys that the calendar lacks."""
-    raw = RawLayer(spark, location)
-    return conformed(DATE, raw.calendar, raw.sales)
+    return _sold_members(DATE, RawLayer(spark, location))
 
 
 def dim_item(spark: SparkSession, location: str) -> DataFrame:
     """The item versions that sales refer to, with placeholders and category keys."""
-    raw = RawLayer(spark, location)
-    return conformed(ITEM, with_generated_keys(ITEM, raw.items), raw.sales)
+    return _sold_members(ITEM, RawLayer(spark, location))
 
 
 def dim_store(spark: SparkSession, location: str) -> DataFrame:
     """The store versions that sales refer to, with placeholders and city and country keys."""
-    raw = RawLayer(spark, location)
-    return conformed(STORE, with_generated_keys(STORE, raw.stores), raw.sales)
+    return _sold_members(STORE, RawLayer(spark, location))
 
 
 def dim_item_category(spark: SparkSession, location: str) -> DataFrame:
@@ -137,23 +134,19 @@ def dim_store_country(spark: SparkSession, location: str) -> DataFrame:
 
 def audit_customer(spark: SparkSession, location: str) -> DataFrame:
     """The customers that no sale line refers to."""
-    raw = RawLayer(spark, location)
-    return audited(CUSTOMER, raw.customers, raw.sales)
+    return _unsold_members(CUSTOMER, RawLayer(spark, location))
 
 
 def audit_date(spark: SparkSession, location: str) -> DataFrame:
     """The calendar days that no sale line refers to."""
-    raw = RawLayer(spark, location)
-    return audited(DATE, raw.calendar, raw.sales)
+    return _unsold_members(DATE, RawLayer(spark, location))
 
 
 def audit_item(spark: SparkSession, location: str) -> DataFrame:
     """The item versions that no sale line refers to."""
-    raw = RawLayer(spark, location)
-    return audited(ITEM, raw.items, raw.sales)
+    return _unsold_members(ITEM, RawLayer(spark, location))
 
 
 def audit_store(spark: SparkSession, location: str) -> DataFrame:
     """The store versions that no sale line refers to."""
-    raw = RawLayer(spark, location)
-    return audited(STORE, raw.stores, raw.sales)
+    return _unsold_members(STORE, RawLayer(spark, location))

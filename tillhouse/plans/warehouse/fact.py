@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import money_total, total
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.members import repeated_keys
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import ITEM, STORE, clean_lines, filled_lines
 from tillhouse.plans.warehouse.dimensions import ATTRIBUTES, KeyTables, attributes_of, with_generated_keys
@@ -43,17 +44,34 @@ def to_fact(lines: DataFrame, raw: RawLayer, keys: KeyTables | None = None) -> D
 
 
 def with_attributes(lines: DataFrame, raw: RawLayer) -> DataFrame:
-    """Filled lines at the grain of the fact, with category, city and country as nullable texts.
-
-    Aggregations start here: they get the fact's rows without waiting for keys to be generated.
-    """
+    """Filled lines at the grain of the fact, with category, city and country as nullable texts."""
     rows = lookup(lines, STORE.by_line_key(raw.stores, "s_city", "s_country"), STORE.line_key)
     return lookup(rows, ITEM.by_line_key(raw.items, "i_category"), ITEM.line_key)
 
 
+def with_copies(lines: DataFrame, raw: RawLayer) -> DataFrame:
+    """Add to filled lines the number of fact rows that each gives, as `copies`.
+
+    Only repeated item and store keys matter for that. They are few, so they can usually be broadcast
+    where the dimensions themselves can't, and aggregations get by without shuffling the lines.
+    """
+    rows = lines
+    for dimension in (STORE, ITEM):
+        members = dimension.by_line_key(raw.read(dimension.table))
+        rows = lookup(rows, repeated_keys(members, dimension.line_key, f"{dimension.table}_rows"), dimension.line_key)
+    copies = F.coalesce("store_rows", F.lit(1)) * F.coalesce("item_rows", F.lit(1))
+    return rows.select(*lines.columns, copies.alias("copies"))
+
+
+def at_fact_grain(lines: DataFrame, raw: RawLayer) -> DataFrame:
+    """Filled lines, each as often as the fact has it."""
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return with_copies(lines, raw).withColumn("copy", copy).drop("copies", "copy")
+
+
 def fact_lines(raw: RawLayer) -> DataFrame:
-    """The extract's lines as `with_attributes` gives them, with their sale date."""
-    return with_attributes(clean_lines(raw.sales, raw.calendar), raw)
+    """The fact's rows without their generated keys, which is all that most aggregations need."""
+    return at_fact_grain(clean_lines(raw.sales, raw.calendar), raw)
 
 
 def write_partitioned_fact(raw: RawLayer, target: str, max_files: int | None = None) -> DataFrame:

@@ -1,15 +1,15 @@
 """The sixteen warehouse tables: their folder names, their schemas and access to them."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.star import CUSTOMER, ITEM, STORE
+from tillhouse.operators.series import DAY
+from tillhouse.plans.star import CUSTOMER, DIMENSIONS, ITEM, STORE
 from tillhouse.plans.warehouse.dimensions import CATEGORY, CITY, COUNTRY, UNUSED_CUSTOMER_KEYS, Attribute
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA
 from tillhouse.plans.warehouse.moving_averages import STORE_SERIES_SCHEMA
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
-from tillhouse.session import run_concurrently
 from tillhouse.sources import files, raw_schemas
 from tillhouse.sources.parquet import Schema, read_table, write_table
 
@@ -45,23 +45,23 @@ REPORTING_SCHEMAS = {
     STORE_SERIES_TABLE: STORE_SERIES_SCHEMA,
 }
 
-AUDIT_SCHEMAS = {
-    "d_customer_invalid": raw_schemas.CUSTOMER,
-    "d_date_dim_invalid": raw_schemas.DATE_DIM,
-    "d_item_invalid": raw_schemas.ITEM,
-    "d_store_invalid": raw_schemas.STORE,
-}
+AUDIT_SCHEMAS = {dimension.audit_name: raw_schemas.EXTRACT_SCHEMAS[dimension.table] for dimension in DIMENSIONS}
 
 WAREHOUSE_SCHEMAS = REPORTING_SCHEMAS | AUDIT_SCHEMAS
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """The warehouse at one location: a Parquet folder for each table, of at most `max_files` files."""
+    """The warehouse at one location, with a Parquet folder for each table.
+
+    The last two settings matter only for writing: `partition_fact` gives each sale date a subfolder
+    of the fact, and `max_files` limits the files of each folder or subfolder.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, max_files: int | None = None):
-        self.spark = spark
-        self.location = location
-        self.max_files = max_files
+    spark: SparkSession
+    location: str
+    partition_fact: bool = False
+    max_files: int | None = None
 
     def path(self, name: str) -> str:
         """The table's folder."""
@@ -71,16 +71,12 @@ class Warehouse:
         """The stored table."""
         return read_table(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name])
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the named tables, side by side. Each must have exactly its declared schema."""
-        for name, table in tables.items():
-            if table.dtypes != list(WAREHOUSE_SCHEMAS[name].items()):
-                raise ValueError(f"{name} doesn't have its declared schema: {table.dtypes}")
-
-        def write_one(name: str) -> None:
-            write_table(tables[name], self.path(name), max_files=self.max_files)
-
-        run_concurrently(self.spark, write_one, tables)
+    def write(self, name: str, table: DataFrame) -> None:
+        """Replace the stored table. The new one must have exactly its declared schema."""
+        if table.dtypes != list(WAREHOUSE_SCHEMAS[name].items()):
+            raise ValueError(f"{name} doesn't have its declared schema: {table.dtypes}")
+        partition_by = DAY if name == FACT_TABLE and self.partition_fact else None
+        write_table(table, self.path(name), partition_by, self.max_files)
 
     def register_views(self) -> dict[str, DataFrame]:
         """Make each reporting table a view of the session, named like its folder, and return them."""

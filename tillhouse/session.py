@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -20,7 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def get_session(
@@ -50,3 +51,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like `run_concurrently`, for different actions."""
+    return run_concurrently(spark, call, actions)

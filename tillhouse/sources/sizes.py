@@ -17,3 +17,11 @@ def input_bytes(table: DataFrame) -> int:
     """The total size of the files and other sources that the table is computed from."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_size_in_bytes(sources.apply(position)) for position in range(sources.size()))
+
+
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether the table is just columns of stored files, so that its estimated size can be trusted."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.rollup import add_up, count_distinct_values, distinct_values, sum_measures
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import clean_lines
-from tillhouse.plans.warehouse.fact import FACT_SCHEMA, with_attributes
+from tillhouse.plans.warehouse.fact import FACT_SCHEMA, at_fact_grain
 from tillhouse.plans.warehouse.rollups import STORE_DAILY
 from tillhouse.sources import files
 from tillhouse.sources.raw import RawLayer
@@ -35,7 +35,7 @@ def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStr
 
     def add_batch(batch: DataFrame, number: int) -> None:
         dated = clean_lines(batch, raw.calendar)
-        rows, months = with_attributes(dated, raw), rollup.partitions_of(dated)
+        rows, months = at_fact_grain(dated, raw), rollup.partitions_of(dated)
         if not seen.reflects(number):
             unseen = distinct_values(rows, STORE_DAILY).join(seen.read(months), list(SEEN_SCHEMA), "left_anti")
             seen.commit(unseen, progress=number)
