@@ -15,6 +15,11 @@ def _statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement called `name`. Estimates and learned models have none."""
+    return name in _statement_files()
+
+
 def sql_definition(name: str) -> str:
     """The statement called `name`, with the statements that it builds on filled in."""
     template = Template(_statement_files()[name].read_text(encoding="utf-8"))
