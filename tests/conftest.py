@@ -31,9 +31,10 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
-    """A session in which no table is small enough to broadcast, as is true of most on a large cluster."""
+    """A session that treats every table as large: it broadcasts none and merges no shuffle partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
 
 

@@ -11,17 +11,20 @@ from tillhouse.plans.incremental.fact import merge_tickets
 from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import repair_late_items
 from tillhouse.plans.incremental.members import merge_item_history, upsert_customers
+from tillhouse.plans.quality.integrity import integrity_report
 from tillhouse.plans.quality.reconciliation import reconcile
 from tillhouse.plans.quality.validation import validate_lines
 from tillhouse.plans.reports.report import FORMS, business_report
 from tillhouse.plans.sampling.extract import sample_summary, write_sample
 from tillhouse.plans.warehouse.build import build_warehouse
-from tillhouse.plans.warehouse.catalog import define_tables
-from tillhouse.plans.warehouse.tables import Warehouse
+from tillhouse.plans.warehouse.catalog import catalog_statements, define_tables
+from tillhouse.plans.warehouse.tables import WAREHOUSE_SCHEMAS, Warehouse
 from tillhouse.queries import all_queries, purpose
 from tillhouse.session import get_session
+from tillhouse.sources import files
 from tillhouse.sources.parquet import write_table
 from tillhouse.sources.raw import RawLayer
+from tillhouse.sources.versioned import open_tables
 from tillhouse.streaming.jobs import STREAM_JOBS
 from tillhouse.streaming.sinks import drain
 
@@ -34,6 +37,7 @@ LOCATIONS = {
     "accepted": "folder to write the good lines to",
     "quarantine": "folder to write the failing lines to",
     "tables": "location of the tables that the job keeps up to date",
+    "location": "location of a warehouse, or of tables that jobs keep up to date",
     "inbox": "folder in which Parquet files of sale lines arrive",
 }
 
@@ -57,14 +61,24 @@ def report_command(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def sql_command(spark: SparkSession, options: Options) -> DataFrame:
-    """Run a SQL statement over a warehouse's twelve reporting tables."""
-    Warehouse(spark, options.warehouse).register_views()
+    """Run a SQL statement over the tables at a location, each named like its folder."""
+    warehouse, versioned = Warehouse(spark, options.location), open_tables(spark, options.location)
+    for name in files.list_names(spark, options.location):
+        if name in versioned:
+            versioned[name].read().createOrReplaceTempView(name)
+        elif name in WAREHOUSE_SCHEMAS:
+            warehouse.read(name).createOrReplaceTempView(name)
     return spark.sql(options.statement)
 
 
 def catalog_command(spark: SparkSession, options: Options) -> None:
     """Define a warehouse's twelve reporting tables in the session's catalog."""
-    define_tables(Warehouse(spark, options.warehouse), options.database)
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.dry_run:
+        for statement in catalog_statements(warehouse, options.database):
+            print(f"{statement};")
+    else:
+        define_tables(warehouse, options.database)
 
 
 def validate_command(spark: SparkSession, options: Options) -> None:
@@ -77,11 +91,18 @@ def reconcile_command(spark: SparkSession, options: Options) -> DataFrame:
     return reconcile(RawLayer(spark, options.raw), Warehouse(spark, options.warehouse))
 
 
+def verify_command(spark: SparkSession, options: Options) -> None:
+    """Check that a warehouse's tables agree with each other, and fail if they don't."""
+    broken = integrity_report(Warehouse(spark, options.warehouse)).where("violations > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{row.subject}: {row.violations} {row.problem}" for row in sorted(broken)))
+
+
 def merge_sales_command(spark: SparkSession, options: Options) -> None:
     """Merge pending sale deliveries into the fact, the store rollup and the moving averages."""
     raw = RawLayer(spark, options.raw)
     merge_tickets(raw, raw.read("store_sales_delta"), options.tables, options.catch_up)
-    refresh_store_series(raw.calendar, options.tables)
+    refresh_store_series(raw, options.tables)
 
 
 def merge_customers_command(spark: SparkSession, options: Options) -> None:
@@ -101,13 +122,21 @@ def merge_items_command(spark: SparkSession, options: Options) -> None:
 
 def stream_command(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
-    writer = STREAM_JOBS[options.job].watch(options.inbox, RawLayer(spark, options.raw), options.tables)
+    writer = STREAM_JOBS[options.job].watch(options.inbox, RawLayer(spark, options.raw), options.tables, options.period)
     if options.once:
         drain(writer)
     else:
         writer.trigger(processingTime=options.every).start().awaitTermination()
 
 
+def compact_command(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of tables whose jobs are stopped, and print the folders that can be removed."""
+    for table in open_tables(spark, options.tables).values():
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def query_command(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the library's queries over the raw tables."""
     return all_queries()[options.name](spark, options.raw)
@@ -148,10 +177,15 @@ def make_parser() -> argparse.ArgumentParser:
     report = _add_command(commands, report_command, "warehouse")
     report.add_argument("--form", choices=FORMS, help="ask only as SQL or only as code")
 
-    _add_command(commands, sql_command, "warehouse").add_argument("statement", help="a Spark SQL statement")
-    _add_command(commands, catalog_command, "warehouse").add_argument("database", help="created if it doesn't exist")
+    _add_command(commands, sql_command, "location").add_argument("statement", help="a Spark SQL statement")
+
+    catalog = _add_command(commands, catalog_command, "warehouse")
+    catalog.add_argument("database", help="created if it doesn't exist")
+    catalog.add_argument("--dry-run", action="store_true", help="print the statements instead of running them")
+
     _add_command(commands, validate_command, "raw", "accepted", "quarantine")
     _add_command(commands, reconcile_command, "raw", "warehouse")
+    _add_command(commands, verify_command, "warehouse")
 
     merge_sales = _add_command(commands, merge_sales_command, "raw", "tables")
     merge_sales.add_argument("--catch-up", action="store_true", help="merge all pending deliveries in one step")
@@ -161,8 +195,11 @@ def make_parser() -> argparse.ArgumentParser:
     stream = _add_command(commands, stream_command, "raw", "inbox", "tables")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", default="1 minute", metavar="INTERVAL", help="between batches (default: 1 minute)")
+    stream.add_argument("--period", choices=("day", "month"), default="day", help="of partitions; month for small data")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
 
+    _add_command(commands, compact_command, "tables")
+
     query = _add_command(commands, query_command, "raw")
     query.add_argument("name", choices=all_queries(), metavar="name", help="as 'tillhouse list' shows it")
 

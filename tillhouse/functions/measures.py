@@ -18,12 +18,23 @@ def money_total(column: Column | str) -> Column:
     return total(column).cast(MONEY_TOTAL)
 
 
-def money_mean(amount: Column, count: Column) -> Column:
+def weighted_total(column: str, weight: str) -> Column:
+    """Aggregate: the sum of an integer column in which each row counts `weight` times."""
+    return F.expr(f"sum(bigint({column}) * {weight})")
+
+
+def weighted_money_total(column: str, weight: str) -> Column:
+    """Like `weighted_total`, for money. It sums whole cents, which is exact and much faster than wide decimals."""
+    return F.expr(f"CAST(sum(bigint({column} * 100) * {weight}) * 0.01 AS {MONEY_TOTAL})")
+
+
+def money_mean(amount: str, count: str) -> Column:
     """A money total over a positive count, exact to six places with ties away from zero.
 
-    Spark's `avg` takes narrow decimals through doubles, which can round a tie the wrong way.
+    Spark's `avg` takes narrow decimals through doubles, which can round a tie the wrong way. Exact
+    division is slow, so the many groups of one row skip it.
     """
-    return (amount / count).cast(MONEY_MEAN)
+    return F.expr(f"if({count} = 1, CAST({amount} AS {MONEY_MEAN}), CAST({amount} / {count} AS {MONEY_MEAN}))")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

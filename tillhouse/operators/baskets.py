@@ -47,16 +47,15 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > SLICE_ITEMS))
-    set_aside = _largest_baskets(members, large, min(min_baskets - 1, MAX_SET_ASIDE))
+    aside_count = min(min_baskets - 1, MAX_SET_ASIDE)
+    set_aside = _largest_baskets(members, large, aside_count)
     items = materialize(frequent_items(members, min_baskets).join(set_aside, "item", "left"))
 
-    pairs = _pairs_found(lookup(lookup(members, items, "item", "inner"), large, "basket"))
+    candidates = lookup(lookup(members, large, "basket"), items.drop("baskets"), "item", "inner")
+    pairs = materialize(_count_pairs(candidates, aside_count).where(F.col("pair_baskets") >= min_baskets))
     for side in "ab":
-        pairs = lookup(pairs, items.toDF(f"item_{side}", f"{side}_baskets", f"{side}_aside"), f"item_{side}")
-    both_aside = F.coalesce(F.array_size(F.array_intersect("a_aside", "b_aside")), F.lit(0))
-    return pairs.select(
-        "item_a", "item_b", (F.col("found") + both_aside).alias("pair_baskets"), "a_baskets", "b_baskets"
-    ).where(F.col("pair_baskets") >= min_baskets)
+        pairs = lookup(pairs, items.select("item", "baskets").toDF(f"item_{side}", f"{side}_baskets"), f"item_{side}")
+    return pairs.select("item_a", "item_b", "pair_baskets", "a_baskets", "b_baskets")
 
 
 def _largest_baskets(members: DataFrame, large: DataFrame, count: int) -> DataFrame:
@@ -65,25 +64,27 @@ def _largest_baskets(members: DataFrame, large: DataFrame, count: int) -> DataFr
     return largest.groupBy("item").agg(F.collect_list("basket").alias("set_aside"))
 
 
-def _pairs_found(members: DataFrame) -> DataFrame:
-    """Count, for each pair, the shared baskets that at least one of the two hasn't set aside."""
+def _count_pairs(members: DataFrame, aside_count: int) -> DataFrame:
+    """The `pair_baskets` of each pair that shares a basket which at least one of the two hasn't set aside."""
     slices = F.coalesce(F.ceil(F.col("size") / SLICE_ITEMS), F.lit(1))
     is_aside = F.coalesce(F.array_contains("set_aside", F.col("basket")), F.lit(False))
     seekers = members.where(~is_aside).select(
-        "basket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "item"
+        "basket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "item", "set_aside"
     )
     partners = members.select(
         "basket",
         F.pmod(F.xxhash64("item"), slices).alias("slice"),
         F.col("item").alias("partner"),
+        F.col("set_aside").alias("partner_aside"),
         is_aside.alias("is_aside"),
     )
+    in_both = (F.expr(f"int(array_contains(partner_aside, get(set_aside, {i})) IS TRUE)") for i in range(aside_count))
     return (
         spread(seekers, "basket", "slice")
         .join(spread(partners, "basket", "slice"), ["basket", "slice"])
         .where(F.col("is_aside") | (F.col("item") < F.col("partner")))
         .groupBy(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
-        .agg(F.count("*").alias("found"))
+        .agg((F.count("*") + F.max(sum(in_both, F.lit(0)))).alias("pair_baskets"))
     )
 
 

@@ -3,10 +3,14 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
+# The most numbers that one task generates for one row.
+NUMBERS_PER_BLOCK = 10_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables that have the same column names."""
@@ -19,3 +23,11 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by their input and would give such a step too few tasks.
     """
     return table.repartition(shuffle_partitions(table.sparkSession), *keys)
+
+
+def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Each row once for every number `name` from 1 to `last`. Many tasks share a row with a large `last`."""
+    first = F.explode(F.sequence(F.lit(1), last, F.lit(NUMBERS_PER_BLOCK)))
+    blocks = spread(rows.where(last >= 1).withColumn("_first", first), *rows.columns, "_first")
+    numbers = F.sequence("_first", F.least(F.col("_first") + (NUMBERS_PER_BLOCK - 1), last))
+    return blocks.select(*rows.columns, F.explode(numbers).alias(name))

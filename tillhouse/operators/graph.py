@@ -24,9 +24,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, slice_li
     """(`node`, `link_count`, `link_weight`, `score`): PageRank over links with a positive `weight`.
 
     A node's links are packed into slices of about `slice_links`. An iteration joins scores to slices
-    rather than to single links, and a hub's slices are spread over many tasks.
+    rather than to single links, and a hub's slices are spread over many tasks. The links are read twice.
     """
-    arcs = _both_ways(materialize(links), "weight")
+    arcs = _both_ways(links, "weight")
     nodes = materialize(
         arcs.groupBy("node")
         .agg(F.count("*").alias("link_count"), F.sum("weight").alias("link_weight"))

@@ -1,5 +1,7 @@
 """Joining many rows to a lookup table that may be large, on a key that may be very uneven."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +13,38 @@ from tillhouse.sources.sizes import fits_broadcast, is_plain_scan
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 20
 
+# Pieces of hot keys land on partitions at random, so they must be small for the load to even out.
+PIECES_PER_PARTITION = 16
+
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """The same as `rows.join(table, key, how)`, but no task gets all the rows of a hot key.
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """The same as `rows.join(table, on, how)`, but no task gets all the rows of a hot key.
 
     A table within the broadcast threshold is broadcast, and `rows` are not shuffled. Otherwise both
     sides are: the rows of each hot key, null included, are divided among several tasks, and only
-    those keys' table rows are copied to each of them. A stream can't be searched for hot keys in
-    advance; there the size of a batch bounds the work of a task.
+    those keys' table rows are copied to each of them. Finding hot keys reads the keys of `rows` one
+    more time, so store rows first that are costly to compute. A stream can't be searched in advance;
+    there the size of a batch bounds the work of a task.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"A lookup is one of {LOOKUP_JOINS}, not '{how}'")
-    table = measured(table)
+    keys, table = [on] if isinstance(on, str) else list(on), measured(table)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = None if rows.isStreaming else materialize(_hot_keys(rows, key))
-    if hot is None or hot.isEmpty():
-        return rows.join(table, key, how)
+        return rows.join(F.broadcast(table), keys, how)
+    hot = None if rows.isStreaming else _hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return side.join(F.broadcast(hot), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
 
     # Unlike a random number, a row's input partition is the same when a lost task runs again.
     salts = F.coalesce("_salts", F.lit(1))
     salted_rows = with_salts(rows).withColumn("_salt", F.spark_partition_id() % salts)
     salted_table = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return (
-        salted_rows.drop(*hot.columns)
-        .join(salted_table.drop(*hot.columns), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    return salted_rows.drop(*hot.columns).join(salted_table.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -53,13 +55,18 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) or is_plain_scan(table) else materialize(table)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that fill over half a shuffle partition, so fewer than two per partition in all."""
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession)).cast("int")
-    return (
-        counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that fill over half a shuffle partition, if any, and the number of `_salts` for each.
+
+    There are fewer than two per partition, whatever the size of the data.
+    """
+    spark = rows.sparkSession
+    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    partitions_filled = F.col("count") / counts.agg(F.sum("count")).scalar() * shuffle_partitions(spark)
+    salts = F.ceil(partitions_filled * PIECES_PER_PARTITION).cast("int")
+    hot = (
+        counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (partitions_filled > 0.5))
+        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts"))
+        .toArrow()
     )
+    return spark.createDataFrame(hot) if hot.num_rows else None

@@ -1,7 +1,6 @@
 """Dividing a dimension into the members that facts refer to and those that they don't."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup, measured
 
@@ -20,6 +19,6 @@ def unreferenced_members(members: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(members, keys, key, "left_anti").select(*members.columns)
 
 
-def repeated_keys(members: DataFrame, key: str, name: str) -> DataFrame:
-    """The non-null keys that several member rows have, with the number of those rows as `name`."""
-    return members.dropna(subset=key).groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+def member_counts(members: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The `count` of member rows with each non-null key and combination of `columns`."""
+    return members.dropna(subset=key).groupBy(key, *columns).count()

@@ -7,7 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY, MONEY_MEAN, MONEY_TOTAL, money_mean, total
+from tillhouse.functions.measures import (
+    MONEY,
+    MONEY_MEAN,
+    MONEY_TOTAL,
+    money_mean,
+    total,
+    weighted_money_total,
+    weighted_total,
+)
 from tillhouse.sources.parquet import Schema
 
 
@@ -24,6 +32,10 @@ class RollupSpec:
     distinct: tuple[str, ...]
     measures: tuple[str, ...]
 
+    @property
+    def inputs(self) -> list[str]:
+        return list(dict.fromkeys([*self.group, self.counted, *self.distinct, *self.measures]))
+
     @property
     def count_column(self) -> str:
         return f"count_{self.counted}"
@@ -47,8 +59,8 @@ class RollupSpec:
         }
 
 
-def roll_up(rows: DataFrame, spec: RollupSpec) -> DataFrame:
-    """Summarise rows whose nulls have been filled.
+def roll_up(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFrame:
+    """Summarise rows whose nulls have been filled. Each stands for as many copies as its `weight` column says.
 
     Several distinct counts in one aggregation would make Spark shuffle every sum once per distinct
     value. Here sums are combined before their shuffle, and only narrow rows are shuffled for the
@@ -57,14 +69,20 @@ def roll_up(rows: DataFrame, spec: RollupSpec) -> DataFrame:
     """
     repeated = _values(rows, spec).groupBy(*spec.group, "position", "value").count().where(F.col("count") > 1)
     repeats = _total_by_position(repeated, spec, F.col("count") - 1)
-    counts = {name: F.col(spec.count_column) - F.zeroifnull(name) for name in spec.distinct_columns}
-    return with_means(sum_measures(rows, spec).join(repeats, list(spec.group), "left").withColumns(counts), spec)
-
-
-def sum_measures(rows: DataFrame, spec: RollupSpec) -> DataFrame:
-    """The count and the sums of each group."""
-    sums = [F.sum(name).alias(column) for name, column in zip(spec.measures, spec.sum_columns)]
-    return rows.groupBy(*spec.group).agg(F.count(spec.counted).alias(spec.count_column), *sums)
+    counts = {name: F.col("_rows") - F.zeroifnull(name) for name in spec.distinct_columns}
+    totals = sum_measures(rows, spec, weight).join(repeats, list(spec.group), "left")
+    return with_means(totals.withColumns(counts), spec)
+
+
+def sum_measures(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFrame:
+    """The weighted count and sums of each group, and its unweighted number of `_rows`."""
+    types = dict(rows.dtypes)
+    count = weighted_total(f"isnotnull({spec.counted})", weight).alias(spec.count_column)
+    sums = [
+        (weighted_money_total if types[name] == MONEY else weighted_total)(name, weight).alias(column)
+        for name, column in zip(spec.measures, spec.sum_columns)
+    ]
+    return rows.groupBy(*spec.group).agg(F.count("*").alias("_rows"), count, *sums)
 
 
 def distinct_values(rows: DataFrame, spec: RollupSpec) -> DataFrame:
@@ -103,9 +121,9 @@ def add_up(parts: Sequence[DataFrame], spec: RollupSpec) -> DataFrame:
 
 def with_means(totals: DataFrame, spec: RollupSpec) -> DataFrame:
     """Complete a rollup from its counts and sums."""
-    types, count = dict(totals.dtypes), F.col(spec.count_column)
+    types, count = dict(totals.dtypes), spec.count_column
     means = []
     for name, column in zip(spec.measures, spec.sum_columns):
-        mean = money_mean(F.col(column), count) if types[column] == MONEY_TOTAL else F.col(column) / count
+        mean = money_mean(column, count) if types[column] == MONEY_TOTAL else F.col(column) / F.col(count)
         means.append(mean.alias(f"avg_{name}"))
-    return totals.select(*spec.group, spec.count_column, *spec.distinct_columns, *spec.sum_columns, *means)
+    return totals.select(*spec.group, count, *spec.distinct_columns, *spec.sum_columns, *means)

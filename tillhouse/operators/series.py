@@ -36,14 +36,14 @@ def days_between(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last)).alias(DAY)
 
 
-def fill_gaps(points: DataFrame, calendar: DataFrame, key: str, value: str, default: int | None = 0) -> DataFrame:
-    """(`key`, day, `value`) for every calendar day from a key's first point to its last.
+def fill_gaps(points: DataFrame, key: str, value: str, default: int | None = 0) -> DataFrame:
+    """(`key`, day, `value`) for every day from a key's first point to its last.
 
     Days without a point get `default`. Each point brings the empty days that follow it, so the one
     shuffle carries only the points, and windows over the result reuse it.
     """
     days_to_next = F.coalesce(F.datediff(F.lead(DAY).over(in_day_order(key)), DAY), F.lit(1))
-    days = (
+    return (
         spread(points.select(key, DAY, value), key)
         .withColumn("_days", days_to_next)
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
@@ -53,7 +53,6 @@ def fill_gaps(points: DataFrame, calendar: DataFrame, key: str, value: str, defa
             F.when(F.col("_offset") == 0, F.col(value)).otherwise(default).alias(value),
         )
     )
-    return on_calendar(days, calendar)
 
 
 def moving_averages(series: DataFrame, key: str, value: str, lengths: Mapping[str, int]) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import UNKNOWN_DATE, key_or_unknown, text_or_unknown
-from tillhouse.functions.measures import money_total, ratio, total
+from tillhouse.functions.measures import money_total, ratio, total, weighted_money_total, weighted_total
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import clean_lines, dated_lines, product_names
-from tillhouse.plans.warehouse.fact import with_attributes
+from tillhouse.plans.star import ITEM, STORE, clean_lines, dated_lines, product_names
+from tillhouse.plans.warehouse.fact import COPIES, attribute_counts, repeated_keys, with_copies
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
@@ -23,9 +23,10 @@ CLASS_PERCENTAGES = {"A": 80, "B": 95}
 
 
 def geography_subtotals(lines: DataFrame) -> DataFrame:
-    """Yearly sales of fact lines at every level of geography, with and without category.
+    """Yearly sales at every level of geography, with and without category.
 
-    Null in `country`, `city` or `category` means all of them.
+    The clean `lines` have their members' attributes and their `copies`. In the result, null in `country`,
+    `city` or `category` means all of them.
     """
     labelled = lines.withColumns(
         {
@@ -41,43 +42,47 @@ def geography_subtotals(lines: DataFrame) -> DataFrame:
         for category in (["category"], [])
     ]
     return labelled.groupingSets(groupings, "sale_year", "country", "city", "category").agg(
-        F.count("*").alias("row_count"),
+        F.sum(COPIES).alias("row_count"),
         F.count_distinct("ss_ticket_number").alias("ticket_count"),
-        total("ss_quantity").alias("quantity"),
-        money_total("ss_net_paid").alias("net_paid"),
-        money_total("ss_net_profit").alias("net_profit"),
+        weighted_total("ss_quantity", COPIES).alias("quantity"),
+        weighted_money_total("ss_net_paid", COPIES).alias("net_paid"),
+        weighted_money_total("ss_net_profit", COPIES).alias("net_profit"),
     )
 
 
 def best_named_products(totals: DataFrame, names: DataFrame, group: Sequence[str], count: int = 10) -> DataFrame:
     """Each group's `count` named items with the largest `sum_sold`. Ties go to the smaller key."""
-    named = lookup(totals, names, "ss_item_sk", "inner")
-    best = top_per_group(named, group, [F.desc("sum_sold"), "ss_item_sk"], count)
+    best = top_per_group(totals.join(names, "ss_item_sk"), group, [F.desc("sum_sold"), "ss_item_sk"], count)
     return best.select(*group, "place", "ss_item_sk", "i_product_name", "sum_sold")
 
 
-def sales_by_day_type(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each category's units per day of each type, from dated fact lines, and their ratio to weekdays.
+def sales_by_day_type(lines: DataFrame, categories: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each category's units per day of each type, and their ratio to weekdays.
 
-    All days of a type between the first and the last sale count, with or without sales.
+    All days of a type between the first and the last dated sale count, with or without sales. The clean
+    `lines` have `copies`, and are totalled per item before they meet the items' counted `categories`.
     """
-    daily = materialize(
-        lines.where(F.col(DAY) != UNKNOWN_DATE)
-        .groupBy(DAY, text_or_unknown("i_category").alias("category"))
-        .agg(total("ss_quantity").alias("quantity"))
-    )
     flagged = [F.when(F.col(flag) == "Y", name) for name, flag in DAY_TYPE_FLAGS.items()]
-    first_day, last_day = (daily.agg(bound(DAY)).scalar() for bound in (F.min, F.max))
     days = calendar.select(F.col("d_date").alias(DAY), F.coalesce(*flagged, F.lit("weekday")).alias("day_type"))
-    day_counts = days.where(F.col(DAY).between(first_day, last_day)).groupBy("day_type").count()
+    totals = materialize(
+        lookup(lines.where(F.col(DAY) != UNKNOWN_DATE), days, DAY, "inner")
+        .groupBy("ss_item_sk", "day_type")
+        .agg(weighted_total("ss_quantity", COPIES).alias("units"), F.min(DAY).alias("first"), F.max(DAY).alias("last"))
+        .join(categories, "ss_item_sk", "left")
+        .groupBy(text_or_unknown("i_category").alias("category"), "day_type")
+        .agg(
+            weighted_total("units", "coalesce(count, 1)").alias("quantity"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+    )
+    in_range = F.col(DAY).between(*totals.agg(F.min("first"), F.max("last")).first())
+    day_counts = days.where(in_range).groupBy("day_type").agg(F.count("*").alias("day_count"))
 
     on_weekdays = F.max(F.when(F.col("day_type") == "weekday", F.col("daily_quantity")))
     return (
-        lookup(daily, days, DAY, "inner")
-        .groupBy("category", "day_type")
-        .agg(F.sum("quantity").alias("quantity"))
-        .join(day_counts, "day_type")
-        .select("category", "day_type", F.col("count").alias("day_count"), "quantity")
+        totals.join(day_counts, "day_type")
+        .select("category", "day_type", "day_count", "quantity")
         .withColumn("daily_quantity", F.col("quantity") / F.col("day_count"))
         .withColumn("uplift", ratio(F.col("daily_quantity"), on_weekdays.over(Window.partitionBy("category"))))
     )
@@ -108,7 +113,8 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 def category_geography_subtotals(spark: SparkSession, location: str) -> DataFrame:
     """Yearly sales by category and by country and city, with subtotals."""
     raw = RawLayer(spark, location)
-    return geography_subtotals(with_attributes(clean_lines(raw.sales, raw.calendar), raw))
+    attributes = {dimension: attribute_counts(dimension, raw) for dimension in (STORE, ITEM)}
+    return geography_subtotals(with_copies(clean_lines(raw.sales, raw.calendar), attributes))
 
 
 def top_products_per_store_quarter(spark: SparkSession, location: str) -> DataFrame:
@@ -126,7 +132,8 @@ def top_products_per_store_quarter(spark: SparkSession, location: str) -> DataFr
 def category_day_type_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each category's daily units on holidays, days after them and weekends, against weekdays."""
     raw = RawLayer(spark, location)
-    return sales_by_day_type(with_attributes(clean_lines(raw.sales, raw.calendar), raw), raw.calendar)
+    lines = with_copies(clean_lines(raw.sales, raw.calendar), {STORE: repeated_keys(STORE, raw)})
+    return sales_by_day_type(lines, attribute_counts(ITEM, raw), raw.calendar)
 
 
 def item_abc_classes(spark: SparkSession, location: str) -> DataFrame:

@@ -7,9 +7,9 @@ from tillhouse.functions.dates import month_number
 from tillhouse.functions.defaults import UNKNOWN_DATE
 from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.operators.rollup import sum_measures
-from tillhouse.operators.series import DAY, exponential_averages, fill_gaps, in_day_order
+from tillhouse.operators.series import DAY, exponential_averages, fill_gaps, in_day_order, on_calendar
 from tillhouse.plans.star import dated_lines, filled_lines
-from tillhouse.plans.warehouse.fact import fact_lines
+from tillhouse.plans.warehouse.fact import COPIES, fact_lines
 from tillhouse.plans.warehouse.moving_averages import LOOKBACK_DAYS
 from tillhouse.plans.warehouse.rollups import STORE_DAILY
 from tillhouse.sources.raw import RawLayer
@@ -22,7 +22,7 @@ def daily_units(lines: DataFrame) -> DataFrame:
 
 def units_series(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Like `daily_units`, with 0 on the other calendar days between a store's first and last sale."""
-    series = fill_gaps(daily_units(lines), calendar, "ss_store_sk", "quantity")
+    series = on_calendar(fill_gaps(daily_units(lines), "ss_store_sk", "quantity"), calendar)
     return series.select("ss_store_sk", DAY, "quantity")
 
 
@@ -94,7 +94,7 @@ def unusual_days(series: DataFrame, baseline_days: int = 90, deviations: int = 3
 
 def store_month_year_over_year(spark: SparkSession, location: str) -> DataFrame:
     """Each store's monthly sales, and their growth over the same month a year earlier."""
-    return months_against_prior_year(sum_measures(fact_lines(RawLayer(spark, location)), STORE_DAILY))
+    return months_against_prior_year(sum_measures(fact_lines(RawLayer(spark, location)), STORE_DAILY, COPIES))
 
 
 def store_quantity_smoothing(spark: SparkSession, location: str) -> DataFrame:

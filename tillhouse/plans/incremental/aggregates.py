@@ -1,14 +1,17 @@
 """Refreshing the stored store rollup and moving averages from the fact's change log."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY, days_between, moving_averages, on_calendar
 from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
-from tillhouse.plans.incremental.fact import STORE_DAY, change_log, load_fact, merge_tickets, stored_fact
+from tillhouse.plans.incremental.fact import STORE_DAY, change_log, merge_tickets, stored_fact
 from tillhouse.plans.star import STORE
-from tillhouse.plans.warehouse.fact import FACT_SCHEMA
+from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, fact_lines
 from tillhouse.plans.warehouse.moving_averages import (
     DAILY_MEAN,
     LOOKBACK_DAYS,
@@ -18,13 +21,18 @@ from tillhouse.plans.warehouse.moving_averages import (
 )
 from tillhouse.plans.warehouse.rollups import STORE_DAILY
 from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, STORE_SERIES_TABLE
+from tillhouse.session import run_together
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import by_period
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_period
+from tillhouse.sources.versioned import VersionedTable
 
 ROLLUP_SCHEMA = {**STORE_DAILY.schema(FACT_SCHEMA), "is_restated": "boolean"}
 
+# Both tables have at most a row per store and day, however many lines there are.
+BY_YEAR = by_period(DAY, "year")
+
 
 def _touched_between(table: VersionedTable, source: VersionedTable, folder: str) -> DataFrame:
     """The store-days touched by the deliveries that `source` reflects and `table` doesn't."""
@@ -32,40 +40,46 @@ def _touched_between(table: VersionedTable, source: VersionedTable, folder: str)
     return pending.where(F.col(DELIVERY) <= source.progress).select(*STORE_DAY)
 
 
-def refresh_store_rollup(spark: SparkSession, folder: str) -> VersionedTable:
+def load_store_rollup(raw: RawLayer, folder: str) -> VersionedTable:
+    """Store the extract's daily store rollup, unless the rollup is there already."""
+    rollup = VersionedTable(raw.spark, files.join(folder, ROLLUP_TABLES[STORE]), ROLLUP_SCHEMA, BY_YEAR)
+    if not rollup.exists:
+        rollup.commit(roll_up(fact_lines(raw), STORE_DAILY, COPIES).withColumn("is_restated", F.lit(False)))
+    return rollup
+
+
+def load_store_series(raw: RawLayer, folder: str) -> VersionedTable:
+    """Store the moving averages of the stored rollup, unless they are there already."""
+    series = VersionedTable(raw.spark, files.join(folder, STORE_SERIES_TABLE), STORE_SERIES_SCHEMA, BY_YEAR)
+    if not series.exists:
+        rollup = load_store_rollup(raw, folder)
+        series.commit(quantity_series(rollup.read(), raw.calendar, STORE.line_key), progress=rollup.progress)
+    return series
+
+
+def refresh_store_rollup(raw: RawLayer, folder: str) -> VersionedTable:
     """Bring the daily store rollup level with the stored fact, recomputing only touched store-days.
 
     Distinct counts can't be patched, so those store-days are rolled up again from the fact's
     partitions that hold them. They are marked `is_restated`, or deleted if no line is left.
     """
-    fact = stored_fact(spark, folder)
-    rollup = VersionedTable(spark, files.join(folder, ROLLUP_TABLES[STORE]), ROLLUP_SCHEMA, by_period(DAY, "year"))
-    if not fact.exists:
-        raise FileNotFoundError(f"Load the fact into {folder} first")
-    if not rollup.exists:
-        # Store-days that deliveries have touched so far are marked by the refresh below.
-        rollup.commit(roll_up(fact.read(), STORE_DAILY).withColumn("is_restated", F.lit(False)))
+    fact, rollup = stored_fact(raw.spark, folder), load_store_rollup(raw, folder)
     if rollup.progress != fact.progress:
         touched = _touched_between(rollup, fact, folder)
-        rows = fact.read(fact.partitions_of(touched)).join(touched, list(STORE_DAY), "left_semi")
+        rows = lookup(fact.read(fact.partitions_of(touched)), touched, STORE_DAY, "left_semi")
         restated = roll_up(rows, STORE_DAILY).withColumn("is_restated", F.lit(True))
         rollup.upsert(restated, STORE_DAY, fact.progress, stale=touched)
     return rollup
 
 
-def refresh_store_series(calendar: DataFrame, folder: str) -> VersionedTable:
+def refresh_store_series(raw: RawLayer, folder: str) -> VersionedTable:
     """Bring the store rollup and then the stores' moving averages level with the stored fact."""
-    spark, store = calendar.sparkSession, STORE.line_key
-    rollup = refresh_store_rollup(spark, folder)
-    series = VersionedTable(spark, files.join(folder, STORE_SERIES_TABLE), STORE_SERIES_SCHEMA, by_period(DAY, "year"))
-    means = rollup.read().select(*STORE_DAY, DAILY_MEAN)
-    if not series.exists:
-        series.commit(quantity_series(means, calendar, store), progress=rollup.progress)
+    rollup, series = refresh_store_rollup(raw, folder), load_store_series(raw, folder)
     if series.progress != rollup.progress:
-        touched = _touched_between(series, rollup, folder)
-        days = materialize(_days_to_read(touched, series.read(), means, _reach(calendar)))
-        values = on_calendar(days.where("in_range"), calendar).join(means, list(STORE_DAY), "left")
-        recomputed = moving_averages(values.fillna(0, DAILY_MEAN), store, DAILY_MEAN, WINDOW_ROWS)
+        means, touched = rollup.read().select(*STORE_DAY, DAILY_MEAN), _touched_between(series, rollup, folder)
+        days = materialize(_days_to_read(touched, series.read(), means, _reach(raw.calendar)))
+        values = on_calendar(days.where("in_range"), raw.calendar).join(means, list(STORE_DAY), "left")
+        recomputed = moving_averages(values.fillna(0, DAILY_MEAN), STORE.line_key, DAILY_MEAN, WINDOW_ROWS)
         rows = recomputed.where("is_stale").select(*STORE_SERIES_SCHEMA)
         series.upsert(rows, STORE_DAY, rollup.progress, stale=days.where("is_stale"))
     return series
@@ -112,19 +126,19 @@ def _days_to_read(touched: DataFrame, stored: DataFrame, means: DataFrame, reach
     )
 
 
+def _catch_up(raw: RawLayer, folder: str) -> None:
+    merge_tickets(raw, raw.read("store_sales_delta"), folder, catch_up=True)
+
+
 def rollup_store_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Store the extract's daily store rollup, then restate the store-days that deliveries touch."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "sales")
-    load_fact(raw, folder)
-    refresh_store_rollup(spark, folder)
-    merge_tickets(raw, raw.read("store_sales_delta"), folder, catch_up=True)
-    return refresh_store_rollup(spark, folder).read()
+    run_together(spark, partial(load_store_rollup, raw, folder), partial(_catch_up, raw, folder))
+    return refresh_store_rollup(raw, folder).read()
 
 
 def store_quantity_ma_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Store the extract's moving averages, then repair the stretches that deliveries affect."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "sales")
-    load_fact(raw, folder)
-    refresh_store_series(raw.calendar, folder)
-    merge_tickets(raw, raw.read("store_sales_delta"), folder, catch_up=True)
-    return refresh_store_series(raw.calendar, folder).read()
+    run_together(spark, partial(load_store_series, raw, folder), partial(_catch_up, raw, folder))
+    return refresh_store_series(raw, folder).read()

@@ -10,18 +10,19 @@ from tillhouse.plans.incremental.keys import key_tables
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import by_period, period_for
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_period
+from tillhouse.sources.versioned import VersionedTable
 
 TICKET = "ss_ticket_number"
 STORE_DAY = (DAY, "ss_store_sk")
 CHANGE_LOG_SCHEMA = {DAY: "date", "ss_store_sk": "bigint", DELIVERY: "int"}
 
 
-def stored_fact(spark: SparkSession, folder: str) -> VersionedTable:
-    """The fact below `folder`, partitioned by month of sale."""
-    return VersionedTable(spark, files.join(folder, FACT_TABLE), FACT_SCHEMA, by_period(DAY, "month"))
+def stored_fact(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
+    """The fact below `folder`. If it is new, it will be partitioned by that `period` of sale."""
+    return VersionedTable(spark, files.join(folder, FACT_TABLE), FACT_SCHEMA, by_period(DAY, period))
 
 
 def change_log(spark: SparkSession, folder: str) -> VersionedTable:
@@ -33,6 +34,7 @@ def load_fact(raw: RawLayer, folder: str) -> VersionedTable:
     """Store the extract's fact and its key tables, unless the fact is there already."""
     fact = stored_fact(raw.spark, folder)
     if not fact.exists:
+        fact = stored_fact(raw.spark, folder, period_for(raw.sales))
         fact.commit(to_fact(raw.sales, raw, key_tables(raw, folder)))
     return fact
 
@@ -40,23 +42,25 @@ def load_fact(raw: RawLayer, folder: str) -> VersionedTable:
 def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: bool = False) -> VersionedTable:
     """Let each delivered ticket replace all stored rows with its number, whatever their dates.
 
-    Deliveries are committed one at a time, each rewriting only the months that gain or lose rows.
+    Deliveries are committed one at a time, each rewriting only the partitions that gain or lose rows.
     With `catch_up`, all that are pending go into one commit, which gives the same table.
     """
     fact, log = load_fact(raw, folder), change_log(raw.spark, folder)
     pending = pending_rows(deliveries, fact)
-    if pending.isEmpty():
+    (last,) = pending.agg(F.max(DELIVERY)).first()
+    if last is None:
         return fact
     delivered = materialize(to_fact(pending, raw, key_tables(raw, folder)))
 
-    # The log is written first: after a stop it may name a store-day twice, but it never misses one.
-    log.commit(_touched_store_days(fact.read(), delivered))
-    months = fact.partitions_by(log.last_written(), DELIVERY)
+    # The log is written first, so that it never lacks a change that the fact has.
+    if not log.reflects(last):
+        log.commit(_touched_store_days(fact.read(), delivered), progress=last)
+    partitions = fact.partitions_by(pending_rows(log.read(), fact).where(F.col(DELIVERY) <= last), DELIVERY)
     if catch_up:
-        months = {max(months): set().union(*months.values())}
-    for number, touched in months.items():
+        partitions = {max(partitions): set().union(*partitions.values())}
+    for number, touched in partitions.items():
         rows = pending_rows(delivered, fact).where(F.col(DELIVERY) <= number)
-        kept = lookup(fact.read(touched), rows.select(TICKET), TICKET, "left_anti")
+        kept = lookup(fact.read(touched), rows.select(TICKET).distinct(), TICKET, "left_anti")
         current = _latest_delivered(rows) if catch_up else rows
         fact.commit(kept.unionByName(current.drop(DELIVERY)), touched, number)
     return fact
@@ -65,7 +69,7 @@ def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: b
 def _touched_store_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each delivery, the store-days of its rows and of the rows that they replace.
 
-    A corrected ticket may lie in any month, but one scan of three columns serves all deliveries.
+    A corrected ticket may lie in any partition, but one scan of three columns serves all deliveries.
     """
     columns = (TICKET, *STORE_DAY)
     previous = F.lag(DELIVERY).over(Window.partitionBy(TICKET).orderBy(DELIVERY))

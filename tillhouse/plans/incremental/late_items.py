@@ -8,14 +8,14 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.plans.incremental.deliveries import DELIVERY
 from tillhouse.plans.incremental.fact import load_fact, stored_fact
 from tillhouse.plans.incremental.keys import attribute_keys
-from tillhouse.plans.incremental.members import BUCKETS
 from tillhouse.plans.star import ITEM
 from tillhouse.plans.warehouse.dimensions import CATEGORY, conformed
 from tillhouse.plans.warehouse.tables import REPORTING_SCHEMAS
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import buckets_for, by_hash
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_hash
+from tillhouse.sources.versioned import VersionedTable
 
 # Where an item's row came from. Like all its other texts, a placeholder's origin is 'UNKNOWN'.
 ORIGIN = "origin"
@@ -24,9 +24,10 @@ EXTRACTED, DELIVERED = "extract", "delivery"
 ITEM_SCHEMA = {**REPORTING_SCHEMAS[ITEM.warehouse_name], ORIGIN: "string"}
 
 
-def stored_items(spark: SparkSession, folder: str) -> VersionedTable:
+def stored_items(raw: RawLayer, folder: str) -> VersionedTable:
     """The item dimension below `folder`, with each row's origin."""
-    return VersionedTable(spark, files.join(folder, ITEM.warehouse_name), ITEM_SCHEMA, by_hash(ITEM.key, BUCKETS))
+    location = files.join(folder, ITEM.warehouse_name)
+    return VersionedTable(raw.spark, location, ITEM_SCHEMA, by_hash(ITEM.key, buckets_for(raw.items)))
 
 
 def _dimension_rows(items: DataFrame, sold: DataFrame, origin: str, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def repair_late_items(raw: RawLayer, deliveries: DataFrame, folder: str) -> Vers
 
     The dimension is first extended to any item that the stored fact has come to refer to.
     """
-    fact, items = load_fact(raw, folder), stored_items(raw.spark, folder)
+    fact, items = load_fact(raw, folder), stored_items(raw, folder)
     if not items.exists or items.progress != fact.progress:
         newly_sold = ITEM.sold_keys(fact.read()).join(items.read().select(ITEM.key).distinct(), ITEM.key, "left_anti")
         items.commit(_dimension_rows(raw.items, newly_sold, EXTRACTED, folder), progress=fact.progress)
@@ -57,10 +58,10 @@ def _restate_categories(fact: VersionedTable, items: DataFrame) -> None:
     """Rewrite the fact's partitions in which a row's category key differs from that of its item."""
     categories = ITEM.by_line_key(items, CATEGORY.key)
     matched = lookup(fact.read(), categories, ITEM.line_key, "inner")
-    months = fact.partitions_of(matched.where(F.col(CATEGORY.fact_key) != F.col(CATEGORY.key)))
-    if months:
-        rows = lookup(fact.read(months), categories, ITEM.line_key)
-        fact.commit(rows.withColumn(CATEGORY.fact_key, F.coalesce(CATEGORY.key, CATEGORY.fact_key)), months)
+    partitions = fact.partitions_of(matched.where(F.col(CATEGORY.fact_key) != F.col(CATEGORY.key)))
+    if partitions:
+        rows = lookup(fact.read(partitions), categories, ITEM.line_key)
+        fact.commit(rows.withColumn(CATEGORY.fact_key, F.coalesce(CATEGORY.key, CATEGORY.fact_key)), partitions)
 
 
 def placeholder_report(items: DataFrame, fact: DataFrame) -> DataFrame:

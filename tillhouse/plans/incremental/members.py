@@ -1,22 +1,21 @@
 """Merging delivered customer rows and item versions into their stored tables.
 
-Both tables are divided into buckets by key. A delivery rewrites only the buckets that it touches,
-and sorts or aggregates only the rows of the keys that it holds.
+Both tables are divided by key into as many buckets as their size calls for. A delivery rewrites only
+the buckets that it touches, and sorts or aggregates only the rows of the keys that it holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.versions import close_versions, keep_greatest
 from tillhouse.plans.incremental.deliveries import DELIVERY, pending_deliveries
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import buckets_for, by_hash
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import DELIVERY_SCHEMAS
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_hash
-
-BUCKETS = 8
+from tillhouse.sources.versioned import VersionedTable
 
 CUSTOMER_SCHEMA = {**DELIVERY_SCHEMAS["customer_delta"], "change_type": "string"}
 
@@ -34,11 +33,11 @@ def upsert_customers(customers: DataFrame, deliveries: DataFrame, folder: str) -
     """
     key = "c_customer_sk"
     location = files.join(folder, "customer_current")
-    table = VersionedTable(customers.sparkSession, location, CUSTOMER_SCHEMA, by_hash(key, BUCKETS))
+    table = VersionedTable(customers.sparkSession, location, CUSTOMER_SCHEMA, by_hash(key, buckets_for(customers)))
     if not table.exists:
         table.commit(customers.withColumns({DELIVERY: F.lit(0), "change_type": F.lit("kept")}))
     for number, rows, buckets in pending_deliveries(deliveries, table):
-        stored, delivered_keys = table.read(buckets), rows.select(key)
+        stored, delivered_keys = table.read(buckets), measured(rows.select(key).distinct())
         extracted = stored.where(F.col("change_type") != "inserted").select(key, F.lit("updated").alias("change_type"))
         updated = lookup(extracted, delivered_keys, key, "left_semi").distinct()
         delivered = rows.distinct().join(updated, key, "left").fillna("inserted", "change_type")
@@ -64,11 +63,11 @@ def merge_item_history(items: DataFrame, deliveries: DataFrame, folder: str) ->
     """Store the items' history, then slot in each delivery's versions by their start dates."""
     key = "i_item_id"
     location = files.join(folder, "item_history")
-    table = VersionedTable(items.sparkSession, location, HISTORY_SCHEMA, by_hash(key, BUCKETS))
+    table = VersionedTable(items.sparkSession, location, HISTORY_SCHEMA, by_hash(key, buckets_for(items)))
     if not table.exists:
         table.commit(seamless_history(_dated_versions(items.withColumn(DELIVERY, F.lit(0)))))
     for number, rows, buckets in pending_deliveries(_dated_versions(deliveries), table):
-        stored, products = table.read(buckets), rows.select(key)
+        stored, products = table.read(buckets), measured(rows.select(key).distinct())
         revised = seamless_history(lookup(stored, products, key, "left_semi").drop("is_current").unionByName(rows))
         table.commit(lookup(stored, products, key, "left_anti").unionByName(revised), buckets, number)
     return table

@@ -11,6 +11,7 @@ from tillhouse.functions.defaults import UNKNOWN
 from tillhouse.functions.hashing import stable_hash
 from tillhouse.functions.text import folded
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import run_concurrently
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
@@ -23,9 +24,8 @@ SMOOTHING = 0.5
 
 
 def _labelled_products(items: DataFrame) -> DataFrame:
-    split = (
-        F.when(F.isnull(CATEGORY), "unlabelled").when(stable_hash(PRODUCT) % TEST_ONE_IN == 0, "test").otherwise("train")
-    )
+    is_held_back = stable_hash(PRODUCT) % TEST_ONE_IN == 0
+    split = F.when(F.isnull(CATEGORY), "unlabelled").when(is_held_back, "test").otherwise("train")
     category = F.nullif(folded("i_category"), F.lit(UNKNOWN.lower()))
     return items.groupBy(PRODUCT).agg(F.min(category).alias(CATEGORY)).withColumn("split", split)
 
@@ -35,7 +35,8 @@ def _clues(items: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("i_item_desc", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     brand = F.concat(F.lit("brand:"), folded("i_brand"))
     price_band = F.concat(F.lit("price:"), F.floor(F.log2("i_current_price")).cast("string"))
-    return items.select(PRODUCT, F.explode(F.concat(words, F.array(brand, price_band))).alias("clue")).dropna().distinct()
+    clue = F.explode(F.concat(words, F.array(brand, price_band))).alias("clue")
+    return items.select(PRODUCT, clue).dropna().distinct()
 
 
 def predict_categories(items: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def predict_categories(items: DataFrame) -> DataFrame:
 
     A product whose clues were never seen in training gets the most common category.
     """
-    products, clues = materialize(_labelled_products(items)), materialize(_clues(items))
+    products, clues = run_concurrently(items.sparkSession, materialize, [_labelled_products(items), _clues(items)])
     train = products.where(F.col("split") == "train").select(PRODUCT, CATEGORY)
     counts = materialize(lookup(clues, train, PRODUCT, "inner").groupBy("clue", CATEGORY).count())
     sizes = train.groupBy(CATEGORY).agg(F.count("*").alias("products"))
@@ -51,13 +52,14 @@ def predict_categories(items: DataFrame) -> DataFrame:
     # Every clue is first scored as if the category had never had it. Those that it has had then add
     # their evidence, so only combinations of clue and category that occur need a row.
     vocabulary = counts.agg(F.count_distinct("clue")).scalar()
+    cost = F.log(F.col("clues") / SMOOTHING + vocabulary)
     categories = (
         counts.groupBy(CATEGORY)
         .agg(F.sum("count").alias("clues"))
         .join(sizes, CATEGORY)
-        .select(CATEGORY, F.log("products").alias("prior"), F.log(F.col("clues") / SMOOTHING + vocabulary).alias("cost"))
+        .select(CATEGORY, F.log("products").alias("prior"), cost.alias("cost"))
     )
-    known_clues = lookup(clues, counts.select("clue"), "clue", "left_semi").groupBy(PRODUCT).count()
+    known_clues = lookup(clues, counts.select("clue").distinct(), "clue", "left_semi").groupBy(PRODUCT).count()
     evidence = (
         lookup(clues, counts, "clue", "inner")
         .groupBy(PRODUCT, CATEGORY)

@@ -18,7 +18,8 @@ from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
 ACCOUNT = "c_customer_sk"
-DETAILS = ("c_first_name", "c_last_name", "c_birth_year", "c_birth_month", "c_birth_day")
+NAMES = ("c_first_name", "c_last_name")
+DETAILS = (*NAMES, "c_birth_year", "c_birth_month", "c_birth_day")
 
 # An account that lacks one of these can still be matched. Without a last name, too little is left.
 DISPENSABLE = ("c_first_name", "c_birth_year", "c_birth_month", "c_birth_day")
@@ -34,9 +35,8 @@ def match_accounts(customers: DataFrame) -> DataFrame:
     """
     accounts = customers.select(ACCOUNT, *DETAILS).dropna(subset=ACCOUNT)
     lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in DETAILS))
-    profiles = (
-        spread(accounts.withColumns({name: _letters(name) for name in DETAILS[:2]}).distinct(), ACCOUNT)
-    ).withColumn("ignored", lacking)
+    cleaned = accounts.withColumns({name: _letters(name) for name in NAMES}).distinct()
+    profiles = materialize(spread(cleaned, ACCOUNT).withColumn("ignored", lacking))
     complete = profiles.where(F.col("ignored") == "")
 
     components = connected_components(_links(complete)).toDF(ACCOUNT, "person")
@@ -85,9 +85,9 @@ def _sole_fits(incomplete: DataFrame, known: DataFrame) -> DataFrame:
 
     They join that person but never link two people, which a vague account could do without end.
     """
-    wanted = _with_signatures(incomplete).select(ACCOUNT, "signature")
+    wanted = materialize(_with_signatures(incomplete).select(ACCOUNT, "signature"))
     offered = _with_signatures(known.withColumn("ignored", F.explode(F.lit(list(DISPENSABLE)))))
-    fits = (
+    fits = materialize(
         lookup(offered.select("signature", "person"), wanted.select("signature").distinct(), "signature", "left_semi")
         .groupBy("signature")
         .agg(F.min("person").alias("person"), F.max("person").alias("other"))

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.defaults import UNKNOWN, key_or_unknown
 from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.functions.text import folded
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.series import DAY, days_between
-from tillhouse.plans.star import dated_lines
+from tillhouse.plans.star import ITEM, dated_lines
+from tillhouse.session import run_together
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
 PROMOTION = "ss_promo_sk"
+NO_CATEGORY = UNKNOWN.lower()
 
 # How much a day with promotions counts towards a category's normal ratio, against a day without.
 PROMOTED_DAY_WEIGHT = 0.001
@@ -39,14 +41,18 @@ def promotion_effects(lines: DataFrame, items: DataFrame) -> DataFrame:
 
     `extra_units_stderr` reflects the chance variation in the number of lines.
     """
-    categories = items.groupBy(F.col("i_item_sk").alias("ss_item_sk")).agg(F.min(folded("i_category")).alias("category"))
-    lines = lookup(lines, categories, "ss_item_sk").fillna(UNKNOWN.lower(), "category")
-    offers = materialize(_offers(lines))
+    category = F.min(folded("i_category")).alias("category")
+    categories = measured(ITEM.by_line_key(items, "i_category").groupBy(ITEM.line_key).agg(category))
+    offers, counts = run_together(
+        lines.sparkSession,
+        lambda: materialize(_offers(lines, categories)),
+        lambda: materialize(_line_counts(lines, categories)),
+    )
 
     displaced_share = 1 - F.col("new_lines") / F.col("lines")
     variance = F.col("variance") * F.pow(F.col("usual_units") / F.col("lines"), 2)
     return (
-        offers.join(_new_lines(lines, offers), [PROMOTION, "category"])
+        offers.join(_new_lines(counts, offers), [PROMOTION, "category"])
         .groupBy(PROMOTION)
         .agg(
             F.min("first_date").alias("first_date"),
@@ -63,17 +69,22 @@ def promotion_effects(lines: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _offers(lines: DataFrame) -> DataFrame:
+def _line_counts(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """The `count` of lines per store, day and category."""
+    lines = lookup(lines, categories, ITEM.line_key).fillna(NO_CATEGORY, "category")
+    return lines.groupBy(key_or_unknown("ss_store_sk").alias("store"), DAY, "category").count()
+
+
+def _offers(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Per promotion and category: dates, sales, and what as many regular lines of its items usually bring."""
-    sales = materialize(
-        lines.groupBy("category", "ss_item_sk", PROMOTION).agg(
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-            F.count("*").alias("lines"),
-            total("ss_quantity").alias("units"),
-            money_total("ss_net_profit").alias("profit"),
-        )
+    by_item = lines.groupBy(ITEM.line_key, PROMOTION).agg(
+        F.min(DAY).alias("first_date"),
+        F.max(DAY).alias("last_date"),
+        F.count("*").alias("lines"),
+        total("ss_quantity").alias("units"),
+        money_total("ss_net_profit").alias("profit"),
     )
+    sales = materialize(by_item.join(categories, ITEM.line_key, "left").fillna(NO_CATEGORY, "category"))
     promoted = sales.dropna(subset=PROMOTION)
     for level, key in (("item", "ss_item_sk"), ("category", "category")):
         sums = [F.sum(name).cast("double").alias(f"{level}_{name}") for name in ("lines", "units", "profit")]
@@ -98,7 +109,7 @@ def _offers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _new_lines(lines: DataFrame, offers: DataFrame) -> DataFrame:
+def _new_lines(counts: DataFrame, offers: DataFrame) -> DataFrame:
     """Per promotion and category: its part of the lines beyond expectation, and that part's `variance`.
 
     Promotions that run in a category on the same day share its surplus by their lines per day.
@@ -108,7 +119,7 @@ def _new_lines(lines: DataFrame, offers: DataFrame) -> DataFrame:
         PROMOTION, "category", pace.alias("pace"), days_between(F.col("first_date"), F.col("last_date"))
     ).withColumn("part", F.col("pace") / F.sum("pace").over(Window.partitionBy("category", DAY)))
     return (
-        running.join(_daily_surplus(lines, running.select("category", DAY).distinct()), ["category", DAY])
+        running.join(_daily_surplus(counts, running.select("category", DAY).distinct()), ["category", DAY])
         .groupBy(PROMOTION, "category")
         .agg(
             total(F.col("part") * F.col("surplus")).alias("new_lines"),
@@ -117,9 +128,8 @@ def _new_lines(lines: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _daily_surplus(lines: DataFrame, promoted_days: DataFrame) -> DataFrame:
+def _daily_surplus(counts: DataFrame, promoted_days: DataFrame) -> DataFrame:
     """Per category and day: the `expected` lines, and the `surplus` of actual lines over them."""
-    counts = materialize(lines.groupBy(key_or_unknown("ss_store_sk").alias("store"), DAY, "category").count())
     traffic = counts.groupBy("store", DAY).agg(F.sum("count").alias("traffic"))
     weights = promoted_days.withColumn("weight", F.lit(PROMOTED_DAY_WEIGHT))
     cells = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.operators.baskets import basket_count, basket_members, frequent_pairs
-from tillhouse.operators.frames import spread, union_all
+from tillhouse.operators.frames import count_up, spread
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.plans.models.holdout import cutoff_day, with_age
@@ -39,21 +39,23 @@ def recommend_items(lines: DataFrame, count: int = 10, held_back_days: int = 90)
     members = basket_members(history, "ss_ticket_number", ITEM)
     baskets = basket_count(members)
     items = _items_by_popularity(bought, members, baskets)
-    customers = bought.groupBy(CUSTOMER).agg(F.count("*").alias("items_bought"))
+    customers = materialize(bought.groupBy(CUSTOMER).agg(F.count("*").alias("items_bought")))
+    rules = materialize(lookup(_rules(members, baskets), items, ITEM, "inner"))
 
     # However many popular items a customer owns, the first `count` that they lack are within this depth.
-    ranks = F.explode(F.sequence(F.lit(1), F.col("items_bought") + count)).alias("rank")
-    popular = lookup(customers.select(CUSTOMER, ranks), items.select("rank", ITEM), "rank", "inner")
-    owned = spread(bought.select(CUSTOMER, F.col(ITEM).alias("owned")), CUSTOMER, "owned")
-    suggested = lookup(owned, materialize(_rules(members, baskets)), "owned", "inner")
-    candidates = (
-        union_all([suggested.select(CUSTOMER, ITEM, "gain"), popular.select(CUSTOMER, ITEM, F.lit(0.0).alias("gain"))])
+    popular = lookup(count_up(customers, F.col("items_bought") + count, "rank"), items, "rank", "inner")
+    owned = lookup(bought.select(CUSTOMER, F.col(ITEM).alias("owned")), customers, CUSTOMER)
+    suggested = lookup(spread(owned, CUSTOMER, "owned"), rules, "owned", "inner")
+    base = (F.col("share") * F.col("freshness")).alias("base")
+    boost = (F.col("gain") * F.col("freshness") / F.col("items_bought")).alias("boost")
+    scored = (
+        suggested.select(CUSTOMER, ITEM, base, boost)
+        .unionByName(popular.select(CUSTOMER, ITEM, base), allowMissingColumns=True)
+        .unionByName(bought.select(CUSTOMER, ITEM, F.lit(True).alias("is_owned")), allowMissingColumns=True)
         .groupBy(CUSTOMER, ITEM)
-        .agg(total("gain").alias("gain"))
-        .join(bought, [CUSTOMER, ITEM], "left_anti")
+        .agg((F.max("base") + total("boost")).alias("score"), F.max("is_owned").alias("is_owned"))
+        .where(F.isnull("is_owned"))
     )
-    score = (F.col("share") + F.col("gain") / F.col("items_bought")) * F.col("freshness")
-    scored = lookup(lookup(candidates, items, ITEM), customers, CUSTOMER).select(CUSTOMER, ITEM, score.alias("score"))
 
     later = lines.where(F.col("age") < 0).select(CUSTOMER, ITEM, F.lit(True).alias("bought_later")).distinct()
     return (

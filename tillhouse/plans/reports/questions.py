@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import UNKNOWN
+from tillhouse.functions.measures import weighted_total
 from tillhouse.operators.cleaning import fill_nulls
 from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension, filled_lines
-from tillhouse.plans.warehouse.fact import with_copies
+from tillhouse.plans.warehouse.fact import COPIES, repeated_keys, with_copies
 from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, Warehouse
 from tillhouse.sources.raw import RawLayer
 
@@ -129,8 +130,8 @@ def ask_warehouse(question: Question, warehouse: Warehouse) -> DataFrame:
 def ask_raw(question: Question, raw: RawLayer) -> DataFrame:
     """Give the warehouse's answer without building it, in one narrow scan of the raw lines."""
     dimension = question.dimension
-    lines = with_copies(filled_lines(raw.sales), raw)
-    sold = lines.groupBy(dimension.line_key).agg(F.sum(F.col("ss_quantity") * F.col("copies")).alias("units"))
+    lines = with_copies(filled_lines(raw.sales), {joined: repeated_keys(joined, raw) for joined in (STORE, ITEM)})
+    sold = lines.groupBy(dimension.line_key).agg(weighted_total("ss_quantity", COPIES).alias("units"))
     return question.answer(fill_nulls(_member_units(dimension, sold, raw.read(dimension.table), "left")))
 
 

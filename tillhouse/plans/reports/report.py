@@ -17,8 +17,9 @@ FORMS = ("sql", "code")
 
 
 def business_report(warehouse: Warehouse, forms: Sequence[str] = FORMS) -> DataFrame:
-    """One row per question, form of asking and answer row. The warehouse's views stay registered."""
-    warehouse.register_views()
+    """One row per question, form of asking and answer row. Asking in SQL registers the warehouse's views."""
+    if "sql" in forms:
+        warehouse.register_views()
     answers = union_all(_answer_rows(warehouse, name, form) for name in QUESTIONS for form in forms)
     order = Window.partitionBy("question", "form").orderBy(
         F.desc("sum_sold"), "member_key", "member_name", "last_name"

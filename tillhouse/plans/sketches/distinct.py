@@ -7,7 +7,7 @@ its size depends on the number of stores and days and not on the number of lines
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.series import DAY, fill_gaps, trailing_unions
+from tillhouse.operators.series import DAY, fill_gaps, on_calendar, trailing_unions
 from tillhouse.plans.star import clean_lines, dated_lines
 from tillhouse.plans.warehouse.moving_averages import LOOKBACK_DAYS
 from tillhouse.sources import files
@@ -62,12 +62,11 @@ def distinct_subtotals(summaries: DataFrame) -> DataFrame:
 def trailing_customers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per store and calendar day of its range: estimated customers of the past week, month and quarter."""
     daily = lines.groupBy("ss_store_sk", DAY).agg(F.hll_sketch_agg("ss_customer_sk", PRECISION).alias("sketch"))
-    series = fill_gaps(daily, calendar, "ss_store_sk", "sketch", default=None)
+    series = fill_gaps(daily, "ss_store_sk", "sketch", default=None)
     lengths = {f"customers_{period}": days + 1 for period, days in LOOKBACK_DAYS.items()}
     estimates = [F.coalesce(F.hll_sketch_estimate(name), F.lit(0)).alias(name) for name in lengths]
-    return trailing_unions(series, "ss_store_sk", "sketch", lengths, F.hll_union).select(
-        "ss_store_sk", DAY, *estimates
-    )
+    spans = trailing_unions(series, "ss_store_sk", "sketch", lengths, F.hll_union)
+    return on_calendar(spans, calendar).select("ss_store_sk", DAY, *estimates)
 
 
 def approx_distinct_rollup(spark: SparkSession, location: str) -> DataFrame:

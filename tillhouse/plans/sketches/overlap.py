@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import count_up
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.sources.raw import RawLayer
@@ -25,10 +25,7 @@ def store_overlaps(lines: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("ss_customer_sk", PRECISION).alias("customers"))
     )
     stores, _ = running_totals(sketches, ["ss_store_sk"], {"number": F.lit(1)})
-    wanted = stores.where(F.col("number") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("a"), F.col("number").alias("b")
-    )
-    pairs = spread(wanted, "a", "b")
+    pairs = count_up(stores.select(F.col("number").alias("b")), F.col("b") - 1, "a")
     for side in "ab":
         pairs = lookup(pairs, stores.toDF(f"store_{side}", f"customers_{side}", side), side)
     shared = F.theta_sketch_estimate(F.theta_intersection("customers_a", "customers_b"))

@@ -17,7 +17,7 @@ from tillhouse.operators.rollup import roll_up
 from tillhouse.plans.quality.keys import BUILD_KEYS, check_keys
 from tillhouse.plans.star import DIMENSIONS, STORE, Dimension
 from tillhouse.plans.warehouse.dimensions import attribute_dimension, attributes_of, conformed
-from tillhouse.plans.warehouse.fact import fact_lines, to_fact
+from tillhouse.plans.warehouse.fact import COPIES, fact_lines, to_fact
 from tillhouse.plans.warehouse.moving_averages import quantity_series
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import (
@@ -44,15 +44,16 @@ def build_warehouse(
     keeps undated lines out of the stores' daily series.
     """
     run_concurrently(raw.spark, raw.require_columns, EXTRACT_SCHEMAS)
+    if strict_keys:
+        check_keys(raw, BUILD_KEYS, strict=True)
+    lines = fact_lines(raw)
     steps = [
+        partial(write_store_rollup_and_series, lines, raw.calendar, warehouse, skip_undated),
         partial(write_fact, raw, warehouse),
-        partial(write_store_rollup_and_series, raw, warehouse, skip_undated),
-        *(partial(write_rollup, dimension, raw, warehouse) for dimension in DAILY_ROLLUPS if dimension != STORE),
+        *(partial(write_rollup, dimension, lines, warehouse) for dimension in DAILY_ROLLUPS if dimension != STORE),
         *(partial(write_dimension, dimension, raw, warehouse) for dimension in DIMENSIONS),
     ]
-    if strict_keys:
-        check_keys(raw, BUILD_KEYS, strict=True)
-    else:
+    if not strict_keys:
         steps.append(partial(check_keys, raw, BUILD_KEYS))
     run_together(raw.spark, *steps)
 
@@ -62,16 +63,18 @@ def write_fact(raw: RawLayer, warehouse: Warehouse) -> None:
     warehouse.write(FACT_TABLE, to_fact(raw.sales, raw))
 
 
-def write_rollup(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:
-    """Write the daily rollup by store, customer or item."""
-    warehouse.write(ROLLUP_TABLES[dimension], roll_up(fact_lines(raw), DAILY_ROLLUPS[dimension]))
+def write_rollup(dimension: Dimension, lines: DataFrame, warehouse: Warehouse) -> None:
+    """Write the daily rollup of `fact_lines` by store, customer or item."""
+    warehouse.write(ROLLUP_TABLES[dimension], roll_up(lines, DAILY_ROLLUPS[dimension], COPIES))
 
 
-def write_store_rollup_and_series(raw: RawLayer, warehouse: Warehouse, skip_undated: bool = False) -> None:
-    """Write the daily store rollup, and from it the stores' moving averages."""
-    write_rollup(STORE, raw, warehouse)
+def write_store_rollup_and_series(
+    lines: DataFrame, calendar: DataFrame, warehouse: Warehouse, skip_undated: bool = False
+) -> None:
+    """Write the daily store rollup of `fact_lines`, and from it the stores' moving averages."""
+    write_rollup(STORE, lines, warehouse)
     rollup = warehouse.read(ROLLUP_TABLES[STORE])
-    warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, raw.calendar, STORE.line_key, skip_undated))
+    warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, calendar, STORE.line_key, skip_undated))
 
 
 def write_dimension(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:

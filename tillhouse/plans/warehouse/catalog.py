@@ -9,16 +9,23 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.profile import profile_columns
 from tillhouse.plans.warehouse.build import scratch_warehouse
 from tillhouse.plans.warehouse.tables import REPORTING_SCHEMAS, Warehouse
-from tillhouse.sources.catalog import create_database, create_external_table, table_identifier
+from tillhouse.sources.catalog import database_statement, table_identifier, table_statements
 from tillhouse.sources.raw import RawLayer
 
 
-def define_tables(warehouse: Warehouse, database: str) -> None:
-    """Define the reporting tables that `database` doesn't have yet, with their declared schemas."""
+def catalog_statements(warehouse: Warehouse, database: str) -> list[str]:
+    """The SQL statements that define the reporting tables, with their declared schemas, in `database`."""
     # Dropping a database deletes its folder, so that folder must not be the warehouse itself.
-    create_database(warehouse.spark, database, warehouse.path(f"_{database}.db"))
+    statements = [database_statement(warehouse.spark, database, warehouse.path(f"_{database}.db"))]
     for name, schema in REPORTING_SCHEMAS.items():
-        create_external_table(warehouse.spark, database, name, schema, warehouse.path(name))
+        statements += table_statements(warehouse.spark, database, name, schema, warehouse.path(name))
+    return statements
+
+
+def define_tables(warehouse: Warehouse, database: str) -> None:
+    """Define the reporting tables that `database` doesn't have yet."""
+    for statement in catalog_statements(warehouse, database):
+        warehouse.spark.sql(statement)
 
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -4,15 +4,17 @@ A line gives one fact row for each combination of its item and store rows, a mis
 as one. No line is lost, but repeated dimension keys multiply lines; the quality reports show where.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import money_total, total
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.members import repeated_keys
+from tillhouse.operators.members import member_counts
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import ITEM, STORE, clean_lines, filled_lines
+from tillhouse.plans.star import ITEM, STORE, Dimension, clean_lines, filled_lines
 from tillhouse.plans.warehouse.dimensions import ATTRIBUTES, KeyTables, attributes_of, with_generated_keys
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table, write_table
@@ -28,6 +30,9 @@ FACT_SCHEMA = {
     **{attribute.fact_key: "bigint" for attribute in ATTRIBUTES},
 }
 
+# The number of fact rows that a line stands for.
+COPIES = "copies"
+
 
 def to_fact(lines: DataFrame, raw: RawLayer, keys: KeyTables | None = None) -> DataFrame:
     """Turn raw sale lines, a table or a stream, into fact rows.
@@ -43,35 +48,38 @@ def to_fact(lines: DataFrame, raw: RawLayer, keys: KeyTables | None = None) -> D
     return rows.select(*FACT_SCHEMA, *(name for name in lines.columns if name not in STORE_SALES))
 
 
-def with_attributes(lines: DataFrame, raw: RawLayer) -> DataFrame:
-    """Filled lines at the grain of the fact, with category, city and country as nullable texts."""
-    rows = lookup(lines, STORE.by_line_key(raw.stores, "s_city", "s_country"), STORE.line_key)
-    return lookup(rows, ITEM.by_line_key(raw.items, "i_category"), ITEM.line_key)
+def repeated_keys(dimension: Dimension, raw: RawLayer) -> DataFrame:
+    """The line keys that several rows of the raw dimension have, with the `count` of those rows.
 
+    They are few, so they can usually be broadcast where the dimension itself can't.
+    """
+    members = dimension.by_line_key(raw.read(dimension.table))
+    return member_counts(members, dimension.line_key).where(F.col("count") > 1)
 
-def with_copies(lines: DataFrame, raw: RawLayer) -> DataFrame:
-    """Add to filled lines the number of fact rows that each gives, as `copies`.
 
-    Only repeated item and store keys matter for that. They are few, so they can usually be broadcast
-    where the dimensions themselves can't, and aggregations get by without shuffling the lines.
-    """
-    rows = lines
-    for dimension in (STORE, ITEM):
-        members = dimension.by_line_key(raw.read(dimension.table))
-        rows = lookup(rows, repeated_keys(members, dimension.line_key, f"{dimension.table}_rows"), dimension.line_key)
-    copies = F.coalesce("store_rows", F.lit(1)) * F.coalesce("item_rows", F.lit(1))
-    return rows.select(*lines.columns, copies.alias("copies"))
+def attribute_counts(dimension: Dimension, raw: RawLayer) -> DataFrame:
+    """The `count` of the raw dimension's rows per line key and nullable category, or city and country."""
+    columns = [attribute.column for attribute in attributes_of(dimension)]
+    return member_counts(dimension.by_line_key(raw.read(dimension.table), *columns), dimension.line_key, *columns)
 
 
-def at_fact_grain(lines: DataFrame, raw: RawLayer) -> DataFrame:
-    """Filled lines, each as often as the fact has it."""
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return with_copies(lines, raw).withColumn("copy", copy).drop("copies", "copy")
+def with_copies(lines: DataFrame, counts: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Join filled lines to counts of their members' rows, and add the product of the counts as `copies`."""
+    lines = lines.withColumn(COPIES, F.lit(1))
+    for dimension, table in counts.items():
+        copies = F.col(COPIES) * F.coalesce("count", F.lit(1))
+        lines = lookup(lines, table, dimension.line_key).withColumn(COPIES, copies).drop("count")
+    return lines
 
 
 def fact_lines(raw: RawLayer) -> DataFrame:
-    """The fact's rows without their generated keys, which is all that most aggregations need."""
-    return at_fact_grain(clean_lines(raw.sales, raw.calendar), raw)
+    """Clean lines with their `copies`.
+
+    Aggregating these by weight gives the same as aggregating the fact, but no line is multiplied, and
+    none is shuffled just to meet its item.
+    """
+    repeats = {dimension: repeated_keys(dimension, raw) for dimension in (STORE, ITEM)}
+    return with_copies(clean_lines(raw.sales, raw.calendar), repeats)
 
 
 def write_partitioned_fact(raw: RawLayer, target: str, max_files: int | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import UNKNOWN_DATE
+from tillhouse.functions.measures import weighted_total
 from tillhouse.operators.series import DAY, days_between, fill_gaps, moving_averages, on_calendar
 from tillhouse.plans.star import ITEM, STORE, clean_lines, dated_lines, filled_lines
-from tillhouse.plans.warehouse.fact import fact_lines
+from tillhouse.plans.warehouse.fact import COPIES, fact_lines
 from tillhouse.sources.raw import RawLayer
 
 # How many days before the current one count towards a trailing week, month and quarter.
@@ -22,9 +23,10 @@ STORE_SERIES_SCHEMA = {
 }
 
 
-def daily_means(lines: DataFrame, key: str) -> DataFrame:
-    """The mean quantity of filled lines for each day and key."""
-    return lines.groupBy(DAY, key).agg(F.avg("ss_quantity").alias(DAILY_MEAN))
+def daily_means(lines: DataFrame, key: str, weight: str = "1") -> DataFrame:
+    """The mean quantity of filled lines for each day and key, each line counting `weight` times."""
+    mean = weighted_total("ss_quantity", weight) / F.sum(F.expr(weight))
+    return lines.groupBy(DAY, key).agg(mean.alias(DAILY_MEAN))
 
 
 def quantity_series(means: DataFrame, calendar: DataFrame, key: str, skip_undated: bool = False) -> DataFrame:
@@ -34,7 +36,8 @@ def quantity_series(means: DataFrame, calendar: DataFrame, key: str, skip_undate
     """
     if skip_undated:
         means = means.where(F.col(DAY) != UNKNOWN_DATE)
-    return moving_averages(fill_gaps(means, calendar, key, DAILY_MEAN), key, DAILY_MEAN, WINDOW_ROWS)
+    series = on_calendar(fill_gaps(means, key, DAILY_MEAN), calendar)
+    return moving_averages(series, key, DAILY_MEAN, WINDOW_ROWS)
 
 
 def active_ranges(lines: DataFrame, calendar: DataFrame, key: str) -> DataFrame:
@@ -56,7 +59,7 @@ def store_active_range(spark: SparkSession, location: str) -> DataFrame:
 def store_quantity_ma(spark: SparkSession, location: str) -> DataFrame:
     """Each store's mean line quantity per day, with weekly, monthly and quarterly moving averages."""
     raw = RawLayer(spark, location)
-    return quantity_series(daily_means(fact_lines(raw), STORE.line_key), raw.calendar, STORE.line_key)
+    return quantity_series(daily_means(fact_lines(raw), STORE.line_key, COPIES), raw.calendar, STORE.line_key)
 
 
 def item_quantity_ma(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.rollup import RollupSpec, roll_up
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension
-from tillhouse.plans.warehouse.fact import fact_lines
+from tillhouse.plans.warehouse.fact import COPIES, fact_lines
 from tillhouse.sources.raw import RawLayer
 
 # The fact columns that every rollup sums and averages, in the order of its columns.
@@ -42,14 +42,14 @@ DAILY_ROLLUPS = {STORE: STORE_DAILY, CUSTOMER: CUSTOMER_DAILY, ITEM: ITEM_DAILY}
 
 def rollup_store_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day and store: lines, distinct items, customers and tickets, and sums and means."""
-    return roll_up(fact_lines(RawLayer(spark, location)), STORE_DAILY)
+    return roll_up(fact_lines(RawLayer(spark, location)), STORE_DAILY, COPIES)
 
 
 def rollup_customer_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day and customer: lines, distinct items, stores and tickets, and sums and means."""
-    return roll_up(fact_lines(RawLayer(spark, location)), CUSTOMER_DAILY)
+    return roll_up(fact_lines(RawLayer(spark, location)), CUSTOMER_DAILY, COPIES)
 
 
 def rollup_item_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day and item: lines, distinct stores, customers and tickets, and sums and means."""
-    return roll_up(fact_lines(RawLayer(spark, location)), ITEM_DAILY)
+    return roll_up(fact_lines(RawLayer(spark, location)), ITEM_DAILY, COPIES)

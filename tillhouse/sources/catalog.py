@@ -12,19 +12,21 @@ def table_identifier(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database unless it exists."""
+def database_statement(spark: SparkSession, database: str, location: str) -> str:
+    """SQL that creates the database unless it exists."""
     folder = text_literal(files.qualified(spark, location))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
+    return f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}"
 
 
-def create_external_table(spark: SparkSession, database: str, table: str, schema: Schema, location: str) -> None:
-    """Define a table over an existing folder unless it is defined. Dropping it keeps the files.
+def table_statements(spark: SparkSession, database: str, table: str, schema: Schema, location: str) -> list[str]:
+    """SQL that defines a table over an existing folder unless it is defined. Dropping it keeps the files.
 
     If the folder is partitioned, so is the table, and its partitions are brought up to date.
     """
     name, folder = table_identifier(database, table), text_literal(files.qualified(spark, location))
     columns = {entry.partition("=")[0] for entry in files.list_names(spark, location)}.intersection(schema)
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, columns))})" if columns else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING PARQUET {partitioning} LOCATION {folder}")
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if columns else f"REFRESH TABLE {name}")
+    partitioning = f" PARTITIONED BY ({', '.join(map(quoted, columns))})" if columns else ""
+    return [
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING PARQUET{partitioning} LOCATION {folder}",
+        f"REPAIR TABLE {name} SYNC PARTITIONS" if columns else f"REFRESH TABLE {name}",
+    ]

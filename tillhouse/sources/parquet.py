@@ -58,7 +58,8 @@ def _arranged(table: DataFrame, partition_by: str | None, max_files: int | None)
         return table.repartition(max_files) if max_files else table
     tasks = shuffle_partitions(table.sparkSession)
     if max_files:
-        return table.repartition(tasks, partition_by, F.pmod(F.xxhash64("*"), F.lit(max_files)))
+        file_number = F.pmod(F.xxhash64(*map(quoted, table.columns)), F.lit(max_files))
+        return table.repartition(tasks, partition_by, file_number)
     if input_bytes(table) <= SMALL_INPUT_BYTES:
         return table.repartition(tasks, partition_by)
     return table.hint("rebalance", partition_by)

@@ -1,8 +1,8 @@
 """Parquet tables that can be changed partition by partition, and stopped at any moment.
 
 Overwriting a partition with rows computed from that same partition loses data if the job dies
-halfway. So changed partitions go to a new folder, and a small commit file then lists the folders
-that make up the table:
+halfway. So Spark writes changed partitions to a new folder, and a small commit file then lists the
+folders that make up the table:
 
     data/<version>-<token>/part=<partition>/*.parquet
     commits/<version>.json
@@ -14,57 +14,52 @@ writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
 from tillhouse.sources import files
 from tillhouse.sources.parquet import Schema, ddl, empty_table, write_table
 
 PARTITION = "part"
-
-
-def by_period(day: str, period: str) -> Column:
-    """Partitioning by the 'year', 'quarter', 'month', 'week' or 'day' of a date column."""
-    return F.col(day) if period == "day" else F.trunc(day, period)
-
-
-def by_hash(key: Column | str, buckets: int) -> Column:
-    """Partitioning into a fixed number of buckets of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+SOLE_PARTITION = "all"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: its folders by partition, and what the writer noted with them."""
+    """A table's state: its layout, its folders by partition, and what the writer noted with them."""
 
+    schema: dict[str, str]
+    partitioning: str | None
     version: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
+    latest_folders: list[str] = field(default_factory=list)
     progress: int | None = None
     notes: dict[str, str] = field(default_factory=dict)
 
 
+def _latest_commit(spark: SparkSession, location: str) -> Commit | None:
+    commits = files.join(location, "commits")
+    names = [name for name in files.list_names(spark, commits) if name.endswith(".json")]
+    return Commit(**json.loads(files.read_text(spark, files.join(commits, names[-1])))) if names else None
+
+
 class VersionedTable:
     """The table at `location` as of its latest commit.
 
-    `partition` computes a row's partition, a non-null date or integer. It must stay the same over
-    the table's life, and is not needed just to read.
+    `partitioning` is SQL for a row's partition, a non-null date or integer. It counts only when the
+    table is created, which keeps it for life.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: Schema, partitioning: str | None = None):
         self.spark = spark
         self.location = location
-        self.schema = schema
-        self._partition = (F.lit(0) if partition is None else partition).cast("string")
-        self._commits = files.join(location, "commits")
-        self._head = self._latest_commit()
-
-    def _latest_commit(self) -> Commit:
-        names = [name for name in files.list_names(self.spark, self._commits) if name.endswith(".json")]
-        if not names:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, files.join(self._commits, names[-1]))))
+        self.schema = dict(schema)
+        self._head = _latest_commit(spark, location) or Commit(self.schema, partitioning)
+        if self._head.schema != self.schema:
+            raise ValueError(f"{location} holds a table with other columns: {ddl(self._head.schema)}")
 
     @property
     def version(self) -> int:
@@ -76,6 +71,11 @@ class VersionedTable:
         """Whether anything has been committed."""
         return self.version >= 0
 
+    @property
+    def partitioning(self) -> str | None:
+        """The partitioning that the table was created with."""
+        return self._head.partitioning
+
     @property
     def progress(self) -> int | None:
         """The number of the last delivery or batch that the table reflects."""
@@ -97,22 +97,8 @@ class VersionedTable:
         return self._read_folders([folder for name in names for folder in by_partition.get(name, [])])
 
     def last_written(self) -> DataFrame:
-        """The rows that the latest commit wrote."""
-        return self._read_folders([folder for folder in self._live() if self._version_of(folder) == self.version])
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier commits and abandoned runs that the table no longer uses.
-
-        They are safe to remove once every query that opened an earlier version has ended.
-        """
-        live, data = set(self._live()), files.join(self.location, "data")
-        return [
-            files.join(data, write, name)
-            for write in files.list_names(self.spark, data)
-            if self._version_of(write) <= self.version
-            for name in self._partition_folders(write)
-            if files.join(write, name) not in live
-        ]
+        """The rows that were passed to the latest `commit`."""
+        return self._read_folders(self._head.latest_folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
@@ -125,50 +111,83 @@ class VersionedTable:
     def commit(
         self,
         rows: DataFrame,
-        replace: Collection[str] = (),
+        replacing: Collection[str] = (),
         progress: int | None = None,
         notes: Mapping[str, str] | None = None,
     ) -> None:
-        """In one step, empty the partitions in `replace`, add `rows` and record `progress` and `notes`."""
-        version = self.version + 1
-        write = f"{version:010d}-{uuid.uuid4().hex}"
-        partitioned = rows.select(*self.schema, self._partition.alias(PARTITION))
-        write_table(partitioned, files.join(self.location, "data", write), partition_by=PARTITION)
-
-        folders = {name: list(paths) for name, paths in self._head.folders.items() if name not in replace}
-        for name in self._partition_folders(write):
-            folders.setdefault(name.removeprefix(f"{PARTITION}="), []).append(files.join(write, name))
-        head = Commit(version, folders, self.progress if progress is None else progress, dict(notes or self.notes))
-        files.publish_text(self.spark, files.join(self._commits, f"{version:010d}.json"), json.dumps(asdict(head)))
-        self._head = head
+        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`."""
+        written = self._write(rows)
+        progress = self.progress if progress is None else progress
+        self._publish(written, replacing, latest_folders=written, progress=progress, notes=dict(notes or self.notes))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], progress: int | None = None, stale: DataFrame | None = None
-    ) -> list[str]:
+    ) -> None:
         """Replace the stored rows whose `keys` are in `stale`, by default in `rows`, with `rows`.
 
         `keys` must determine the partition, and `stale` must cover the keys of `rows`. Only the
-        partitions of stale keys are rewritten; their names are returned.
+        partitions of stale keys are rewritten.
         """
         stale = rows if stale is None else stale
         partitions = self.partitions_of(stale)
         kept = self.read(partitions).join(stale.select(*keys), list(keys), "left_anti")
         self.commit(kept.unionByName(rows), partitions, progress)
-        return partitions
 
-    def _live(self) -> list[str]:
-        return [folder for folders in self._head.folders.values() for folder in folders]
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders. No row changes."""
+        scattered = [name for name, folders in self._head.folders.items() if len(folders) > 1]
+        if scattered:
+            self._publish(self._write(self.read(scattered)), scattered)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier commits and abandoned runs that the table no longer uses.
+
+        They are safe to remove once every query that opened an earlier version has ended.
+        """
+        in_use = set(self._head.latest_folders).union(*self._head.folders.values())
+        return [
+            self._path(folder)
+            for write in files.list_names(self.spark, self._path())
+            if int(write.partition("-")[0]) <= self.version
+            for folder in self._folders_of(write)
+            if folder not in in_use
+        ]
+
+    @property
+    def _partition(self) -> Column:
+        return F.expr(self.partitioning).cast("string") if self.partitioning else F.lit(SOLE_PARTITION)
 
-    @staticmethod
-    def _version_of(folder: str) -> int:
-        return int(folder.partition("-")[0])
+    def _path(self, *names: str) -> str:
+        return files.join(self.location, "data", *names)
 
-    def _partition_folders(self, write: str) -> list[str]:
-        names = files.list_names(self.spark, files.join(self.location, "data", write))
-        return [name for name in names if name.startswith(f"{PARTITION}=")]
+    def _folders_of(self, write: str) -> list[str]:
+        names = files.list_names(self.spark, self._path(write))
+        return [files.join(write, name) for name in names if name.startswith(f"{PARTITION}=")]
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        paths = [files.join(self.location, "data", folder) for folder in folders]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._path, folders))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write, rows = f"{self.version + 1:010d}-{uuid.uuid4().hex}", rows.selectExpr(*map(quoted, self.schema))
+        if self.partitioning:
+            write_table(rows.withColumn(PARTITION, self._partition), self._path(write), partition_by=PARTITION)
+        else:
+            write_table(rows, self._path(write, f"{PARTITION}={SOLE_PARTITION}"))
+        return self._folders_of(write)
+
+    def _publish(self, written: Sequence[str], replacing: Collection[str], **changes) -> None:
+        folders = {name: list(paths) for name, paths in self._head.folders.items() if name not in replacing}
+        for folder in written:
+            folders.setdefault(folder.rpartition("=")[2], []).append(folder)
+        head = replace(self._head, version=self.version + 1, folders=folders, **changes)
+        commit_file = files.join(self.location, "commits", f"{head.version:010d}.json")
+        files.publish_text(self.spark, commit_file, json.dumps(asdict(head)))
+        self._head = head
+
+
+def open_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
+    """The versioned tables directly below `folder`, by name."""
+    heads = {name: _latest_commit(spark, files.join(folder, name)) for name in files.list_names(spark, folder)}
+    return {name: VersionedTable(spark, files.join(folder, name), head.schema) for name, head in heads.items() if head}

@@ -1,10 +1,11 @@
 """Streams of Parquet files: live from an inbox folder, or replayed from a stored table to backfill."""
 
+from collections.abc import Iterable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.parquet import Schema, ddl
+from tillhouse.sources.parquet import Schema, ddl, read_table
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import STORE_SALES
 from tillhouse.sources.scratch import scratch_folder
@@ -20,17 +21,17 @@ def file_feed(
     return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def replayed_sales(raw: RawLayer) -> DataFrame:
-    """The extract's sale lines as a stream of several batches.
+def replayed_sales(raw: RawLayer, columns: Iterable[str] = STORE_SALES) -> DataFrame:
+    """These columns of the extract's sale lines, as a stream of several batches.
 
     A table of many files is read where it lies. A batch holds whole files, so a table of too few is
     first cut into more in a scratch folder.
     """
+    schema = {name: STORE_SALES[name] for name in columns}
     inbox, file_count = raw.path("store_sales"), len(raw.sales.inputFiles())
     if file_count < MIN_REPLAY_BATCHES:
         inbox = scratch_folder(raw.spark, "inbox")
         lines_per_file = ceil(raw.sales.count() / MIN_REPLAY_BATCHES)
-        raw.sales.write.mode("append").option("maxRecordsPerFile", lines_per_file).parquet(inbox)
-        file_count = len(raw.spark.read.schema(raw.sales.schema).parquet(inbox).inputFiles())
-    files_per_batch = min(ceil(file_count / MIN_REPLAY_BATCHES), MAX_FILES_PER_BATCH)
-    return file_feed(raw.spark, inbox, files_per_batch=files_per_batch)
+        raw.sales.select(*schema).write.mode("append").option("maxRecordsPerFile", lines_per_file).parquet(inbox)
+        file_count = len(read_table(raw.spark, inbox, schema).inputFiles())
+    return file_feed(raw.spark, inbox, schema, min(ceil(file_count / MIN_REPLAY_BATCHES), MAX_FILES_PER_BATCH))

@@ -9,41 +9,45 @@ from tillhouse.plans.warehouse.fact import FACT_SCHEMA, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table
+from tillhouse.sources.partitioning import MAX_BUCKETS, by_hash, period_for
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import STORE_SALES
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_hash
+from tillhouse.sources.sizes import fits_broadcast
+from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.feeds import replayed_sales
 from tillhouse.streaming.sinks import drain, rows_writer
 
-# Distinct lines are stored by runs of 2 ** DATE_RUN_BITS date keys. Hashing the runs into buckets
-# keeps the number of partitions bounded whatever keys the tills send.
-DATE_RUN_BITS = 5
-DATE_RUN_BUCKETS = 512
+# Distinct lines are stored by runs of date keys. Hashing the runs into buckets keeps the number of
+# partitions bounded whatever keys the tills send.
+DATE_KEYS_PER_RUN = {"day": 1, "month": 32}
 
 
-def distinct_lines(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `dedup_writer` appends to."""
-    partition = by_hash(F.shiftright("ss_sold_date_sk", DATE_RUN_BITS), DATE_RUN_BUCKETS)
-    return VersionedTable(spark, files.join(folder, "distinct_lines"), STORE_SALES, partition)
+def distinct_lines(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
+    """The table that `dedup_writer` appends to. If it is new, a partition will hold about one `period`."""
+    partitioning = by_hash(f"ss_sold_date_sk DIV {DATE_KEYS_PER_RUN[period]}", MAX_BUCKETS)
+    return VersionedTable(spark, files.join(folder, "distinct_lines"), STORE_SALES, partitioning)
 
 
-def dedup_writer(lines: DataFrame, folder: str) -> DataStreamWriter:
+def dedup_writer(lines: DataFrame, folder: str, period: str = "day") -> DataStreamWriter:
     """Append each line when it is first seen, and drop its copies however late they come.
 
     A state store would have to hold every line ever seen. Instead, a batch is checked against the
-    table itself, and only against the dates and the range of tickets in which its copies could be.
+    table itself, and only against the dates and the tickets in which its copies could be.
     """
-    table = distinct_lines(lines.sparkSession, folder)
+    table, ticket = distinct_lines(lines.sparkSession, folder, period), "ss_ticket_number"
 
     def append_unseen(batch: DataFrame, number: int) -> None:
-        first, last = batch.agg(F.min("ss_ticket_number"), F.max("ss_ticket_number")).first()
-        stored = table.read(table.partitions_of(batch)).where(F.col("ss_ticket_number").between(first, last))
+        stored, tickets = table.read(table.partitions_of(batch)), batch.select(ticket).distinct()
+        if fits_broadcast(tickets):
+            stored = stored.join(F.broadcast(tickets), ticket, "left_semi")
+        else:
+            stored = stored.where(F.col(ticket).between(*batch.agg(F.min(ticket), F.max(ticket)).first()))
         both = batch.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
         unseen = both.groupBy(*STORE_SALES).agg(F.max("seen").alias("seen")).where(~F.col("seen"))
         table.commit(unseen, progress=number)
 
-    return rows_writer(lines, table, append_unseen)
+    return rows_writer(lines, [table], append_unseen)
 
 
 def fact_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
@@ -58,8 +62,8 @@ def fact_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWrite
 
 def stream_dedup_lines(spark: SparkSession, location: str) -> DataFrame:
     """The sale lines without the copies that tills sent more than once."""
-    folder = scratch_folder(spark, "stream")
-    drain(dedup_writer(replayed_sales(RawLayer(spark, location)), folder))
+    raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
+    drain(dedup_writer(replayed_sales(raw), folder, period_for(raw.sales)))
     return distinct_lines(spark, folder).read()
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.parquet import Schema
@@ -18,22 +17,24 @@ from tillhouse.streaming.rollup import store_rollup_writer
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The schema of the files that a job reads, and the function that makes its writer."""
+    """The function that makes a job's writer, the schema of its files, and whether it takes a `period`."""
 
+    writer: Callable[..., DataStreamWriter]
     schema: Schema
-    writer: Callable[[DataFrame, RawLayer, str], DataStreamWriter]
+    by_period: bool = False
 
-    def watch(self, inbox: str, raw: RawLayer, folder: str) -> DataStreamWriter:
+    def watch(self, inbox: str, raw: RawLayer, folder: str, period: str = "day") -> DataStreamWriter:
         """A writer that takes the files in `inbox` to the job's tables below `folder`."""
-        return self.writer(file_feed(raw.spark, inbox, self.schema), raw, folder)
+        options = {"period": period} if self.by_period else {}
+        return self.writer(file_feed(raw.spark, inbox, self.schema), raw, folder, **options)
 
 
 STREAM_JOBS = {
-    "fact": StreamJob(STORE_SALES, fact_writer),
-    "dedup": StreamJob(STORE_SALES, lambda lines, raw, folder: dedup_writer(lines, folder)),
-    "store-rollup": StreamJob(STORE_SALES, store_rollup_writer),
-    "hourly-sales": StreamJob(STORE_SALES, hourly_sales_writer),
-    "orphan-keys": StreamJob(STORE_SALES, orphan_keys_writer),
-    "leaderboard": StreamJob(STORE_SALES, leaderboard_writer),
-    "late-lines": StreamJob(DELIVERED_SCHEMA, late_lines_writer),
+    "fact": StreamJob(fact_writer, STORE_SALES),
+    "dedup": StreamJob(lambda lines, _, folder, period: dedup_writer(lines, folder, period), STORE_SALES, True),
+    "store-rollup": StreamJob(store_rollup_writer, STORE_SALES, True),
+    "hourly-sales": StreamJob(hourly_sales_writer, STORE_SALES),
+    "orphan-keys": StreamJob(orphan_keys_writer, STORE_SALES),
+    "leaderboard": StreamJob(leaderboard_writer, STORE_SALES),
+    "late-lines": StreamJob(late_lines_writer, DELIVERED_SCHEMA),
 }

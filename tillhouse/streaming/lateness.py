@@ -16,6 +16,7 @@ from tillhouse.functions.measures import total
 from tillhouse.operators.series import DAY
 from tillhouse.plans.incremental.deliveries import DELIVERY, each_delivery
 from tillhouse.plans.star import with_sale_date
+from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import DELIVERY_SCHEMAS
@@ -53,8 +54,7 @@ def late_lines_writer(deliveries: DataFrame, raw: RawLayer, folder: str) -> Data
     """Route delivered lines, which must arrive in delivery order, by whether their day is still open."""
     on_time, late = routed_lines(raw.spark, folder)
 
-    def route(batch: DataFrame, number: int) -> None:
-        lines = with_sale_date(batch, raw.calendar)
+    def route(lines: DataFrame, number: int) -> None:
         arrived = dict(lines.groupBy(DELIVERY).agg(F.max(DAY).cast("string")).collect())
         latest_days = dict(on_time.notes)
         for delivery, day in arrived.items():
@@ -63,11 +63,11 @@ def late_lines_writer(deliveries: DataFrame, raw: RawLayer, folder: str) -> Data
 
         status = F.when(F.isnull(DAY), "undated").when(F.col(DAY) < F.col("open_from"), "late").otherwise("on_time")
         routed = lines.withColumn("open_from", _open_from(latest_days, list(arrived))).withColumn("status", status)
-        if not late.reflects(number):
-            late.commit(routed.where(F.col("status") != "on_time"), progress=number)
-        on_time.commit(routed.where(F.col("status") == "on_time"), progress=number, notes=latest_days)
+        shares = {on_time: routed.where("status = 'on_time'"), late: routed.where("status <> 'on_time'")}
+        behind = [table for table in shares if not table.reflects(number)]
+        run_concurrently(raw.spark, lambda table: table.commit(shares[table], (), number, latest_days), behind)
 
-    return rows_writer(deliveries, on_time, route)
+    return rows_writer(with_sale_date(deliveries, raw.calendar), [on_time, late], route)
 
 
 def lateness_summary(routed: DataFrame) -> DataFrame:

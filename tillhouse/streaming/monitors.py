@@ -1,4 +1,8 @@
-"""Live totals for dashboards. Spark keeps their state; each batch publishes the rows that changed."""
+"""Live totals for dashboards, published after each batch.
+
+Spark keeps the state of the hourly totals, which is bounded by stores and hours. Totals per item or
+customer grow with the business, so their stored table is their only state.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, total
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.series import DAY
 from tillhouse.plans.analytics.products import best_named_products
-from tillhouse.plans.star import NAMED_DIMENSIONS, product_names, with_sale_date
+from tillhouse.plans.star import LINE_KEYS, NAMED_DIMENSIONS, product_names, with_sale_date
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import by_period
 from tillhouse.sources.raw import RawLayer
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_period
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.versioned import SOLE_PARTITION, VersionedTable
 from tillhouse.streaming.feeds import replayed_sales
-from tillhouse.streaming.sinks import changes_writer, drain, upsert_writer
+from tillhouse.streaming.sinks import drain, rows_writer, upsert_writer
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -70,71 +75,89 @@ def orphan_keys(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, files.join(folder, "orphan_keys"), ORPHAN_SCHEMA)
 
 
+def _orphan_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ORPHAN_KEYS).agg(
+        F.sum("line_count").alias("line_count"),
+        total("quantity").alias("quantity"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+
+
 def orphan_keys_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
-    """Keep the lines, units and dates of each customer, item and store key that its dimension lacks."""
-    lines = with_sale_date(lines, raw.calendar)
-    for dimension in NAMED_DIMENSIONS:
-        key = dimension.line_key
-        known = dimension.by_line_key(raw.read(dimension.table)).distinct().withColumn("known", F.lit(True))
-        lines = lookup(lines, known, key).withColumn(key, F.when(F.isnull("known"), F.col(key))).drop("known")
-    totals = (
-        lines.unpivot(["ss_quantity", DAY], [dimension.line_key for dimension in NAMED_DIMENSIONS], *ORPHAN_KEYS)
+    """Keep the lines, units and dates of each customer, item and store key that its dimension lacks.
+
+    A batch is totalled per key before it meets the dimensions, which flattens hot keys.
+    """
+    table = orphan_keys(raw.spark, folder)
+    held = union_all(
+        raw.read(dimension.table).select(F.lit(dimension.line_key), dimension.key).toDF(*ORPHAN_KEYS)
+        for dimension in NAMED_DIMENSIONS
+    )
+    known = materialize(held.distinct())
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        orphans = _orphan_totals(batch).join(known, list(ORPHAN_KEYS), "left_anti")
+        table.commit(_orphan_totals(table.read().unionByName(orphans)), [SOLE_PARTITION], number)
+
+    day = F.col(DAY)
+    measures = {"line_count": F.lit(1), "quantity": F.col("ss_quantity"), "first_date": day, "last_date": day}
+    references = (
+        with_sale_date(lines, raw.calendar)
+        .withColumns(measures)
+        .unpivot(list(measures), [dimension.line_key for dimension in NAMED_DIMENSIONS], *ORPHAN_KEYS)
         .dropna(subset="key_value")
-        .groupBy(*ORPHAN_KEYS)
-        .agg(
-            F.count("*").alias("line_count"),
-            total("ss_quantity").alias("quantity"),
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-        )
     )
-    return upsert_writer(totals, orphan_keys(raw.spark, folder), list(ORPHAN_KEYS))
+    return rows_writer(references, [table], add_batch)
 
 
 def leaderboard(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that `leaderboard_writer` keeps."""
-    location = files.join(folder, "product_leaderboard")
-    return VersionedTable(spark, location, LEADERBOARD_SCHEMA, by_period("sale_month", "quarter"))
+    return VersionedTable(spark, files.join(folder, "product_leaderboard"), LEADERBOARD_SCHEMA)
 
 
 def leaderboard_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
     """Keep each month's ten best-selling named products.
 
     Returns can push a leader off the board, so the monthly units of all items are stored too, and
-    the periods that a batch touches are ranked again from them.
+    the months that a batch touches are ranked again from them.
     """
-    board, names = leaderboard(raw.spark, folder), product_names(raw.items)
+    board, names = leaderboard(raw.spark, folder), materialize(product_names(raw.items))
     location = files.join(folder, "product_monthly_units")
-    units = VersionedTable(raw.spark, location, MONTHLY_UNITS_SCHEMA, by_period("sale_month", "quarter"))
-
-    def rank_again(changes: DataFrame, number: int) -> None:
-        periods = units.upsert(changes, list(MONTH_ITEM_KEYS), number)
-        board.commit(best_named_products(units.read(periods), names, ["sale_month"]), periods, number)
-
-    totals = (
-        with_sale_date(lines.dropna(subset="ss_item_sk"), raw.calendar, "inner")
-        .groupBy(F.trunc(DAY, "month").alias("sale_month"), "ss_item_sk")
-        .agg(total("ss_quantity").alias("sum_sold"))
+    units = VersionedTable(raw.spark, location, MONTHLY_UNITS_SCHEMA, by_period("sale_month", "month"))
+
+    def rank_again(batch: DataFrame, number: int) -> None:
+        months = units.partitions_of(batch)
+        if not units.reflects(number):
+            both = units.read(months).unionByName(batch)
+            units.commit(both.groupBy(*MONTH_ITEM_KEYS).agg(total("sum_sold").alias("sum_sold")), months, number)
+        untouched = board.read().where(~F.col("sale_month").cast("string").isin(months))
+        ranked = best_named_products(units.read(months), names, ["sale_month"])
+        board.commit(untouched.unionByName(ranked), [SOLE_PARTITION], number)
+
+    sold = with_sale_date(lines.dropna(subset="ss_item_sk"), raw.calendar, "inner").select(
+        F.trunc(DAY, "month").alias("sale_month"), "ss_item_sk", F.col("ss_quantity").alias("sum_sold")
     )
-    return changes_writer(totals, board, rank_again)
+    return rows_writer(sold, [board, units], rank_again)
 
 
 def stream_store_hourly_sales(spark: SparkSession, location: str) -> DataFrame:
     """Units and takings per store and hour of sale."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
-    drain(hourly_sales_writer(replayed_sales(raw), raw, folder))
+    lines = replayed_sales(raw, ["ss_sold_date_sk", "ss_sold_time_sk", "ss_store_sk", "ss_quantity", "ss_net_paid"])
+    drain(hourly_sales_writer(lines, raw, folder))
     return hourly_sales(spark, folder).read()
 
 
 def stream_orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     """The keys on sale lines that the dimensions lack, so that the missing members can be requested."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
-    drain(orphan_keys_writer(replayed_sales(raw), raw, folder))
+    drain(orphan_keys_writer(replayed_sales(raw, [*LINE_KEYS, "ss_quantity"]), raw, folder))
     return orphan_keys(spark, folder).read()
 
 
 def stream_top_products(spark: SparkSession, location: str) -> DataFrame:
     """The ten best-selling named products of each month."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
-    drain(leaderboard_writer(replayed_sales(raw), raw, folder))
+    drain(leaderboard_writer(replayed_sales(raw, ["ss_sold_date_sk", "ss_item_sk", "ss_quantity"]), raw, folder))
     return leaderboard(spark, folder).read()

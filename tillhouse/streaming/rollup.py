@@ -5,48 +5,52 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.rollup import add_up, count_distinct_values, distinct_values, sum_measures
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import clean_lines
-from tillhouse.plans.warehouse.fact import FACT_SCHEMA, at_fact_grain
+from tillhouse.plans.star import ITEM, STORE, clean_lines
+from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, repeated_keys, with_copies
 from tillhouse.plans.warehouse.rollups import STORE_DAILY
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import by_period, period_for
 from tillhouse.sources.raw import RawLayer
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.versioned import VersionedTable, by_period
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.feeds import replayed_sales
 from tillhouse.streaming.sinks import drain, rows_writer
 
 SEEN_SCHEMA = {DAY: "date", "ss_store_sk": "bigint", "position": "int", "value": "bigint"}
 
 
-def live_store_rollup(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `store_rollup_writer` keeps."""
+def live_store_rollup(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
+    """The table that `store_rollup_writer` keeps. If it is new, it will be partitioned by `period`."""
     location = files.join(folder, "store_daily")
-    return VersionedTable(spark, location, STORE_DAILY.schema(FACT_SCHEMA), by_period(DAY, "month"))
+    return VersionedTable(spark, location, STORE_DAILY.schema(FACT_SCHEMA), by_period(DAY, period))
 
 
-def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
+def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, period: str = "day") -> DataStreamWriter:
     """Add each batch's sums to the stored rollup, and count the values that are new to a store-day.
 
     The items, customers and tickets seen on each store-day grow with the lines and never expire, so
-    they are kept in a table and not in a state store. A batch reads only the months that it touches.
+    they are kept in a table and not in a state store. A batch reads only the periods that it touches.
     """
-    rollup = live_store_rollup(raw.spark, folder)
-    seen = VersionedTable(raw.spark, files.join(folder, "store_daily_seen"), SEEN_SCHEMA, by_period(DAY, "month"))
+    rollup = live_store_rollup(raw.spark, folder, period)
+    seen = VersionedTable(raw.spark, files.join(folder, "store_daily_seen"), SEEN_SCHEMA, rollup.partitioning)
+    if seen.partitioning != rollup.partitioning:
+        raise ValueError(f"The job in {folder} was started with another period than '{period}'")
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        dated = clean_lines(batch, raw.calendar)
-        rows, months = at_fact_grain(dated, raw), rollup.partitions_of(dated)
+        periods = rollup.partitions_of(batch)
         if not seen.reflects(number):
-            unseen = distinct_values(rows, STORE_DAILY).join(seen.read(months), list(SEEN_SCHEMA), "left_anti")
+            unseen = distinct_values(batch, STORE_DAILY).join(seen.read(periods), list(SEEN_SCHEMA), "left_anti")
             seen.commit(unseen, progress=number)
-        additions = [sum_measures(rows, STORE_DAILY), count_distinct_values(seen.last_written(), STORE_DAILY)]
-        rollup.commit(add_up([rollup.read(months), *additions], STORE_DAILY), months, number)
+        additions = [sum_measures(batch, STORE_DAILY, COPIES), count_distinct_values(seen.last_written(), STORE_DAILY)]
+        rollup.commit(add_up([rollup.read(periods), *additions], STORE_DAILY), periods, number)
 
-    return rows_writer(lines, rollup, add_batch)
+    repeats = {dimension: materialize(repeated_keys(dimension, raw)) for dimension in (STORE, ITEM)}
+    rows = with_copies(clean_lines(lines, raw.calendar), repeats).select(*STORE_DAILY.inputs, COPIES)
+    return rows_writer(rows, [rollup, seen], add_batch)
 
 
 def stream_rollup_store_daily(spark: SparkSession, location: str) -> DataFrame:
     """The daily store rollup, built up batch by batch."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
-    drain(store_rollup_writer(replayed_sales(raw), raw, folder))
+    drain(store_rollup_writer(replayed_sales(raw), raw, folder, period_for(raw.sales)))
     return live_store_rollup(spark, folder).read()

@@ -12,43 +12,41 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.sources import files
 from tillhouse.sources.versioned import VersionedTable
 
-# Takes a batch and its number. Its last step is to commit to the job's table with that progress.
-BatchHandler = Callable[[DataFrame, int], object]
+# Takes a batch and its number, and commits to each of the job's tables with that number as progress.
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def _checkpointed(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", files.join(table.location, "checkpoint"))
 
 
-def rows_writer(stream: DataFrame, table: VersionedTable, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that hands on each batch of new rows that `table` doesn't reflect yet."""
+def rows_writer(stream: DataFrame, tables: Sequence[VersionedTable], handle: BatchHandler) -> DataStreamWriter:
+    """A writer that hands on each batch of new rows that some of the `tables` don't reflect yet.
+
+    Spark reads all of the stream's columns for every use of a batch, so select them beforehand.
+    """
 
     def handle_once(batch: DataFrame, number: int) -> None:
-        if not table.reflects(number):
+        if not all(table.reflects(number) for table in tables):
             handle(batch, number)
 
-    return _checkpointed(stream, table).foreachBatch(handle_once)
+    return _checkpointed(stream, tables[0]).foreachBatch(handle_once)
 
 
-def changes_writer(totals: DataFrame, table: VersionedTable, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that hands on the rows of a streaming aggregation that each batch changed."""
+def upsert_writer(totals: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
+    """A writer that keeps `table` equal to a streaming aggregation by `keys`."""
 
-    def handle_once(changes: DataFrame, number: int) -> None:
+    def upsert_once(changes: DataFrame, number: int) -> None:
         changes.persist()
         try:
             # Spark saves an aggregation's state only as the batch is computed, even one that is skipped.
             changes.count()
             if not table.reflects(number):
-                handle(changes, number)
+                table.upsert(changes, keys, number)
         finally:
             changes.unpersist()
 
-    return _checkpointed(totals, table).outputMode("update").foreachBatch(handle_once)
-
-
-def upsert_writer(totals: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """A writer that keeps `table` equal to a streaming aggregation by `keys`."""
-    return changes_writer(totals, table, lambda changes, number: table.upsert(changes, keys, number))
+    return _checkpointed(totals, table).outputMode("update").foreachBatch(upsert_once)
 
 
 def drain(writer: DataStreamWriter) -> None:
