@@ -13,6 +13,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+ORDERED_PASSES = 2
 
 
 def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
@@ -63,14 +64,14 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85, slice_li
 def connected_components(links: DataFrame) -> DataFrame:
     """(`node`, `component`) for every linked node; a component is labelled by one of its nodes.
 
-    In each pass, every node merges into the node with the smallest hash among itself and its
-    neighbours. With a fresh hash per pass the graph shrinks by a constant factor on average, so
-    even a long chain takes only a logarithmic number of ever smaller passes.
+    In each pass, every node merges into the first among itself and its neighbours. The early passes go
+    by the nodes' own order, which settles stars around their smallest node at once. Later ones each go by
+    a fresh hash, which shrinks any graph by a constant factor on average, even a long chain.
     """
     links = materialize(links.select("a", "b"))
     merges = []
-    for seed in count():
-        merges.append(materialize(_merge_targets(links, seed)))
+    for number in count():
+        merges.append(materialize(_merge_targets(links, number)))
         links = materialize(_contracted(links, merges[-1]))
         if links.isEmpty():
             break
@@ -82,9 +83,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, number: int) -> DataFrame:
     choices = _both_ways(links).select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
+    order = F.col("choice") if number < ORDERED_PASSES else F.xxhash64(F.lit(number), "choice")
+    return choices.groupBy("node").agg(F.min_by("choice", order).alias("component"))
 
 
 def _contracted(links: DataFrame, targets: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     A table within the broadcast threshold is broadcast, and `rows` are not shuffled. Otherwise both
     sides are: the rows of each hot key, null included, are divided among several tasks, and only
     those keys' table rows are copied to each of them. Finding hot keys reads the keys of `rows` one
-    more time, so store rows first that are costly to compute. A stream can't be searched in advance;
-    there the size of a batch bounds the work of a task.
+    more time, so store rows first that are costly to compute. A stream can't be searched in advance:
+    look up its batches instead where the table may be large.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"A lookup is one of {LOOKUP_JOINS}, not '{how}'")

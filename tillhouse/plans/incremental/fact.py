@@ -7,7 +7,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.series import DAY
 from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
 from tillhouse.plans.incremental.keys import key_tables
-from tillhouse.plans.warehouse.fact import FACT_SCHEMA, to_fact
+from tillhouse.plans.warehouse.fact import FACT_SCHEMA, member_keys, sales_fact, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
 from tillhouse.sources import files
 from tillhouse.sources.partitioning import by_period, period_for
@@ -35,7 +35,7 @@ def load_fact(raw: RawLayer, folder: str) -> VersionedTable:
     fact = stored_fact(raw.spark, folder)
     if not fact.exists:
         fact = stored_fact(raw.spark, folder, period_for(raw.sales))
-        fact.commit(to_fact(raw.sales, raw, key_tables(raw, folder)))
+        fact.commit(sales_fact(raw, key_tables(raw, folder)))
     return fact
 
 
@@ -50,7 +50,7 @@ def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: b
     (last,) = pending.agg(F.max(DELIVERY)).first()
     if last is None:
         return fact
-    delivered = materialize(to_fact(pending, raw, key_tables(raw, folder)))
+    delivered = materialize(to_fact(pending, raw.calendar, member_keys(raw, key_tables(raw, folder))))
 
     # The log is written first, so that it never lacks a change that the fact has.
     if not log.reflects(last):

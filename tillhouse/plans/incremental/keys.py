@@ -20,10 +20,11 @@ def attribute_keys(attribute: Attribute, members: DataFrame, folder: str) -> Dat
     """The attribute's stored keys, extended to 'UNKNOWN' and to every text that the members have."""
     spark = members.sparkSession
     table = VersionedTable(spark, files.join(folder, attribute.table), attribute.schema)
-    texts = members.select(attribute.column).union(spark.range(1).select(F.lit(UNKNOWN))).toDF(attribute.label)
+    texts = members.select(attribute.column).toDF(attribute.label).dropna().distinct()
     if not table.exists:
-        table.commit(assign_keys(texts, attribute.label, attribute.label_key))
-    elif not texts.dropna().join(table.read(), attribute.label, "left_anti").isEmpty():
+        unknown = spark.range(1, numPartitions=1).select(F.lit(UNKNOWN))
+        table.commit(assign_keys(texts.union(unknown), attribute.label, attribute.label_key))
+    elif not texts.join(table.read(), attribute.label, "left_anti").isEmpty():
         table.commit(extend_keys(table.read(), texts, attribute.label, attribute.label_key))
     # The texts are unique already. Saying so lets Spark see that a join to them adds no rows.
     return table.read().dropDuplicates([attribute.label])

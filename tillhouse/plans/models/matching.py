@@ -40,13 +40,15 @@ def match_accounts(customers: DataFrame) -> DataFrame:
     complete = profiles.where(F.col("ignored") == "")
 
     components = connected_components(_links(complete)).toDF(ACCOUNT, "person")
-    known = complete.join(components, ACCOUNT, "left").withColumn("person", F.coalesce("person", ACCOUNT))
-    incomplete = profiles.where(F.col("ignored").isin(*DISPENSABLE)).join(complete, ACCOUNT, "left_anti")
-    members = materialize(known.select(ACCOUNT, "person").distinct().union(_sole_fits(incomplete, known)))
+    known = lookup(complete, components, ACCOUNT).withColumn("person", F.coalesce("person", ACCOUNT))
+    placed = known.select(ACCOUNT, "person").distinct()
+    incomplete = profiles.where(F.col("ignored").isin(*DISPENSABLE))
+    unplaced = lookup(incomplete, complete.select(ACCOUNT).distinct(), ACCOUNT, "left_anti")
+    members = materialize(placed.union(_sole_fits(unplaced, known)))
 
     people = members.groupBy("person").agg(F.min(ACCOUNT).alias("person_key"), F.count("*").alias("account_count"))
     matched = lookup(members, people.where(F.col("account_count") > 1), "person", "inner").drop("person")
-    return keep_greatest(matched.join(accounts, ACCOUNT), [ACCOUNT], DETAILS)
+    return matched.join(keep_greatest(accounts, [ACCOUNT], DETAILS), ACCOUNT)
 
 
 def _letters(name: str) -> Column:

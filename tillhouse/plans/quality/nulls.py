@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillhouse.functions.defaults import date_or_unknown, default_literal, is_unknown
+from tillhouse.functions.defaults import date_or_unknown, default_literal
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import quoted
 from tillhouse.operators.frames import union_all
@@ -36,8 +36,7 @@ def sales_by_cause(dimension: Dimension, members: DataFrame, lines: DataFrame) -
 
     Lines are totalled per key and month before they meet the dimension, which flattens hot keys.
     """
-    key = dimension.line_key
-    unknown_names = sum(is_unknown(name).cast("int") for name in dimension.names)
+    key, unknown_names = dimension.line_key, dimension.unknown_names
     naming = (
         F.when(F.min(unknown_names) == len(dimension.names), "unnamed")
         .when(F.max(unknown_names) == 0, "named")

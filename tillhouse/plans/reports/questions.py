@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import UNKNOWN
 from tillhouse.functions.measures import weighted_total
-from tillhouse.operators.cleaning import fill_nulls
+from tillhouse.operators.members import member_counts
 from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension, filled_lines
 from tillhouse.plans.warehouse.fact import COPIES, repeated_keys, with_copies
 from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, Warehouse
@@ -56,13 +56,12 @@ class BestSellers:
     dimension: Dimension
     count: int
 
-    def answer(self, member_units: DataFrame) -> DataFrame:
-        """The answer from one row per member, with its key, names and `units`."""
+    def answer(self, sold: DataFrame, members: DataFrame, has_placeholders: bool) -> DataFrame:
+        """The answer from each key's `units` and the members' names. Placeholders never rank."""
         key, names = self.dimension.line_key, self.dimension.names
-        for name in names:
-            member_units = member_units.where(F.col(name) != UNKNOWN)
-        totals = member_units.groupBy(key, *names).agg(F.sum("units").alias("sum_sold"))
-        return totals.select(key, "sum_sold", *names).orderBy(F.desc("sum_sold"), key, *names).limit(self.count)
+        named = member_counts(members.where(self.dimension.unknown_names == 0), key, *names)
+        totals = sold.join(named, key).select(key, (F.col("units") * F.col("count")).alias("sum_sold"), *names)
+        return totals.orderBy(F.desc("sum_sold"), key, *names).limit(self.count)
 
     def sql(self) -> str:
         """The question as Spark SQL over the warehouse's views."""
@@ -81,11 +80,20 @@ class UnknownTotal:
 
     dimension: Dimension
 
-    def answer(self, member_units: DataFrame) -> DataFrame:
-        """The answer from one row per member, with its key, names and `units`."""
-        for name in self.dimension.names:
-            member_units = member_units.where(F.col(name) == UNKNOWN)
-        return member_units.groupBy(*self.dimension.names).agg(F.sum("units").alias("sum_sold"))
+    def answer(self, sold: DataFrame, members: DataFrame, has_placeholders: bool) -> DataFrame:
+        """The answer from each key's `units` and the members' names.
+
+        Unless the members include placeholders, each sold key that they lack counts as one.
+        """
+        key, names = self.dimension.line_key, self.dimension.names
+        unknown = members.groupBy(key).agg(F.count_if(self.dimension.unknown_names == len(names)).alias("count"))
+        return (
+            sold.join(unknown, key, "right" if has_placeholders else "left")
+            .fillna(1, "count")
+            .where(F.col("count") > 0)
+            .groupBy(*(F.lit(UNKNOWN).alias(name) for name in names))
+            .agg(weighted_total("units", "count").alias("sum_sold"))
+        )
 
     def sql(self) -> str:
         """The question as Spark SQL over the warehouse's views."""
@@ -108,13 +116,6 @@ QUESTIONS: dict[str, Question] = {
 }
 
 
-def _member_units(dimension: Dimension, sold: DataFrame, members: DataFrame, how: str) -> DataFrame:
-    """Join each key's `units` to its members. Copies of a member are counted first, and multiply its units."""
-    key, names = dimension.line_key, dimension.names
-    copies = dimension.by_line_key(members, *names).groupBy(key, *names).count()
-    return sold.join(copies, key, how).withColumn("units", F.col("units") * F.coalesce("count", F.lit(1)))
-
-
 def ask_warehouse(question: Question, warehouse: Warehouse) -> DataFrame:
     """Answer from a stored daily rollup and dimension.
 
@@ -123,8 +124,8 @@ def ask_warehouse(question: Question, warehouse: Warehouse) -> DataFrame:
     dimension = question.dimension
     rollup = warehouse.read(ROLLUP_TABLES[dimension])
     sold = rollup.groupBy(dimension.line_key).agg(F.sum("sum_ss_quantity").alias("units"))
-    how = "right" if isinstance(question, UnknownTotal) else "inner"
-    return question.answer(_member_units(dimension, sold, warehouse.read(dimension.warehouse_name), how))
+    members = dimension.by_line_key(warehouse.read(dimension.warehouse_name), *dimension.names)
+    return question.answer(sold, members, has_placeholders=True)
 
 
 def ask_raw(question: Question, raw: RawLayer) -> DataFrame:
@@ -132,7 +133,8 @@ def ask_raw(question: Question, raw: RawLayer) -> DataFrame:
     dimension = question.dimension
     lines = with_copies(filled_lines(raw.sales), {joined: repeated_keys(joined, raw) for joined in (STORE, ITEM)})
     sold = lines.groupBy(dimension.line_key).agg(weighted_total("ss_quantity", COPIES).alias("units"))
-    return question.answer(fill_nulls(_member_units(dimension, sold, raw.read(dimension.table), "left")))
+    members = dimension.by_line_key(raw.read(dimension.table), *dimension.names)
+    return question.answer(sold, members, has_placeholders=False)
 
 
 def top_products(spark: SparkSession, location: str) -> DataFrame:

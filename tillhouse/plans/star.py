@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import date_or_unknown, is_unknown, key_or_unknown
@@ -36,6 +36,11 @@ class Dimension:
         """The warehouse's table of the members without sales."""
         return f"d_{self.table}_invalid"
 
+    @property
+    def unknown_names(self) -> Column:
+        """How many of a member's names are null or 'UNKNOWN'."""
+        return sum(is_unknown(name).cast("int") for name in self.names)
+
     def sold_keys(self, sales: DataFrame) -> DataFrame:
         """The distinct keys that raw lines, fact rows or rollup rows refer to; null refers to -1."""
         return sales.select(key_or_unknown(self.line_key).alias(self.key)).distinct()

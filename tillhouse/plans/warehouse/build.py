@@ -17,7 +17,7 @@ from tillhouse.operators.rollup import roll_up
 from tillhouse.plans.quality.keys import BUILD_KEYS, check_keys
 from tillhouse.plans.star import DIMENSIONS, STORE, Dimension
 from tillhouse.plans.warehouse.dimensions import attribute_dimension, attributes_of, conformed
-from tillhouse.plans.warehouse.fact import COPIES, fact_lines, to_fact
+from tillhouse.plans.warehouse.fact import COPIES, fact_lines, sales_fact
 from tillhouse.plans.warehouse.moving_averages import quantity_series
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import (
@@ -60,7 +60,7 @@ def build_warehouse(
 
 def write_fact(raw: RawLayer, warehouse: Warehouse) -> None:
     """Write the sales fact."""
-    warehouse.write(FACT_TABLE, to_fact(raw.sales, raw))
+    warehouse.write(FACT_TABLE, sales_fact(raw))
 
 
 def write_rollup(dimension: Dimension, lines: DataFrame, warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import money_total, total
+from tillhouse.functions.text import quoted
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import member_counts
 from tillhouse.operators.series import DAY
@@ -34,18 +35,28 @@ FACT_SCHEMA = {
 COPIES = "copies"
 
 
-def to_fact(lines: DataFrame, raw: RawLayer, keys: KeyTables | None = None) -> DataFrame:
-    """Turn raw sale lines, a table or a stream, into fact rows.
+def member_keys(raw: RawLayer, keys: KeyTables | None = None) -> dict[Dimension, DataFrame]:
+    """The line key and generated keys of every raw store and item row, taken from `keys` if given."""
+    return {
+        dimension: dimension.by_line_key(
+            with_generated_keys(dimension, members, keys), *(attribute.key for attribute in attributes_of(dimension))
+        )
+        for dimension, members in ((STORE, raw.stores), (ITEM, raw.items))
+    }
 
-    Generated keys come from `keys` if given. Columns beyond those of a raw line are kept at the end.
-    """
-    rows = clean_lines(lines, raw.calendar)
-    for dimension, members in ((STORE, raw.stores), (ITEM, raw.items)):
-        columns = [attribute.key for attribute in attributes_of(dimension)]
-        keyed = with_generated_keys(dimension, members, keys)
-        rows = lookup(rows, dimension.by_line_key(keyed, *columns), dimension.line_key)
+
+def to_fact(lines: DataFrame, calendar: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Turn raw sale lines into fact rows, given `member_keys`. Further columns are kept at the end."""
+    rows = clean_lines(lines, calendar)
+    for dimension, table in members.items():
+        rows = lookup(rows, table, dimension.line_key)
     rows = rows.withColumns({attribute.fact_key: key_or_unknown(attribute.key) for attribute in ATTRIBUTES})
-    return rows.select(*FACT_SCHEMA, *(name for name in lines.columns if name not in STORE_SALES))
+    return rows.selectExpr(*FACT_SCHEMA, *(quoted(name) for name in lines.columns if name not in STORE_SALES))
+
+
+def sales_fact(raw: RawLayer, keys: KeyTables | None = None) -> DataFrame:
+    """The fact of the extract."""
+    return to_fact(raw.sales, raw.calendar, member_keys(raw, keys))
 
 
 def repeated_keys(dimension: Dimension, raw: RawLayer) -> DataFrame:
@@ -87,7 +98,7 @@ def write_partitioned_fact(raw: RawLayer, target: str, max_files: int | None = N
 
     Filters on `ss_d_date` then read only the subfolders of the dates asked for.
     """
-    write_table(to_fact(raw.sales, raw), target, partition_by=DAY, max_files=max_files)
+    write_table(sales_fact(raw), target, partition_by=DAY, max_files=max_files)
     return read_table(raw.spark, target, FACT_SCHEMA)
 
 
@@ -107,9 +118,8 @@ def fill_na_fact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fact_store_sales(spark: SparkSession, location: str) -> DataFrame:
-    """The sales fact."""
-    raw = RawLayer(spark, location)
-    return to_fact(raw.sales, raw)
+    """The cleaned sale lines, with their date and their category, city and country keys."""
+    return sales_fact(RawLayer(spark, location))
 
 
 def fact_partitioned_by_date(spark: SparkSession, location: str) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.incremental.keys import key_tables
-from tillhouse.plans.warehouse.fact import FACT_SCHEMA, to_fact
+from tillhouse.plans.warehouse.fact import FACT_SCHEMA, member_keys, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
+from tillhouse.session import run_concurrently
 from tillhouse.sources import files
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.parquet import read_table, write_table
 from tillhouse.sources.partitioning import MAX_BUCKETS, by_hash, period_for
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import STORE_SALES
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.feeds import replayed_sales
@@ -51,13 +52,18 @@ def dedup_writer(lines: DataFrame, folder: str, period: str = "day") -> DataStre
 
 
 def fact_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
-    """Append the lines to `f_store_sales` as fact rows, with the dimensions as they are at the start.
+    """Append the lines to the Parquet folder `f_store_sales`, with the members as they are at the start.
 
-    The tables that resolve the generated keys are stored beside it, and extended at every start.
+    Each batch has a subfolder of its own, which it replaces if it runs again. The tables that resolve
+    the generated keys are stored beside the fact, and extended at every start.
     """
-    target = files.join(folder, FACT_TABLE)
-    rows = to_fact(lines, raw, key_tables(raw, folder))
-    return rows.writeStream.format("parquet").options(path=target, checkpointLocation=f"{target}_checkpoint")
+    target, keyed = files.join(folder, FACT_TABLE), member_keys(raw, key_tables(raw, folder))
+    members = dict(zip(keyed, run_concurrently(raw.spark, materialize, keyed.values())))
+
+    def append(batch: DataFrame, number: int) -> None:
+        write_table(to_fact(batch, raw.calendar, members), files.join(target, f"batch={number}"))
+
+    return lines.writeStream.option("checkpointLocation", f"{target}_checkpoint").foreachBatch(append)
 
 
 def stream_dedup_lines(spark: SparkSession, location: str) -> DataFrame:
