@@ -17,6 +17,11 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
     # Thousands of tiny jobs are over before the JVM's optimising compiler could pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Sessions share compiled code, and no time goes into checksum files or descriptions of plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import customer, item, line, store, write_rows
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tillhouse.cli import main
+from tillhouse.plans.warehouse.dimensions import CITY
 from tillhouse.queries import all_queries
+from tillhouse.sources.parquet import empty_table, write_table
 from tillhouse.sources.raw_schemas import EXTRACT_SCHEMAS
 
 
@@ -40,8 +43,7 @@ def test_sample_build_verify_and_report(spark, run, locations, tmp_path):
     assert not spark.catalog.databaseExists("shop")
     assert "is_inflated" in run("reconcile", sample, warehouse, "--show", 1)
 
-    no_cities = "SELECT sc_country AS sc_city, sc_country_sk AS sc_city_sk FROM d_store_country LIMIT 0"
-    run("sql", warehouse, no_cities, "--output", warehouse / "d_store_city")
+    write_table(empty_table(spark, CITY.schema), str(warehouse / "d_store_city"))
     with pytest.raises(SystemExit, match=r"d_store_city: \d+ missing_keys"):
         run("verify", warehouse)
 
@@ -53,9 +55,8 @@ def test_sample_refuses_to_overwrite_its_input(run, make_raw):
 
 
 def test_validation_divides_the_lines_without_loss(spark, run, awkward, tmp_path):
-    folders = [str(tmp_path / name) for name in ("accepted", "quarantine")]
-    run("validate", awkward.location, *folders)
-    accepted, quarantined = map(spark.read.parquet, folders)
+    run("validate", awkward.location, tmp_path)
+    accepted, quarantined = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine"))
     assert_same_rows(accepted.union(quarantined.drop("reasons")), awkward.sales)
     assert not accepted.isEmpty()
 
@@ -93,8 +94,11 @@ def test_stream_processes_its_inbox_once(run, make_raw, tmp_path):
 
 def test_queries_are_listed_and_run_by_name(spark, run, make_raw, tmp_path):
     assert [entry.split()[0] for entry in run("list").splitlines()] == list(all_queries())
-    run("query", make_raw(store_sales=[line(1, quantity=3)]).location, "unknown_stores", "--output", tmp_path)
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [("UNKNOWN", 3)]
+    raw, output = make_raw(store_sales=[line(1, quantity=3)]).location, str(tmp_path / "result")
+    run("query", raw, "unknown_stores", "--output", output)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("query", raw, "top_stores", "--output", output)
+    assert rows_of(spark.read.parquet(output)) == [("UNKNOWN", 3)]
 
 
 @pytest.mark.parametrize("arguments", [[], ["build", "in"], ["build", "in", "out", "--shuffle-partitions", "0"]])

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.builders import day, item, line, store
-from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, run_sql
 from tests.stops import restarted_until_done, stopping_at_every_commit
-from tillhouse.plans.incremental.aggregates import refresh_store_series
+from tillhouse.definitions import sql_definition
+from tillhouse.plans.incremental.aggregates import refresh_aggregates
 from tillhouse.plans.incremental.fact import load_fact, merge_tickets, stored_fact
 from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import placeholder_report, repair_late_items
@@ -21,7 +22,7 @@ from tillhouse.sources.versioned import open_tables
 
 def merge_sales(raw: RawLayer, folder: str, delivered: str = "true") -> None:
     merge_tickets(raw, raw.read("store_sales_delta").where(delivered), folder)
-    refresh_store_series(raw, folder)
+    refresh_aggregates(raw, folder)
 
 
 JOBS = {
@@ -88,6 +89,10 @@ def test_refreshing_after_each_delivery_gives_the_same_tables(awkward, tmp_path)
     tables = open_tables(awkward.spark, str(tmp_path))
     for table, definition in SALES_TABLES.items():
         assert_matches_definition(tables[table].read(), awkward.location, definition)
+    for member in ("item", "customer"):
+        lines, rollup = sql_definition("current_lines"), sql_definition(f"rollup_{member}_daily")
+        expected = run_sql(awkward.location, f"WITH raw_store_sales AS ({lines}) FROM ({rollup})")
+        assert_same_rows(tables[f"a_store_sales_{member}_lvl"].read(), expected)
 
 
 def test_a_moved_ticket_rewrites_just_the_two_days_of_a_large_fact(make_raw, tmp_path, monkeypatch):

@@ -18,6 +18,10 @@ def groups_of(table, label: str) -> list[list[int]]:
     return sorted(table.toArrow().to_pandas().groupby(label).c_customer_sk.apply(sorted))
 
 
+def pairs_of(table, label: str) -> set[tuple[int, int]]:
+    return {pair for group in groups_of(table, label) for pair in combinations(group, 2)}
+
+
 def test_slips_match_and_different_people_do_not(spark, make_raw):
     long_name = "ab" * 400
     one_person = [
@@ -65,12 +69,18 @@ def test_planted_duplicates_are_found_with_few_false_matches(spark, make_raw):
     for key, (first, last, born) in enumerate(people[:500], 3000):
         accounts.append(person(key, first, with_slip(last), born))
 
-    groups = groups_of(customer_fuzzy_match(spark, make_raw(customer=accounts).location), "person_key")
-    found, planted = {pair for group in groups for pair in combinations(group, 2)}, {(n, n + 3000) for n in range(500)}
+    found = pairs_of(customer_fuzzy_match(spark, make_raw(customer=accounts).location), "person_key")
+    planted = {(n, n + 3000) for n in range(500)}
     assert planted <= found
     assert len(planted) / len(found) >= 0.99
 
 
+def test_names_alone_find_most_accounts_that_share_an_address_or_login(spark, data_dir):
+    location = str(data_dir / "sf0.1")
+    linked = pairs_of(customer_identity_groups(spark, location), "group_key")
+    assert len(linked & pairs_of(customer_fuzzy_match(spark, location), "person_key")) >= 0.9 * len(linked) > 0
+
+
 def test_no_customers_give_no_matches(spark, locations):
     assert customer_fuzzy_match(spark, locations["empty"]).isEmpty()
 

@@ -17,49 +17,13 @@ from tillhouse.plans.models.retention import customer_return_prediction
 from tillhouse.plans.models.segments import FEATURES, customer_segments
 from tillhouse.session import run_concurrently
 
-
-def aged_lines(held_back_days: int, *required: str) -> str:
-    """SQL for the dated lines that have the required columns, with the `cutoff` and their `age` at it."""
-    return f"""
-        SELECT *, max(ss_d_date) OVER () - {held_back_days} AS cutoff, (cutoff - ss_d_date)::INT AS age
-        FROM ({sql_definition("dated_lines")}) WHERE {" AND ".join(f"{name} IS NOT NULL" for name in required)}"""
-
-
-# The columns of each model's result that are facts and not estimates.
+# The SQL definition of those columns of each model's result that are facts and not estimates.
 FACTS = {
-    store_demand_forecast: f"""
-        WITH lines AS ({aged_lines(28, "ss_store_sk")}), stores AS (
-            SELECT ss_store_sk, cutoff, sum(coalesce(ss_quantity, 0)) / 91 AS baseline_quantity
-            FROM lines WHERE age BETWEEN 0 AND 90 GROUP BY ALL
-        )
-        SELECT ss_store_sk, ss_d_date, coalesce(sum(ss_quantity), 0)::BIGINT AS actual_quantity, baseline_quantity
-        FROM (SELECT *, cutoff + unnest(range(1, 29))::INT AS ss_d_date FROM stores)
-        LEFT JOIN lines USING (ss_store_sk, ss_d_date) GROUP BY ALL""",
-    customer_return_prediction: f"""
-        SELECT ss_customer_sk, count(DISTINCT ss_ticket_number) FILTER (age >= 0) AS ticket_count,
-            min(age) FILTER (age >= 0) AS recency_days, min(age) < 0 AS came_back
-        FROM ({aged_lines(90, "ss_customer_sk")}) GROUP BY ALL HAVING max(age) >= 0""",
-    customer_segments: """
-        SELECT ss_customer_sk, ln(count(DISTINCT ss_ticket_number)) AS log_tickets,
-            ln(count(*) / count(DISTINCT ss_ticket_number)) AS log_basket,
-            ln(1 + greatest(coalesce(sum(ss_net_paid), 0), 0)) AS log_spend,
-            count(*) FILTER (ss_sales_price < ss_list_price) / count(*) AS discount_share
-        FROM raw_store_sales WHERE ss_customer_sk IS NOT NULL GROUP BY ALL""",
-    item_category_imputation: """
-        SELECT i_item_id, min(cleaned) FILTER (cleaned NOT IN ('', 'unknown')) AS known_category
-        FROM (
-            SELECT i_item_id,
-                translate(trim(i_category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cleaned
-            FROM raw_item
-        ) GROUP BY ALL""",
-    item_recommendations: f"""
-        WITH history AS (FROM ({aged_lines(90, "ss_customer_sk", "ss_item_sk")}) WHERE age >= 0)
-        SELECT ss_customer_sk, unnest(generate_series(1, least(10, lacking)))::INT AS place
-        FROM (
-            SELECT ss_customer_sk,
-                (SELECT count(DISTINCT ss_item_sk) FROM history) - count(DISTINCT ss_item_sk) AS lacking
-            FROM history GROUP BY 1
-        )""",
+    store_demand_forecast: "forecast_actuals",
+    customer_return_prediction: "customer_return_outcomes",
+    customer_segments: "customer_features",
+    item_category_imputation: "known_categories",
+    item_recommendations: "recommendation_places",
 }
 
 
@@ -84,7 +48,7 @@ def result_of(spark, layers):
 @pytest.mark.parametrize("model", FACTS)
 @pytest.mark.parametrize("layer", ["large", "awkward", "empty"])
 def test_facts_are_exact_and_estimates_are_finite(result_of, layers, layer, model):
-    result, facts = result_of(model, layer), run_sql(layers[layer], FACTS[model])
+    result, facts = result_of(model, layer), run_sql(layers[layer], sql_definition(FACTS[model]))
     assert_same_rows(result.select(facts.column_names), facts)
     estimates = result.drop_columns(facts.column_names).to_pandas()
     assert estimates.notna().all(axis=None)
@@ -136,9 +100,8 @@ def test_a_word_at_the_end_of_a_long_description_decides_the_category(make_raw):
 
 def purchases(location: str) -> tuple[set, set]:
     """The (customer, item) pairs of the history, and those of the held-back days."""
-    statement = f"SELECT ss_customer_sk, ss_item_sk, age FROM ({aged_lines(90, 'ss_customer_sk', 'ss_item_sk')})"
-    rows = list(map(dict.values, run_sql(location, statement).to_pylist()))
-    return {(c, i) for c, i, age in rows if age >= 0}, {(c, i) for c, i, age in rows if age < 0}
+    rows = list(map(dict.values, run_sql(location, sql_definition("item_purchases")).to_pylist()))
+    return {(c, i) for c, i, in_history in rows if in_history}, {(c, i) for c, i, in_history in rows if not in_history}
 
 
 @pytest.mark.parametrize("layer", ["large", "awkward"])

@@ -50,12 +50,8 @@ def test_effects_are_net_of_season_new_stores_and_switching(spark, make_raw):
 
 @pytest.mark.parametrize("layer", ["realistic", "awkward", "empty"])
 def test_every_promotion_has_its_exact_sales_and_finite_effects(spark, locations, layer):
-    sales = f"""
-        SELECT ss_promo_sk, min(ss_d_date) AS first_date, max(ss_d_date) AS last_date, count(*) AS line_count,
-            coalesce(sum(ss_quantity), 0)::BIGINT AS quantity,
-            coalesce(sum(ss_net_profit), 0)::DECIMAL(17, 2) AS net_profit
-        FROM ({sql_definition("dated_lines")}) WHERE ss_promo_sk IS NOT NULL GROUP BY ALL"""
-    result, facts = promotion_uplift(spark, locations[layer]).toArrow(), run_sql(locations[layer], sales)
+    result = promotion_uplift(spark, locations[layer]).toArrow()
+    facts = run_sql(locations[layer], sql_definition("promotion_sales"))
     assert_same_rows(result.select(facts.column_names), facts)
     effects = result.to_pandas()
     assert np.isfinite(effects.drop(columns=facts.column_names)).all(axis=None)

@@ -14,8 +14,6 @@ from tillhouse.plans.sketches.distinct import approx_distinct_rollup, approx_tra
 from tillhouse.plans.sketches.distributions import QUANTILES, approx_heavy_keys, approx_ticket_quantiles
 from tillhouse.plans.sketches.overlap import approx_store_customer_overlap
 
-CLEAN_LINES, DATED_LINES, LINE_KEYS = map(sql_definition, ["clean_lines", "dated_lines", "line_keys"])
-
 
 @pytest.fixture(scope="module", params=["realistic", "awkward", "empty", "crowded"])
 def location(request, locations, tmp_path_factory) -> str:
@@ -37,9 +35,9 @@ def location(request, locations, tmp_path_factory) -> str:
     return write_layer(tmp_path_factory.mktemp("crowded"), store_sales=lines)
 
 
-def beside_exact(estimates, location: str, statement: str, keys: list[str]) -> pd.DataFrame:
-    """The estimates, each with the statement's row of the same keys. Neither may have a row to spare."""
-    found, exact = estimates.toArrow().to_pandas(), run_sql(location, statement).to_pandas()
+def beside_exact(estimates, location: str, definition: str, keys: list[str]) -> pd.DataFrame:
+    """The estimates, each with the SQL definition's row of the same keys. Neither may have a row to spare."""
+    found, exact = estimates.toArrow().to_pandas(), run_sql(location, sql_definition(definition)).to_pandas()
     both = found.merge(exact, on=keys, suffixes=("", "_exact"), validate="one_to_one")
     assert len(both) == len(found) == len(exact)
     return both
@@ -54,44 +52,23 @@ def assert_counts_close(both: pd.DataFrame, column: str) -> None:
 
 
 def test_distinct_counts_from_daily_summaries(spark, location):
-    exact = f"""
-        SELECT ss_store_sk, date_trunc('month', ss_d_date)::DATE AS sale_month, count(*) AS line_count,
-            count(DISTINCT ss_customer_sk) AS customer_count, count(DISTINCT ss_ticket_number) AS ticket_count
-        FROM ({CLEAN_LINES}) GROUP BY CUBE (1, 2) HAVING count(*) > 0"""
-    both = beside_exact(approx_distinct_rollup(spark, location), location, exact, ["ss_store_sk", "sale_month"])
+    estimates = approx_distinct_rollup(spark, location)
+    both = beside_exact(estimates, location, "exact_distinct_rollup", ["ss_store_sk", "sale_month"])
     assert both.line_count.equals(both.line_count_exact)
     assert_counts_close(both, "customer_count")
     assert_counts_close(both, "ticket_count")
 
 
 def test_trailing_customers(spark, location):
-    exact = f"""
-        WITH visits AS (
-            SELECT DISTINCT ss_store_sk AS store, ss_d_date AS visit_day, ss_customer_sk AS customer
-            FROM ({DATED_LINES}) WHERE ss_store_sk IS NOT NULL AND ss_customer_sk IS NOT NULL
-        ), spans AS (
-            SELECT store AS ss_store_sk, min(visit_day) AS first_day, max(visit_day) AS last_day FROM visits GROUP BY 1
-        )
-        SELECT ss_store_sk, d_date AS ss_d_date,
-            count(DISTINCT customer) FILTER (visit_day >= d_date - 7) AS customers_7d,
-            count(DISTINCT customer) FILTER (visit_day >= d_date - 30) AS customers_1m,
-            count(DISTINCT customer) AS customers_1q
-        FROM spans JOIN raw_date_dim ON d_date BETWEEN first_day AND last_day
-        LEFT JOIN visits ON store = ss_store_sk AND visit_day BETWEEN d_date - 90 AND d_date
-        GROUP BY ALL"""
-    both = beside_exact(approx_trailing_customers(spark, location), location, exact, ["ss_store_sk", "ss_d_date"])
+    estimates = approx_trailing_customers(spark, location)
+    both = beside_exact(estimates, location, "exact_trailing_customers", ["ss_store_sk", "ss_d_date"])
     for period in ("7d", "1m", "1q"):
         assert_counts_close(both, f"customers_{period}")
 
 
 def test_purchase_quantiles_have_nearly_the_right_rank(spark, location):
-    exact = f"""
-        SELECT ss_store_sk, sale_year, list(paid ORDER BY paid) AS purchases
-        FROM (
-            SELECT ss_store_sk, year(ss_d_date)::INT AS sale_year, ss_ticket_number, sum(ss_net_paid) AS paid
-            FROM ({CLEAN_LINES}) GROUP BY ALL
-        ) GROUP BY ALL"""
-    both = beside_exact(approx_ticket_quantiles(spark, location), location, exact, ["ss_store_sk", "sale_year"])
+    estimates = approx_ticket_quantiles(spark, location)
+    both = beside_exact(estimates, location, "sorted_purchase_values", ["ss_store_sk", "sale_year"])
     for _, row in both.iterrows():
         n = len(row.purchases)
         assert row.ticket_count == n
@@ -102,7 +79,7 @@ def test_purchase_quantiles_have_nearly_the_right_rank(spark, location):
 
 
 def test_heavy_keys_are_found_and_light_ones_are_not(spark, location):
-    statement = f"SELECT key_column, coalesce(key_value, -1), count(*) FROM ({LINE_KEYS}) GROUP BY ALL"
+    statement = sql_definition("exact_key_counts")
     exact = {(column, key): n for column, key, n in map(dict.values, run_sql(location, statement).to_pylist())}
     lines = sum(exact.values()) // 4
     found = {(row.key_column, row.key_value): row for row in approx_heavy_keys(spark, location).collect()}
@@ -115,18 +92,8 @@ def test_heavy_keys_are_found_and_light_ones_are_not(spark, location):
 
 
 def test_customer_overlap_of_every_two_stores(spark, location):
-    exact = """
-        WITH visits AS (
-            SELECT DISTINCT ss_store_sk AS store, ss_customer_sk AS customer FROM raw_store_sales
-            WHERE ss_store_sk IS NOT NULL AND ss_customer_sk IS NOT NULL
-        ), sizes AS (
-            SELECT store, count(*) AS n FROM visits GROUP BY ALL
-        ), shared AS (
-            SELECT a.store AS x, b.store AS y, count(*) AS n FROM visits a JOIN visits b USING (customer) GROUP BY ALL
-        )
-        SELECT a.store AS store_a, b.store AS store_b, coalesce(shared.n / (a.n + b.n - shared.n), 0) AS jaccard
-        FROM sizes a JOIN sizes b ON a.store < b.store LEFT JOIN shared ON x = a.store AND y = b.store"""
-    both = beside_exact(approx_store_customer_overlap(spark, location), location, exact, ["store_a", "store_b"])
+    estimates = approx_store_customer_overlap(spark, location)
+    both = beside_exact(estimates, location, "exact_store_customer_overlap", ["store_a", "store_b"])
     excess = (both.jaccard - both.jaccard_exact).abs() - both.jaccard_exact / 10
     assert both.jaccard.between(0, 1).all()
     assert (excess <= 0.03).all()

@@ -12,6 +12,7 @@ from tests.comparison import assert_matches_definition, rows_of
 from tests.stops import restarted_until_done, stopping_at_every_commit
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.versioned import open_tables
+from tillhouse.streaming.feeds import MIN_REPLAY_BATCHES, replayed_sales
 from tillhouse.streaming.ingest import distinct_lines
 from tillhouse.streaming.jobs import STREAM_JOBS
 from tillhouse.streaming.lateness import lateness_summary, routed_lines
@@ -101,7 +102,8 @@ def test_fact_ingest_appends_once_even_if_the_last_batch_runs_again(awkward, tmp
     till.send(*lines[:700])
 
     fact = awkward.spark.read.parquet(f"{till.tables}/f_store_sales")
-    assert_matches_definition(fact, awkward.location, "fact_store_sales")
+    assert set(rows_of(fact, "batch")) == {(0,), (1,)}
+    assert_matches_definition(fact.drop("batch"), awkward.location, "fact_store_sales")
     cities = open_tables(awkward.spark, till.tables)["d_store_city"].read()
     assert set(rows_of(fact, "ss_store_city_sk")) <= set(rows_of(cities, "sc_city_sk"))
 
@@ -134,3 +136,17 @@ def test_a_return_pushes_the_leader_off_the_board(make_raw, tmp_path):
     assert leaders() == [*range(11, 1, -1), 5]
     till.send(line(3, item=11, quantity=-11))
     assert leaders() == [*range(10, 0, -1), 5]
+
+
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, file_count):
+    (tmp_path / "store_sales").mkdir()
+    for first in range(file_count):
+        lines = map(line, range(first, 12, file_count))
+        write_rows(tmp_path / "store_sales" / f"{first}.parquet", "store_sales", lines)
+
+    batches, stream = [], replayed_sales(RawLayer(spark, str(tmp_path)), ["ss_ticket_number"])
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    drain(writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))))
+    assert len(batches) == MIN_REPLAY_BATCHES
+    assert sorted(ticket for batch in batches for (ticket,) in batch) == list(range(12))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.incremental.aggregates import refresh_store_series
+from tillhouse.plans.incremental.aggregates import refresh_aggregates
 from tillhouse.plans.incremental.fact import merge_tickets
 from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import repair_late_items
@@ -22,7 +22,6 @@ from tillhouse.plans.warehouse.tables import WAREHOUSE_SCHEMAS, Warehouse
 from tillhouse.queries import all_queries, purpose
 from tillhouse.session import get_session
 from tillhouse.sources import files
-from tillhouse.sources.parquet import write_table
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.versioned import open_tables
 from tillhouse.streaming.jobs import STREAM_JOBS
@@ -34,8 +33,7 @@ LOCATIONS = {
     "raw": "location of the raw tables",
     "sample": "location to write the sampled raw tables to",
     "warehouse": "location of the warehouse",
-    "accepted": "folder to write the good lines to",
-    "quarantine": "folder to write the failing lines to",
+    "checked": "location to write the folders 'accepted' and 'quarantine' to",
     "tables": "location of the tables that the job keeps up to date",
     "location": "location of a warehouse, or of tables that jobs keep up to date",
     "inbox": "folder in which Parquet files of sale lines arrive",
@@ -83,7 +81,7 @@ def catalog_command(spark: SparkSession, options: Options) -> None:
 
 def validate_command(spark: SparkSession, options: Options) -> None:
     """Divide the raw sale lines into accepted and quarantined ones."""
-    validate_lines(RawLayer(spark, options.raw).sales, options.accepted, options.quarantine)
+    validate_lines(RawLayer(spark, options.raw).sales, options.checked)
 
 
 def reconcile_command(spark: SparkSession, options: Options) -> DataFrame:
@@ -99,10 +97,10 @@ def verify_command(spark: SparkSession, options: Options) -> None:
 
 
 def merge_sales_command(spark: SparkSession, options: Options) -> None:
-    """Merge pending sale deliveries into the fact, the store rollup and the moving averages."""
+    """Merge pending sale deliveries into the fact, the daily rollups and the moving averages."""
     raw = RawLayer(spark, options.raw)
     merge_tickets(raw, raw.read("store_sales_delta"), options.tables, options.catch_up)
-    refresh_store_series(raw, options.tables)
+    refresh_aggregates(raw, options.tables)
 
 
 def merge_customers_command(spark: SparkSession, options: Options) -> None:
@@ -150,7 +148,7 @@ def _add_command(commands, command: Callable, *locations: str) -> argparse.Argum
         parser.add_argument(location, help=LOCATIONS[location])
     parser.add_argument("--shuffle-partitions", type=_positive, metavar="N", help="partitions that shuffles start with")
     if command.__annotations__["return"] is DataFrame:
-        parser.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing it")
+        parser.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
         parser.add_argument("--show", type=_positive, default=100, metavar="N", help="rows to show (default: 100)")
     return parser
 
@@ -183,7 +181,7 @@ def make_parser() -> argparse.ArgumentParser:
     catalog.add_argument("database", help="created if it doesn't exist")
     catalog.add_argument("--dry-run", action="store_true", help="print the statements instead of running them")
 
-    _add_command(commands, validate_command, "raw", "accepted", "quarantine")
+    _add_command(commands, validate_command, "raw", "checked")
     _add_command(commands, reconcile_command, "raw", "warehouse")
     _add_command(commands, verify_command, "warehouse")
 
@@ -218,6 +216,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = options.command(get_session(shuffle_partitions=options.shuffle_partitions), options)
     if result is not None and options.output:
-        write_table(result, options.output)
+        result.write.parquet(options.output)
     elif result is not None:
         result.show(options.show, truncate=False)

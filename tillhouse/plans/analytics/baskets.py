@@ -17,22 +17,30 @@ def _ticket_items(lines: DataFrame) -> DataFrame:
 
 
 def summarise_tickets(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per ticket of raw lines. Where its lines disagree, the smallest key or date stands."""
-    return (
+    """One row per ticket of raw lines. Where its lines disagree, the smallest key or date stands.
+
+    A distinct count would carry the sums through a shuffle by item, so repeated items are subtracted instead.
+    """
+    ticket = "ss_ticket_number"
+    totals = (
         with_sale_date(lines, calendar)
-        .groupBy("ss_ticket_number")
+        .groupBy(ticket)
         .agg(
             key_or_unknown(F.min("ss_store_sk")).alias("ss_store_sk"),
             key_or_unknown(F.min("ss_customer_sk")).alias("ss_customer_sk"),
             date_or_unknown(F.min(DAY)).alias(DAY),
             F.count("*").alias("line_count"),
-            F.count_distinct("ss_item_sk").alias("item_count"),
+            F.count("ss_item_sk").alias("item_count"),
             total("ss_quantity").alias("quantity"),
             money_total("ss_coupon_amt").alias("coupon_amt"),
             money_total("ss_net_paid").alias("net_paid"),
             money_total("ss_net_profit").alias("net_profit"),
         )
     )
+    repeated = lines.dropna(subset="ss_item_sk").groupBy(ticket, "ss_item_sk").count().where(F.col("count") > 1)
+    repeats = repeated.groupBy(ticket).agg(F.sum(F.col("count") - 1).alias("repeats"))
+    item_count = F.col("item_count") - F.zeroifnull("repeats")
+    return totals.join(repeats, ticket, "left").withColumn("item_count", item_count).drop("repeats")
 
 
 def pair_affinities(lines: DataFrame, min_baskets: int = 3) -> DataFrame:

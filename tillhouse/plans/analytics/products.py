@@ -11,7 +11,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import ITEM, STORE, clean_lines, dated_lines, product_names
-from tillhouse.plans.warehouse.fact import COPIES, attribute_counts, repeated_keys, with_copies
+from tillhouse.plans.warehouse.fact import COPIES, JOINED_DIMENSIONS, attribute_counts, repeated_keys, with_copies
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
@@ -113,7 +113,7 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 def category_geography_subtotals(spark: SparkSession, location: str) -> DataFrame:
     """Yearly sales by category and by country and city, with subtotals."""
     raw = RawLayer(spark, location)
-    attributes = {dimension: attribute_counts(dimension, raw) for dimension in (STORE, ITEM)}
+    attributes = {dimension: attribute_counts(dimension, raw) for dimension in JOINED_DIMENSIONS}
     return geography_subtotals(with_copies(clean_lines(raw.sales, raw.calendar), attributes))
 
 
@@ -132,7 +132,7 @@ def top_products_per_store_quarter(spark: SparkSession, location: str) -> DataFr
 def category_day_type_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each category's daily units on holidays, days after them and weekends, against weekdays."""
     raw = RawLayer(spark, location)
-    lines = with_copies(clean_lines(raw.sales, raw.calendar), {STORE: repeated_keys(STORE, raw)})
+    lines = with_copies(clean_lines(raw.sales, raw.calendar), repeated_keys(raw, [STORE]))
     return sales_by_day_type(lines, attribute_counts(ITEM, raw), raw.calendar)
 
 

@@ -1,4 +1,4 @@
-"""Refreshing the stored store rollup and moving averages from the fact's change log."""
+"""Refreshing the stored rollups and moving averages from the fact's change log."""
 
 from functools import partial
 
@@ -9,8 +9,8 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY, days_between, moving_averages, on_calendar
 from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
-from tillhouse.plans.incremental.fact import STORE_DAY, change_log, merge_tickets, stored_fact
-from tillhouse.plans.star import STORE
+from tillhouse.plans.incremental.fact import STORE_DAY, change_log, load_fact, merge_tickets, stored_fact
+from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension
 from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, fact_lines
 from tillhouse.plans.warehouse.moving_averages import (
     DAILY_MEAN,
@@ -19,7 +19,7 @@ from tillhouse.plans.warehouse.moving_averages import (
     WINDOW_ROWS,
     quantity_series,
 )
-from tillhouse.plans.warehouse.rollups import STORE_DAILY
+from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS, STORE_DAILY
 from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, STORE_SERIES_TABLE
 from tillhouse.session import run_together
 from tillhouse.sources import files
@@ -85,6 +85,30 @@ def refresh_store_series(raw: RawLayer, folder: str) -> VersionedTable:
     return series
 
 
+def refresh_member_rollup(dimension: Dimension, raw: RawLayer, folder: str) -> VersionedTable:
+    """Bring the daily item or customer rollup level with the stored fact.
+
+    These rollups are nearly as long as the fact and are partitioned like it, so each partition that
+    deliveries have touched is rolled up again as a whole.
+    """
+    fact, spec = load_fact(raw, folder), DAILY_ROLLUPS[dimension]
+    location = files.join(folder, ROLLUP_TABLES[dimension])
+    rollup = VersionedTable(raw.spark, location, spec.schema(FACT_SCHEMA), fact.partitioning)
+    if not rollup.exists:
+        rollup.commit(roll_up(fact.read(), spec), progress=fact.progress)
+    elif rollup.progress != fact.progress:
+        partitions = fact.partitions_of(_touched_between(rollup, fact, folder))
+        rollup.commit(roll_up(fact.read(partitions), spec), partitions, fact.progress)
+    return rollup
+
+
+def refresh_aggregates(raw: RawLayer, folder: str) -> None:
+    """Bring all three daily rollups and the moving averages level with the stored fact."""
+    load_fact(raw, folder)
+    by_member = [partial(refresh_member_rollup, dimension, raw, folder) for dimension in (CUSTOMER, ITEM)]
+    run_together(raw.spark, partial(refresh_store_series, raw, folder), *by_member)
+
+
 def _reach(calendar: DataFrame) -> int:
     """The most days that the longest window can look back: its rows plus the days the calendar skips."""
     skipped = F.datediff(F.max("d_date"), F.min("d_date")) + 1 - F.count_distinct("d_date")

@@ -16,6 +16,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.plans.models.holdout import cutoff_day, with_age
 from tillhouse.plans.star import dated_lines
+from tillhouse.session import run_together
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
@@ -24,10 +25,11 @@ CUSTOMER, ITEM = "ss_customer_sk", "ss_item_sk"
 # A sale's weight in an item's recent demand halves in this many days, so retired items fade out.
 DEMAND_HALF_LIFE = 45
 
-# What a rule needs. Its confidence is damped as if its first item had been in some more baskets.
+# What a rule needs. Weaker ones are mostly chance, and each costs a row per buyer of its first item.
+# A rule's confidence is damped as if that item had been in some more baskets.
 MIN_RULE_BASKETS = 3
-MIN_CONFIDENCE = 0.02
-MIN_LIFT = 1.25
+MIN_CONFIDENCE = 0.05
+MIN_LIFT = 3
 DAMPING_BASKETS = 10
 
 
@@ -35,12 +37,19 @@ def recommend_items(lines: DataFrame, count: int = 10, held_back_days: int = 90)
     """Each customer's `count` best new items, and whether they bought them in the held-back days."""
     lines = with_age(lines, cutoff_day(lines, held_back_days))
     history = lines.where(F.col("age") >= 0)
-    bought = materialize(history.groupBy(CUSTOMER, ITEM).agg(F.min("age").alias("age")))
-    members = basket_members(history, "ss_ticket_number", ITEM)
+    bought, members = run_together(
+        lines.sparkSession,
+        lambda: materialize(history.groupBy(CUSTOMER, ITEM).agg(F.min("age").alias("age"))),
+        lambda: basket_members(history, "ss_ticket_number", ITEM),
+    )
     baskets = basket_count(members)
-    items = _items_by_popularity(bought, members, baskets)
-    customers = materialize(bought.groupBy(CUSTOMER).agg(F.count("*").alias("items_bought")))
-    rules = materialize(lookup(_rules(members, baskets), items, ITEM, "inner"))
+    customers, items, rules = run_together(
+        lines.sparkSession,
+        lambda: materialize(bought.groupBy(CUSTOMER).agg(F.count("*").alias("items_bought"))),
+        lambda: _items_by_popularity(bought, members, baskets),
+        lambda: _rules(members, baskets),
+    )
+    rules = materialize(lookup(rules, items, ITEM, "inner"))
 
     # However many popular items a customer owns, the first `count` that they lack are within this depth.
     popular = lookup(count_up(customers, F.col("items_bought") + count, "rank"), items, "rank", "inner")
@@ -70,7 +79,8 @@ def _items_by_popularity(bought: DataFrame, members: DataFrame, baskets: int) ->
     shares = members.groupBy(F.col("item").alias(ITEM)).agg((F.count("*") / baskets).alias("share"))
     freshness = bought.groupBy(ITEM).agg(F.avg(F.pow(0.5, F.col("age") / DEMAND_HALF_LIFE)).alias("freshness"))
     order = [(F.col("share") * F.col("freshness")).desc(), ITEM]
-    return running_totals(shares.join(freshness, ITEM), order, {"rank": F.lit(1)})[0]
+    # Stored first, since a mean of doubles can differ in its last digit when a lost task runs again.
+    return running_totals(materialize(shares.join(freshness, ITEM)), order, {"rank": F.lit(1)})[0]
 
 
 def _rules(members: DataFrame, baskets: int) -> DataFrame:

@@ -1,17 +1,13 @@
 """Do the raw lines, the stored fact and the stored rollups tell the same story, day by day?"""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, total
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import clean_lines
-from tillhouse.plans.warehouse.build import write_fact, write_rollup
-from tillhouse.plans.warehouse.fact import fact_lines
+from tillhouse.plans.warehouse.build import write_sales_tables
 from tillhouse.plans.warehouse.tables import FACT_TABLE, ROLLUP_TABLES, Warehouse
-from tillhouse.session import run_together
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import scratch_folder
 
@@ -41,7 +37,5 @@ def reconcile(raw: RawLayer, warehouse: Warehouse) -> DataFrame:
 def rollup_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Write the fact and the rollups to a scratch folder and reconcile them with the raw lines."""
     raw, warehouse = RawLayer(spark, location), Warehouse(spark, scratch_folder(spark, "warehouse"))
-    lines = fact_lines(raw)
-    rollups = [partial(write_rollup, dimension, lines, warehouse) for dimension in ROLLUP_TABLES]
-    run_together(spark, partial(write_fact, raw, warehouse), *rollups)
+    write_sales_tables(raw, warehouse)
     return reconcile(raw, warehouse)

@@ -32,19 +32,20 @@ def broken_rules() -> Column:
     return F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in RULES.items()))
 
 
-def validate_lines(lines: DataFrame, accepted: str, quarantine: str) -> None:
-    """Write good lines unchanged to the folder `accepted`, the rest with `reasons` to `quarantine`."""
+def validate_lines(lines: DataFrame, target: str) -> DataFrame:
+    """Below `target`, write good lines unchanged to `accepted` and the rest, with `reasons`, to `quarantine`.
+
+    Returns the stored quarantine.
+    """
     checked = lines.withColumn("reasons", broken_rules())
     outputs = {
-        accepted: checked.where(F.col("reasons") == "").drop("reasons"),
-        quarantine: checked.where(F.col("reasons") != ""),
+        "accepted": checked.where(F.col("reasons") == "").drop("reasons"),
+        "quarantine": checked.where(F.col("reasons") != ""),
     }
-    run_concurrently(lines.sparkSession, lambda folder: write_table(outputs[folder], folder), outputs)
+    run_concurrently(lines.sparkSession, lambda name: write_table(outputs[name], files.join(target, name)), outputs)
+    return read_table(lines.sparkSession, files.join(target, "quarantine"), QUARANTINE_SCHEMA)
 
 
 def sale_line_validation(spark: SparkSession, location: str) -> DataFrame:
     """Validate the raw sale lines into scratch folders and return the quarantined ones."""
-    folder = scratch_folder(spark, "validation")
-    quarantine = files.join(folder, "quarantine")
-    validate_lines(RawLayer(spark, location).sales, files.join(folder, "accepted"), quarantine)
-    return read_table(spark, quarantine, QUARANTINE_SCHEMA)
+    return validate_lines(RawLayer(spark, location).sales, scratch_folder(spark, "validation"))

@@ -128,13 +128,22 @@ def ask_warehouse(question: Question, warehouse: Warehouse) -> DataFrame:
     return question.answer(sold, members, has_placeholders=True)
 
 
+def _raw_units(dimension: Dimension, raw: RawLayer) -> DataFrame:
+    """Each key's `units` in the fact. A key's own repeats multiply its total, so no line has to look them up."""
+    key, repeats = dimension.line_key, repeated_keys(raw)
+    own = repeats.pop(dimension, None)
+    lines = with_copies(filled_lines(raw.sales), repeats)
+    sold = lines.groupBy(key).agg(weighted_total("ss_quantity", COPIES).alias("units"))
+    if own is None:
+        return sold
+    return sold.join(own, key, "left").selectExpr(key, "units * coalesce(count, 1) AS units")
+
+
 def ask_raw(question: Question, raw: RawLayer) -> DataFrame:
     """Give the warehouse's answer without building it, in one narrow scan of the raw lines."""
     dimension = question.dimension
-    lines = with_copies(filled_lines(raw.sales), {joined: repeated_keys(joined, raw) for joined in (STORE, ITEM)})
-    sold = lines.groupBy(dimension.line_key).agg(weighted_total("ss_quantity", COPIES).alias("units"))
     members = dimension.by_line_key(raw.read(dimension.table), *dimension.names)
-    return question.answer(sold, members, has_placeholders=False)
+    return question.answer(_raw_units(dimension, raw), members, has_placeholders=False)
 
 
 def top_products(spark: SparkSession, location: str) -> DataFrame:

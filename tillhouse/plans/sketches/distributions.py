@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money_total
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import LINE_KEYS, clean_lines, filled_lines
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.raw import RawLayer
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,6 +18,7 @@ RANK_ACCURACY = 10_000
 
 # With this many counters, a key's estimate is off by less than 0.04% of all lines.
 TRACKED_KEYS = 10_000
+MERGE_GROUPS = 512
 
 
 def purchase_quantiles(lines: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.009
     so that no task has to take in one from every input partition.
     """
     values = rows.unpivot([], list(columns), "key_column", "key_value")
-    merge_group = (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("merge_group")
+    merge_group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
     sketches = (
         values.groupBy("key_column", merge_group)
         .agg(F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_KEYS}) AS sketch"), F.count("*").alias("lines"))

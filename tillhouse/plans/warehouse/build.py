@@ -1,8 +1,8 @@
 """The job that builds the whole warehouse from the raw extract.
 
-The fact, each rollup and each dimension is a step of its own that reads just the raw columns it
-needs. Steps don't wait for each other: generated keys depend on the raw members alone, so they agree
-in all tables. Within a step, smaller tables are derived from the larger ones already written.
+The sales tables and each dimension are steps of their own that read just the raw columns they need.
+Steps don't wait for each other: generated keys depend on the raw members alone, so they agree in all
+tables.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from tillhouse.operators.rollup import roll_up
 from tillhouse.plans.quality.keys import BUILD_KEYS, check_keys
 from tillhouse.plans.star import DIMENSIONS, STORE, Dimension
 from tillhouse.plans.warehouse.dimensions import attribute_dimension, attributes_of, conformed
-from tillhouse.plans.warehouse.fact import COPIES, fact_lines, sales_fact
+from tillhouse.plans.warehouse.fact import COPIES, fact_lines, repeated_keys, sales_fact
 from tillhouse.plans.warehouse.moving_averages import quantity_series
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import (
@@ -31,13 +31,12 @@ from tillhouse.session import run_concurrently, run_together
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import EXTRACT_SCHEMAS
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.sizes import fits_broadcast
 
 UNITS_COLUMNS = {FACT_TABLE: "ss_quantity", **dict.fromkeys(ROLLUP_TABLES.values(), "sum_ss_quantity")}
 
 
-def build_warehouse(
-    raw: RawLayer, warehouse: Warehouse, strict_keys: bool = False, skip_undated: bool = False
-) -> None:
+def build_warehouse(raw: RawLayer, warehouse: Warehouse, strict_keys: bool = False, skip_undated: bool = False) -> None:
     """Write the sixteen tables, replacing whatever an earlier run left of them.
 
     Repeated dimension keys are logged, and stop the build only with `strict_keys`. `skip_undated`
@@ -46,11 +45,8 @@ def build_warehouse(
     run_concurrently(raw.spark, raw.require_columns, EXTRACT_SCHEMAS)
     if strict_keys:
         check_keys(raw, BUILD_KEYS, strict=True)
-    lines = fact_lines(raw)
     steps = [
-        partial(write_store_rollup_and_series, lines, raw.calendar, warehouse, skip_undated),
-        partial(write_fact, raw, warehouse),
-        *(partial(write_rollup, dimension, lines, warehouse) for dimension in DAILY_ROLLUPS if dimension != STORE),
+        partial(write_sales_tables, raw, warehouse, skip_undated),
         *(partial(write_dimension, dimension, raw, warehouse) for dimension in DIMENSIONS),
     ]
     if not strict_keys:
@@ -58,23 +54,29 @@ def build_warehouse(
     run_together(raw.spark, *steps)
 
 
-def write_fact(raw: RawLayer, warehouse: Warehouse) -> None:
-    """Write the sales fact."""
-    warehouse.write(FACT_TABLE, sales_fact(raw))
-
-
-def write_rollup(dimension: Dimension, lines: DataFrame, warehouse: Warehouse) -> None:
-    """Write the daily rollup of `fact_lines` by store, customer or item."""
-    warehouse.write(ROLLUP_TABLES[dimension], roll_up(lines, DAILY_ROLLUPS[dimension], COPIES))
+def write_sales_tables(raw: RawLayer, warehouse: Warehouse, skip_undated: bool = False) -> None:
+    """Write the fact, its three daily rollups and the stores' moving averages.
 
+    If the repeated keys can be broadcast, the rollups come from the raw lines and need not wait for the
+    fact. Otherwise they come from the written fact, so that lines are shuffled by item only once.
+    """
 
-def write_store_rollup_and_series(
-    lines: DataFrame, calendar: DataFrame, warehouse: Warehouse, skip_undated: bool = False
-) -> None:
-    """Write the daily store rollup of `fact_lines`, and from it the stores' moving averages."""
-    write_rollup(STORE, lines, warehouse)
-    rollup = warehouse.read(ROLLUP_TABLES[STORE])
-    warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, calendar, STORE.line_key, skip_undated))
+    def write_fact() -> None:
+        warehouse.write(FACT_TABLE, sales_fact(raw))
+
+    def write_rollup(dimension: Dimension, lines: DataFrame) -> None:
+        warehouse.write(ROLLUP_TABLES[dimension], roll_up(lines, DAILY_ROLLUPS[dimension], COPIES))
+        if dimension == STORE:
+            rollup = warehouse.read(ROLLUP_TABLES[STORE])
+            warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, raw.calendar, STORE.line_key, skip_undated))
+
+    repeats = repeated_keys(raw)
+    if all(map(fits_broadcast, repeats.values())):
+        steps, lines = [write_fact], fact_lines(raw, repeats)
+    else:
+        write_fact()
+        steps, lines = [], warehouse.read(FACT_TABLE).withColumn(COPIES, F.lit(1))
+    run_together(raw.spark, *steps, *(partial(write_rollup, dimension, lines) for dimension in DAILY_ROLLUPS))
 
 
 def write_dimension(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:

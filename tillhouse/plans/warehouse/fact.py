@@ -4,7 +4,7 @@ A line gives one fact row for each combination of its item and store rows, a mis
 as one. No line is lost, but repeated dimension keys multiply lines; the quality reports show where.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import money_total, total
 from tillhouse.functions.text import quoted
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.members import member_counts
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import ITEM, STORE, Dimension, clean_lines, filled_lines
@@ -31,18 +31,20 @@ FACT_SCHEMA = {
     **{attribute.fact_key: "bigint" for attribute in ATTRIBUTES},
 }
 
+# The dimensions whose rows the fact joins, so that their repeated keys multiply lines.
+JOINED_DIMENSIONS = (STORE, ITEM)
+
 # The number of fact rows that a line stands for.
 COPIES = "copies"
 
 
 def member_keys(raw: RawLayer, keys: KeyTables | None = None) -> dict[Dimension, DataFrame]:
     """The line key and generated keys of every raw store and item row, taken from `keys` if given."""
-    return {
-        dimension: dimension.by_line_key(
-            with_generated_keys(dimension, members, keys), *(attribute.key for attribute in attributes_of(dimension))
-        )
-        for dimension, members in ((STORE, raw.stores), (ITEM, raw.items))
-    }
+    tables = {}
+    for dimension in JOINED_DIMENSIONS:
+        keyed = with_generated_keys(dimension, raw.read(dimension.table), keys)
+        tables[dimension] = dimension.by_line_key(keyed, *(attribute.key for attribute in attributes_of(dimension)))
+    return tables
 
 
 def to_fact(lines: DataFrame, calendar: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -59,13 +61,16 @@ def sales_fact(raw: RawLayer, keys: KeyTables | None = None) -> DataFrame:
     return to_fact(raw.sales, raw.calendar, member_keys(raw, keys))
 
 
-def repeated_keys(dimension: Dimension, raw: RawLayer) -> DataFrame:
-    """The line keys that several rows of the raw dimension have, with the `count` of those rows.
+def repeated_keys(raw: RawLayer, dimensions: Iterable[Dimension] = JOINED_DIMENSIONS) -> dict[Dimension, DataFrame]:
+    """For each raw dimension, the line keys that several of its rows have, with the `count` of those rows.
 
-    They are few, so they can usually be broadcast where the dimension itself can't.
+    They are few, so they can often be broadcast where the dimension itself can't.
     """
-    members = dimension.by_line_key(raw.read(dimension.table))
-    return member_counts(members, dimension.line_key).where(F.col("count") > 1)
+    tables = {}
+    for dimension in dimensions:
+        counts = member_counts(dimension.by_line_key(raw.read(dimension.table)), dimension.line_key)
+        tables[dimension] = measured(counts.where(F.col("count") > 1))
+    return tables
 
 
 def attribute_counts(dimension: Dimension, raw: RawLayer) -> DataFrame:
@@ -83,14 +88,12 @@ def with_copies(lines: DataFrame, counts: Mapping[Dimension, DataFrame]) -> Data
     return lines
 
 
-def fact_lines(raw: RawLayer) -> DataFrame:
-    """Clean lines with their `copies`.
+def fact_lines(raw: RawLayer, repeats: Mapping[Dimension, DataFrame] | None = None) -> DataFrame:
+    """Clean lines with their `copies`. Pass the `repeated_keys` if they are known already.
 
-    Aggregating these by weight gives the same as aggregating the fact, but no line is multiplied, and
-    none is shuffled just to meet its item.
+    Aggregating these by weight gives the same as aggregating the fact, but no line is multiplied.
     """
-    repeats = {dimension: repeated_keys(dimension, raw) for dimension in (STORE, ITEM)}
-    return with_copies(clean_lines(raw.sales, raw.calendar), repeats)
+    return with_copies(clean_lines(raw.sales, raw.calendar), repeats or repeated_keys(raw))
 
 
 def write_partitioned_fact(raw: RawLayer, target: str, max_files: int | None = None) -> DataFrame:

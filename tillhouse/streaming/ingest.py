@@ -54,8 +54,8 @@ def dedup_writer(lines: DataFrame, folder: str, period: str = "day") -> DataStre
 def fact_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
     """Append the lines to the Parquet folder `f_store_sales`, with the members as they are at the start.
 
-    Each batch has a subfolder of its own, which it replaces if it runs again. The tables that resolve
-    the generated keys are stored beside the fact, and extended at every start.
+    The folder is partitioned by `batch`, so a batch that runs again replaces its own rows. The tables
+    that resolve the generated keys are stored beside the fact, and extended at every start.
     """
     target, keyed = files.join(folder, FACT_TABLE), member_keys(raw, key_tables(raw, folder))
     members = dict(zip(keyed, run_concurrently(raw.spark, materialize, keyed.values())))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.rollup import add_up, count_distinct_values, distinct_values, sum_measures
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import ITEM, STORE, clean_lines
+from tillhouse.plans.star import clean_lines
 from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, repeated_keys, with_copies
 from tillhouse.plans.warehouse.rollups import STORE_DAILY
 from tillhouse.sources import files
@@ -44,7 +44,7 @@ def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, period: st
         additions = [sum_measures(batch, STORE_DAILY, COPIES), count_distinct_values(seen.last_written(), STORE_DAILY)]
         rollup.commit(add_up([rollup.read(periods), *additions], STORE_DAILY), periods, number)
 
-    repeats = {dimension: materialize(repeated_keys(dimension, raw)) for dimension in (STORE, ITEM)}
+    repeats = {dimension: materialize(table) for dimension, table in repeated_keys(raw).items()}
     rows = with_copies(clean_lines(lines, raw.calendar), repeats).select(*STORE_DAILY.inputs, COPIES)
     return rows_writer(rows, [rollup, seen], add_batch)
 
