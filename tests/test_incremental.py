@@ -95,7 +95,7 @@ def test_refreshing_after_each_delivery_gives_the_same_tables(awkward, tmp_path)
         assert_same_rows(tables[f"a_store_sales_{member}_lvl"].read(), expected)
 
 
-def test_a_moved_ticket_rewrites_just_the_two_days_of_a_large_fact(make_raw, tmp_path, monkeypatch):
+def test_a_moved_ticket_rewrites_just_the_day_that_it_leaves_in_a_large_fact(make_raw, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioning, "DAILY_FROM_BYTES", 0)
     raw = make_raw(
         store_sales=[line(1, on=0), line(2, on=1), line(2, on=1, item=2), line(3, on=2)],
@@ -105,7 +105,7 @@ def test_a_moved_ticket_rewrites_just_the_two_days_of_a_large_fact(make_raw, tmp
     after = merge_tickets(raw, raw.read("store_sales_delta"), str(tmp_path)).read()
 
     assert rows_of(after, "ss_ticket_number", "ss_d_date") == [(1, day(0)), (2, day(2)), (3, day(2))]
-    assert [Path(path).parent.name for path in before & set(after.inputFiles())] == [f"part={day(0)}"]
+    assert [Path(path).parent.name for path in before - set(after.inputFiles())] == [f"part={day(1)}"]
 
 
 def test_a_late_item_brings_a_new_category_and_changes_no_other_key(make_raw, tmp_path):

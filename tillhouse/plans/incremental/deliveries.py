@@ -15,9 +15,14 @@ def pending_rows(rows: DataFrame, table: VersionedTable) -> DataFrame:
     return rows if table.progress is None else rows.where(F.col(DELIVERY) > table.progress)
 
 
+def delivery_numbers(rows: DataFrame) -> list[int]:
+    """The numbers of the deliveries that have rows, in order."""
+    return sorted(number for (number,) in rows.select(DELIVERY).distinct().collect())
+
+
 def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each delivery's number and rows, in order."""
-    for (number,) in sorted(rows.select(DELIVERY).distinct().collect()):
+    for number in delivery_numbers(rows):
         yield number, rows.where(F.col(DELIVERY) == number)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.series import DAY
-from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
+from tillhouse.plans.incremental.deliveries import DELIVERY, delivery_numbers, pending_rows
 from tillhouse.plans.incremental.keys import key_tables
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA, member_keys, sales_fact, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
@@ -13,11 +13,12 @@ from tillhouse.sources import files
 from tillhouse.sources.partitioning import by_period, period_for
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 TICKET = "ss_ticket_number"
 STORE_DAY = (DAY, "ss_store_sk")
-CHANGE_LOG_SCHEMA = {DAY: "date", "ss_store_sk": "bigint", DELIVERY: "int"}
+CHANGE_LOG_SCHEMA = {DAY: "date", "ss_store_sk": "bigint", DELIVERY: "int", "loses_rows": "boolean"}
 
 
 def stored_fact(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
@@ -42,32 +43,34 @@ def load_fact(raw: RawLayer, folder: str) -> VersionedTable:
 def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: bool = False) -> VersionedTable:
     """Let each delivered ticket replace all stored rows with its number, whatever their dates.
 
-    Deliveries are committed one at a time, each rewriting only the partitions that gain or lose rows.
-    With `catch_up`, all that are pending go into one commit, which gives the same table.
+    Deliveries are committed one at a time. Each appends its rows, and rewrites only the partitions that
+    lose rows. With `catch_up`, all that are pending go into one commit, which gives the same table.
     """
     fact, log = load_fact(raw, folder), change_log(raw.spark, folder)
     pending = pending_rows(deliveries, fact)
-    (last,) = pending.agg(F.max(DELIVERY)).first()
-    if last is None:
+    numbers = delivery_numbers(pending)
+    if not numbers:
         return fact
-    delivered = materialize(to_fact(pending, raw.calendar, member_keys(raw, key_tables(raw, folder))))
+    rows = to_fact(pending, raw.calendar, member_keys(raw, key_tables(raw, folder)))
+    delivered = materialize(rows.hint("rebalance", DELIVERY, DAY))
 
     # The log is written first, so that it never lacks a change that the fact has.
-    if not log.reflects(last):
-        log.commit(_touched_store_days(fact.read(), delivered), progress=last)
-    partitions = fact.partitions_by(pending_rows(log.read(), fact).where(F.col(DELIVERY) <= last), DELIVERY)
-    if catch_up:
-        partitions = {max(partitions): set().union(*partitions.values())}
-    for number, touched in partitions.items():
-        rows = pending_rows(delivered, fact).where(F.col(DELIVERY) <= number)
-        kept = lookup(fact.read(touched), rows.select(TICKET).distinct(), TICKET, "left_anti")
-        current = _latest_delivered(rows) if catch_up else rows
-        fact.commit(kept.unionByName(current.drop(DELIVERY)), touched, number)
+    if not log.reflects(numbers[-1]):
+        log.commit(_touched_store_days(fact.read(), delivered), progress=numbers[-1])
+    losing = fact.partitions_by(pending_rows(log.read(), fact).where("loses_rows"), DELIVERY)
+
+    for step in [numbers] if catch_up else [[number] for number in numbers]:
+        rows = delivered.where(F.col(DELIVERY).isin(step))
+        partitions = {partition for number in step for partition in losing.get(number, [])}
+        tickets = measured(rows.groupBy(TICKET).agg(F.max(DELIVERY).alias(DELIVERY)))
+        kept = lookup(fact.read(partitions), tickets, TICKET, "left_anti")
+        current = lookup(rows, tickets, [TICKET, DELIVERY], "left_semi") if len(step) > 1 else rows
+        fact.commit(kept.unionByName(current.drop(DELIVERY)), partitions, step[-1], shuffle=not fits_broadcast(tickets))
     return fact
 
 
 def _touched_store_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each delivery, the store-days of its rows and of the rows that they replace.
+    """For each delivery, the store-days of its rows and, marked `loses_rows`, of the rows that they replace.
 
     A corrected ticket may lie in any partition, but one scan of three columns serves all deliveries.
     """
@@ -76,12 +79,8 @@ def _touched_store_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     arrivals = delivered.select(TICKET, DELIVERY).distinct().withColumn("replaces", previous)
     placed = stored.select(*columns, F.lit(None).alias("came_in")).union(delivered.select(*columns, DELIVERY))
     replaced = lookup(placed, arrivals, TICKET, "inner").where(F.col("came_in").eqNullSafe(F.col("replaces")))
-    return replaced.select(*CHANGE_LOG_SCHEMA).union(delivered.select(*CHANGE_LOG_SCHEMA)).distinct()
-
-
-def _latest_delivered(delivered: DataFrame) -> DataFrame:
-    latest = delivered.groupBy(TICKET).agg(F.max(DELIVERY).alias("latest"))
-    return lookup(delivered, latest, TICKET, "inner").where(F.col(DELIVERY) == F.col("latest")).drop("latest")
+    losses = replaced.select(*STORE_DAY, DELIVERY, F.lit(True).alias("loses_rows"))
+    return losses.union(delivered.select(*STORE_DAY, DELIVERY, F.lit(False))).distinct()
 
 
 def fact_upsert_deliveries(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 from tillhouse.plans.incremental.deliveries import DELIVERY
 from tillhouse.plans.incremental.fact import load_fact, stored_fact
 from tillhouse.plans.incremental.keys import attribute_keys
@@ -15,6 +15,7 @@ from tillhouse.sources import files
 from tillhouse.sources.partitioning import buckets_for, by_hash
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 # Where an item's row came from. Like all its other texts, a placeholder's origin is 'UNKNOWN'.
@@ -56,12 +57,13 @@ def repair_late_items(raw: RawLayer, deliveries: DataFrame, folder: str) -> Vers
 
 def _restate_categories(fact: VersionedTable, items: DataFrame) -> None:
     """Rewrite the fact's partitions in which a row's category key differs from that of its item."""
-    categories = ITEM.by_line_key(items, CATEGORY.key)
+    categories = measured(ITEM.by_line_key(items, CATEGORY.key))
     matched = lookup(fact.read(), categories, ITEM.line_key, "inner")
     partitions = fact.partitions_of(matched.where(F.col(CATEGORY.fact_key) != F.col(CATEGORY.key)))
     if partitions:
         rows = lookup(fact.read(partitions), categories, ITEM.line_key)
-        fact.commit(rows.withColumn(CATEGORY.fact_key, F.coalesce(CATEGORY.key, CATEGORY.fact_key)), partitions)
+        restated = rows.withColumn(CATEGORY.fact_key, F.coalesce(CATEGORY.key, CATEGORY.fact_key))
+        fact.commit(restated, partitions, shuffle=not fits_broadcast(categories))
 
 
 def placeholder_report(items: DataFrame, fact: DataFrame) -> DataFrame:

@@ -35,17 +35,18 @@ def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
 
 
 def write_table(
-    table: DataFrame, location: str, partition_by: str | None = None, max_files: int | None = None
+    table: DataFrame, location: str, partition_by: str | None = None, max_files: int | None = None, shuffle: bool = True
 ) -> None:
     """Replace the folder's content with the table, as Snappy-compressed Parquet.
 
     `partition_by` gives each value of that column a subfolder. `max_files` limits the files per
     subfolder, or in all if there are none. It also limits the tasks that write them, so leave it
-    unset for large tables: Spark then splits big partitions and merges small ones by size.
+    unset for large tables: Spark then splits big partitions and merges small ones by size. Turn
+    `shuffle` off for rows that already lie together by partition; each task then writes its own files.
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
-    writer = _arranged(table, partition_by, max_files).write.mode("overwrite")
+    writer = (_arranged(table, partition_by, max_files) if shuffle or max_files else table).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     if max_files:

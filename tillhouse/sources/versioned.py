@@ -114,9 +114,13 @@ class VersionedTable:
         replacing: Collection[str] = (),
         progress: int | None = None,
         notes: Mapping[str, str] | None = None,
+        shuffle: bool = True,
     ) -> None:
-        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`."""
-        written = self._write(rows)
+        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`.
+
+        Rows that still lie together by partition, as `read` gives them, need no `shuffle`.
+        """
+        written = self._write(rows, shuffle)
         progress = self.progress if progress is None else progress
         self._publish(written, replacing, latest_folders=written, progress=progress, notes=dict(notes or self.notes))
 
@@ -169,10 +173,10 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._path, folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
         write, rows = f"{self.version + 1:010d}-{uuid.uuid4().hex}", rows.selectExpr(*map(quoted, self.schema))
         if self.partitioning:
-            write_table(rows.withColumn(PARTITION, self._partition), self._path(write), partition_by=PARTITION)
+            write_table(rows.withColumn(PARTITION, self._partition), self._path(write), PARTITION, shuffle=shuffle)
         else:
             write_table(rows, self._path(write, f"{PARTITION}={SOLE_PARTITION}"))
         return self._folders_of(write)
