@@ -80,6 +80,12 @@ def test_merged_tables_can_be_compacted_and_queried(run, make_raw, tmp_path):
         JOIN d_item_category ON ss_item_category_sk = ic_category_sk
         JOIN a_store_sales_store_lvl USING (ss_store_sk)"""
     assert "Noor Garden 42" in run("sql", tmp_path, statement)
+    answers = run("report-merged", raw.location, tmp_path).replace(" ", "").splitlines()[3:-2]
+    assert answers == [
+        "|top_customers|1|5|Noor|Marsh|42|",
+        "|top_products|1|2|Rake|NULL|42|",
+        "|top_stores|1|1|Quayside|NULL|42|",
+    ]
 
 
 def test_stream_processes_its_inbox_once(run, make_raw, tmp_path):

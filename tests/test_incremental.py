@@ -15,6 +15,7 @@ from tillhouse.plans.incremental.fact import load_fact, merge_tickets, stored_fa
 from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import placeholder_report, repair_late_items
 from tillhouse.plans.incremental.members import merge_item_history, upsert_customers
+from tillhouse.plans.reports.report import current_report
 from tillhouse.sources import partitioning
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.versioned import open_tables
@@ -89,10 +90,15 @@ def test_refreshing_after_each_delivery_gives_the_same_tables(awkward, tmp_path)
     tables = open_tables(awkward.spark, str(tmp_path))
     for table, definition in SALES_TABLES.items():
         assert_matches_definition(tables[table].read(), awkward.location, definition)
-    for member in ("item", "customer"):
-        lines, rollup = sql_definition("current_lines"), sql_definition(f"rollup_{member}_daily")
-        expected = run_sql(awkward.location, f"WITH raw_store_sales AS ({lines}) FROM ({rollup})")
-        assert_same_rows(tables[f"a_store_sales_{member}_lvl"].read(), expected)
+
+    derived = {
+        "rollup_item_daily": tables["a_store_sales_item_lvl"].read(),
+        "rollup_customer_daily": tables["a_store_sales_customer_lvl"].read(),
+        "business_answers": current_report(awkward, str(tmp_path)),
+    }
+    for name, result in derived.items():
+        rebuilt = f"WITH raw_store_sales AS ({sql_definition('current_lines')}) FROM ({sql_definition(name)})"
+        assert_same_rows(result, run_sql(awkward.location, rebuilt))
 
 
 def test_a_moved_ticket_rewrites_just_the_day_that_it_leaves_in_a_large_fact(make_raw, tmp_path, monkeypatch):
@@ -108,16 +114,24 @@ def test_a_moved_ticket_rewrites_just_the_day_that_it_leaves_in_a_large_fact(mak
     assert [Path(path).parent.name for path in before - set(after.inputFiles())] == [f"part={day(1)}"]
 
 
+def test_report_is_refused_until_sales_are_merged_and_items_have_followed(make_raw, tmp_path):
+    raw, folder = make_raw(store_sales_delta=[line(1, delivery_no=1)]), str(tmp_path)
+    repair_late_items(raw, raw.read("item_delta"), folder)
+    with pytest.raises(FileNotFoundError, match="No sales"):
+        current_report(raw, folder)
+    merge_sales(raw, folder)
+    with pytest.raises(ValueError, match="merge them again"):
+        current_report(raw, folder)
+
+
 def test_a_late_item_brings_a_new_category_and_changes_no_other_key(make_raw, tmp_path):
-    raw, folder = (
-        make_raw(
-            item=[item(1)],
-            store=[store(1)],
-            store_sales=[line(1, item=1), line(1, item=2), line(2, item=3, on=40)],
-            item_delta=[item(2, "Rake", "Garden", delivery_no=1), item(1, "Kettle", "Music", delivery_no=1)],
-        ),
-        str(tmp_path),
+    raw = make_raw(
+        item=[item(1)],
+        store=[store(1)],
+        store_sales=[line(1, item=1), line(1, item=2), line(2, item=3, on=40)],
+        item_delta=[item(2, "Rake", "Garden", delivery_no=1), item(1, "Kettle", "Music", delivery_no=1)],
     )
+    folder = str(tmp_path)
     before = load_fact(raw, folder).read()
     items = repair_late_items(raw, raw.read("item_delta"), folder).read()
     after = stored_fact(raw.spark, folder).read()

@@ -4,7 +4,7 @@ import datetime
 import hashlib
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 from random import Random
 
 import pandas as pd
@@ -157,10 +157,13 @@ def test_equal_values_get_equal_quantile_scores(shuffling_spark):
     ]
 
 
-def test_successor_is_found_across_blocks(spark):
-    table = spark.createDataFrame([("a", 1), ("a", 2), ("a", 35), ("a", 90), ("b", 3)], "key string, value int")
-    following = with_successor(table, "key", F.col("value"), F.floor(F.col("value") / 10), "next")
-    assert rows_of(following) == [("a", 1, 2), ("a", 2, 35), ("a", 35, 90), ("a", 90, None), ("b", 3, None)]
+def test_successor_is_found_across_ranges(shuffling_spark):
+    values = {"a": [3], "hot": [n**3 for n in range(200)], "z": [1, 2]}
+    rows = [(key, value) for key in values for value in values[key]]
+    table = shuffling_spark.createDataFrame(rows, "key string, value int")
+    assert rows_of(with_successor(table, "key", F.col("value"), "next")) == [
+        (key, *step) for key in values for step in pairwise([*values[key], None])
+    ]
 
 
 def test_as_of_join_takes_the_version_that_starts_on_the_day(spark):

@@ -22,6 +22,7 @@ from tillhouse.plans.warehouse.build import build_warehouse
 from tillhouse.plans.warehouse.catalog import define_tables, describe_tables, warehouse_catalog
 from tillhouse.plans.warehouse.fact import fact_store_sales, write_partitioned_fact
 from tillhouse.plans.warehouse.moving_averages import store_quantity_ma
+from tillhouse.plans.warehouse.rollups import rollup_store_daily
 from tillhouse.plans.warehouse.tables import REPORTING_SCHEMAS, WAREHOUSE_SCHEMAS, Warehouse
 from tillhouse.sources.raw import RawLayer
 
@@ -116,6 +117,14 @@ def test_rollup_counts_multiplied_lines_but_not_their_distinct_values(warehouse)
     assert rows_of(first_day, *measures) == [(3, 2, 7, Decimal("14.00"), Decimal("4.666667"))]
 
 
+def test_aggregates_weigh_repeated_keys_without_multiplying_lines(spark, make_raw):
+    # The fact of this one line would have ten billion rows.
+    raw = make_raw(item=[item(1)] * 10**5, store=[store(1)] * 10**5, store_sales=[line(1, quantity=3)])
+    measures = ["count_ss_item_sk", "cnt_dist_ss_item_sk", "sum_ss_net_paid", "avg_ss_net_paid"]
+    assert rows_of(rollup_store_daily(spark, raw.location), *measures) == [(10**10, 1, 6 * 10**10, 6)]
+    assert rows_of(top_stores(spark, raw.location)) == [(1, 3 * 10**15, "Quayside")]
+
+
 @pytest.mark.parametrize("form", ["sql", "code"])
 def test_report_answers_and_leaves_out_the_half_named_customer(warehouse, form):
     assert rows_of(business_report(warehouse, [form]).drop("form")) == [

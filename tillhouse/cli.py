@@ -14,7 +14,7 @@ from tillhouse.plans.incremental.members import merge_item_history, upsert_custo
 from tillhouse.plans.quality.integrity import integrity_report
 from tillhouse.plans.quality.reconciliation import reconcile
 from tillhouse.plans.quality.validation import validate_lines
-from tillhouse.plans.reports.report import FORMS, business_report
+from tillhouse.plans.reports.report import FORMS, business_report, current_report
 from tillhouse.plans.sampling.extract import sample_summary, write_sample
 from tillhouse.plans.warehouse.build import build_warehouse
 from tillhouse.plans.warehouse.catalog import catalog_statements, define_tables
@@ -118,6 +118,11 @@ def merge_items_command(spark: SparkSession, options: Options) -> None:
     repair_late_items(raw, deliveries, options.tables)
 
 
+def report_merged_command(spark: SparkSession, options: Options) -> DataFrame:
+    """Answer the six business questions as of the merged deliveries."""
+    return current_report(RawLayer(spark, options.raw), options.tables).orderBy("question", "place")
+
+
 def stream_command(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
     writer = STREAM_JOBS[options.job].watch(options.inbox, RawLayer(spark, options.raw), options.tables, options.period)
@@ -189,6 +194,7 @@ def make_parser() -> argparse.ArgumentParser:
     merge_sales.add_argument("--catch-up", action="store_true", help="merge all pending deliveries in one step")
     _add_command(commands, merge_customers_command, "raw", "tables")
     _add_command(commands, merge_items_command, "raw", "tables")
+    _add_command(commands, report_merged_command, "raw", "tables")
 
     stream = _add_command(commands, stream_command, "raw", "inbox", "tables")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -213,7 +219,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:34} {purpose(query)}")
         return
 
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = options.command(get_session(shuffle_partitions=options.shuffle_partitions), options)
     if result is not None and options.output:
         result.write.parquet(options.output)

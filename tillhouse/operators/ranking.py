@@ -20,15 +20,20 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows, cut into even ranges of `order` that `_range` numbers, and stored so that these can't shift."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int | Decimal]]:
     """Add the sum of each integer or decimal amount up to each row; also return the grand totals.
 
-    `order` must tell all rows apart. Rows are cut into ranges of that order and stored, so that the
-    ranges can't shift. Only one subtotal per range is collected, to give each range its offset.
+    `order` must tell all rows apart. Each range of that order is summed by itself, and only one subtotal
+    per range is collected, to give each range its offset.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, order)
     subtotals = ranged.groupBy("_range").agg(*(total(amount).alias(name) for name, amount in amounts.items()))
     by_range = {row["_range"]: row for row in subtotals.collect()}
     ranges = range(max(by_range, default=0) + 1)
@@ -64,18 +69,18 @@ def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int
     return rows.withColumns(scores)
 
 
-def with_successor(rows: DataFrame, key: str, value: Column, block: Column, name: str) -> DataFrame:
+def with_successor(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Add, as `name`, the next larger `value` among the rows of the same non-null key.
 
-    `block` is a coarser form of `value` that never decreases as `value` grows. Each block of a key
-    is sorted by itself, and only the smallest value of each meets the others in one task.
+    A key with many rows spans several ranges. Each is sorted by itself, and only its smallest value
+    meets those of the others in one task.
     """
-    blocked = rows.withColumns({"_value": value, "_block": block})
-    heads = blocked.groupBy(key, "_block").agg(F.min("_value").alias("_head"))
-    next_heads = heads.withColumn("_head", F.lead("_head").over(Window.partitionBy(key).orderBy("_block")))
-    within_block = F.lead("_value").over(Window.partitionBy(key, "_block").orderBy("_value"))
+    ranged = _in_ranges(rows.withColumn("_value", value), [key, "_value"])
+    heads = ranged.groupBy(key, "_range").agg(F.min("_value").alias("_head"))
+    next_heads = heads.withColumn("_head", F.lead("_head").over(Window.partitionBy(key).orderBy("_range")))
+    within_range = F.lead("_value").over(Window.partitionBy(key, "_range").orderBy("_value"))
     return (
-        blocked.withColumn(name, within_block)
-        .join(next_heads, [key, "_block"])
+        ranged.withColumn(name, within_range)
+        .join(next_heads.dropna(subset="_head"), [key, "_range"], "left")
         .select(*rows.columns, F.coalesce(name, "_head").alias(name))
     )

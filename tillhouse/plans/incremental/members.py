@@ -17,6 +17,7 @@ from tillhouse.sources.raw_schemas import DELIVERY_SCHEMAS
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.versioned import VersionedTable
 
+CUSTOMER_TABLE = "customer_current"
 CUSTOMER_SCHEMA = {**DELIVERY_SCHEMAS["customer_delta"], "change_type": "string"}
 
 VERSION_COLUMNS = ("i_item_id", "i_rec_start_date", "i_rec_end_date", "i_item_sk", "i_current_price", DELIVERY)
@@ -32,7 +33,7 @@ def upsert_customers(customers: DataFrame, deliveries: DataFrame, folder: str) -
     `change_type` compares a row with the extract: 'kept', 'updated' or 'inserted'.
     """
     key = "c_customer_sk"
-    location = files.join(folder, "customer_current")
+    location = files.join(folder, CUSTOMER_TABLE)
     table = VersionedTable(customers.sparkSession, location, CUSTOMER_SCHEMA, by_hash(key, buckets_for(customers)))
     if not table.exists:
         table.commit(customers.withColumns({DELIVERY: F.lit(0), "change_type": F.lit("kept")}))

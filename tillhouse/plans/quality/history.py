@@ -19,9 +19,6 @@ VERSION_COLUMNS = {
     STORE: ("s_store_id", "s_store_sk", "s_rec_start_date", "s_rec_end_date"),
 }
 
-# Versions of one id that start on the same day are sorted in blocks of 2 ** KEY_BLOCK_BITS keys.
-KEY_BLOCK_BITS = 16
-
 
 def history_problems(versions: DataFrame) -> DataFrame:
     """The versions that overlap the next version of their business id, or leave a gap before it.
@@ -30,10 +27,9 @@ def history_problems(versions: DataFrame) -> DataFrame:
     """
     versions = versions.dropna(subset=["version_key", "start_date"]).distinct()
     order = F.struct("start_date", "version_key", F.col("end_date").isNull().alias("is_open"), "end_date")
-    block = F.struct("start_date", F.shiftright("version_key", KEY_BLOCK_BITS).alias("keys"))
     days_to_next = F.datediff("next.start_date", "end_date")
     return (
-        with_successor(versions, "business_id", order, block, "next")
+        with_successor(versions, "business_id", order, "next")
         .where(F.col("next").isNotNull() & ~days_to_next.eqNullSafe(1))
         .select(
             *versions.columns,

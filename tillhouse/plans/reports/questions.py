@@ -20,15 +20,16 @@ from tillhouse.sources.raw import RawLayer
 MEMBER_UNITS_SQL = """
 WITH sold AS (
     SELECT {line_key}, sum(sum_ss_quantity) AS units FROM {rollup} GROUP BY {line_key}
+), members AS (
+    SELECT {key}, {names}, count(*) AS copies FROM {dimension} GROUP BY ALL
 ), member_units AS (
-    SELECT {line_key}, units, {names} FROM sold JOIN {dimension} ON {line_key} = {key}
+    SELECT {line_key}, units * copies AS units, {names} FROM sold JOIN members ON {line_key} = {key}
 )"""
 
 BEST_SELLERS_SQL = """{member_units}
-SELECT {line_key}, sum(units) AS sum_sold, {names}
+SELECT {line_key}, units AS sum_sold, {names}
 FROM member_units
 WHERE '{unknown}' NOT IN ({names})
-GROUP BY ALL
 ORDER BY sum_sold DESC, {line_key}, {names}
 LIMIT {count}"""
 
@@ -116,16 +117,21 @@ QUESTIONS: dict[str, Question] = {
 }
 
 
+def ask_rollup(question: Question, rollup: DataFrame, members: DataFrame, has_placeholders: bool = False) -> DataFrame:
+    """Answer from the daily rollup and the members of the question's dimension."""
+    dimension = question.dimension
+    sold = rollup.groupBy(dimension.line_key).agg(F.sum("sum_ss_quantity").alias("units"))
+    return question.answer(sold, dimension.by_line_key(members, *dimension.names), has_placeholders)
+
+
 def ask_warehouse(question: Question, warehouse: Warehouse) -> DataFrame:
-    """Answer from a stored daily rollup and dimension.
+    """Answer from a written warehouse.
 
     If the dimension has unknown members but the rollup has lost all their rows, their total is null.
     """
     dimension = question.dimension
-    rollup = warehouse.read(ROLLUP_TABLES[dimension])
-    sold = rollup.groupBy(dimension.line_key).agg(F.sum("sum_ss_quantity").alias("units"))
-    members = dimension.by_line_key(warehouse.read(dimension.warehouse_name), *dimension.names)
-    return question.answer(sold, members, has_placeholders=True)
+    rollup, members = warehouse.read(ROLLUP_TABLES[dimension]), warehouse.read(dimension.warehouse_name)
+    return ask_rollup(question, rollup, members, has_placeholders=True)
 
 
 def _raw_units(dimension: Dimension, raw: RawLayer) -> DataFrame:

@@ -1,43 +1,72 @@
-"""All business questions in one table, answered from a written warehouse."""
+"""All business questions in one table, answered from a written warehouse or from merged deliveries."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.reports.questions import QUESTIONS, ask_warehouse
+from tillhouse.plans.incremental.members import CUSTOMER_TABLE
+from tillhouse.plans.reports.questions import QUESTIONS, ask_rollup, ask_warehouse
 from tillhouse.plans.sampling.extract import write_sample
+from tillhouse.plans.star import CUSTOMER, ITEM
 from tillhouse.plans.warehouse.build import scratch_warehouse
-from tillhouse.plans.warehouse.tables import Warehouse
+from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, Warehouse
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.versioned import open_tables
 
 FORMS = ("sql", "code")
 
+# The tables in which merges keep a dimension's members current.
+MERGED_MEMBERS = {CUSTOMER: CUSTOMER_TABLE, ITEM: ITEM.warehouse_name}
+
 
 def business_report(warehouse: Warehouse, forms: Sequence[str] = FORMS) -> DataFrame:
     """One row per question, form of asking and answer row. Asking in SQL registers the warehouse's views."""
     if "sql" in forms:
         warehouse.register_views()
-    answers = union_all(_answer_rows(warehouse, name, form) for name in QUESTIONS for form in forms)
-    order = Window.partitionBy("question", "form").orderBy(
-        F.desc("sum_sold"), "member_key", "member_name", "last_name"
+    return _as_report(
+        {
+            (name, form): warehouse.spark.sql(question.sql()) if form == "sql" else ask_warehouse(question, warehouse)
+            for name, question in QUESTIONS.items()
+            for form in forms
+        }
     )
+
+
+def current_report(raw: RawLayer, folder: str) -> DataFrame:
+    """The answers as of the deliveries merged into `folder`. Members that aren't merged come from the extract."""
+    tables, answers = open_tables(raw.spark, folder), {}
+    if not set(ROLLUP_TABLES.values()) <= set(tables):
+        raise FileNotFoundError(f"No sales have been merged into {folder}")
+    items = tables.get(ITEM.warehouse_name)
+    if items and items.progress != tables[ROLLUP_TABLES[ITEM]].progress:
+        raise ValueError(f"The items in {folder} may lack newly sold ones; merge them again first")
+    for name, question in QUESTIONS.items():
+        merged = tables.get(MERGED_MEMBERS.get(question.dimension))
+        members = merged.read() if merged else raw.read(question.dimension.table)
+        answers[name, "code"] = ask_rollup(question, tables[ROLLUP_TABLES[question.dimension]].read(), members)
+    return _as_report(answers).drop("form")
+
+
+def _as_report(answers: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """The answers, given by question and form, in common columns and with their rows numbered."""
+    rows = union_all(_answer_rows(name, form, answer) for (name, form), answer in answers.items())
+    order = Window.partitionBy("question", "form").orderBy(F.desc("sum_sold"), "member_key", "member_name", "last_name")
     place = F.row_number().over(order).alias("place")
-    return answers.select("question", "form", place, "member_key", "member_name", "last_name", "sum_sold")
+    return rows.select("question", "form", place, "member_key", "member_name", "last_name", "sum_sold")
 
 
-def _answer_rows(warehouse: Warehouse, name: str, form: str) -> DataFrame:
-    question = QUESTIONS[name]
-    answer = warehouse.spark.sql(question.sql()) if form == "sql" else ask_warehouse(question, warehouse)
-    key, names = question.dimension.line_key, question.dimension.names
+def _answer_rows(name: str, form: str, answer: DataFrame) -> DataFrame:
+    dimension = QUESTIONS[name].dimension
+    key = F.col(dimension.line_key) if dimension.line_key in answer.columns else F.lit(None)
     return answer.select(
         F.lit(name).alias("question"),
         F.lit(form).alias("form"),
-        (F.col(key) if key in answer.columns else F.lit(None)).cast("bigint").alias("member_key"),
-        F.col(names[0]).alias("member_name"),
-        F.get(F.array(*names), 1).alias("last_name"),
+        key.cast("bigint").alias("member_key"),
+        F.col(dimension.names[0]).alias("member_name"),
+        F.get(F.array(*dimension.names), 1).alias("last_name"),
         "sum_sold",
     )
 

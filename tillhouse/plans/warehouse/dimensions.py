@@ -62,17 +62,19 @@ def attributes_of(dimension: Dimension) -> list[Attribute]:
     return [attribute for attribute in ATTRIBUTES if attribute.dimension == dimension]
 
 
-def with_generated_keys(dimension: Dimension, members: DataFrame, keys: KeyTables | None = None) -> DataFrame:
-    """Add the keys of the dimension's attributes to raw members; a key is null where its text is.
+def generate_keys(dimension: Dimension, members: DataFrame) -> KeyTables:
+    """Keys for the texts of all raw members, sold or not.
 
-    Unless `keys` are given, they are generated from all the members, sold or not. They then agree in
-    every table derived from these members, and need no pass over the sales.
+    They agree in every table derived from these members, and need no pass over the sales.
     """
-    keyed = members
+    return {attribute: assign_keys(members, attribute.column, attribute.key) for attribute in attributes_of(dimension)}
+
+
+def with_generated_keys(dimension: Dimension, members: DataFrame, keys: KeyTables) -> DataFrame:
+    """Add the keys of the dimension's attributes to its members; a key is null where its text is."""
     for attribute in attributes_of(dimension):
-        table = keys[attribute] if keys else assign_keys(members, attribute.column, attribute.key)
-        keyed = lookup(keyed, table.toDF(attribute.column, attribute.key), attribute.column)
-    return keyed
+        members = lookup(members, keys[attribute].toDF(attribute.column, attribute.key), attribute.column)
+    return members
 
 
 def conformed(dimension: Dimension, members: DataFrame, sold: DataFrame, keys: KeyTables | None = None) -> DataFrame:
@@ -80,6 +82,7 @@ def conformed(dimension: Dimension, members: DataFrame, sold: DataFrame, keys: K
 
     They have generated keys and no nulls, and each key that no member has gets a placeholder.
     """
+    keys = keys or generate_keys(dimension, members)
     keyed = with_generated_keys(dimension, members.drop(*UNUSED_CUSTOMER_KEYS), keys)
     return fill_nulls(referenced_members(keyed, sold), [attribute.key for attribute in attributes_of(dimension)])
 

@@ -2,6 +2,7 @@
 
 A line gives one fact row for each combination of its item and store rows, a missing row counting
 as one. No line is lost, but repeated dimension keys multiply lines; the quality reports show where.
+Equal member rows are counted before they are joined, and only the fact itself spells out the copies.
 """
 
 from collections.abc import Iterable, Mapping
@@ -16,7 +17,13 @@ from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.members import member_counts
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import ITEM, STORE, Dimension, clean_lines, filled_lines
-from tillhouse.plans.warehouse.dimensions import ATTRIBUTES, KeyTables, attributes_of, with_generated_keys
+from tillhouse.plans.warehouse.dimensions import (
+    ATTRIBUTES,
+    KeyTables,
+    attributes_of,
+    generate_keys,
+    with_generated_keys,
+)
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table, write_table
 from tillhouse.sources.raw import RawLayer
@@ -38,29 +45,6 @@ JOINED_DIMENSIONS = (STORE, ITEM)
 COPIES = "copies"
 
 
-def member_keys(raw: RawLayer, keys: KeyTables | None = None) -> dict[Dimension, DataFrame]:
-    """The line key and generated keys of every raw store and item row, taken from `keys` if given."""
-    tables = {}
-    for dimension in JOINED_DIMENSIONS:
-        keyed = with_generated_keys(dimension, raw.read(dimension.table), keys)
-        tables[dimension] = dimension.by_line_key(keyed, *(attribute.key for attribute in attributes_of(dimension)))
-    return tables
-
-
-def to_fact(lines: DataFrame, calendar: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Turn raw sale lines into fact rows, given `member_keys`. Further columns are kept at the end."""
-    rows = clean_lines(lines, calendar)
-    for dimension, table in members.items():
-        rows = lookup(rows, table, dimension.line_key)
-    rows = rows.withColumns({attribute.fact_key: key_or_unknown(attribute.key) for attribute in ATTRIBUTES})
-    return rows.selectExpr(*FACT_SCHEMA, *(quoted(name) for name in lines.columns if name not in STORE_SALES))
-
-
-def sales_fact(raw: RawLayer, keys: KeyTables | None = None) -> DataFrame:
-    """The fact of the extract."""
-    return to_fact(raw.sales, raw.calendar, member_keys(raw, keys))
-
-
 def repeated_keys(raw: RawLayer, dimensions: Iterable[Dimension] = JOINED_DIMENSIONS) -> dict[Dimension, DataFrame]:
     """For each raw dimension, the line keys that several of its rows have, with the `count` of those rows.
 
@@ -96,6 +80,31 @@ def fact_lines(raw: RawLayer, repeats: Mapping[Dimension, DataFrame] | None = No
     return with_copies(clean_lines(raw.sales, raw.calendar), repeats or repeated_keys(raw))
 
 
+def member_keys(raw: RawLayer, keys: KeyTables | None = None) -> dict[Dimension, DataFrame]:
+    """The `attribute_counts` of stores and items with generated keys for texts, taken from `keys` if given."""
+    tables = {}
+    for dimension in JOINED_DIMENSIONS:
+        known = keys or generate_keys(dimension, raw.read(dimension.table))
+        texts = [attribute.column for attribute in attributes_of(dimension)]
+        tables[dimension] = with_generated_keys(dimension, attribute_counts(dimension, raw), known).drop(*texts)
+    return tables
+
+
+def to_fact(lines: DataFrame, calendar: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Turn raw sale lines into fact rows, given `member_keys`. Further columns are kept at the end."""
+    return (
+        with_copies(clean_lines(lines, calendar), members)
+        .withColumns({attribute.fact_key: key_or_unknown(attribute.key) for attribute in ATTRIBUTES})
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), COPIES)))
+        .selectExpr(*FACT_SCHEMA, *(quoted(name) for name in lines.columns if name not in STORE_SALES))
+    )
+
+
+def sales_fact(raw: RawLayer, keys: KeyTables | None = None) -> DataFrame:
+    """The fact of the extract."""
+    return to_fact(raw.sales, raw.calendar, member_keys(raw, keys))
+
+
 def write_partitioned_fact(raw: RawLayer, target: str, max_files: int | None = None) -> DataFrame:
     """Write the fact with a subfolder of at most `max_files` files per sale date, and open it.
 

@@ -1,5 +1,6 @@
 """The sixteen warehouse tables: their folder names, their schemas and access to them."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.sources import files, raw_schemas
 from tillhouse.sources.parquet import Schema, read_table, write_table
 
+logger = logging.getLogger(__name__)
+
 FACT_TABLE = "f_store_sales"
 STORE_SERIES_TABLE = "a_store_sales_store_quantity_ma"
 ROLLUP_TABLES = {
@@ -77,6 +80,7 @@ class Warehouse:
             raise ValueError(f"{name} doesn't have its declared schema: {table.dtypes}")
         partition_by = DAY if name == FACT_TABLE and self.partition_fact else None
         write_table(table, self.path(name), partition_by, self.max_files)
+        logger.info("Wrote %s", self.path(name))
 
     def register_views(self) -> dict[str, DataFrame]:
         """Make each reporting table a view of the session, named like its folder, and return them."""

@@ -15,6 +15,7 @@ Schema = Mapping[str, str]
 # Up to this size, a partitioned write spends its time creating files. Balancing by size would leave
 # that to a single task.
 SMALL_INPUT_BYTES = 16 * 2**20
+SMALL_INPUT_TASKS = 8
 
 
 def ddl(schema: Schema) -> str:
@@ -57,10 +58,9 @@ def write_table(
 def _arranged(table: DataFrame, partition_by: str | None, max_files: int | None) -> DataFrame:
     if not partition_by:
         return table.repartition(max_files) if max_files else table
-    tasks = shuffle_partitions(table.sparkSession)
     if max_files:
         file_number = F.pmod(F.xxhash64(*map(quoted, table.columns)), F.lit(max_files))
-        return table.repartition(tasks, partition_by, file_number)
+        return table.repartition(shuffle_partitions(table.sparkSession), partition_by, file_number)
     if input_bytes(table) <= SMALL_INPUT_BYTES:
-        return table.repartition(tasks, partition_by)
+        return table.repartition(SMALL_INPUT_TASKS, partition_by)
     return table.hint("rebalance", partition_by)

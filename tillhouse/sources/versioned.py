@@ -12,6 +12,7 @@ writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -23,6 +24,8 @@ from tillhouse.functions.text import quoted
 from tillhouse.sources import files
 from tillhouse.sources.parquet import Schema, ddl, empty_table, write_table
 
+logger = logging.getLogger(__name__)
+
 PARTITION = "part"
 SOLE_PARTITION = "all"
 
@@ -189,6 +192,7 @@ class VersionedTable:
         commit_file = files.join(self.location, "commits", f"{head.version:010d}.json")
         files.publish_text(self.spark, commit_file, json.dumps(asdict(head)))
         self._head = head
+        logger.info("Wrote %d partitions of %s; its progress is %s", len(written), self.location, self.progress)
 
 
 def open_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
