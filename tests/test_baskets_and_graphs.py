@@ -21,12 +21,12 @@ def subset_counts(baskets: list[list[int]], size: int) -> Counter:
     return Counter(subset for items in baskets for subset in combinations(sorted(items), size))
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3, MAX_SET_ASIDE + 3])
-def test_pair_counts_are_exact_when_large_baskets_are_set_aside(spark, min_baskets):
+@pytest.mark.parametrize(("min_baskets", "huge_items"), [(1, 64), (3, 64), (3, 140), (MAX_SET_ASIDE + 3, 64)])
+def test_pair_counts_are_exact_when_large_baskets_are_sliced_or_set_aside(spark, min_baskets, huge_items):
     random = Random(0)
     baskets = [random.sample(range(160), size) for size in [*range(60, 160, 7), *[4] * 200]]
     singles = subset_counts(baskets, 1)
-    assert rows_of(frequent_pairs(members_of(spark, baskets), min_baskets)) == sorted(
+    assert rows_of(frequent_pairs(members_of(spark, baskets), min_baskets, huge_items)) == sorted(
         (a, b, n, singles[a,], singles[b,]) for (a, b), n in subset_counts(baskets, 2).items() if n >= min_baskets
     )
 

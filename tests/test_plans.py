@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.comparison import rows_of
+from tillhouse.operators.lookup import absent_from
 from tillhouse.queries import all_queries
 
 
@@ -52,6 +54,13 @@ def test_dimensions_beyond_the_threshold_are_not_broadcast(plan_of, shuffling_sp
     assert all("_salts" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
 
 
+def test_a_large_table_is_searched_for_a_few_keys_before_any_shuffle(spark, capsys):
+    absent = absent_from(spark.range(-2, 2), spark.range(10**7), ["id"])
+    absent.explain()
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+    assert rows_of(absent) == [(-2,), (-1,)]
+
+
 @pytest.mark.parametrize("name", ["store_quantity_ma", "store_active_range", "dim_store", "item_abc_classes"])
 def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan_of(name))

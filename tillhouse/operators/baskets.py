@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 
 # A basket with more items than this is large, and is handled in slices of about this size.
 SLICE_ITEMS = 64
 
-# The most large baskets that one item sets aside.
+# A basket with more items than this is huge. An item sets aside at most MAX_SET_ASIDE huge baskets.
+HUGE_ITEMS = 1000
 MAX_SET_ASIDE = 8
 
 
@@ -35,32 +37,31 @@ def frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
     return counts.where(F.col("baskets") >= min_baskets)
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_baskets: int, huge_items: int = HUGE_ITEMS) -> DataFrame:
     """The pairs `item_a` < `item_b` that share at least `min_baskets` baskets.
 
     With each come `pair_baskets`, which they share, and `a_baskets` and `b_baskets`, which each is in.
 
     Pairing up all items of a huge basket would take quadratic time, so each item sets aside its
-    largest baskets, fewer than `min_baskets` of them, and seeks partners only in the rest. A frequent
+    largest such, fewer than `min_baskets` of them, and seeks partners only in the rest. A frequent
     pair must share one of those and is found there. Its count then lacks just the baskets that both
     items set aside, and these are added by comparing two short lists.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > SLICE_ITEMS))
     aside_count = min(min_baskets - 1, MAX_SET_ASIDE)
-    set_aside = _largest_baskets(members, large, aside_count)
-    items = materialize(frequent_items(members, min_baskets).join(set_aside, "item", "left"))
+    set_aside = materialize(_largest_baskets(members, large.where(F.col("size") > huge_items), aside_count))
 
-    candidates = lookup(lookup(members, large, "basket"), items.drop("baskets"), "item", "inner")
-    pairs = materialize(_count_pairs(candidates, aside_count).where(F.col("pair_baskets") >= min_baskets))
+    counted = _count_pairs(lookup(lookup(members, large, "basket"), set_aside, "item"), aside_count)
+    frequent = [counted.where(F.col("pair_baskets") >= min_baskets), frequent_items(members, min_baskets)]
+    pairs, items = run_concurrently(members.sparkSession, materialize, frequent)
     for side in "ab":
-        pairs = lookup(pairs, items.select("item", "baskets").toDF(f"item_{side}", f"{side}_baskets"), f"item_{side}")
+        pairs = lookup(pairs, items.toDF(f"item_{side}", f"{side}_baskets"), f"item_{side}")
     return pairs.select("item_a", "item_b", "pair_baskets", "a_baskets", "b_baskets")
 
 
-def _largest_baskets(members: DataFrame, large: DataFrame, count: int) -> DataFrame:
-    in_large = lookup(members, large, "basket", "inner")
-    largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], count)
+def _largest_baskets(members: DataFrame, huge: DataFrame, count: int) -> DataFrame:
+    largest = top_per_group(lookup(members, huge, "basket", "inner"), ["item"], [F.desc("size"), "basket"], count)
     return largest.groupBy("item").agg(F.collect_list("basket").alias("set_aside"))
 
 

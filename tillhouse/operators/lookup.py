@@ -47,6 +47,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted_rows.drop(*hot.columns).join(salted_table.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
 
 
+def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` a table lacks that may be far larger than they are. Neither side repeats keys.
+
+    An anti join can broadcast only its right side. So a large table is first narrowed to the rows'
+    keys, which takes a scan and no shuffle if they are few.
+    """
+    if not fits_broadcast(table):
+        table = table.join(rows, list(keys), "left_semi")
+    return rows.join(table, list(keys), "left_anti")
+
+
 def measured(table: DataFrame) -> DataFrame:
     """The table, stored first if only that can tell whether it is small enough to broadcast.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, total
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookup import absent_from
 from tillhouse.operators.series import DAY
 from tillhouse.plans.analytics.products import best_named_products
 from tillhouse.plans.star import LINE_KEYS, NAMED_DIMENSIONS, product_names, with_sale_date
@@ -97,7 +98,7 @@ def orphan_keys_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStre
     known = materialize(held.distinct())
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        orphans = _orphan_totals(batch).join(known, list(ORPHAN_KEYS), "left_anti")
+        orphans = absent_from(_orphan_totals(batch), known, list(ORPHAN_KEYS))
         table.commit(_orphan_totals(table.read().unionByName(orphans)), [SOLE_PARTITION], number)
 
     day = F.col(DAY)

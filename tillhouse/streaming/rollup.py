@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.lookup import absent_from
 from tillhouse.operators.rollup import add_up, count_distinct_values, distinct_values, sum_measures
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import clean_lines
@@ -39,7 +40,7 @@ def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, period: st
     def add_batch(batch: DataFrame, number: int) -> None:
         periods = rollup.partitions_of(batch)
         if not seen.reflects(number):
-            unseen = distinct_values(batch, STORE_DAILY).join(seen.read(periods), list(SEEN_SCHEMA), "left_anti")
+            unseen = absent_from(distinct_values(batch, STORE_DAILY), seen.read(periods), list(SEEN_SCHEMA))
             seen.commit(unseen, progress=number)
         additions = [sum_measures(batch, STORE_DAILY, COPIES), count_distinct_values(seen.last_written(), STORE_DAILY)]
         rollup.commit(add_up([rollup.read(periods), *additions], STORE_DAILY), periods, number)
