@@ -43,7 +43,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, huge_items: int = HUGE_
     With each come `pair_baskets`, which they share, and `a_baskets` and `b_baskets`, which each is in.
 
     Pairing up all items of a huge basket would take quadratic time, so each item sets aside its
-    largest such, fewer than `min_baskets` of them, and seeks partners only in the rest. A frequent
+    huge baskets, but fewer than `min_baskets` of them, and seeks partners only in the rest. A frequent
     pair must share one of those and is found there. Its count then lacks just the baskets that both
     items set aside, and these are added by comparing two short lists.
     """

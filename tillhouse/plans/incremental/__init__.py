@@ -2,5 +2,6 @@
 
 Every job here works on tables below one folder, loads them from the extract if they don't exist,
 and applies only the deliveries that they don't reflect yet. So a job can be stopped at any point
-and run again, any number of times, with the same result.
+and run again, any number of times, with the same result. Deliveries must appear whole, in the order
+of their numbers, and not change afterwards.
 """

@@ -51,15 +51,16 @@ def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: b
     numbers = delivery_numbers(pending)
     if not numbers:
         return fact
-    rows = to_fact(pending, raw.calendar, member_keys(raw, key_tables(raw, folder)))
-    delivered = materialize(rows.hint("rebalance", DELIVERY, DAY))
+    enriched = to_fact(pending, raw.calendar, member_keys(raw, key_tables(raw, folder)))
+    delivered = materialize(enriched.hint("rebalance", DELIVERY, DAY))
 
     # The log is written first, so that it never lacks a change that the fact has.
     if not log.reflects(numbers[-1]):
         log.commit(_touched_store_days(fact.read(), delivered), progress=numbers[-1])
     losing = fact.partitions_by(pending_rows(log.read(), fact).where("loses_rows"), DELIVERY)
 
-    for step in [numbers] if catch_up else [[number] for number in numbers]:
+    steps = [numbers] if catch_up else [[number] for number in numbers]
+    for step in steps:
         rows = delivered.where(F.col(DELIVERY).isin(step))
         partitions = {partition for number in step for partition in losing.get(number, [])}
         tickets = measured(rows.groupBy(TICKET).agg(F.max(DELIVERY).alias(DELIVERY)))
@@ -72,9 +73,11 @@ def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: b
 def _touched_store_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each delivery, the store-days of its rows and, marked `loses_rows`, of the rows that they replace.
 
-    A corrected ticket may lie in any partition, but one scan of three columns serves all deliveries.
+    A corrected ticket may lie in any partition. One scan of three columns serves all deliveries, and it
+    skips the files whose tickets are all older than the oldest delivered.
     """
     columns = (TICKET, *STORE_DAY)
+    stored = stored.where(F.col(TICKET) >= delivered.agg(F.min(TICKET)).first()[0])
     previous = F.lag(DELIVERY).over(Window.partitionBy(TICKET).orderBy(DELIVERY))
     arrivals = delivered.select(TICKET, DELIVERY).distinct().withColumn("replaces", previous)
     placed = stored.select(*columns, F.lit(None).alias("came_in")).union(delivered.select(*columns, DELIVERY))

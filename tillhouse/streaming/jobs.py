@@ -1,7 +1,7 @@
 """The streaming jobs by name, for running them on an inbox."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,21 +20,21 @@ class StreamJob:
     """The function that makes a job's writer, the schema of its files, and whether it takes a `period`."""
 
     writer: Callable[..., DataStreamWriter]
-    schema: Schema
-    by_period: bool = False
+    schema: Schema = field(default_factory=STORE_SALES.copy)
+    takes_period: bool = False
 
     def watch(self, inbox: str, raw: RawLayer, folder: str, period: str = "day") -> DataStreamWriter:
         """A writer that takes the files in `inbox` to the job's tables below `folder`."""
-        options = {"period": period} if self.by_period else {}
+        options = {"period": period} if self.takes_period else {}
         return self.writer(file_feed(raw.spark, inbox, self.schema), raw, folder, **options)
 
 
 STREAM_JOBS = {
-    "fact": StreamJob(fact_writer, STORE_SALES),
-    "dedup": StreamJob(lambda lines, _, folder, period: dedup_writer(lines, folder, period), STORE_SALES, True),
-    "store-rollup": StreamJob(store_rollup_writer, STORE_SALES, True),
-    "hourly-sales": StreamJob(hourly_sales_writer, STORE_SALES),
-    "orphan-keys": StreamJob(orphan_keys_writer, STORE_SALES),
-    "leaderboard": StreamJob(leaderboard_writer, STORE_SALES),
+    "fact": StreamJob(fact_writer),
+    "dedup": StreamJob(lambda lines, _, folder, period: dedup_writer(lines, folder, period), takes_period=True),
+    "store-rollup": StreamJob(store_rollup_writer, takes_period=True),
+    "hourly-sales": StreamJob(hourly_sales_writer),
+    "orphan-keys": StreamJob(orphan_keys_writer),
+    "leaderboard": StreamJob(leaderboard_writer),
     "late-lines": StreamJob(late_lines_writer, DELIVERED_SCHEMA),
 }

@@ -36,18 +36,18 @@ def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, period: st
     seen = VersionedTable(raw.spark, files.join(folder, "store_daily_seen"), SEEN_SCHEMA, rollup.partitioning)
     if seen.partitioning != rollup.partitioning:
         raise ValueError(f"The job in {folder} was started with another period than '{period}'")
+    repeats = {dimension: materialize(table) for dimension, table in repeated_keys(raw).items()}
 
     def add_batch(batch: DataFrame, number: int) -> None:
         periods = rollup.partitions_of(batch)
         if not seen.reflects(number):
             unseen = absent_from(distinct_values(batch, STORE_DAILY), seen.read(periods), list(SEEN_SCHEMA))
             seen.commit(unseen, progress=number)
-        additions = [sum_measures(batch, STORE_DAILY, COPIES), count_distinct_values(seen.last_written(), STORE_DAILY)]
-        rollup.commit(add_up([rollup.read(periods), *additions], STORE_DAILY), periods, number)
+        sums = sum_measures(with_copies(batch, repeats), STORE_DAILY, COPIES)
+        new_values = count_distinct_values(seen.last_written(), STORE_DAILY)
+        rollup.commit(add_up([rollup.read(periods), sums, new_values], STORE_DAILY), periods, number)
 
-    repeats = {dimension: materialize(table) for dimension, table in repeated_keys(raw).items()}
-    rows = with_copies(clean_lines(lines, raw.calendar), repeats).select(*STORE_DAILY.inputs, COPIES)
-    return rows_writer(rows, [rollup, seen], add_batch)
+    return rows_writer(clean_lines(lines, raw.calendar).select(*STORE_DAILY.inputs), [rollup, seen], add_batch)
 
 
 def stream_rollup_store_daily(spark: SparkSession, location: str) -> DataFrame:
