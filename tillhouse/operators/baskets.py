@@ -103,9 +103,11 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_items: int) -> DataF
         levels.append(pairs)
         holders = _holders(pairs, members.select("basket", F.array("item").alias("items")), members)
         for size in range(3, max_items + 1):
-            holders = materialize(_holders(_candidates(levels[-1], pairs, size), holders, members))
+            holders = _holders(_candidates(levels[-1], pairs, size), holders, members)
+            if size < max_items:
+                holders = materialize(holders)
             counts = holders.groupBy("items").agg(F.count("*").alias("baskets"))
-            levels.append(counts.where(F.col("baskets") >= min_baskets))
+            levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 

@@ -35,7 +35,7 @@ def reconcile(raw: RawLayer, warehouse: Warehouse) -> DataFrame:
 
 
 def rollup_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Write the fact and the rollups to a scratch folder and reconcile them with the raw lines."""
+    """Write the sales tables to a scratch folder and reconcile the fact and rollups with the raw lines."""
     raw, warehouse = RawLayer(spark, location), Warehouse(spark, scratch_folder(spark, "warehouse"))
     write_sales_tables(raw, warehouse)
     return reconcile(raw, warehouse)
