@@ -5,11 +5,12 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.builders import day, item, line, write_rows
 from tests.comparison import assert_matches_definition, rows_of
-from tests.stops import restarted_until_done, stopping_at_every_commit
+from tests.stops import STOP_MESSAGE, restarted_until_done, stopping_at_every_commit
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.versioned import open_tables
 from tillhouse.streaming.feeds import MIN_REPLAY_BATCHES, replayed_sales
@@ -125,6 +126,24 @@ def test_distinct_counts_span_batches(make_raw, tmp_path):
     assert rows_of(rollup, "ss_d_date", *counts) == [(day(0), 4, 3, 2, 1), (day(700), 1, 1, 1, 1)]
 
 
+def test_tables_may_be_compacted_while_a_batch_is_half_committed(make_raw, tmp_path):
+    till = Till("store-rollup", make_raw(), tmp_path)
+    till.send(line(1, item=1))
+    till.drop_off([line(1, item=1), line(2, item=2)])
+    with stopping_at_every_commit():
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match=STOP_MESSAGE):
+                till.run_job()
+
+    tables = open_tables(till.raw.spark, till.tables)
+    assert {name: table.progress for name, table in tables.items()} == {"store_daily": 0, "store_daily_seen": 1}
+    for table in tables.values():
+        table.compact()
+    till.run_job()
+    rollup = live_store_rollup(till.raw.spark, till.tables).read()
+    assert rows_of(rollup, "count_ss_item_sk", "cnt_dist_ss_item_sk", "cnt_dist_ss_customer_sk") == [(3, 2, 1)]
+
+
 def test_a_return_pushes_the_leader_off_the_board(make_raw, tmp_path):
     till = Till("leaderboard", make_raw(item=map(item, range(1, 12))), tmp_path)
 
