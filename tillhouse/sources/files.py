@@ -40,12 +40,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see either whole or not at all."""
+    publish_bytes(spark, location, text.encode())
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     file_system, path = _open(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
