@@ -43,9 +43,9 @@ def _bracketed(words: str) -> str:
 
 
 DISGUISED_AT = _bracketed(f"{AT_WORDS}|@") + "| @ "
-DISGUISED_DOT = _bracketed(rf"{DOT_WORDS}|point|\.") + rf"|[ _-](?:{DOT_WORDS})[ _-]| \. "
+DISGUISED_DOT = _bracketed(rf"{DOT_WORDS}|point|\.") + f"|[ _-](?:{DOT_WORDS})[ _-]"
 BARE_AT = f"[ _-](?:{AT_WORDS})[ _-]"
-HOST = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]+)*"
+HOST = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63}){0,4}"
 DIGIT = _compile("|".join(["[0-9]", *sorted(SPELLED_DIGITS, key=len, reverse=True)]))
 
 
@@ -137,7 +137,7 @@ TRANSDUCERS = (
         ),
         _bare_at,
     ),
-    Transducer(_compile(f"(?P<at>{DISGUISED_AT})|{DISGUISED_DOT}"), _signs),
+    Transducer(_compile(rf"(?P<at>{DISGUISED_AT})|{DISGUISED_DOT}| \. "), _signs),
     Transducer(
         _compile(rf"\b(?P<plus>plus )?(?P<number>(?:{DIGIT.pattern})(?:[ ().,-]{{0,3}}(?:{DIGIT.pattern})){{3,}})"),
         _spelled_digits,
