@@ -86,6 +86,7 @@ class PieceModel:
         self._unknown_id = kinds.index(Kind.UNKNOWN)
         self._byte_fallback = bool(trainer.get(BYTE_FALLBACK))
         self._prefix = " " if rules.get(ADD_PREFIX, True) else ""
+        self._collapses = bool(rules.get(COLLAPSE_SPACES, True))
         self._normalizer = _normalizer(rules)
         unknown_surface = trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode())
         self._surfaces = pa.array([_surface(piece, unknown_surface) for piece in self.pieces], pa.large_binary())
@@ -153,13 +154,18 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < len(self.pieces)), ids, self._unknown_id)
         data, offsets = bytes_and_offsets(self._surfaces.take(ids))
         return [
-            _as_text(data[offsets[start] + self._has_prefix(ids[start:end]) : offsets[end]].tobytes())
+            _as_text(data[offsets[start] + self._leading_spaces(ids[start:end]) : offsets[end]].tobytes())
             for start, end in pairwise(offsets_of(lists.value_lengths().fill_null(0)))
         ]
 
-    def _has_prefix(self, ids: np.ndarray) -> bool:
-        spelled = (self.pieces[number].text for number in ids if self.pieces[number].kind != Kind.CONTROL)
-        return bool(self._prefix) and next(spelled, "").startswith(MARKER)
+    def _leading_spaces(self, ids: np.ndarray) -> int:
+        """How many spaces to leave out at the start: the added one, or all if the model collapses them."""
+        count = 0
+        for text in (self.pieces[number].text for number in ids if self.pieces[number].kind != Kind.CONTROL):
+            count += text.startswith(MARKER) and bool(self._prefix or self._collapses)
+            if text != MARKER or not self._collapses:
+                break
+        return count
 
 
 def _normalizer(rules: dict) -> normalizers.Normalizer | None:
@@ -179,4 +185,4 @@ def _as_text(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return re.sub("[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
+        return re.sub("[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))

@@ -34,6 +34,8 @@ def _share(table: DataFrame, model_path: str) -> Broadcast:
 def encode_pieces(documents: DataFrame, model_path: str = DEFAULT_MODEL, verify: bool = False) -> DataFrame:
     """(`doc_id`, `ids`, `n_tokens`) for every row's whole text. A null or empty text has no ids.
 
+    As in any SentencePiece model, the marker "▁" in a text is taken for a space.
+
     `verify` adds two columns, at several times the cost: `round_trip` says that decoding gives the
     normalised text back, and `parity` that the `sentencepiece` library finds the same ids.
     """
