@@ -18,7 +18,7 @@ from tillhouse.llm.storage import stored
 from tillhouse.operators.lookup import lookup
 
 PRIVATE_KEY = r"(?<=PRIVATE KEY-----\s{1,2})[A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{39,}+"
-ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?![=:/])[^\s"'`,;<>@]{8,}+(?:@[^\s"'.]*+(?=["'\s]|\z))?"""
+ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?![=:/]|\w+://)[^\s"'`,;<>@]{8,}+(?:@[^\s"'.]*+(?=["'\s]|\z))?"""
 LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}+(?:={1,2}(?!\w))?"
 CANDIDATE = f"{PRIVATE_KEY}|{ASSIGNED_VALUE}|{LONG_TOKEN}"
 
