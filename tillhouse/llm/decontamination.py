@@ -19,7 +19,7 @@ WINDOW_WORDS = 16
 MIN_PASSAGE_WORDS = 8
 
 # Kana and Chinese characters, which are written without spaces, count as one word each.
-UNSPACED = r"぀-ヿ㐀-鿿"
+UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 
 # A seed takes about 40 bytes. More than this many are joined through a salted shuffle.
