@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.workers import bytes_and_offsets
 
 CACHE_BYTES = 12 * 2**20
-SEGMENTS_PER_CALL = 4096
+SEGMENTS_PER_CALL = 256
 
 # Each task's tokenizer threads. Executors run several tasks, so they shouldn't each take the whole machine.
 THREADS = 2

@@ -16,12 +16,11 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +29,7 @@ from tillhouse.llm.corpus import keyed_texts
 from tillhouse.llm.rans import RansCoder, scaled_frequencies
 from tillhouse.llm.segments import SegmentEncoder, read_tokenizer_file
 from tillhouse.llm.storage import open_for_ranges, publishing, stored, unused_folder
-from tillhouse.llm.workers import Batches, map_batches, offsets_of, text_slices
+from tillhouse.llm.workers import Batches, bytes_and_offsets, map_batches, offsets_of, rows_in, text_slices
 from tillhouse.operators.frames import spread
 from tillhouse.operators.ranking import running_totals
 from tillhouse.sources import files
@@ -50,7 +49,10 @@ CHECKPOINT = np.dtype(
 )
 
 # Texts are encoded word by word only with a tokenizer for which that changes nothing in this text.
-CUT_PROBE = " It's a test,  isn't it?\nYes.\n\n\tNo: 12 345!  \r\n(ÉΣ    ́x e.g. 日本 語; of the end.\n"
+CUT_PROBE = (
+    " It's a test,  isn't it?\nYes.\n\n\tNo: 12 345!  \r\n"
+    "(ÉΣ \xa0 \xa0 \xa0 \n \N{COMBINING ACUTE ACCENT}x e.g. 日本 語;\n"
+)
 
 
 def write_token_files(
@@ -63,46 +65,51 @@ def write_token_files(
     """Write each whole text's ids and `end_id` to a new folder, by ascending id; return (`file`, `ids`, `bytes`).
 
     A null or empty text is just `end_id`. Repeated rows are all written, and rows without an id come last.
-    Texts are tokenized twice, first to count the ids of the whole corpus, so no uncompressed copy is stored.
+    Texts are sorted and tokenized once. Their ids wait in the scratch folder until the whole corpus is counted.
     """
     spark = documents.sparkSession
     folder = unused_folder(spark, location)
     vocabulary = spark.sparkContext.broadcast(read_tokenizer_file(tokenizer_path))
-    texts = keyed_texts(documents).drop("key")
+    id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_buffer(vocabulary.value).get_vocab().values()))
 
-    def tokenized(batches: Batches) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    def tokenize(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             lists = _encoder(vocabulary.value).encode(batch["text"])
             offsets = lists.offsets.to_numpy()
-            ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
-            yield batch["doc_id"].to_pylist(), ids, offsets + np.arange(len(offsets))
+            ids = np.insert(lists.values.to_numpy().astype(id_type), offsets[1:], end_id)
+            packed = [ids[start:end].tobytes() for start, end in pairwise(offsets + np.arange(len(offsets)))]
+            yield pa.record_batch({"place": batch["place"], "doc_id": batch["doc_id"], "ids": packed})
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(0, np.int64)
-        for _, ids, _ in tokenized(batches):
+        for batch in text_slices(batches, "ids"):
+            ids = bytes_and_offsets(batch["ids"])[0].view(id_type)
             earlier, counts = counts, np.bincount(ids, minlength=len(counts))
             counts[: len(earlier)] += earlier
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    in_order = keyed_texts(documents).drop("key").repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = in_order.withColumn("place", F.monotonically_increasing_id())
+    tokenized = stored(map_batches(numbered, tokenize, "place long, doc_id long, ids binary"))
+
     # One row per id of the vocabulary at most.
-    totals = dict(map_batches(texts, count, "id long, count long").groupBy("id").sum("count").collect())
+    counted = map_batches(tokenized.select("ids"), count, "id long, count long")
+    totals = dict(counted.groupBy("id").sum("count").collect())
     counts = np.array([totals.get(number, 0) for number in range(max(totals, default=0) + 1)])
     table = zlib.compress(scaled_frequencies(counts).astype("<u4").tobytes())
 
     def write(batches: Batches) -> Batches:
-        rows = (
-            (doc_id, ids[start:end])
-            for doc_ids, ids, offsets in tokenized(batches)
-            for doc_id, (start, end) in zip(doc_ids, pairwise(offsets))
-        )
-        if first := next(rows, None):
-            file = files.join(folder, f"part-{TaskContext.get().partitionId():08d}.rans")
-            totals = _write_file(file, _blocks(chain([first], rows), block_ids), _coder(table))
+        # A task may read several stretches of the order. Each becomes a file that is named after its first place.
+        for _, stretch in groupby(enumerate(rows_in(batches)), lambda entry: entry[1]["place"] - entry[0]):
+            rows = (row for _, row in stretch)
+            first = next(rows)
+            file = files.join(folder, f"part-{first['place']:016x}.rans")
+            lists = ((row["doc_id"], np.frombuffer(row["ids"], id_type)) for row in chain([first], rows))
+            totals = _write_file(file, _blocks(lists, block_ids), _coder(table))
             yield pa.RecordBatch.from_pylist([{"file": file, **totals}])
 
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = stored(map_batches(in_order, write, "file string, ids long, bytes long"))
+    written = stored(map_batches(tokenized, write, "file string, ids long, bytes long"))
     files.publish_bytes(spark, files.join(folder, TABLE_FILE), table)
     return written
 
@@ -118,13 +125,13 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     names = [name for name in files.list_names(spark, folder) if name.endswith(".rans")]
 
     def list_blocks(batches: Batches) -> Batches:
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+        for name in (row["file"] for row in rows_in(batches)):
             checkpoints = _read_checkpoints(files.join(folder, name))
             columns = {field: checkpoints[field].astype(np.int64) for field in CHECKPOINT.names}
             yield pa.record_batch({"file": [name] * len(checkpoints), **columns})
 
     def decode(batches: Batches) -> Batches:
-        for checkpoint in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for checkpoint in rows_in(batches):
             yield _read_block(files.join(folder, checkpoint["file"]), checkpoint, _coder(table))
 
     listing = spread(spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())})), "file")
