@@ -55,6 +55,13 @@ def fill_gaps(points: DataFrame, key: str, value: str, default: int | None = 0)
     )
 
 
+def gap_chance(key: str, gap_days: Column) -> Column:
+    """A bound on the chance that a key's series has a gap this long, if its points fall on days at random."""
+    life = Window.partitionBy(key)
+    points, days = F.count("*").over(life), F.datediff(F.max(DAY).over(life), F.min(DAY).over(life)) + 1
+    return points * F.pow(1 - points / days, gap_days)
+
+
 def moving_averages(series: DataFrame, key: str, value: str, lengths: Mapping[str, int]) -> DataFrame:
     """Add, for each name in `lengths`, the mean of `value` over that many rows ending at this one.
 

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import is_unknown, text_or_unknown
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, ratio, total
-from tillhouse.operators.series import DAY
-from tillhouse.plans.star import ITEM, STORE, dated_lines
+from tillhouse.operators.series import DAY, gap_chance, in_day_order
+from tillhouse.plans.star import ITEM, PRODUCT, STORE, dated_lines, item_products, store_ids, with_product
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
@@ -31,25 +31,46 @@ def _growth(now: str, before: str) -> Column:
     return ratio(F.col(now) - F.col(before), F.col(before))
 
 
-def like_for_like(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def _broken_months(daily: DataFrame, max_chance: float) -> DataFrame:
+    """The stores' months that overlap a stretch without sales which is too long to be luck for that store.
+
+    That is a pause, or the time before it opened or after it closed within the months of the data.
+    """
+    span = daily.agg(F.trunc(F.min(DAY), "month"), F.last_day(F.max(DAY))).first()
+    start, end = (F.lit(day).cast("date") for day in span)
+    ordered = in_day_order("store")
+    until_next = F.coalesce(F.date_sub(F.lead(DAY).over(ordered), 1), end)
+    before_first = F.when(F.row_number().over(ordered) == 1, start)
+
+    def gap(first: Column, last: Column) -> Column:
+        is_unlikely = gap_chance("store", F.datediff(last, first) + 1) < max_chance
+        return F.when(is_unlikely, F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH")))
+
+    gaps = F.array(gap(before_first, F.date_sub(DAY, 1)), gap(F.date_add(DAY, 1), until_next))
+    months = F.explode(F.flatten(F.array_compact("gaps"))).alias("sale_month")
+    return daily.withColumn("gaps", gaps).select("store", months).distinct()
+
+
+def like_for_like(lines: DataFrame, stores: DataFrame, max_chance: float = 0.001) -> DataFrame:
     """Each month's takings against a year earlier, for the whole chain and for comparable stores.
 
-    A store, through all its versions, is comparable if it has dated lines in both months and neither
-    opened in the earlier nor closed in the later. Lines without a known store count only for the chain.
+    A store, through all its versions, is comparable if it traded throughout both months: neither overlaps
+    a gap in its sales with less than `max_chance` of being luck. Lines without a known store count only
+    for the chain.
     """
-    ids = STORE.by_line_key(stores, "s_store_id").groupBy(STORE.line_key).agg(F.min("s_store_id").alias("store"))
-    months = materialize(
-        lines.groupBy(STORE.line_key, F.trunc(DAY, "month").alias("sale_month"))
+    daily = materialize(
+        lines.groupBy(STORE.line_key, DAY)
         .agg(money_total("ss_net_paid").alias("paid"))
-        .join(ids, STORE.line_key, "left")
-        .groupBy("store", "sale_month")
+        .join(store_ids(stores), STORE.line_key, "left")
+        .groupBy("store", DAY)
+        .agg(money_total("paid").alias("paid"))
+    )
+    months = materialize(
+        daily.groupBy("store", F.trunc(DAY, "month").alias("sale_month"))
         .agg(money_total("paid").alias("paid"))
+        .join(_broken_months(daily, max_chance).withColumn("is_whole", F.lit(False)), ["store", "sale_month"], "left")
+        .fillna(True, "is_whole")
     )
-    month, life = F.col("sale_month"), Window.partitionBy("store")
-    first, last = months.agg(F.min(month), F.max(month)).first()
-    opened = (month == F.min(month).over(life)) & (month > first)
-    closed = (month == F.max(month).over(life)) & (month < last)
-    months = months.withColumn("is_whole", ~opened & ~closed)
 
     is_comparable = F.col("is_whole") & F.col("prior_is_whole")
     return (
@@ -76,17 +97,20 @@ def _at_price_of(units: Column, paid: Column, for_units: Column) -> Column:
 def revenue_bridge(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Per category and year, four effects that add up exactly to the change in takings since the year before.
 
-    Among the items with positive units in both years, `volume_effect` is the change in units at the old
-    mean price, `mix_effect` the shift between cheap and dear items, and `price_effect` the change in
-    what each item fetched. `range_effect` is the change on all other items, new and dropped ones.
+    Among the products with positive units in both years, in whichever versions, `volume_effect` is the change
+    in units at the old mean price, `mix_effect` the shift between cheap and dear products, and `price_effect`
+    the change in what each fetched. `range_effect` is the change on all other products, new and dropped ones.
     """
-    years = materialize(
+    by_version = materialize(
         lines.groupBy(ITEM.line_key, F.trunc(DAY, "year").alias("year")).agg(
             total("ss_quantity").alias("units"), money_total("ss_net_paid").alias("paid")
         )
     )
-    named = ITEM.by_line_key(items, "i_category").where(~is_unknown("i_category"))
-    categories = named.groupBy(ITEM.line_key).agg(F.min("i_category").alias("category"))
+    products = materialize(item_products(items))
+    years = with_product(by_version, products).groupBy(PRODUCT, "year")
+    years = materialize(years.agg(total("units").alias("units"), money_total("paid").alias("paid")))
+    named = with_product(ITEM.by_line_key(items, "i_category").where(~is_unknown("i_category")), products)
+    categories = named.groupBy(PRODUCT).agg(F.min("i_category").alias("category"))
 
     units, prior_units, paid, prior_paid = map(F.col, ("units", "prior_units", "paid", "prior_paid"))
 
@@ -104,20 +128,20 @@ def revenue_bridge(lines: DataFrame, items: DataFrame) -> DataFrame:
         "net_paid": total(paid),
     }
     return (
-        _beside_prior_year(years, ITEM.line_key, "year", ["units", "paid"])
-        .join(categories, ITEM.line_key, "left")
+        _beside_prior_year(years, PRODUCT, "year", ["units", "paid"])
+        .join(categories, PRODUCT, "left")
         .groupBy(text_or_unknown("category").alias("category"), F.year("year").alias("sale_year"))
         .agg(*(figure.cast(MONEY_TOTAL).alias(name) for name, figure in figures.items()))
     )
 
 
 def comparable_store_sales(spark: SparkSession, location: str) -> DataFrame:
-    """The chain's monthly growth over a year earlier, with and without stores that opened or closed."""
+    """The chain's monthly growth over a year earlier, with and without stores that opened, paused or closed."""
     raw = RawLayer(spark, location)
     return like_for_like(dated_lines(raw), raw.stores)
 
 
 def category_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
-    """Each category's yearly change in takings, split into volume, mix, price and range of items."""
+    """Each category's yearly change in takings, split into volume, mix, price and range of products."""
     raw = RawLayer(spark, location)
     return revenue_bridge(dated_lines(raw), raw.items)

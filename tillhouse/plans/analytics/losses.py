@@ -1,38 +1,43 @@
-"""Where money may be leaking: refunds for goods that weren't bought, and items that went missing from the shelf.
+"""Where money may be leaking: refunds for goods that weren't bought, and products that went missing from the shelf.
 
-Both total lines per day first, so a window holds no more rows than the calendar.
+Both follow a product through all its versions, and total lines per day first, so a window holds no more
+rows than the calendar.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, total
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.series import DAY, in_day_order
-from tillhouse.plans.star import dated_lines
+from tillhouse.operators.lookup import lookup, measured
+from tillhouse.operators.series import DAY, gap_chance, in_day_order
+from tillhouse.plans.star import PRODUCT, dated_lines, item_products, with_product, with_sale_date
 from tillhouse.sources.raw import RawLayer
+from tillhouse.sources.scratch import materialize
 
-CUSTOMER_ITEM = ("ss_customer_sk", "ss_item_sk")
+CUSTOMER_PRODUCT = ("ss_customer_sk", PRODUCT)
 
 
-def trace_returns(lines: DataFrame) -> DataFrame:
-    """Per customer, item and day with returns: the latest purchase up to then, and the units not covered.
+def trace_returns(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Per customer, product and day with returns: the latest dated purchase up to then, and the units not covered.
 
     `unbacked_quantity` is the part of that day's returns that exceeds what the customer still held of
-    the item. The dated `lines` must have a customer and an item.
+    the product. A purchase whose `ss_d_date` is null may have come first, and counts so; such a return can't
+    be placed and is left out.
     """
     quantity = F.col("ss_quantity")
-    returned_items = lines.where(quantity < 0).select(*CUSTOMER_ITEM).distinct()
+    lines = lines.dropna(subset=["ss_customer_sk", "ss_item_sk"]).where((quantity > 0) | F.isnotnull(DAY))
+    products = measured(item_products(items))
+    returned = with_product(lines.where(quantity < 0), products).select(*CUSTOMER_PRODUCT).distinct()
     daily = (
-        lookup(lines, returned_items, CUSTOMER_ITEM, "left_semi")
-        .groupBy(*CUSTOMER_ITEM, DAY)
+        lookup(with_product(lines, products), returned, CUSTOMER_PRODUCT, "left_semi")
+        .groupBy(*CUSTOMER_PRODUCT, "i_item_id", DAY)
         .agg(
             total(F.when(quantity > 0, quantity)).alias("bought"),
             (-total(F.when(quantity < 0, quantity))).alias("returned_quantity"),
             money_total(F.when(quantity < 0, -F.col("ss_net_paid"))).alias("refund"),
         )
     )
-    ordered = Window.partitionBy(*CUSTOMER_ITEM).orderBy(DAY)
+    ordered = Window.partitionBy(*CUSTOMER_PRODUCT).orderBy(DAY)
     balances = daily.withColumns(
         {
             "purchase_date": F.max(F.when(F.col("bought") > 0, F.col(DAY))).over(ordered),
@@ -49,33 +54,40 @@ def trace_returns(lines: DataFrame) -> DataFrame:
     )
 
 
-def unlikely_gaps(lines: DataFrame, max_chance: float = 0.001) -> DataFrame:
-    """The runs of days without a sale of an item that are too long to be luck, and the units they cost.
+def unlikely_gaps(lines: DataFrame, items: DataFrame, max_chance: float = 0.001) -> DataFrame:
+    """The runs of days without a sale of a product that are too long to be luck, and the units they cost.
 
-    `chance` bounds the probability that an item which sells on the same share of days, at random, has
+    `chance` bounds the probability that a product which sells on the same share of days, at random, has
     such a run anywhere in its life. `lost_quantity` is what it sells in as many of its other days.
     """
-    daily = lines.where(F.col("ss_quantity") > 0).groupBy("ss_item_sk", DAY).agg(F.sum("ss_quantity").alias("units"))
-    ordered = in_day_order("ss_item_sk")
-    life = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sale_days, life_days = F.count("*").over(life), F.datediff(F.max(DAY).over(life), F.min(DAY).over(life)) + 1
-    next_day = F.lead(DAY).over(ordered)
+    sold = lines.where(F.col("ss_quantity") > 0).groupBy("ss_item_sk", DAY).agg(F.sum("ss_quantity").alias("units"))
+    by_product = with_product(materialize(sold), item_products(items)).groupBy(PRODUCT, "i_item_id", DAY)
+    life = Window.partitionBy(PRODUCT)
+    life_days = F.datediff(F.max(DAY).over(life), F.min(DAY).over(life)) + 1
+    next_day = F.lead(DAY).over(in_day_order(PRODUCT))
     gap_days = F.datediff(next_day, DAY) - 1
-    return daily.select(
-        "ss_item_sk",
-        F.date_add(DAY, 1).alias("first_gap_date"),
-        F.date_sub(next_day, 1).alias("last_gap_date"),
-        gap_days.alias("gap_days"),
-        (sale_days * F.pow(1 - sale_days / life_days, gap_days)).alias("chance"),
-        (F.sum("units").over(life) * gap_days / (life_days - gap_days)).alias("lost_quantity"),
-    ).where(F.col("chance") < max_chance)
+    return (
+        by_product.agg(F.sum("units").alias("units"))
+        .select(
+            PRODUCT,
+            "i_item_id",
+            F.date_add(DAY, 1).alias("first_gap_date"),
+            F.date_sub(next_day, 1).alias("last_gap_date"),
+            gap_days.alias("gap_days"),
+            gap_chance(PRODUCT, gap_days).alias("chance"),
+            (F.sum("units").over(life) * gap_days / (life_days - gap_days)).alias("lost_quantity"),
+        )
+        .where(F.col("chance") < max_chance)
+    )
 
 
 def return_origins(spark: SparkSession, location: str) -> DataFrame:
     """Each customer's returns, traced to the purchase before them, with the units that no purchase covers."""
-    return trace_returns(dated_lines(RawLayer(spark, location), *CUSTOMER_ITEM))
+    raw = RawLayer(spark, location)
+    return trace_returns(with_sale_date(raw.sales, raw.calendar), raw.items)
 
 
 def item_stockout_suspects(spark: SparkSession, location: str) -> DataFrame:
-    """Stretches in which an item that usually sells sold nowhere, and the units probably lost."""
-    return unlikely_gaps(dated_lines(RawLayer(spark, location), "ss_item_sk"))
+    """Stretches in which a product that usually sells sold nowhere, and the units probably lost."""
+    raw = RawLayer(spark, location)
+    return unlikely_gaps(dated_lines(raw, "ss_item_sk"), raw.items)

@@ -1,16 +1,22 @@
 -- Each category's change in takings from year to year, split into four effects.
 WITH years AS (
-    SELECT ss_item_sk, year(ss_d_date)::INT AS sale_year, coalesce(sum(ss_quantity), 0) AS units,
+    SELECT product_sk, year(ss_d_date)::INT AS sale_year, coalesce(sum(ss_quantity), 0) AS units,
         coalesce(sum(ss_net_paid), 0) AS paid
-    FROM (${dated_lines})
+    FROM (${product_lines})
+    WHERE ss_d_date IS NOT NULL
+    GROUP BY ALL
+), categories AS (
+    SELECT product_sk, min(i_category) AS known_category
+    FROM raw_item JOIN (${item_products}) ON i_item_sk = ss_item_sk
+    WHERE i_category <> 'UNKNOWN'
     GROUP BY ALL
 ), compared AS (
     SELECT *, units > 0 AND prior_units > 0 AS continues,
-        (SELECT coalesce(min(i_category), 'UNKNOWN') FROM raw_item
-            WHERE i_item_sk = ss_item_sk AND i_category <> 'UNKNOWN') AS category
+        coalesce(known_category, 'UNKNOWN') AS category
     FROM years
-    FULL JOIN (SELECT ss_item_sk, sale_year + 1 AS sale_year, units AS prior_units, paid AS prior_paid FROM years)
-        USING (ss_item_sk, sale_year)
+    FULL JOIN (SELECT product_sk, sale_year + 1 AS sale_year, units AS prior_units, paid AS prior_paid FROM years)
+        USING (product_sk, sale_year)
+    LEFT JOIN categories USING (product_sk)
     WHERE sale_year BETWEEN (SELECT min(sale_year) + 1 FROM years) AND (SELECT max(sale_year) FROM years)
 ), steps AS (
     SELECT category, sale_year,

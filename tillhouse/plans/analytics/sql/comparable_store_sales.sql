@@ -1,15 +1,28 @@
 -- Monthly takings against a year earlier, for all lines and for stores that traded throughout both months.
-WITH months AS (
-    SELECT (SELECT min(s_store_id) FROM raw_store WHERE s_store_sk = ss_store_sk) AS store,
-        date_trunc('month', ss_d_date)::DATE AS sale_month, coalesce(sum(ss_net_paid), 0) AS paid
+WITH days AS (
+    SELECT (SELECT min(s_store_id) FROM raw_store WHERE s_store_sk = ss_store_sk) AS store, ss_d_date,
+        coalesce(sum(ss_net_paid), 0) AS paid
     FROM (${dated_lines})
     GROUP BY 1, 2
+), lives AS (
+    SELECT store, min(ss_d_date) AS opened, count(*) AS sale_days, max(ss_d_date) - opened + 1 AS life_days
+    FROM days
+    GROUP BY store
+), gaps AS (
+    SELECT store, (SELECT date_trunc('month', min(ss_d_date))::DATE FROM days) AS first_day, opened - 1 AS final_day
+    FROM lives
+    UNION ALL
+    SELECT store, ss_d_date + 1, coalesce(
+        lead(ss_d_date) OVER (PARTITION BY store ORDER BY ss_d_date) - 1, (SELECT last_day(max(ss_d_date)) FROM days))
+    FROM days
+), months AS (
+    SELECT store, date_trunc('month', ss_d_date)::DATE AS sale_month, sum(paid) AS paid FROM days GROUP BY ALL
 ), marked AS (
-    SELECT *,
-        (sale_month > min(sale_month) OVER life OR sale_month = min(sale_month) OVER ())
-            AND (sale_month < max(sale_month) OVER life OR sale_month = max(sale_month) OVER ()) AS is_whole
+    SELECT *, NOT EXISTS (
+        FROM gaps JOIN lives USING (store)
+        WHERE store = months.store AND first_day <= last_day(sale_month) AND final_day >= sale_month
+            AND sale_days * pow(1 - sale_days / life_days, final_day - first_day + 1) < 0.001) AS is_whole
     FROM months
-    WINDOW life AS (PARTITION BY store)
 ), totals AS (
     SELECT sale_month,
         coalesce(sum(later.paid), 0)::DECIMAL(17, 2) AS net_paid,

@@ -59,6 +59,9 @@ DIMENSIONS = (CUSTOMER, DATE, ITEM, STORE)
 NAMED_DIMENSIONS = (CUSTOMER, ITEM, STORE)
 LINE_KEYS = tuple(dimension.line_key for dimension in DIMENSIONS)
 
+# A product through all its versions is known by its smallest item key.
+PRODUCT = "product_sk"
+
 
 def filled_lines(lines: DataFrame) -> DataFrame:
     """Sale lines with -1 for a missing customer, date, item or store, and 0 for other numbers."""
@@ -88,3 +91,20 @@ def product_names(items: DataFrame) -> DataFrame:
     """(`ss_item_sk`, `i_product_name`): the smallest known name of each item key that has one."""
     named = ITEM.by_line_key(items, "i_product_name").where(~is_unknown("i_product_name"))
     return named.groupBy(ITEM.line_key).agg(F.min("i_product_name").alias("i_product_name"))
+
+
+def item_products(items: DataFrame) -> DataFrame:
+    """(`ss_item_sk`, `i_item_id`, `product_sk`) for each item key. One with several business ids gets the smallest."""
+    versions = ITEM.by_line_key(items, "i_item_id").dropna(subset=ITEM.line_key)
+    ids = versions.groupBy(ITEM.line_key).agg(F.min("i_item_id").alias("i_item_id"))
+    return lookup(ids, ids.groupBy("i_item_id").agg(F.min(ITEM.line_key).alias(PRODUCT)), "i_item_id")
+
+
+def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the columns of `item_products` to rows with an item key. An orphan key is a product of its own."""
+    return lookup(rows, products, ITEM.line_key).withColumn(PRODUCT, F.coalesce(PRODUCT, ITEM.line_key))
+
+
+def store_ids(stores: DataFrame) -> DataFrame:
+    """(`ss_store_sk`, `store`): the smallest business id of each store key, which its versions share."""
+    return STORE.by_line_key(stores, "s_store_id").groupBy(STORE.line_key).agg(F.min("s_store_id").alias("store"))
