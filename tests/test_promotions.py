@@ -1,6 +1,7 @@
 """Promotion effects, on made-up sales in which the true effects are known."""
 
 from itertools import count, product
+from random import Random
 
 import numpy as np
 import pytest
@@ -48,6 +49,62 @@ def test_effects_are_net_of_season_new_stores_and_switching(spark, make_raw):
     assert [row.extra_profit for row in effects] == pytest.approx([-60, 10, 40], abs=0.1)
 
 
+def effects_of(spark, make_raw, day_plan, days: int = 60):
+    """The effects where `day_plan(item, day)` gives an item's regular lines, promoted lines and promotion.
+
+    There are three categories of three items. Trade triples in the second half, and a second store, which
+    has only the first two items of each category, opens on day 5.
+    """
+    sales = []
+    for key, store, on in product(range(9), (1, 2), range(days)):
+        regular, promoted, promotion = day_plan(key, on)
+        trade = (store == 1 or (on >= 5 and key % 3 < 2)) * (3 if on >= 30 else 1)
+        sales += [line(on, key, store=store, on=on)] * regular * trade
+        sales += [line(on, key, store=store, on=on, ss_promo_sk=promotion)] * promoted * trade
+    raw = make_raw(item=[item(key, category=f"C{key // 3}") for key in range(9)], store_sales=sales)
+    return promotion_uplift(spark, raw.location).orderBy("ss_promo_sk").toArrow().to_pandas()
+
+
+def test_all_categories_promoted_at_once(spark, make_raw):
+    def day_plan(key, on):
+        # The first two promotions add lines; the third only marks lines that would have been sold anyway.
+        return {0: (2, 5, 1), 3: (2, 3, 2), 6: (0, 2, 3)}.get(key, (2, 0, None)) if 10 <= on < 20 else (2, 0, None)
+
+    effects = effects_of(spark, make_raw, day_plan)
+    assert list(effects.extra_units) == pytest.approx([100, 60, 0], abs=0.1)
+    assert list(effects.baseline_share) == [1, 1, 1]
+
+
+def test_no_category_is_ever_free_of_promotions(spark, make_raw):
+    def day_plan(key, on):
+        # Within each category the items take turns, and all lines of the promoted one are marked.
+        return (0, 2 + key, key) if on // 20 == key % 3 else (2, 0, None)
+
+    store_days = [20 + 15, 2 * (10 + 30), 60]
+    effects = effects_of(spark, make_raw, day_plan)
+    assert list(effects.extra_units) == pytest.approx([key * store_days[key % 3] for key in range(9)], abs=0.1)
+
+
+def test_two_promotions_in_one_category_each_get_their_own_gain(spark, make_raw):
+    def day_plan(key, on):
+        return {0: (0, 6, 1), 1: (0, 2, 2)}.get(key, (2, 0, None)) if 10 <= on < 20 else (2, 0, None)
+
+    assert list(effects_of(spark, make_raw, day_plan).extra_units) == pytest.approx([80, 0], abs=0.1)
+
+
+def test_lines_that_are_marked_at_random_show_no_effect(spark, make_raw):
+    random = Random(0)
+    sales = [
+        line(on, key, on=on, ss_promo_sk=random.choice([None, None, 10 * (on // 20) + key % 3]))
+        for on in range(100)
+        for key in random.choices(range(150), k=15)
+    ]
+    raw = make_raw(item=[item(key, category=f"C{key % 3}") for key in range(150)], store_sales=sales)
+    effects = promotion_uplift(spark, raw.location).toArrow().to_pandas()
+    assert effects.quantity.sum() > 400
+    assert effects.extra_units.abs().sum() < 5
+
+
 @pytest.mark.parametrize("layer", ["realistic", "awkward", "empty"])
 def test_every_promotion_has_its_exact_sales_and_finite_effects(spark, locations, layer):
     result = promotion_uplift(spark, locations[layer]).toArrow()

@@ -1,149 +1,276 @@
 """Estimating the units and profit that each promotion added.
 
-Not everything sold under a promotion is a gain: many of its lines would have been bought anyway, of
-the same item or of another in its category. So the estimate looks at whole categories.
+Not everything sold under a promotion is a gain: much would have been bought anyway, of the same product
+or of another in its category. So all products of a promoted category are compared with what they would
+have sold without it.
 
-1. In each store, a category's lines normally stand in some ratio to those of all other categories.
-   Applied to the other categories' lines on a given day, this says how many to expect, whatever the
-   season, the weekday and the stores that were open.
-2. Only lines beyond that expectation are new. The promotion's other lines displaced regular ones.
-3. A displaced line would have had its item's usual units and profit without a promotion.
+1. A product's *baseline* is the time when it was off promotion: best, when its whole category was, or else
+   when the running promotions left it out. Promotions are known only from the lines, so a stretch counts
+   only if it has too many lines for none of them to be promoted by chance.
+2. A store's *traffic* in each period is measured on the products that are off promotion then. It carries
+   the season, the weekdays and the stores that open or close.
+3. Sales per unit of traffic in the baseline, times the traffic, are what to expect. The surplus of a
+   promoted product goes to its promotions. That of the category's other products, which is negative if
+   buyers switched, is shared by all the promotions that run there.
 
-The normal ratio comes from days without promotions in the category. If there are none, it comes from
-all days, and new lines are those beyond what the category's average promotion brings.
+Without a baseline, nothing shows how many of a product's lines are new. It is then credited only with
+what its promoted lines brought beyond its regular ones, and `baseline_share` tells how far that went.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.defaults import UNKNOWN, key_or_unknown
+from tillhouse.functions.defaults import UNKNOWN, UNKNOWN_KEY, key_or_unknown
 from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.functions.text import folded
-from tillhouse.operators.lookup import lookup, measured
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.series import DAY, days_between
-from tillhouse.plans.star import ITEM, dated_lines
-from tillhouse.session import run_together
+from tillhouse.plans.star import ITEM, PRODUCT, dated_lines, item_products, with_product
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
 PROMOTION = "ss_promo_sk"
-NO_CATEGORY = UNKNOWN.lower()
+MEASURES = ("lines", "units", "squared_units", "profit")
 
-# How much a day with promotions counts towards a category's normal ratio, against a day without.
-PROMOTED_DAY_WEIGHT = 0.001
+# The two kinds of baseline, the better first.
+QUIET_CATEGORY, LEFT_OUT = 1, 2
 
-# An item's usual line is pulled towards its category's as if by this many lines.
-CATEGORY_PRIOR_LINES = 5
+# The chance, per category, of taking any stretch for a baseline that has no promoted line only by luck.
+FALSE_BASELINE_CHANCE = 0.01
+
+# Traffic and the products' shares of it are fitted in turns, until the traffic settles.
+TURNS_PER_STEP, MAX_STEPS, TOLERANCE = 4, 12, 1e-5
 
 
 def promotion_effects(lines: DataFrame, items: DataFrame) -> DataFrame:
     """One row per promotion on the dated lines: what it sold, what that displaced, and the net gain.
 
-    `extra_units_stderr` reflects the chance variation in the number of lines.
+    `baseline_share` is the share of its lines whose product has a baseline. `extra_units_stderr` covers
+    chance in the promoted period, in the baseline and in the traffic.
     """
-    category = F.min(folded("i_category")).alias("category")
-    categories = measured(ITEM.by_line_key(items, "i_category").groupBy(ITEM.line_key).agg(category))
-    offers, counts = run_together(
-        lines.sparkSession,
-        lambda: materialize(_offers(lines, categories)),
-        lambda: materialize(_line_counts(lines, categories)),
+    sales = materialize(_daily_sales(lines, items))
+    span = F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")
+    offers = materialize(sales.dropna(subset=PROMOTION).groupBy(PROMOTION, "category").agg(*span, *_sums()))
+    days = materialize(_spells(sales, offers))
+    sales = lookup(sales, days, ["category", DAY])
+    shelves = materialize(_shelves(sales))
+    sales = materialize(
+        lookup(sales, shelves.drop("off"), ["category", PRODUCT])
+        .groupBy("category", PRODUCT, "shelf", "store", "period", PROMOTION)
+        .agg(*_sums())
     )
+    periods = days.select("category", "spell", "period").distinct()
+    cells = _expectations(_cells(sales, shelves, periods))
 
-    displaced_share = 1 - F.col("new_lines") / F.col("lines")
-    variance = F.col("variance") * F.pow(F.col("usual_units") / F.col("lines"), 2)
-    return (
-        offers.join(_new_lines(counts, offers), [PROMOTION, "category"])
-        .groupBy(PROMOTION)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("lines").alias("line_count"),
-            F.sum("units").alias("quantity"),
-            money_total("profit").alias("net_profit"),
-            F.sum(F.col("usual_units") * displaced_share).alias("displaced_units"),
-            F.sum(F.col("usual_profit") * displaced_share).alias("displaced_profit"),
-            F.sum(F.col("units") - F.col("usual_units") * displaced_share).alias("extra_units"),
-            F.sum(F.col("profit") - F.col("usual_profit") * displaced_share).alias("extra_profit"),
-            F.sqrt(F.sum(variance)).alias("extra_units_stderr"),
-        )
+    has_baseline = cells.select("shelf", "store").distinct()
+    unmeasured = lookup(sales.dropna(subset=PROMOTION), has_baseline, ["shelf", "store"], "left_anti")
+    gains = _surplus(cells, _credit(sales, offers, periods)).unionByName(_larger_lines(unmeasured, sales))
+    gains = gains.groupBy(PROMOTION).agg(*(total(name).alias(name) for name in gains.columns[1:]))
+    sold = offers.groupBy(PROMOTION).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("lines").alias("line_count"),
+        F.sum("units").alias("quantity"),
+        money_total("profit").alias("net_profit"),
+    )
+    return sold.join(gains, PROMOTION).select(
+        *sold.columns,
+        (F.col("quantity") - F.col("extra_units")).alias("displaced_units"),
+        (F.col("net_profit") - F.col("extra_profit")).alias("displaced_profit"),
+        "extra_units",
+        "extra_profit",
+        F.sqrt("variance").alias("extra_units_stderr"),
+        (1 - F.col("unmeasured_lines") / F.col("line_count")).alias("baseline_share"),
     )
 
 
-def _line_counts(lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """The `count` of lines per store, day and category."""
-    lines = lookup(lines, categories, ITEM.line_key).fillna(NO_CATEGORY, "category")
-    return lines.groupBy(key_or_unknown("ss_store_sk").alias("store"), DAY, "category").count()
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in MEASURES]
 
 
-def _offers(lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per promotion and category: dates, sales, and what as many regular lines of its items usually bring."""
-    by_item = lines.groupBy(ITEM.line_key, PROMOTION).agg(
-        F.min(DAY).alias("first_date"),
-        F.max(DAY).alias("last_date"),
-        F.count("*").alias("lines"),
-        total("ss_quantity").alias("units"),
-        money_total("ss_net_profit").alias("profit"),
+def _daily_sales(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """The MEASURES per product, with its category, and per store, day and promotion."""
+    products = materialize(item_products(items))
+    versions = with_product(ITEM.by_line_key(items, "i_category"), products)
+    categories = versions.groupBy(PRODUCT).agg(F.min(folded("i_category")).alias("category"))
+    quantity = F.col("ss_quantity")
+    measures = dict(zip(MEASURES, (F.lit(1), quantity, F.pow(quantity, 2), F.col("ss_net_profit"))))
+    return (
+        with_product(lines.fillna({ITEM.line_key: UNKNOWN_KEY}), lookup(products, categories, PRODUCT))
+        .fillna(UNKNOWN.lower(), "category")
+        .withColumns(measures)
+        .groupBy("category", PRODUCT, key_or_unknown("ss_store_sk").alias("store"), DAY, PROMOTION)
+        .agg(*_sums())
     )
-    sales = materialize(by_item.join(categories, ITEM.line_key, "left").fillna(NO_CATEGORY, "category"))
-    promoted = sales.dropna(subset=PROMOTION)
-    for level, key in (("item", "ss_item_sk"), ("category", "category")):
-        sums = [F.sum(name).cast("double").alias(f"{level}_{name}") for name in ("lines", "units", "profit")]
-        promoted = lookup(promoted, sales.where(F.isnull(PROMOTION)).groupBy(key).agg(*sums), key)
-
-    def usual(measure: str) -> Column:
-        own_mean = ratio(F.col(measure), F.col("lines"))
-        category_mean = F.coalesce(ratio(F.col(f"category_{measure}"), F.col("category_lines")), own_mean)
-        weighted = F.col(f"item_{measure}") + CATEGORY_PRIOR_LINES * category_mean
-        return F.sum(F.col("lines") * weighted / (F.col("item_lines") + CATEGORY_PRIOR_LINES)).alias(f"usual_{measure}")
 
+
+def _spells(sales: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each category and day, the first day of its `spell` and of its `period`.
+
+    No promotion of the category starts or ends within a spell, and none of any category within a period.
+    """
+    categories = sales.groupBy("category").agg(F.min(DAY).alias("first"), F.max(DAY).alias("last"))
+    first, last = (F.lit(day).cast("date") for day in categories.agg(F.min("first"), F.max("last")).first())
+    changes = offers.select("category", F.explode(F.array("first_date", F.date_add("last_date", 1))).alias(DAY))
     return (
-        promoted.fillna(0)
-        .groupBy(PROMOTION, "category")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            *(F.sum(name).alias(name) for name in ("lines", "units", "profit")),
-            usual("units"),
-            usual("profit"),
-        )
+        categories.select("category", days_between(first, last))
+        .join(changes.distinct().withColumn("change", F.col(DAY)), ["category", DAY], "left")
+        .withColumn("spell", F.coalesce(F.max("change").over(Window.partitionBy("category").orderBy(DAY)), first))
+        .select("category", DAY, "spell", F.max("spell").over(Window.partitionBy(DAY)).alias("period"))
     )
 
 
-def _new_lines(counts: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per promotion and category: its part of the lines beyond expectation, and that part's `variance`.
+def _shelves(sales: DataFrame) -> DataFrame:
+    """The products that have a baseline, with a map from the spells in which they are `off` to its kind.
 
-    Promotions that run in a category on the same day share its surplus by their lines per day.
+    Products with the same spells and the same promotions share a `shelf`, and are estimated as one.
     """
-    pace = F.col("lines") / (F.datediff("last_date", "first_date") + 1)
-    running = offers.select(
-        PROMOTION, "category", pace.alias("pace"), days_between(F.col("first_date"), F.col("last_date"))
-    ).withColumn("part", F.col("pace") / F.sum("pace").over(Window.partitionBy("category", DAY)))
-    return (
-        running.join(_daily_surplus(counts, running.select("category", DAY).distinct()), ["category", DAY])
-        .groupBy(PROMOTION, "category")
-        .agg(
-            total(F.col("part") * F.col("surplus")).alias("new_lines"),
-            total(F.pow("part", 2) * F.col("expected")).alias("variance"),
+    lines, promoted = F.col("lines"), F.col("promoted")
+    stretches = materialize(
+        sales.groupBy("category", PRODUCT, "spell").agg(
+            F.sum(lines).alias("lines"),
+            total(F.when(F.isnotnull(PROMOTION), lines)).alias("promoted"),
+            F.collect_set(PROMOTION).alias("promotions"),
         )
     )
 
+    def off_promotion(rows: DataFrame, *keys: str) -> DataFrame:
+        share = ratio(F.sum(promoted), F.sum(F.when(promoted > 0, lines)))
+        usual = rows.groupBy("category").agg(F.coalesce(share, F.lit(1)).alias("share"), F.count("*").alias("tests"))
+        by_luck = F.col("tests") * F.pow(1 - F.col("share"), lines)
+        found = lookup(rows.where(promoted == 0), usual, "category").where(by_luck < FALSE_BASELINE_CHANCE)
+        return found.groupBy("category", *keys).agg(F.sort_array(F.collect_list("spell")))
 
-def _daily_surplus(counts: DataFrame, promoted_days: DataFrame) -> DataFrame:
-    """Per category and day: the `expected` lines, and the `surplus` of actual lines over them."""
-    traffic = counts.groupBy("store", DAY).agg(F.sum("count").alias("traffic"))
-    weights = promoted_days.withColumn("weight", F.lit(PROMOTED_DAY_WEIGHT))
-    cells = (
-        traffic.join(counts.select("store", "category").distinct(), "store")
-        .join(counts, ["store", DAY, "category"], "left")
-        .join(weights, ["category", DAY], "left")
-        .fillna({"count": 0, "weight": 1.0})
+    whole = stretches.groupBy("category", "spell").agg(F.sum(lines).alias("lines"), F.sum(promoted).alias("promoted"))
+    promotions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("promotions")))).alias("promotions")
+    products = (
+        stretches.groupBy("category", PRODUCT)
+        .agg(promotions)
+        .join(off_promotion(stretches, PRODUCT).toDF("category", PRODUCT, "left_out"), ["category", PRODUCT], "left")
     )
-    others, shelf = F.col("traffic") - F.col("count"), Window.partitionBy("store", "category")
-    normal = ratio(F.sum(F.col("weight") * F.col("count")).over(shelf), F.sum(F.col("weight") * others).over(shelf))
+    quiet, left_out = (F.coalesce(name, F.array()) for name in ("quiet", "left_out"))
+    spells = F.array_union(quiet, left_out)
+    kinds = F.transform(spells, lambda day: F.when(F.array_contains(quiet, day), QUIET_CATEGORY).otherwise(LEFT_OUT))
+    shelf, off = F.xxhash64("category", "promotions", spells), F.map_from_arrays(spells, kinds)
     return (
-        cells.withColumn("expected", normal * others)
-        .groupBy("category", DAY)
-        .agg(F.sum("expected").alias("expected"), F.sum(F.col("count") - F.col("expected")).alias("surplus"))
+        lookup(products, off_promotion(whole).toDF("category", "quiet"), "category")
+        .where(F.size(spells) > 0)
+        .select("category", PRODUCT, shelf.alias("shelf"), off.alias("off"))
+    )
+
+
+def _cells(sales: DataFrame, shelves: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each store's shelves in all periods in which the store traded, with their sales and a first guess of `traffic`.
+
+    A cell `is_baseline` if it has its shelf's best kind of baseline, and `is_control` if it has its period's.
+    """
+    regular_lines = total(F.when(F.isnull(PROMOTION), F.col("lines"))).cast("double")
+    guess = F.coalesce(F.nullif(regular_lines, F.lit(0)), F.sum("lines")).alias("traffic")
+    sold = sales.dropna(subset="shelf").groupBy("category", "shelf", "store", "period").agg(*_sums())
+    off = shelves.groupBy("shelf").agg(F.first("off").alias("off"))
+    off = off.select("shelf", F.explode("off").alias("spell", "kind"))
+
+    def is_best_for(key: str) -> Column:
+        return (F.col("kind") == F.min("kind").over(Window.partitionBy("store", key))).eqNullSafe(True)
+
+    stocked = lookup(sold.select("category", "shelf", "store").distinct(), periods, "category")
+    return materialize(
+        lookup(stocked, sales.groupBy("store", "period").agg(guess), ["store", "period"], "inner")
+        .join(sold, ["category", "shelf", "store", "period"], "left")
+        .fillna(0, list(MEASURES))
+        .join(off, ["shelf", "spell"], "left")
+        .withColumns({"is_baseline": is_best_for("shelf"), "is_control": is_best_for("period")})
+    )
+
+
+def _in_baseline(column: str) -> Column:
+    return F.sum(F.when(F.col("is_baseline"), F.col(column))).over(Window.partitionBy("store", "shelf"))
+
+
+def _in_controls(column: str) -> Column:
+    return F.sum(F.when(F.col("is_control"), F.col(column))).over(Window.partitionBy("store", "period"))
+
+
+def _expectations(cells: DataFrame) -> DataFrame:
+    """The cells that have a baseline, with its sales and with the `scale` of their traffic to its."""
+    fitted = cells.where("is_baseline OR is_control")
+    for _ in range(MAX_STEPS):
+        for _ in range(TURNS_PER_STEP):
+            fitted = fitted.withColumn("rate", ratio(_in_baseline("lines"), _in_baseline("traffic")))
+            traffic = F.coalesce(ratio(_in_controls("lines"), _in_controls("rate")), "traffic")
+            fitted = fitted.withColumns({"earlier": F.col("traffic"), "traffic": traffic})
+        fitted = materialize(fitted)
+        if fitted.where(F.abs(F.col("traffic") - F.col("earlier")) > TOLERANCE * F.col("traffic")).isEmpty():
+            break
+
+    control_lines = F.sum(F.when(F.col("is_control"), F.col("lines"))).alias("control_lines")
+    traffic = fitted.groupBy("store", "period").agg(F.max("traffic").alias("fitted"), control_lines)
+    return materialize(
+        lookup(cells, traffic, ["store", "period"])
+        .withColumn("traffic", F.coalesce("fitted", "traffic"))
+        .withColumn("control_lines", F.coalesce("control_lines", "traffic"))
+        .withColumns({f"baseline_{name}": _in_baseline(name).cast("double") for name in MEASURES})
+        .withColumn("scale", ratio(F.col("traffic"), _in_baseline("traffic")))
+        .dropna(subset="scale")
+    )
+
+
+def _credit(sales: DataFrame, offers: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each running promotion's `part` in a shelf's period, by its daily lines on that shelf, or else on any."""
+    length = (F.datediff("last_date", "first_date") + 1).alias("length")
+    each_day = days_between(F.col("first_date"), F.col("last_date"))
+    running = offers.select(PROMOTION, "category", "lines", length, each_day).withColumnRenamed(DAY, "period")
+    running = running.join(periods, ["category", "period"])
+    shelved = sales.dropna(subset="shelf")
+    own = shelved.groupBy("shelf", PROMOTION).agg(F.sum("lines").alias("own_lines"))
+
+    def share_of(lines: str) -> Column:
+        pace = F.zeroifnull(lines) / F.col("length")
+        return ratio(pace, F.sum(pace).over(Window.partitionBy("shelf", "period")))
+
+    return (
+        lookup(shelved.select("category", "shelf").distinct(), running, "category", "inner")
+        .join(own, ["shelf", PROMOTION], "left")
+        .select("shelf", "period", PROMOTION, F.coalesce(share_of("own_lines"), share_of("lines")).alias("part"))
+    )
+
+
+def _surplus(cells: DataFrame, credit: DataFrame) -> DataFrame:
+    """The promotions' parts of what the cells sold beyond expectation, and of its variance."""
+    part, scale = F.col("part"), F.col("scale")
+    weight = part * scale
+    expected = weight * F.col("baseline_units")
+
+    def beyond_expectation(name: str) -> Column:
+        return (part * F.col(name) - weight * F.col(f"baseline_{name}")).alias(f"extra_{name}")
+
+    # A shelf's periods share the error of its baseline, and a period's shelves that of its traffic.
+    same_shelf, same_period = (Window.partitionBy(PROMOTION, "store", key) for key in ("shelf", "period"))
+    in_sales = weight * (part + F.sum(weight).over(same_shelf)) * F.col("baseline_squared_units")
+    in_traffic = F.zeroifnull(ratio(expected * F.sum(expected).over(same_period), F.col("control_lines")))
+    return cells.join(credit, ["shelf", "period"]).select(
+        PROMOTION,
+        beyond_expectation("units"),
+        beyond_expectation("profit"),
+        (in_sales + in_traffic).alias("variance"),
+        F.lit(0).alias("unmeasured_lines"),
+    )
+
+
+def _larger_lines(promoted: DataFrame, sales: DataFrame) -> DataFrame:
+    """What these promoted lines brought beyond as many regular ones of their product, or else of its category."""
+    promoted = promoted.groupBy(PROMOTION, "category", PRODUCT).agg(*_sums())
+    for key in (PRODUCT, "category"):
+        regular = sales.where(F.isnull(PROMOTION)).groupBy(key).agg(F.struct(*_sums()).alias(f"by_{key}"))
+        promoted = lookup(promoted, regular, key)
+    usual = F.coalesce(f"by_{PRODUCT}", "by_category", F.struct(*MEASURES))
+    lines, mean = F.col("lines"), {name: ratio(usual[name], usual["lines"]) for name in MEASURES}
+    spread = F.greatest(mean["squared_units"] - F.pow(mean["units"], 2), F.lit(0))
+    return promoted.select(
+        PROMOTION,
+        *((F.col(name) - lines * mean[name]).alias(f"extra_{name}") for name in ("units", "profit")),
+        (lines * spread * (1 + lines / usual["lines"])).alias("variance"),
+        lines.alias("unmeasured_lines"),
     )
 
 
