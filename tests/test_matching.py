@@ -7,7 +7,7 @@ from string import ascii_lowercase
 from tests.builders import customer, line
 from tests.comparison import rows_of
 from tillhouse.plans.analytics.identity import MAX_ACCOUNTS_PER_VALUE, customer_identity_groups
-from tillhouse.plans.models.matching import customer_fuzzy_match
+from tillhouse.plans.models.matching import customer_fuzzy_match, match_accounts
 
 
 def person(key, first, last, born=(1970, 3, 14)) -> dict:
@@ -52,6 +52,31 @@ def test_slips_match_and_different_people_do_not(spark, make_raw):
     assert set(rows_of(matches, "person_key", "account_count")) == {(1, 7), (20, 2)}
 
 
+def test_slips_in_short_names_in_both_names_and_in_a_birth_date(spark, make_raw):
+    pairs = [
+        [("John", "Hartmann", (1961, 5, 2)), ("Jhon", "Hartmann", (1961, 5, 2))],
+        [("Beatrice", "Wong"), ("Beatrice", "Wnog")],
+        [("Ann", "Lindqvist", (1955, 8, 30)), ("Anne", "Lindqvist", (1955, 8, 30))],
+        [("Theodore", "Okonkwo"), ("Theodor", "Okonkwa")],
+        [("Imogen", "Castellanos", (1980, 6, 17)), ("Imogen", "Castellanos", (1980, 6, 18))],
+        [("Ravi", "Szabo", (1967, 1, 9)), ("Ravi", "Szabo", (1976, 1, 9))],
+    ]
+    strangers = [("Greta", "Hartmann", (1961, 5, 2)), ("Imogen", "Castellanos", (1954, 6, 17))]
+    accounts = [person(key, *details) for key, details in enumerate(sum(pairs, []) + strangers)]
+    matches = customer_fuzzy_match(spark, make_raw(customer=accounts).location)
+    assert groups_of(matches, "person_key") == [[2 * n, 2 * n + 1] for n in range(len(pairs))]
+
+
+def test_dividing_a_hot_block_loses_no_match(make_raw):
+    random = Random(1)
+    names = ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(400)]
+    accounts = [person(key, name, "Marsh") for key, name in enumerate(names[:100] + [name[1:] for name in names[:20]])]
+    accounts += [person(200 + key, name, name[::-1], (1900 + key, 1, 1)) for key, name in enumerate(names[100:])]
+    customers = make_raw(customer=accounts).customers
+    for block_profiles in (8, 1000):
+        assert pairs_of(match_accounts(customers, block_profiles), "person_key") == {(n, 100 + n) for n in range(20)}
+
+
 def test_planted_duplicates_are_found_with_few_false_matches(spark, make_raw):
     random = Random(0)
     names = ["".join(random.choices(ascii_lowercase, k=random.randrange(5, 10))) for _ in range(40)]

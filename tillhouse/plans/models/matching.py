@@ -1,9 +1,9 @@
 """Finding the accounts of one person by name and birth date, despite typing slips.
 
-Accounts are never compared in pairs. Each gets a few signatures, chosen so that sharing one is a
-match: its birth date together with its name as written, and with each single letter left out. That
-catches a missing, extra or wrong letter and two swapped letters. Every holder of a signature is then
-linked to its first holder, so even a name that a third of all accounts share takes linear work.
+Accounts with the same details form one profile. Two profiles are candidates if they agree once a detail
+and a letter are left out of each, which allows a slip in each name, or one in a name and one in the birth
+date. A candidate is then scored in bits: how unlikely it is that two of these customers share such names
+and such a birth date, less a penalty for each slip. So rare names can afford slips that common ones can't.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,33 +18,59 @@ from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
 
 ACCOUNT = "c_customer_sk"
-NAMES = ("c_first_name", "c_last_name")
-DETAILS = (*NAMES, "c_birth_year", "c_birth_month", "c_birth_day")
+FIRST, LAST = NAMES = ("c_first_name", "c_last_name")
+YEAR, MONTH, DAY = BIRTH = ("c_birth_year", "c_birth_month", "c_birth_day")
+DETAILS = (*NAMES, *BIRTH)
 
 # An account that lacks one of these can still be matched. Without a last name, too little is left.
-DISPENSABLE = ("c_first_name", "c_birth_year", "c_birth_month", "c_birth_day")
+DISPENSABLE = (FIRST, *BIRTH)
 
-# In a shorter name, one letter is more likely to make another name than to be a slip.
-MIN_SLIP_LENGTH = 5
+# A block with more profiles than this is divided by first name before they are paired.
+BLOCK_PROFILES = 32
 
+# How many different values to expect of each clue, however few accounts there are.
+EXPECTED_VALUES = {FIRST: 20, LAST: 20, "birth": 20_000}
 
-def match_accounts(customers: DataFrame) -> DataFrame:
+# Penalties in bits. A wrong, missing or extra letter costs more in a short name, where it often spells another.
+SWAP_BITS = 4
+SHORT_NAME_BITS = 120
+BIRTH_SLIP_BITS = 14
+MISSING_BIRTH_PART_BITS = 5
+MIN_SCORE_BITS = 1
+
+
+def match_accounts(customers: DataFrame, block_profiles: int = BLOCK_PROFILES) -> DataFrame:
     """The accounts that share a person with another account, with their names and birth dates.
 
     `person_key` is the person's smallest account key, and `account_count` their number of accounts.
     """
     accounts = customers.select(ACCOUNT, *DETAILS).dropna(subset=ACCOUNT)
     lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in DETAILS))
+    described = {"lacking": lacking, "birth": _birth(*map(F.col, BIRTH)), "details": F.to_json(F.struct(*DETAILS))}
     cleaned = accounts.withColumns({name: _letters(name) for name in NAMES}).distinct()
-    profiles = materialize(spread(cleaned, ACCOUNT).withColumn("ignored", lacking))
-    complete = profiles.where(F.col("ignored") == "")
-
-    components = connected_components(_links(complete)).toDF(ACCOUNT, "person")
-    known = lookup(complete, components, ACCOUNT).withColumn("person", F.coalesce("person", ACCOUNT))
-    placed = known.select(ACCOUNT, "person").distinct()
-    incomplete = profiles.where(F.col("ignored").isin(*DISPENSABLE))
-    unplaced = lookup(incomplete, complete.select(ACCOUNT).distinct(), ACCOUNT, "left_anti")
-    members = materialize(placed.union(_sole_fits(unplaced, known)))
+    cleaned = materialize(cleaned.withColumns(described).where(F.col("lacking").isin("", *DISPENSABLE)))
+    profiles = materialize(_profiles(cleaned))
+    holders = lookup(cleaned, profiles.select("details", "profile"), "details")
+    holders = materialize(holders.select(ACCOUNT, "profile", "lacking"))
+    links = materialize(_scored(_candidates(profiles, block_profiles), profiles, cleaned.count()))
+
+    # The profiles of one account belong together, too.
+    complete = holders.where("lacking = ''")
+    own = lookup(complete, complete.groupBy(ACCOUNT).agg(F.min("profile").alias("b")), ACCOUNT).select("profile", "b")
+    components = connected_components(links.where("lacking = ''").select("a", "b").union(own.where("profile <> b")))
+
+    def with_person(rows: DataFrame, profile: str) -> DataFrame:
+        labelled = lookup(rows, components.toDF(profile, "person"), profile)
+        return labelled.withColumn("person", F.coalesce("person", profile))
+
+    # An account that lacks a detail joins the one person that it fits. It never links two people, which a
+    # vague account could do without end.
+    ends = F.min("person").alias("person"), F.max("other").alias("other")
+    fits = with_person(links.where("lacking <> ''"), "b").withColumn("other", F.col("person"))
+    vague = lookup(holders.where("lacking <> ''"), complete.select(ACCOUNT).distinct(), ACCOUNT, "left_anti")
+    fitted = lookup(vague, fits.groupBy(F.col("a").alias("profile")).agg(*ends), "profile", "inner")
+    sole_fits = fitted.groupBy(ACCOUNT).agg(*ends).where("person = other").drop("other")
+    members = materialize(with_person(complete, "profile").select(ACCOUNT, "person").distinct().union(sole_fits))
 
     people = members.groupBy("person").agg(F.min(ACCOUNT).alias("person_key"), F.count("*").alias("account_count"))
     matched = lookup(members, people.where(F.col("account_count") > 1), "person", "inner").drop("person")
@@ -57,50 +83,82 @@ def _letters(name: str) -> Column:
     return F.when(~letters.isin("", UNKNOWN.lower()), letters)
 
 
-def _with_signatures(profiles: DataFrame) -> DataFrame:
-    """One row per profile and `signature`, leaving out the detail that the column `ignored` names."""
-    first, last, year, month, day = (F.when(F.col("ignored") != name, F.col(name)) for name in DETAILS)
-    first = F.coalesce(first, F.lit(""))
-    # Day and month are put in order, since they are easily swapped.
-    birth = F.concat_ws("-", "ignored", year, F.least(month, day), F.greatest(month, day))
-    named = profiles.withColumns({"name": F.concat_ws(" ", first, last), "gap": F.length(first) + 1, "birth": birth})
-
-    position, gap, length = F.col("position"), F.col("gap"), F.length("name")
-    may_slip = F.when(position < gap, gap - 1).when(position > gap, length - gap) >= MIN_SLIP_LENGTH
-    return (
-        named.withColumn("position", F.explode(F.sequence(F.lit(1), length + 1)))
-        .where(may_slip | (position > length))
-        .select(*profiles.columns, F.xxhash64(F.overlay("name", F.lit(""), position, 1), "birth").alias("signature"))
-    )
+def _birth(year: Column, month: Column, day: Column) -> Column:
+    """The date as text. Day and month are put in order, since they are easily swapped."""
+    return F.concat_ws("-", year, F.least(month, day), F.greatest(month, day))
+
 
+def _shortened(text: Column) -> Column:
+    """Hashes of the text, and of the text without each one of its letters."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1))))
 
-def _links(complete: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) from each holder of a shared signature to its first holder."""
-    holders = _with_signatures(complete).select("signature", F.col(ACCOUNT).alias("b"))
-    shared = holders.groupBy("signature").agg(F.min("b").alias("a"), F.max("b").alias("last"))
-    firsts = materialize(shared.where(F.col("a") < F.col("last")).drop("last"))
-    return lookup(holders, firsts, "signature", "inner").where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
+def _profiles(accounts: DataFrame) -> DataFrame:
+    """The distinct details, each with a `profile` number and with the number of accounts that share each clue."""
+    profiles = accounts.drop(ACCOUNT).distinct()
+    for clue in EXPECTED_VALUES:
+        profiles = lookup(profiles, accounts.groupBy(clue).agg(F.count("*").alias(f"{clue}_holders")), clue)
+    return profiles.withColumn("profile", F.monotonically_increasing_id())
 
-def _sole_fits(incomplete: DataFrame, known: DataFrame) -> DataFrame:
-    """(account, `person`) for the accounts that lack a detail and otherwise fit exactly one person.
 
-    They join that person but never link two people, which a vague account could do without end.
+def _candidates(profiles: DataFrame, block_profiles: int) -> DataFrame:
+    """Pairs of a profile `a` and a complete one `b` that share a block.
+
+    Only blocks that leave out the first name can be large. Dividing them loses nothing, since first names
+    that are further apart don't match.
     """
-    wanted = materialize(_with_signatures(incomplete).select(ACCOUNT, "signature"))
-    offered = _with_signatures(known.withColumn("ignored", F.explode(F.lit(list(DISPENSABLE)))))
-    fits = materialize(
-        lookup(offered.select("signature", "person"), wanted.select("signature").distinct(), "signature", "left_semi")
-        .groupBy("signature")
-        .agg(F.min("person").alias("person"), F.max("person").alias("other"))
+    first, last, year, month, day = (F.when(F.col("ignored") != name, F.col(name)) for name in DETAILS)
+    ignored = F.when(F.col("lacking") == "", F.lit(list(DISPENSABLE))).otherwise(F.array("lacking"))
+    entries = (
+        spread(profiles, "profile")
+        .withColumn("ignored", F.explode(ignored))
+        .withColumn("name", F.explode(_shortened(F.concat_ws(" ", first, last))))
+        .select(F.xxhash64("ignored", "name", _birth(year, month, day)).alias("block"), "profile", "lacking")
     )
-    return (
-        lookup(wanted, fits, "signature", "inner")
-        .groupBy(ACCOUNT)
-        .agg(F.min("person").alias("person"), F.max("other").alias("other"))
-        .where(F.col("person") == F.col("other"))
-        .drop("other")
+    entries = materialize(entries)
+    sizes = entries.groupBy("block").count().where(F.col("count") > 1)
+    entries = materialize(lookup(entries, sizes, "block", "inner").join(profiles.select("profile", FIRST), "profile"))
+
+    complete = entries.where("lacking = ''")
+    parts = F.when(F.col("count") > block_profiles, _shortened(F.col(FIRST))).otherwise(F.array(F.lit(0)))
+    divided = complete.select("block", F.explode(parts).alias("part"), "profile")
+    left, right = (divided.withColumnRenamed("profile", side) for side in "ab")
+    pairs = left.join(right, ["block", "part"]).where("a < b")
+    vague = entries.where("lacking <> ''").select("block", F.col("profile").alias("a"))
+    fits = lookup(complete.select("block", F.col("profile").alias("b")), vague, "block", "inner")
+    return materialize(pairs.select("a", "b").union(fits.select("a", "b")).distinct())
+
+
+def _scored(candidates: DataFrame, profiles: DataFrame, account_count: int) -> DataFrame:
+    """The candidates (`a`, `b`) that match, with what `a` is `lacking`."""
+    for side in "ab":
+        described = profiles.select(F.col("profile").alias(side), F.struct(*profiles.columns).alias(f"{side}_details"))
+        candidates = lookup(candidates, described, side)
+    a, b = F.col("a_details"), F.col("b_details")
+
+    def rarity(clue: str) -> Column:
+        holders = F.greatest(a[f"{clue}_holders"], b[f"{clue}_holders"])
+        return F.log2((account_count + EXPECTED_VALUES[clue]) / holders)
+
+    def is_swap(one: Column, other: Column) -> Column:
+        same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+        return (F.levenshtein(one, other, 2) == 2) & same_letters
+
+    def name_bits(name: str) -> Column:
+        per_slip = SWAP_BITS + SHORT_NAME_BITS / F.pow(F.greatest(F.length(a[name]), F.length(b[name])), 2)
+        penalty = F.when(is_swap(a[name], b[name]), SWAP_BITS).otherwise(F.levenshtein(a[name], b[name], 2) * per_slip)
+        is_near = F.arrays_overlap(_shortened(a[name]), _shortened(b[name]))
+        return F.when(a[name].isNull(), 0).when(is_near, rarity(name) - penalty)
+
+    dates = [F.format_string("%04d%02d%02d", *(side[part] for part in BIRTH)) for side in (a, b)]
+    birth_penalty = (
+        F.when(a["lacking"].isin(*BIRTH), MISSING_BIRTH_PART_BITS)
+        .when(a["birth"] == b["birth"], 0)
+        .when((F.levenshtein(*dates) == 1) | is_swap(*dates), BIRTH_SLIP_BITS)
     )
+    score = name_bits(FIRST) + name_bits(LAST) + rarity("birth") - birth_penalty - F.log2(F.lit(account_count))
+    return candidates.where(score >= MIN_SCORE_BITS).select("a", "b", a["lacking"].alias("lacking"))
 
 
 def customer_fuzzy_match(spark: SparkSession, location: str) -> DataFrame:
