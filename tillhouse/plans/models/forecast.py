@@ -22,11 +22,8 @@ from tillhouse.sources.scratch import materialize
 HORIZON_DAYS = 28
 BASELINE_DAYS = 91
 
-# A store's level comes from its last year, in which a day's weight halves every quarter.
-LEVEL_DAYS = 364
+# A store's level comes from all its history, in which a day's weight halves every quarter.
 LEVEL_HALF_LIFE = 91
-
-# For the level, a day counts at most this many times the store's 95th percentile of sale days.
 FREAK_DAY_FACTOR = 3
 
 # Prior beliefs: a store stops trading about every second year, and a quarter of stops are short pauses.
@@ -34,11 +31,18 @@ DAILY_STOP_CHANCE = 1 / 730
 PAUSE_SHARE = 0.25
 
 
-def forecast_demand(lines: DataFrame, calendar: DataFrame, held_back_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_demand(
+    lines: DataFrame,
+    calendar: DataFrame,
+    held_back_days: int = HORIZON_DAYS,
+    freak_day_factor: float = FREAK_DAY_FACTOR,
+) -> DataFrame:
     """Four weeks of forecasts, from dated lines, for each store that traded in the last quarter.
 
     The forecast starts `held_back_days` before the data ends; with 0 it looks into the future. Beside
-    it stand the actual units and a flat baseline, the store's mean over that last quarter.
+    it stand the actual units and a flat baseline, the store's mean over that last quarter. So that one bulk
+    order doesn't lift a store's level, a day counts at most `freak_day_factor` times the store's 95th
+    percentile of sale days; infinity turns that off.
     """
     daily = materialize(lines.groupBy("ss_store_sk", DAY).agg(total("ss_quantity").alias("units")))
     cutoff = cutoff_day(daily, held_back_days)
@@ -52,7 +56,7 @@ def forecast_demand(lines: DataFrame, calendar: DataFrame, held_back_days: int =
         .dropna(subset="recent_units")
     )
     days_ahead = days_between(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), HORIZON_DAYS))
-    ahead = _store_levels(stores, history, factors, cutoff).select("*", days_ahead)
+    ahead = _store_levels(stores, history, factors, cutoff, freak_day_factor).select("*", days_ahead)
     return (
         lookup(ahead, factors, DAY)
         .join(daily, ["ss_store_sk", DAY], "left")
@@ -90,12 +94,13 @@ def _day_factors(history: DataFrame, calendar: DataFrame, cutoff: datetime.date)
     return model.transform(days).select(DAY, F.exp(F.col("prediction") - model.intercept).alias("factor"))
 
 
-def _store_levels(stores: DataFrame, history: DataFrame, factors: DataFrame, cutoff: datetime.date) -> DataFrame:
+def _store_levels(
+    stores: DataFrame, history: DataFrame, factors: DataFrame, cutoff: datetime.date, freak_day_factor: float
+) -> DataFrame:
     """Each store's expected units on a day with factor 1, lowered if it seems to have stopped trading."""
-    start = F.greatest("first_day", F.date_sub(F.lit(cutoff), LEVEL_DAYS - 1))
-    days = with_age(stores.select("*", days_between(start, F.lit(cutoff))), cutoff)
+    days = with_age(stores.select("*", days_between(F.col("first_day"), F.lit(cutoff))), cutoff)
     days = lookup(days, factors, DAY).join(history.drop("age"), ["ss_store_sk", DAY], "left")
-    limit = FREAK_DAY_FACTOR * F.percentile(F.abs("units"), 0.95).over(Window.partitionBy("ss_store_sk"))
+    limit = freak_day_factor * F.percentile(F.abs("units"), 0.95).over(Window.partitionBy("ss_store_sk"))
 
     weight = F.when(F.col(DAY) <= F.col("last_day"), F.pow(0.5, F.col("age") / LEVEL_HALF_LIFE))
     on_sale_days = F.when(F.col("units").isNotNull(), weight)

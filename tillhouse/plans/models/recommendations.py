@@ -6,6 +6,10 @@ scores differ between customers. So a customer's best items are among the target
 the most popular items that they lack, and no other item needs to be scored.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillhouse.operators.baskets import basket_count, basket_members, frequent_p
 from tillhouse.operators.frames import count_up, spread
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
+from tillhouse.operators.series import DAY
 from tillhouse.plans.models.holdout import cutoff_day, with_age
 from tillhouse.plans.star import dated_lines
 from tillhouse.session import run_together
@@ -22,18 +27,31 @@ from tillhouse.sources.scratch import materialize
 
 CUSTOMER, ITEM = "ss_customer_sk", "ss_item_sk"
 
-# A sale's weight in an item's recent demand halves in this many days, so retired items fade out.
-DEMAND_HALF_LIFE = 45
 
-# What a rule needs. Weaker ones are mostly chance, and each costs a row per buyer of its first item.
-# A rule's confidence is damped as if that item had been in some more baskets.
-MIN_RULE_BASKETS = 3
-MIN_CONFIDENCE = 0.05
-MIN_LIFT = 3
-DAMPING_BASKETS = 10
+@dataclass(frozen=True)
+class Settings:
+    """What shapes the scores.
+
+    A sale's weight in an item's recent demand halves in `half_life` days, so retired items fade out. Two
+    items make a rule if they share `min_baskets`, and its confidence is damped as if its first item had been
+    in `damping_baskets` more.
+    """
+
+    half_life: int = 45
+    min_baskets: int = 3
+    damping_baskets: int = 10
+
+
+def settings_hits(lines: DataFrame, choices: Iterable[Settings], held_back_days: int = 90) -> dict[Settings, int]:
+    """How many recommendations each choice gets right within the history, whose own last days it is tested on."""
+    history = materialize(lines.where(F.col(DAY) <= cutoff_day(lines, held_back_days)))
+    advice = partial(recommend_items, history, held_back_days=held_back_days)
+    return {settings: advice(settings=settings).where("bought_later").count() for settings in choices}
 
 
-def recommend_items(lines: DataFrame, count: int = 10, held_back_days: int = 90) -> DataFrame:
+def recommend_items(
+    lines: DataFrame, count: int = 10, held_back_days: int = 90, settings: Settings = Settings()
+) -> DataFrame:
     """Each customer's `count` best new items, and whether they bought them in the held-back days."""
     lines = with_age(lines, cutoff_day(lines, held_back_days))
     history = lines.where(F.col("age") >= 0)
@@ -46,8 +64,8 @@ def recommend_items(lines: DataFrame, count: int = 10, held_back_days: int = 90)
     customers, items, rules = run_together(
         lines.sparkSession,
         lambda: materialize(bought.groupBy(CUSTOMER).agg(F.count("*").alias("items_bought"))),
-        lambda: _items_by_popularity(bought, members, baskets),
-        lambda: _rules(members, baskets),
+        lambda: _items_by_popularity(bought, members, baskets, settings.half_life),
+        lambda: _rules(members, baskets, settings),
     )
     rules = materialize(lookup(rules, items, ITEM, "inner"))
 
@@ -74,24 +92,24 @@ def recommend_items(lines: DataFrame, count: int = 10, held_back_days: int = 90)
     )
 
 
-def _items_by_popularity(bought: DataFrame, members: DataFrame, baskets: int) -> DataFrame:
+def _items_by_popularity(bought: DataFrame, members: DataFrame, baskets: int, half_life: int) -> DataFrame:
     """Each item's `share` of baskets, the `freshness` of its demand, and its `rank` by their product."""
     shares = members.groupBy(F.col("item").alias(ITEM)).agg((F.count("*") / baskets).alias("share"))
-    freshness = bought.groupBy(ITEM).agg(F.avg(F.pow(0.5, F.col("age") / DEMAND_HALF_LIFE)).alias("freshness"))
+    freshness = bought.groupBy(ITEM).agg(F.avg(F.pow(0.5, F.col("age") / half_life)).alias("freshness"))
     order = [(F.col("share") * F.col("freshness")).desc(), ITEM]
     # Stored first, since a mean of doubles can differ in its last digit when a lost task runs again.
     return running_totals(materialize(shares.join(freshness, ITEM)), order, {"rank": F.lit(1)})[0]
 
 
-def _rules(members: DataFrame, baskets: int) -> DataFrame:
-    """Rules from an `owned` item to another, with the `gain` over that item's share of all baskets."""
+def _rules(members: DataFrame, baskets: int, settings: Settings) -> DataFrame:
+    """All rules from an `owned` item to another that have a `gain` over that item's share of all baskets."""
     both_ways = F.expr("stack(2, item_a, a_baskets, item_b, b_baskets, item_b, b_baskets, item_a, a_baskets)")
-    confidence = F.col("pair_baskets") / (F.col("owned_baskets") + DAMPING_BASKETS)
+    confidence = F.col("pair_baskets") / (F.col("owned_baskets") + settings.damping_baskets)
     share = F.col("item_baskets") / baskets
     return (
-        frequent_pairs(members, MIN_RULE_BASKETS)
+        frequent_pairs(members, settings.min_baskets)
         .select("pair_baskets", both_ways.alias("owned", "owned_baskets", ITEM, "item_baskets"))
-        .where((confidence >= MIN_CONFIDENCE) & (confidence >= MIN_LIFT * share))
+        .where(confidence > share)
         .select("owned", ITEM, (confidence - share).alias("gain"))
     )
 
