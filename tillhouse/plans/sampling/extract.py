@@ -37,8 +37,7 @@ def sampled(raw: RawLayer, table: str) -> DataFrame:
 
 def write_sample(raw: RawLayer, target: str) -> RawLayer:
     """Replace the five folders below `target` with the sample, and open them as a raw layer."""
-    if files.qualified(raw.spark, target) == files.qualified(raw.spark, raw.location):
-        raise ValueError("The sample would overwrite the tables that it is taken from")
+    raw.require_elsewhere(target)
 
     def write_one(table: str) -> None:
         write_table(sampled(raw, table).hint("rebalance"), files.join(target, table))

@@ -46,6 +46,11 @@ class RawLayer:
         if missing:
             raise ValueError(f"{self.path(table)} lacks the columns {', '.join(missing)}")
 
+    def require_elsewhere(self, target: str) -> None:
+        """Fail if writing raw tables to `target` would replace these."""
+        if files.qualified(self.spark, target) == files.qualified(self.spark, self.location):
+            raise ValueError(f"Writing to {target} would overwrite the tables that are being read")
+
     @cached_property
     def sales(self) -> DataFrame:
         """One row per line of a till ticket."""
