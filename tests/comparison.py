@@ -5,10 +5,31 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillhouse.definitions import sql_definition
 
+# The SQL definition of each warehouse table's content.
+CONTENTS = {
+    "d_customer": "dim_customer",
+    "d_date_dim": "dim_date",
+    "d_item": "dim_item",
+    "d_store": "dim_store",
+    "d_item_category": "dim_item_category",
+    "d_store_city": "dim_store_city",
+    "d_store_country": "dim_store_country",
+    "f_store_sales": "fact_store_sales",
+    "d_customer_invalid": "audit_customer",
+    "d_date_dim_invalid": "audit_date",
+    "d_item_invalid": "audit_item",
+    "d_store_invalid": "audit_store",
+    "a_store_sales_store_lvl": "rollup_store_daily",
+    "a_store_sales_customer_lvl": "rollup_customer_daily",
+    "a_store_sales_item_lvl": "rollup_item_daily",
+    "a_store_sales_store_quantity_ma": "store_quantity_ma",
+}
+
 
 def run_sql(location: str, statement: str) -> pa.Table:
     """The statement's result, with a view for each raw table at `location`."""
@@ -49,3 +70,8 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The table's rows, or just those columns, as sorted tuples with nulls first."""
     rows = (table.select(*columns) if columns else table).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files below a folder, whether still in use or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))

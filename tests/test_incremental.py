@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import day, item, line, store
-from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, run_sql
+from tests.builders import customer, day, item, line, store
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, rows_written, run_sql
 from tests.stops import restarted_until_done, stopping_at_every_commit
 from tillhouse.definitions import sql_definition
 from tillhouse.plans.incremental.aggregates import refresh_aggregates
@@ -16,9 +16,9 @@ from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import placeholder_report, repair_late_items
 from tillhouse.plans.incremental.members import merge_item_history, upsert_customers
 from tillhouse.plans.reports.report import current_report
-from tillhouse.sources import partitioning
+from tillhouse.sources.partitioning import Layout
+from tillhouse.sources.patched import open_tables
 from tillhouse.sources.raw import RawLayer
-from tillhouse.sources.versioned import open_tables
 
 
 def merge_sales(raw: RawLayer, folder: str, delivered: str = "true") -> None:
@@ -101,17 +101,35 @@ def test_refreshing_after_each_delivery_gives_the_same_tables(awkward, tmp_path)
         assert_same_rows(result, run_sql(awkward.location, rebuilt))
 
 
-def test_a_moved_ticket_rewrites_just_the_day_that_it_leaves_in_a_large_fact(make_raw, tmp_path, monkeypatch):
-    monkeypatch.setattr(partitioning, "DAILY_FROM_BYTES", 0)
+def test_a_moved_ticket_rewrites_just_the_day_that_it_leaves(make_raw, tmp_path):
     raw = make_raw(
         store_sales=[line(1, on=0), line(2, on=1), line(2, on=1, item=2), line(3, on=2)],
         store_sales_delta=[line(2, on=2, quantity=9, delivery_no=1)],
     )
-    before = set(load_fact(raw, str(tmp_path)).read().inputFiles())
+    before = set(load_fact(raw, str(tmp_path), Layout("day")).read().inputFiles())
     after = merge_tickets(raw, raw.read("store_sales_delta"), str(tmp_path)).read()
 
     assert rows_of(after, "ss_ticket_number", "ss_d_date") == [(1, day(0)), (2, day(2)), (3, day(2))]
-    assert [Path(path).parent.name for path in before - set(after.inputFiles())] == [f"part={day(1)}"]
+    assert [Path(path).parent.name for path in before - set(after.inputFiles())] == [f"part={day(1)}_0"]
+
+
+def test_correcting_an_undated_ticket_rewrites_only_its_range_of_undated_lines(make_raw, tmp_path):
+    raw = make_raw(store_sales=[line(n, on=None) for n in range(100)], store_sales_delta=[line(95, delivery_no=1)])
+    load_fact(raw, str(tmp_path), Layout(keys_per_range=10))
+    assert merge_tickets(raw, raw.read("store_sales_delta"), str(tmp_path)).read().count() == 100
+    assert rows_written(tmp_path / "f_store_sales") == 100 + 10
+
+
+@pytest.mark.parametrize(("job", "patched_rows"), [("customers", 3), ("history", 6)])
+def test_a_delivery_writes_only_the_rows_of_its_own_keys(make_raw, tmp_path, job, patched_rows):
+    raw = make_raw(
+        customer=map(customer, range(500)),
+        customer_delta=[customer(100 * n, "Noor", delivery_no=n) for n in (1, 2, 3)],
+        item=map(item, range(500)),
+        item_delta=[item(500 + n, i_item_id=f"I{n}", i_rec_start_date=day(n), delivery_no=n) for n in (1, 2, 3)],
+    )
+    JOBS[job](raw, str(tmp_path))
+    assert rows_written(tmp_path) == 500 + patched_rows
 
 
 def test_report_is_refused_until_sales_are_merged_and_items_have_followed(make_raw, tmp_path):

@@ -48,6 +48,19 @@ def test_whole_lines_are_not_shuffled_to_meet_small_dimensions(plan_of, name):
     assert not any("ss_net_profit" in columns for columns in shuffled_columns(plan_of(name)))
 
 
+def test_a_rollup_looks_up_repeated_keys_only_for_its_sums(plan_of, shuffling_spark):
+    shuffles = shuffled_columns(plan_of("rollup_item_daily", shuffling_spark))
+    assert sum("ss_net_profit" in columns for columns in shuffles) == 2
+    assert sum("ss_ticket_number" in columns for columns in shuffles) == 1
+
+
+def test_subtotals_shuffle_tickets_without_sums(plan_of):
+    plan = plan_of("category_geography_subtotals")
+    assert "Expand" not in plan
+    with_tickets = [columns for columns in shuffled_columns(plan) if "ss_ticket_number" in columns]
+    assert with_tickets == [{"ss_ticket_number", "buf"}]
+
+
 def test_dimensions_beyond_the_threshold_are_not_broadcast(plan_of, shuffling_spark):
     plan = plan_of("fact_store_sales", shuffling_spark)
     assert any({"ss_net_profit", "_salt"} <= columns for columns in shuffled_columns(plan))

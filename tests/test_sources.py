@@ -8,13 +8,14 @@ import pytest
 
 from tests.builders import day, line, write_rows
 from tests.comparison import rows_of
-from tillhouse.sources import files, partitioning
+from tests.stops import restarted_until_done, stopping_at_every_commit
+from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table, write_table
-from tillhouse.sources.partitioning import buckets_for, by_period, period_for
+from tillhouse.sources.partitioning import Layout, by_period
+from tillhouse.sources.patched import PatchedTable, open_tables
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import input_bytes
-from tillhouse.sources.versioned import VersionedTable, open_tables
+from tillhouse.sources.versioned import VersionedTable
 
 SCHEMA = {"sold": "date", "units": "int"}
 JANUARY, FEBRUARY, MARCH = day(0), day(31), day(60)
@@ -74,12 +75,40 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(path.startswith(tmp_path.as_uri()) for path in stored.inputFiles())
 
 
-def test_partitions_get_finer_as_tables_grow(awkward, monkeypatch):
-    assert (period_for(awkward.sales), buckets_for(awkward.sales)) == ("month", partitioning.MIN_BUCKETS)
-    size = input_bytes(awkward.sales)
-    monkeypatch.setattr(partitioning, "DAILY_FROM_BYTES", size)
-    monkeypatch.setattr(partitioning, "BUCKET_BYTES", size // 50)
-    assert (period_for(awkward.sales), buckets_for(awkward.sales)) == ("day", 50)
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    write_table(session.range(100_000).selectExpr("id", "int(id > 9) AS hot"), str(tmp_path), partition_by="hot")
+    assert len(list(tmp_path.glob("hot=0/*.parquet"))) == 1 < len(list(tmp_path.glob("hot=1/*.parquet")))
+
+
+def test_a_layout_cuts_periods_into_a_bounded_number_of_ranges(rows):
+    partition = Layout("month", keys_per_range=10, buckets=3).by_period_and_range("sold", "units")
+    sold = rows((day(1), 9), (day(2), 10), (day(3), 35), (FEBRUARY, -15))
+    assert rows_of(sold.selectExpr("sold", partition).drop("sold")) == [
+        (name,) for name in ("2000-01-01_0", "2000-01-01_0", "2000-01-01_1", "2000-02-01_2")
+    ]
+    with pytest.raises(ValueError, match="period"):
+        Layout("fortnight")
+
+
+def test_patches_replace_and_remove_keys_and_are_folded_in_through_stops(spark, rows, tmp_path):
+    table = PatchedTable(spark, str(tmp_path / "units"), SCHEMA, ["sold"])
+    table.load(rows((JANUARY, 1), (JANUARY, 2), (FEBRUARY, 3), (None, 4)))
+    table.replace(rows((JANUARY, 5), (MARCH, 6)), 1)
+    table.replace(rows((MARCH, 7), (MARCH, 7)), 2, stale=rows((FEBRUARY, 0), (MARCH, 0)))
+    expected = [(None, 4), (JANUARY, 5), (MARCH, 7), (MARCH, 7)]
+    assert rows_of(reopened(table).read()) == expected
+    assert rows_of(table.read(matching=rows((JANUARY, 0), (FEBRUARY, 0)))) == [(JANUARY, 5)]
+
+    with stopping_at_every_commit():
+        restarted_until_done(lambda: reopened(table).compact())
+    table = reopened(table)
+    assert (rows_of(table.read()), table.progress) == (expected, 2)
+    assert not any("/patches/" in path for path in table.read().inputFiles())
+    table.replace(rows((JANUARY, 8)), 3)
+    assert rows_of(table.read(), "units") == [(4,), (7,), (7,), (8,)]
 
 
 def test_a_new_table_is_empty_and_has_its_columns(spark, tmp_path):

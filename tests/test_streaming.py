@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.builders import day, item, line, write_rows
-from tests.comparison import assert_matches_definition, rows_of
+from tests.comparison import assert_matches_definition, rows_of, rows_written
 from tests.stops import STOP_MESSAGE, restarted_until_done, stopping_at_every_commit
+from tillhouse.sources.partitioning import Layout
+from tillhouse.sources.patched import open_tables
 from tillhouse.sources.raw import RawLayer
-from tillhouse.sources.versioned import open_tables
 from tillhouse.streaming.feeds import MIN_REPLAY_BATCHES, replayed_sales
 from tillhouse.streaming.ingest import distinct_lines
 from tillhouse.streaming.jobs import STREAM_JOBS
@@ -34,8 +35,8 @@ RESULTS = {
 class Till:
     """Sends batches of lines to a job, which is started afresh for each."""
 
-    def __init__(self, job: str, raw: RawLayer, folder: Path, period: str = "day"):
-        self.job, self.raw, self.period = job, raw, period
+    def __init__(self, job: str, raw: RawLayer, folder: Path, layout: Layout = Layout("day")):
+        self.job, self.raw, self.layout = job, raw, layout
         self.inbox, self.tables = folder / "inbox", str(folder / "tables")
         self.inbox.mkdir()
 
@@ -44,7 +45,7 @@ class Till:
         write_rows(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", table, lines)
 
     def run_job(self) -> None:
-        drain(STREAM_JOBS[self.job].watch(str(self.inbox), self.raw, self.tables, self.period))
+        drain(STREAM_JOBS[self.job].watch(str(self.inbox), self.raw, self.tables, self.layout))
 
     def send(self, *lines: dict) -> None:
         self.drop_off(list(lines))
@@ -65,7 +66,8 @@ def folder_after_stops(awkward, tmp_path_factory):
             restarted_until_done(till.run_job)
         return till.tables
 
-    tills = [Till(job, awkward, tmp_path_factory.mktemp(job), "month") for job in (*RESULTS, "late-lines")]
+    layout = Layout("quarter", keys_per_range=100)
+    tills = [Till(job, awkward, tmp_path_factory.mktemp(job), layout) for job in (*RESULTS, "late-lines")]
     with stopping_at_every_commit(), ThreadPoolExecutor(len(tills)) as pool:
         runs = {till.job: pool.submit(feed, till) for till in tills}
     return lambda job: runs[job].result()
@@ -117,6 +119,31 @@ def test_a_copy_is_dropped_long_after_and_a_near_copy_is_kept(make_raw, tmp_path
     assert rows_of(lines, "ss_ticket_number", "ss_promo_sk") == [(1, None), (1, 0), (2, None), (3, None)]
 
 
+@pytest.mark.parametrize(("job", "table"), [("dedup", "distinct_lines"), ("store-rollup", "store_daily_seen")])
+def test_a_batch_does_not_open_the_undated_lines_of_old_tickets(make_raw, tmp_path, job, table):
+    till = Till(job, make_raw(), tmp_path, Layout(keys_per_range=10))
+    till.send(*(line(ticket, on=None) for ticket in range(10, 45)))
+    stored = Path(till.tables, table)
+    old = {path: path.read_bytes() for path in stored.glob("data/*/part=*[123]/*.parquet")}
+    before = rows_written(stored)
+    # Deliberately corrupted for the time of the batch, so that any read of them fails.
+    for path in old:
+        path.write_bytes(b"not Parquet")
+    till.send(line(44, on=None), line(45, on=None))
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert (len(old), rows_written(stored)) == (3, before + 1)
+
+
+def test_a_batch_writes_only_new_and_changed_orphans(make_raw, tmp_path):
+    till = Till("orphan-keys", make_raw(), tmp_path)
+    till.send(*(line(1, item=key, customer=None, store=None) for key in range(200)))
+    till.send(*(line(2, item=key, customer=None, store=None, on=5) for key in (7, 900)))
+    orphans = open_tables(till.raw.spark, till.tables)["orphan_keys"].read()
+    assert rows_of(orphans.where("last_date > '2000-01-01'"), "key_value", "line_count") == [(7, 2), (900, 1)]
+    assert (orphans.count(), rows_written(Path(till.tables))) == (201, 202)
+
+
 def test_distinct_counts_span_batches(make_raw, tmp_path):
     till = Till("store-rollup", make_raw(), tmp_path)
     till.send(line(1, item=1), line(1, item=2), line(2, on=700))

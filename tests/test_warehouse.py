@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+import re
 import shutil
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import calendar, customer, day, item, line, store, write_layer
-from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.comparison import CONTENTS, assert_matches_definition, assert_same_rows, rows_of
 from tillhouse.functions.defaults import UNKNOWN_DATE
 from tillhouse.plans.quality.integrity import integrity_report, warehouse_integrity_check
 from tillhouse.plans.quality.keys import DuplicateKeyError, pk_check
@@ -26,26 +27,6 @@ from tillhouse.plans.warehouse.rollups import rollup_store_daily
 from tillhouse.plans.warehouse.tables import REPORTING_SCHEMAS, WAREHOUSE_SCHEMAS, Warehouse
 from tillhouse.sources.raw import RawLayer
 
-# The SQL definition of each table's content.
-CONTENTS = {
-    "d_customer": "dim_customer",
-    "d_date_dim": "dim_date",
-    "d_item": "dim_item",
-    "d_store": "dim_store",
-    "d_item_category": "dim_item_category",
-    "d_store_city": "dim_store_city",
-    "d_store_country": "dim_store_country",
-    "f_store_sales": "fact_store_sales",
-    "d_customer_invalid": "audit_customer",
-    "d_date_dim_invalid": "audit_date",
-    "d_item_invalid": "audit_item",
-    "d_store_invalid": "audit_store",
-    "a_store_sales_store_lvl": "rollup_store_daily",
-    "a_store_sales_customer_lvl": "rollup_customer_daily",
-    "a_store_sales_item_lvl": "rollup_item_daily",
-    "a_store_sales_store_quantity_ma": "store_quantity_ma",
-}
-
 # Item 2 has two rows, item 3 and customer 3 have none, item 4 never sells, and the last line is blank.
 EXTRACT = {
     "item": [item(1), item(2, "Violin", "Music"), item(2, "Violin", None), item(4, "Rake", "Garden"), item(None)],
@@ -258,7 +239,7 @@ def test_catalog_of_an_empty_extract_has_all_columns(spark, locations):
 
 def test_a_fresh_warehouse_passes_every_integrity_check(awkward):
     report = warehouse_integrity_check(awkward.spark, awkward.location).collect()
-    assert {row.subject for row in report} == set(REPORTING_SCHEMAS)
+    assert {row.subject for row in report} == set(WAREHOUSE_SCHEMAS)
     assert {row.violations for row in report} == {0}
 
 
@@ -274,8 +255,45 @@ def test_integrity_report_and_reconciliation_find_damage(raw, warehouse, copy):
     assert rows_of(integrity_report(copy).where("violations > 0")) == [
         ("a_store_sales_store_lvl", "totals_unlike_fact", 1),
         ("a_store_sales_store_quantity_ma", "means_unlike_rollup", 1),
+        ("a_store_sales_store_quantity_ma", "surplus_days", 3),
         ("d_customer", "missing_keys", 1),
         ("d_customer", "unused_keys", 1),
         ("d_store_city", "rows_with_nulls", 1),
     ]
     assert rows_of(reconcile(raw, copy).where("store_quantity <> fact_quantity"), "ss_d_date") == [(day(2),)]
+
+
+@pytest.mark.parametrize(("kept_days", "missing"), [(0, 7), (2, 3)])
+def test_integrity_report_finds_lost_days_wrong_money_and_sold_audit_keys(warehouse, copy, kept_days, missing):
+    series = "a_store_sales_store_quantity_ma"
+    damage = {
+        series: lambda table: table.where(F.col("ss_d_date") < day(kept_days)).withColumn("1m_ma_quantity", F.lit(9.0)),
+        "a_store_sales_store_lvl": lambda table: table.withColumn("sum_ss_net_paid", F.lit(0).cast("decimal(17,2)")),
+        "a_store_sales_item_lvl": lambda table: table.union(table.where("ss_item_sk = 3")),
+        "a_store_sales_customer_lvl": lambda table: table.replace(2, 1, "cnt_dist_ss_item_sk"),
+        "d_item_invalid": lambda table: table.replace(4, 1, "i_item_sk"),
+    }
+    for name, change in damage.items():
+        copy.write(name, change(warehouse.read(name)))
+
+    assert rows_of(integrity_report(copy).where("violations > 0")) == [
+        ("a_store_sales_customer_lvl", "totals_unlike_fact", 1),
+        ("a_store_sales_item_lvl", "totals_unlike_fact", 1),
+        ("a_store_sales_store_lvl", "totals_unlike_fact", 4),
+        (series, "missing_days", missing),
+        *[(series, "wrong_moving_averages", 4)] * bool(kept_days),
+        ("d_item_invalid", "sold_keys", 1),
+    ]
+
+
+def test_a_build_reads_the_raw_lines_only_for_the_fact(raw, tmp_path, monkeypatch):
+    write, readers = Warehouse.write, []
+
+    def noting_write(target, name, table):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        readers.extend([name] * len(re.findall(r"Relation \[ss_sold_date_sk#\d+L,ss_sold_time_sk", plan)))
+        write(target, name, table)
+
+    monkeypatch.setattr(Warehouse, "write", noting_write)
+    build_warehouse(raw, Warehouse(raw.spark, str(tmp_path)))
+    assert readers == ["f_store_sales"]

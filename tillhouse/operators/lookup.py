@@ -1,8 +1,10 @@
 """Joining many rows to a lookup table that may be large, on a key that may be very uneven."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -58,6 +60,13 @@ def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(table, list(keys), "left_anti")
 
 
+def within_ranges(rows: DataFrame, kind: str, value: str) -> Column:
+    """A filter that scans can skip files by: `value` is within the rows' range for its `kind`, one of a few."""
+    ranges = rows.groupBy(kind).agg(F.min(value), F.max(value)).collect()
+    conditions = ((F.col(kind) == name) & F.col(value).between(low, high) for name, low, high in ranges)
+    return reduce(or_, conditions, F.lit(False))
+
+
 def measured(table: DataFrame) -> DataFrame:
     """The table, stored first if only that can tell whether it is small enough to broadcast.
 
@@ -75,9 +84,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     partitions_filled = F.col("count") / counts.agg(F.sum("count")).scalar() * shuffle_partitions(spark)
     salts = F.ceil(partitions_filled * PIECES_PER_PARTITION).cast("int")
-    hot = (
+    hot = materialize(
         counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (partitions_filled > 0.5))
         .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts"))
-        .toArrow()
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    return None if hot.isEmpty() else hot

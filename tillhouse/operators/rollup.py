@@ -67,11 +67,15 @@ def roll_up(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFrame:
     distinct counts, by group and value, so a group of any size is spread over all tasks. A distinct
     count is then the group's rows less its repeats, so values that occur once travel no further.
     """
+    return with_distinct_counts(sum_measures(rows, spec, weight), rows, spec)
+
+
+def with_distinct_counts(totals: DataFrame, rows: DataFrame, spec: RollupSpec) -> DataFrame:
+    """Complete a rollup from the `sum_measures` of these rows. Here they need no weights."""
     repeated = _values(rows, spec).groupBy(*spec.group, "position", "value").count().where(F.col("count") > 1)
     repeats = _total_by_position(repeated, spec, F.col("count") - 1)
     counts = {name: F.col("_rows") - F.zeroifnull(name) for name in spec.distinct_columns}
-    totals = sum_measures(rows, spec, weight).join(repeats, list(spec.group), "left")
-    return with_means(totals.withColumns(counts), spec)
+    return with_means(totals.join(repeats, list(spec.group), "left").withColumns(counts), spec)
 
 
 def sum_measures(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFrame:
@@ -85,6 +89,12 @@ def sum_measures(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFr
     return rows.groupBy(*spec.group).agg(F.count("*").alias("_rows"), count, *sums)
 
 
+def multiplied(totals: DataFrame, spec: RollupSpec, factor: Column) -> DataFrame:
+    """The `sum_measures` that `factor` copies of each group's rows would have."""
+    types, additive = dict(totals.dtypes), [spec.count_column, *spec.sum_columns]
+    return totals.withColumns({name: (F.col(name) * factor).cast(types[name]) for name in additive})
+
+
 def distinct_values(rows: DataFrame, spec: RollupSpec) -> DataFrame:
     """One row per group, `position` of a column in `spec.distinct` and `value` of that column."""
     return _values(rows, spec).distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.defaults import UNKNOWN_DATE, key_or_unknown, text_or_unknown
@@ -36,18 +36,42 @@ def geography_subtotals(lines: DataFrame) -> DataFrame:
             "category": text_or_unknown("i_category"),
         }
     )
+    labels = ["sale_year", "country", "city", "category"]
     groupings = [
         ["sale_year", *geography, *category]
         for geography in (["country", "city"], ["country"], [])
         for category in (["category"], [])
     ]
-    return labelled.groupingSets(groupings, "sale_year", "country", "city", "category").agg(
+
+    def levels(cell: Column) -> Column:
+        fields = [[F.when(F.lit(name in kept), cell[name]).alias(name) for name in labels] for kept in groupings]
+        return F.array(*map(F.struct, fields))
+
+    # Sums are taken at the finest grain, and a ticket is shuffled as the set of its cells. Only then are
+    # they repeated for the subtotals.
+    finest = labelled.groupBy(*labels).agg(
         F.sum(COPIES).alias("row_count"),
-        F.count_distinct("ss_ticket_number").alias("ticket_count"),
         weighted_total("ss_quantity", COPIES).alias("quantity"),
         weighted_money_total("ss_net_paid", COPIES).alias("net_paid"),
         weighted_money_total("ss_net_profit", COPIES).alias("net_profit"),
     )
+    sums = finest.select(F.inline(levels(F.struct(*labels))), *finest.columns[len(labels) :])
+    tickets = (
+        labelled.groupBy("ss_ticket_number")
+        .agg(F.collect_set(F.struct(*labels)).alias("cells"))
+        .select(F.inline(F.array_distinct(F.flatten(F.transform("cells", levels)))), F.lit(1).alias("tickets"))
+    )
+    return (
+        sums.unionByName(tickets, allowMissingColumns=True)
+        .groupBy(*labels)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("tickets").alias("ticket_count"),
+            F.sum("quantity").alias("quantity"),
+            money_total("net_paid").alias("net_paid"),
+            money_total("net_profit").alias("net_profit"),
+        )
+    )
 
 
 def best_named_products(totals: DataFrame, names: DataFrame, group: Sequence[str], count: int = 10) -> DataFrame:

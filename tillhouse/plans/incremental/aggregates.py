@@ -1,15 +1,23 @@
 """Refreshing the stored rollups and moving averages from the fact's change log."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY, days_between, moving_averages, on_calendar
 from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
-from tillhouse.plans.incremental.fact import STORE_DAY, change_log, load_fact, merge_tickets, stored_fact
+from tillhouse.plans.incremental.fact import (
+    STORE_DAY,
+    change_log,
+    fact_around,
+    fact_periods,
+    merge_tickets,
+    stored_fact,
+)
 from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension
 from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, fact_lines
 from tillhouse.plans.warehouse.moving_averages import (
@@ -34,10 +42,12 @@ ROLLUP_SCHEMA = {**STORE_DAILY.schema(FACT_SCHEMA), "is_restated": "boolean"}
 BY_YEAR = by_period(DAY, "year")
 
 
-def _touched_between(table: VersionedTable, source: VersionedTable, folder: str) -> DataFrame:
-    """The store-days touched by the deliveries that `source` reflects and `table` doesn't."""
+def _touched_between(
+    table: VersionedTable, source: VersionedTable, folder: str, group: Sequence[str] = STORE_DAY
+) -> DataFrame:
+    """The store-days, or other groups, touched by the deliveries that `source` reflects and `table` doesn't."""
     pending = pending_rows(change_log(table.spark, folder).read(), table)
-    return pending.where(F.col(DELIVERY) <= source.progress).select(*STORE_DAY)
+    return measured(pending.where(F.col(DELIVERY) <= source.progress).select(*group).distinct())
 
 
 def load_store_rollup(raw: RawLayer, folder: str) -> VersionedTable:
@@ -66,7 +76,7 @@ def refresh_store_rollup(raw: RawLayer, folder: str) -> VersionedTable:
     fact, rollup = stored_fact(raw.spark, folder), load_store_rollup(raw, folder)
     if rollup.progress != fact.progress:
         touched = _touched_between(rollup, fact, folder)
-        rows = lookup(fact.read(fact.partitions_of(touched)), touched, STORE_DAY, "left_semi")
+        rows = lookup(fact_around(fact, touched), touched, STORE_DAY, "left_semi")
         restated = roll_up(rows, STORE_DAILY).withColumn("is_restated", F.lit(True))
         rollup.upsert(restated, STORE_DAY, fact.progress, stale=touched)
     return rollup
@@ -88,23 +98,23 @@ def refresh_store_series(raw: RawLayer, folder: str) -> VersionedTable:
 def refresh_member_rollup(dimension: Dimension, raw: RawLayer, folder: str) -> VersionedTable:
     """Bring the daily item or customer rollup level with the stored fact.
 
-    These rollups are nearly as long as the fact and are partitioned like it, so each partition that
-    deliveries have touched is rolled up again as a whole.
+    These rollups are nearly as long as the fact and are partitioned by its periods. Only the days and
+    members that deliveries have touched are rolled up again.
     """
-    fact, spec = load_fact(raw, folder), DAILY_ROLLUPS[dimension]
+    fact, spec = stored_fact(raw.spark, folder), DAILY_ROLLUPS[dimension]
     location = files.join(folder, ROLLUP_TABLES[dimension])
-    rollup = VersionedTable(raw.spark, location, spec.schema(FACT_SCHEMA), fact.partitioning)
+    rollup = VersionedTable(raw.spark, location, spec.schema(FACT_SCHEMA), fact_periods(fact))
     if not rollup.exists:
         rollup.commit(roll_up(fact.read(), spec), progress=fact.progress)
     elif rollup.progress != fact.progress:
-        partitions = fact.partitions_of(_touched_between(rollup, fact, folder))
-        rollup.commit(roll_up(fact.read(partitions), spec), partitions, fact.progress)
+        touched = _touched_between(rollup, fact, folder, spec.group)
+        rows = lookup(fact_around(fact, touched), touched, spec.group, "left_semi")
+        rollup.upsert(roll_up(rows, spec), spec.group, fact.progress, stale=touched)
     return rollup
 
 
 def refresh_aggregates(raw: RawLayer, folder: str) -> None:
     """Bring all three daily rollups and the moving averages level with the stored fact."""
-    load_fact(raw, folder)
     by_member = [partial(refresh_member_rollup, dimension, raw, folder) for dimension in (CUSTOMER, ITEM)]
     run_together(raw.spark, partial(refresh_store_series, raw, folder), *by_member)
 

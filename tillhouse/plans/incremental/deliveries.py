@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.patched import StoredTable
 
 DELIVERY = "delivery_no"
 
 
-def pending_rows(rows: DataFrame, table: VersionedTable) -> DataFrame:
+def pending_rows(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The rows of the deliveries that the table doesn't reflect."""
     return rows if table.progress is None else rows.where(F.col(DELIVERY) > table.progress)
 
@@ -24,9 +24,3 @@ def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each delivery's number and rows, in order."""
     for number in delivery_numbers(rows):
         yield number, rows.where(F.col(DELIVERY) == number)
-
-
-def pending_deliveries(rows: DataFrame, table: VersionedTable) -> Iterator[tuple[int, DataFrame, list[str]]]:
-    """Each delivery that the table doesn't reflect, in order: its number, its rows and their partitions."""
-    for number, partitions in table.partitions_by(pending_rows(rows, table), DELIVERY).items():
-        yield number, rows.where(F.col(DELIVERY) == number), partitions

@@ -7,46 +7,64 @@ from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.series import DAY
 from tillhouse.plans.incremental.deliveries import DELIVERY, delivery_numbers, pending_rows
 from tillhouse.plans.incremental.keys import key_tables
+from tillhouse.plans.star import LINE_KEYS
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA, member_keys, sales_fact, to_fact
 from tillhouse.plans.warehouse.tables import FACT_TABLE
 from tillhouse.sources import files
-from tillhouse.sources.partitioning import by_period, period_for
+from tillhouse.sources.partitioning import Layout, by_period, period_of
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 TICKET = "ss_ticket_number"
 STORE_DAY = (DAY, "ss_store_sk")
-CHANGE_LOG_SCHEMA = {DAY: "date", "ss_store_sk": "bigint", DELIVERY: "int", "loses_rows": "boolean"}
 
+# The keys of the rows that a delivery brought or took away, and the number of rows `gained`, negative if lost.
+ROW_KEYS = (TICKET, DAY, *LINE_KEYS)
+CHANGE_LOG_SCHEMA = {**{name: FACT_SCHEMA[name] for name in ROW_KEYS}, DELIVERY: "int", "gained": "bigint"}
 
-def stored_fact(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
-    """The fact below `folder`. If it is new, it will be partitioned by that `period` of sale."""
-    return VersionedTable(spark, files.join(folder, FACT_TABLE), FACT_SCHEMA, by_period(DAY, period))
+
+def stored_fact(spark: SparkSession, folder: str, layout: Layout = Layout()) -> VersionedTable:
+    """The fact below `folder`. If it is new, it will have that `layout`."""
+    return VersionedTable(spark, files.join(folder, FACT_TABLE), FACT_SCHEMA, layout.by_period_and_range(DAY, TICKET))
 
 
 def change_log(spark: SparkSession, folder: str) -> VersionedTable:
-    """The days and stores that each merge touched, for the tables that are derived from the fact."""
+    """What each merge changed, for the tables that are derived from the fact."""
     return VersionedTable(spark, files.join(folder, f"{FACT_TABLE}_changes"), CHANGE_LOG_SCHEMA)
 
 
-def load_fact(raw: RawLayer, folder: str) -> VersionedTable:
-    """Store the extract's fact and its key tables, unless the fact is there already."""
-    fact = stored_fact(raw.spark, folder)
+def load_fact(raw: RawLayer, folder: str, layout: Layout = Layout(), key_subfolder: str = "") -> VersionedTable:
+    """Store the extract's fact, and its key tables in `key_subfolder`, unless the fact is there already."""
+    fact = stored_fact(raw.spark, folder, layout)
     if not fact.exists:
-        fact = stored_fact(raw.spark, folder, period_for(raw.sales))
-        fact.commit(sales_fact(raw, key_tables(raw, folder)))
+        notes = {"periods": by_period(DAY, layout.period), "key_subfolder": key_subfolder}
+        fact.commit(sales_fact(raw, key_tables(raw, files.join(folder, key_subfolder))), notes=notes)
+    elif fact.notes.get("key_subfolder", "") != key_subfolder:
+        raise FileExistsError(f"The fact in {folder} is kept by another kind of job")
     return fact
 
 
-def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: bool = False) -> VersionedTable:
+def fact_periods(fact: VersionedTable) -> str:
+    """Partitioning by the fact's periods alone."""
+    return fact.notes.get("periods", fact.partitioning)
+
+
+def fact_around(fact: VersionedTable, days: DataFrame) -> DataFrame:
+    """The fact's rows in the periods in which these rows' days lie."""
+    periods = {name for (name,) in days.select(F.expr(fact_periods(fact)).cast("string")).distinct().collect()}
+    return fact.read([name for name in fact.partitions if period_of(name) in periods])
+
+
+def merge_tickets(
+    raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: bool = False, layout: Layout = Layout()
+) -> VersionedTable:
     """Let each delivered ticket replace all stored rows with its number, whatever their dates.
 
     Deliveries are committed one at a time. Each appends its rows, and rewrites only the partitions that
     lose rows. With `catch_up`, all that are pending go into one commit, which gives the same table.
     """
-    fact, log = load_fact(raw, folder), change_log(raw.spark, folder)
+    fact, log = load_fact(raw, folder, layout), change_log(raw.spark, folder)
     pending = pending_rows(deliveries, fact)
     numbers = delivery_numbers(pending)
     if not numbers:
@@ -56,8 +74,8 @@ def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: b
 
     # The log is written first, so that it never lacks a change that the fact has.
     if not log.reflects(numbers[-1]):
-        log.commit(_touched_store_days(fact.read(), delivered), progress=numbers[-1])
-    losing = fact.partitions_by(pending_rows(log.read(), fact).where("loses_rows"), DELIVERY)
+        log.commit(pending_rows(ticket_changes(fact.read(), delivered), log), progress=numbers[-1])
+    losing = fact.partitions_by(pending_rows(log.read(), fact).where("gained < 0"), DELIVERY)
 
     steps = [numbers] if catch_up else [[number] for number in numbers]
     for step in steps:
@@ -66,24 +84,23 @@ def merge_tickets(raw: RawLayer, deliveries: DataFrame, folder: str, catch_up: b
         tickets = measured(rows.groupBy(TICKET).agg(F.max(DELIVERY).alias(DELIVERY)))
         kept = lookup(fact.read(partitions), tickets, TICKET, "left_anti")
         current = lookup(rows, tickets, [TICKET, DELIVERY], "left_semi") if len(step) > 1 else rows
-        fact.commit(kept.unionByName(current.drop(DELIVERY)), partitions, step[-1], shuffle=not fits_broadcast(tickets))
+        fact.commit(kept.unionByName(current.drop(DELIVERY)), partitions, step[-1])
     return fact
 
 
-def _touched_store_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each delivery, the store-days of its rows and, marked `loses_rows`, of the rows that they replace.
+def ticket_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The change log's entries for delivered fact rows, and for the rows that they replace.
 
-    A corrected ticket may lie in any partition. One scan of three columns serves all deliveries, and it
-    skips the files whose tickets are all older than the oldest delivered.
+    A corrected ticket may lie in any period. One scan of the keys serves all deliveries, and it skips the
+    files whose tickets are all older than the oldest delivered.
     """
-    columns = (TICKET, *STORE_DAY)
     stored = stored.where(F.col(TICKET) >= delivered.agg(F.min(TICKET)).first()[0])
     previous = F.lag(DELIVERY).over(Window.partitionBy(TICKET).orderBy(DELIVERY))
     arrivals = delivered.select(TICKET, DELIVERY).distinct().withColumn("replaces", previous)
-    placed = stored.select(*columns, F.lit(None).alias("came_in")).union(delivered.select(*columns, DELIVERY))
+    placed = stored.select(*ROW_KEYS, F.lit(None).alias("came_in")).union(delivered.select(*ROW_KEYS, DELIVERY))
     replaced = lookup(placed, arrivals, TICKET, "inner").where(F.col("came_in").eqNullSafe(F.col("replaces")))
-    losses = replaced.select(*STORE_DAY, DELIVERY, F.lit(True).alias("loses_rows"))
-    return losses.union(delivered.select(*STORE_DAY, DELIVERY, F.lit(False))).distinct()
+    lost = replaced.selectExpr(*ROW_KEYS, DELIVERY, "-1L AS gained")
+    return lost.union(delivered.selectExpr(*ROW_KEYS, DELIVERY, "1L"))
 
 
 def fact_upsert_deliveries(spark: SparkSession, location: str) -> DataFrame:

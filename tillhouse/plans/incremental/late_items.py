@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.defaults import UNKNOWN
 from tillhouse.functions.measures import total
 from tillhouse.operators.lookup import lookup, measured
 from tillhouse.plans.incremental.deliveries import DELIVERY
@@ -12,10 +13,8 @@ from tillhouse.plans.star import ITEM
 from tillhouse.plans.warehouse.dimensions import CATEGORY, conformed
 from tillhouse.plans.warehouse.tables import REPORTING_SCHEMAS
 from tillhouse.sources import files
-from tillhouse.sources.partitioning import buckets_for, by_hash
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 # Where an item's row came from. Like all its other texts, a placeholder's origin is 'UNKNOWN'.
@@ -26,9 +25,8 @@ ITEM_SCHEMA = {**REPORTING_SCHEMAS[ITEM.warehouse_name], ORIGIN: "string"}
 
 
 def stored_items(raw: RawLayer, folder: str) -> VersionedTable:
-    """The item dimension below `folder`, with each row's origin."""
-    location = files.join(folder, ITEM.warehouse_name)
-    return VersionedTable(raw.spark, location, ITEM_SCHEMA, by_hash(ITEM.key, buckets_for(raw.items)))
+    """The item dimension below `folder`. It is partitioned by origin, so a repair rewrites only placeholders."""
+    return VersionedTable(raw.spark, files.join(folder, ITEM.warehouse_name), ITEM_SCHEMA, ORIGIN)
 
 
 def _dimension_rows(items: DataFrame, sold: DataFrame, origin: str, folder: str) -> DataFrame:
@@ -46,12 +44,12 @@ def repair_late_items(raw: RawLayer, deliveries: DataFrame, folder: str) -> Vers
         newly_sold = ITEM.sold_keys(fact.read()).join(items.read().select(ITEM.key).distinct(), ITEM.key, "left_anti")
         items.commit(_dimension_rows(raw.items, newly_sold, EXTRACTED, folder), progress=fact.progress)
 
-    placeholders = items.read().where(~F.col(ORIGIN).isin(EXTRACTED, DELIVERED))
+    placeholders = items.read([UNKNOWN])
     late = materialize(deliveries.drop(DELIVERY).distinct().join(placeholders, ITEM.key, "left_semi"))
     if not late.isEmpty():
         rows = _dimension_rows(late, late.select(ITEM.key), DELIVERED, folder)
-        items.upsert(rows, [ITEM.key], stale=late)
-    _restate_categories(fact, items.read().where(F.col(ORIGIN) == DELIVERED))
+        items.commit(placeholders.join(late, ITEM.key, "left_anti").unionByName(rows), [UNKNOWN])
+    _restate_categories(fact, items.read([DELIVERED]))
     return items
 
 
@@ -63,7 +61,7 @@ def _restate_categories(fact: VersionedTable, items: DataFrame) -> None:
     if partitions:
         rows = lookup(fact.read(partitions), categories, ITEM.line_key)
         restated = rows.withColumn(CATEGORY.fact_key, F.coalesce(CATEGORY.key, CATEGORY.fact_key))
-        fact.commit(restated, partitions, shuffle=not fits_broadcast(categories))
+        fact.commit(restated, partitions)
 
 
 def placeholder_report(items: DataFrame, fact: DataFrame) -> DataFrame:

@@ -1,21 +1,19 @@
 """Merging delivered customer rows and item versions into their stored tables.
 
-Both tables are divided by key into as many buckets as their size calls for. A delivery rewrites only
-the buckets that it touches, and sorts or aggregates only the rows of the keys that it holds.
+Delivered keys are scattered over all keys, so both tables are patched: a delivery looks up the stored rows
+of its own keys and writes only theirs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup, measured
 from tillhouse.operators.versions import close_versions, keep_greatest
-from tillhouse.plans.incremental.deliveries import DELIVERY, pending_deliveries
+from tillhouse.plans.incremental.deliveries import DELIVERY, each_delivery, pending_rows
 from tillhouse.sources import files
-from tillhouse.sources.partitioning import buckets_for, by_hash
+from tillhouse.sources.patched import PatchedTable
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import DELIVERY_SCHEMAS
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.versioned import VersionedTable
 
 CUSTOMER_TABLE = "customer_current"
 CUSTOMER_SCHEMA = {**DELIVERY_SCHEMAS["customer_delta"], "change_type": "string"}
@@ -27,22 +25,19 @@ HISTORY_SCHEMA = {
 }
 
 
-def upsert_customers(customers: DataFrame, deliveries: DataFrame, folder: str) -> VersionedTable:
+def upsert_customers(customers: DataFrame, deliveries: DataFrame, folder: str) -> PatchedTable:
     """Store the customers, then let each delivered row replace all stored rows with its key.
 
     `change_type` compares a row with the extract: 'kept', 'updated' or 'inserted'.
     """
     key = "c_customer_sk"
-    location = files.join(folder, CUSTOMER_TABLE)
-    table = VersionedTable(customers.sparkSession, location, CUSTOMER_SCHEMA, by_hash(key, buckets_for(customers)))
+    table = PatchedTable(customers.sparkSession, files.join(folder, CUSTOMER_TABLE), CUSTOMER_SCHEMA, [key])
     if not table.exists:
-        table.commit(customers.withColumns({DELIVERY: F.lit(0), "change_type": F.lit("kept")}))
-    for number, rows, buckets in pending_deliveries(deliveries, table):
-        stored, delivered_keys = table.read(buckets), measured(rows.select(key).distinct())
-        extracted = stored.where(F.col("change_type") != "inserted").select(key, F.lit("updated").alias("change_type"))
-        updated = lookup(extracted, delivered_keys, key, "left_semi").distinct()
-        delivered = rows.distinct().join(updated, key, "left").fillna("inserted", "change_type")
-        table.commit(lookup(stored, delivered_keys, key, "left_anti").unionByName(delivered), buckets, number)
+        table.load(customers.withColumns({DELIVERY: F.lit(0), "change_type": F.lit("kept")}))
+    for number, rows in each_delivery(pending_rows(deliveries, table)):
+        extracted = table.read(matching=rows).where(F.col("change_type") != "inserted")
+        updated = extracted.select(key, F.lit("updated").alias("change_type")).distinct()
+        table.replace(rows.distinct().join(updated, key, "left").fillna("inserted", "change_type"), number)
     return table
 
 
@@ -60,17 +55,13 @@ def seamless_history(versions: DataFrame) -> DataFrame:
     return closed.withColumn("is_current", F.col("i_rec_end_date").isNull())
 
 
-def merge_item_history(items: DataFrame, deliveries: DataFrame, folder: str) -> VersionedTable:
+def merge_item_history(items: DataFrame, deliveries: DataFrame, folder: str) -> PatchedTable:
     """Store the items' history, then slot in each delivery's versions by their start dates."""
-    key = "i_item_id"
-    location = files.join(folder, "item_history")
-    table = VersionedTable(items.sparkSession, location, HISTORY_SCHEMA, by_hash(key, buckets_for(items)))
+    table = PatchedTable(items.sparkSession, files.join(folder, "item_history"), HISTORY_SCHEMA, ["i_item_id"])
     if not table.exists:
-        table.commit(seamless_history(_dated_versions(items.withColumn(DELIVERY, F.lit(0)))))
-    for number, rows, buckets in pending_deliveries(_dated_versions(deliveries), table):
-        stored, products = table.read(buckets), measured(rows.select(key).distinct())
-        revised = seamless_history(lookup(stored, products, key, "left_semi").drop("is_current").unionByName(rows))
-        table.commit(lookup(stored, products, key, "left_anti").unionByName(revised), buckets, number)
+        table.load(seamless_history(_dated_versions(items.withColumn(DELIVERY, F.lit(0)))))
+    for number, rows in each_delivery(pending_rows(_dated_versions(deliveries), table)):
+        table.replace(seamless_history(table.read(matching=rows).drop("is_current").unionByName(rows)), number)
     return table
 
 

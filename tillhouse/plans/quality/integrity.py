@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import DIMENSIONS, STORE
 from tillhouse.plans.warehouse.build import scratch_warehouse
 from tillhouse.plans.warehouse.dimensions import ATTRIBUTES
-from tillhouse.plans.warehouse.moving_averages import DAILY_MEAN
+from tillhouse.plans.warehouse.moving_averages import DAILY_MEAN, WINDOW_ROWS, quantity_series
+from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import FACT_TABLE, REPORTING_SCHEMAS, ROLLUP_TABLES, STORE_SERIES_TABLE, Warehouse
 from tillhouse.sources.raw import RawLayer
 
@@ -25,10 +27,16 @@ REFERENCES = {
     **{attribute.fact_key: (attribute.table, attribute.label_key) for attribute in ATTRIBUTES},
 }
 
+TOLERANCE = 1e-9
 
-def integrity_report(warehouse: Warehouse) -> DataFrame:
-    """One row per table, as `subject`, and `problem` looked for in it, with the number of `violations`."""
-    return union_all([*_nulls(warehouse), *_references(warehouse), *_rollups(warehouse), _series(warehouse)])
+
+def integrity_report(warehouse: Warehouse, skip_undated: bool = False) -> DataFrame:
+    """One row per table, as `subject`, and `problem` looked for in it, with the number of `violations`.
+
+    `skip_undated` must be as it was for the build.
+    """
+    checks = [*_nulls(warehouse), *_references(warehouse), *_audits(warehouse), *_rollups(warehouse)]
+    return union_all([*checks, _series(warehouse, skip_undated)])
 
 
 def _violations(rows: DataFrame, subject: str, **problems: Column) -> DataFrame:
@@ -52,28 +60,47 @@ def _references(warehouse: Warehouse) -> Iterator[DataFrame]:
         yield _violations(keys, name, missing_keys=F.col("only_fact"), unused_keys=~F.col("is_used"))
 
 
-def _rollups(warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Subtracting a rollup from the fact must leave no rows and no units on any day and key."""
-    fact = warehouse.read(FACT_TABLE)
-    for dimension, name in ROLLUP_TABLES.items():
-        group = (DAY, dimension.line_key)
-        left_over = (
-            fact.selectExpr(*group, "1L AS rows", "bigint(ss_quantity) AS units")
-            .union(warehouse.read(name).selectExpr(*group, "-count_ss_item_sk", "-sum_ss_quantity"))
-            .groupBy(*group)
-            .agg(F.expr("sum(rows) <> 0 OR sum(units) <> 0").alias("differs"))
-        )
-        yield _violations(left_over, name, totals_unlike_fact=F.col("differs"))
+def _audits(warehouse: Warehouse) -> Iterator[DataFrame]:
+    """An audit table must hold no key of its dimension."""
+    for dimension in DIMENSIONS:
+        names = dimension.warehouse_name, dimension.audit_name
+        held, audit = (warehouse.read(name).select(dimension.key) for name in names)
+        yield _violations(audit.distinct().intersect(held.distinct()), dimension.audit_name, sold_keys=F.lit(True))
 
 
-def _series(warehouse: Warehouse) -> DataFrame:
-    """Each day of a store's series must have the rollup's mean, or 0 where the rollup has no row."""
-    group = [DAY, STORE.line_key]
-    means = warehouse.read(ROLLUP_TABLES[STORE]).select(*group, F.col(DAILY_MEAN).alias("expected"))
-    days = warehouse.read(STORE_SERIES_TABLE).join(means, group, "left")
-    return _violations(days, STORE_SERIES_TABLE, means_unlike_rollup=F.col(DAILY_MEAN) != F.zeroifnull("expected"))
+def _rollups(warehouse: Warehouse) -> Iterator[DataFrame]:
+    """Each day and key must have one row, with the counts, sums and means that the fact gives."""
+    for dimension, name in ROLLUP_TABLES.items():
+        spec = DAILY_ROLLUPS[dimension]
+        sides = {1: warehouse.read(name), -1: roll_up(warehouse.read(FACT_TABLE), spec)}
+        digest = F.xxhash64(*REPORTING_SCHEMAS[name]).alias("digest")
+        both = union_all(rows.select(*spec.group, digest, F.lit(side).alias("side")) for side, rows in sides.items())
+        compared = both.groupBy(*spec.group).agg(F.expr("sum(side) <> 0 OR min(digest) <> max(digest) AS differs"))
+        yield _violations(compared, name, totals_unlike_fact=F.col("differs"))
+
+
+def _series(warehouse: Warehouse, skip_undated: bool) -> DataFrame:
+    """The stores' series must have exactly the days, means and moving averages that the store rollup gives."""
+    group, means = [DAY, STORE.line_key], [DAILY_MEAN, *WINDOW_ROWS]
+    expected = quantity_series(warehouse.read(ROLLUP_TABLES[STORE]), warehouse.calendar(), STORE.line_key, skip_undated)
+    days = (
+        warehouse.read(STORE_SERIES_TABLE)
+        .groupBy(*group)
+        .agg(F.count("*").alias("rows"), F.max(F.struct(*means)).alias("stored"))
+        .join(expected.select(*group, F.struct(*means).alias("expected")), group, "full")
+    )
+    stored, expected = F.col("stored"), F.col("expected")
+    errors = [F.abs(stored[name] - expected[name]) - TOLERANCE * F.abs(expected[name]) for name in WINDOW_ROWS]
+    return _violations(
+        days,
+        STORE_SERIES_TABLE,
+        missing_days=stored.isNull(),
+        surplus_days=expected.isNull() | (F.col("rows") > 1),
+        means_unlike_rollup=stored[DAILY_MEAN] != F.zeroifnull(expected[DAILY_MEAN]),
+        wrong_moving_averages=F.greatest(*errors) > TOLERANCE,
+    )
 
 
 def warehouse_integrity_check(spark: SparkSession, location: str) -> DataFrame:
-    """Build a scratch warehouse and count its nulls, unresolved keys and totals that disagree."""
+    """Build a scratch warehouse and count its nulls, unresolved keys, lost rows and totals that disagree."""
     return integrity_report(scratch_warehouse(RawLayer(spark, location)))

@@ -12,9 +12,9 @@ from tillhouse.plans.sampling.extract import write_sample
 from tillhouse.plans.star import CUSTOMER, ITEM
 from tillhouse.plans.warehouse.build import scratch_warehouse
 from tillhouse.plans.warehouse.tables import ROLLUP_TABLES, Warehouse
+from tillhouse.sources.patched import open_tables
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.versioned import open_tables
 
 FORMS = ("sql", "code")
 

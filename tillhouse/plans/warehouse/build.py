@@ -1,8 +1,8 @@
 """The job that builds the whole warehouse from the raw extract.
 
-The sales tables and each dimension are steps of their own that read just the raw columns they need.
-Steps don't wait for each other: generated keys depend on the raw members alone, so they agree in all
-tables.
+The raw lines are read, cleaned and joined once, for the fact. The rollups and the dimensions then come
+side by side from the columns of the written fact that each needs. Generated keys depend on the raw
+members alone, so they agree in all tables.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from tillhouse.operators.rollup import roll_up
 from tillhouse.plans.quality.keys import BUILD_KEYS, check_keys
 from tillhouse.plans.star import DIMENSIONS, STORE, Dimension
 from tillhouse.plans.warehouse.dimensions import attribute_dimension, attributes_of, conformed
-from tillhouse.plans.warehouse.fact import COPIES, fact_lines, repeated_keys, sales_fact
+from tillhouse.plans.warehouse.fact import sales_fact
 from tillhouse.plans.warehouse.moving_averages import quantity_series
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import (
@@ -31,7 +31,6 @@ from tillhouse.session import run_concurrently, run_together
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import EXTRACT_SCHEMAS
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.sizes import fits_broadcast
 
 UNITS_COLUMNS = {FACT_TABLE: "ss_quantity", **dict.fromkeys(ROLLUP_TABLES.values(), "sum_ss_quantity")}
 
@@ -42,46 +41,36 @@ def build_warehouse(raw: RawLayer, warehouse: Warehouse, strict_keys: bool = Fal
     Repeated dimension keys are logged, and stop the build only with `strict_keys`. `skip_undated`
     keeps undated lines out of the stores' daily series.
     """
+    warehouse.require_plain_folders()
     run_concurrently(raw.spark, raw.require_columns, EXTRACT_SCHEMAS)
     if strict_keys:
         check_keys(raw, BUILD_KEYS, strict=True)
-    steps = [
-        partial(write_sales_tables, raw, warehouse, skip_undated),
+    warnings = [] if strict_keys else [partial(check_keys, raw, BUILD_KEYS)]
+    run_together(raw.spark, lambda: warehouse.write(FACT_TABLE, sales_fact(raw)), *warnings)
+    run_together(
+        raw.spark,
+        *(partial(write_rollup, dimension, raw, warehouse, skip_undated) for dimension in DAILY_ROLLUPS),
         *(partial(write_dimension, dimension, raw, warehouse) for dimension in DIMENSIONS),
-    ]
-    if not strict_keys:
-        steps.append(partial(check_keys, raw, BUILD_KEYS))
-    run_together(raw.spark, *steps)
+    )
 
 
-def write_sales_tables(raw: RawLayer, warehouse: Warehouse, skip_undated: bool = False) -> None:
-    """Write the fact, its three daily rollups and the stores' moving averages.
+def write_sales_tables(raw: RawLayer, warehouse: Warehouse) -> None:
+    """Write just the fact, its three daily rollups and the stores' moving averages."""
+    warehouse.write(FACT_TABLE, sales_fact(raw))
+    run_concurrently(raw.spark, lambda dimension: write_rollup(dimension, raw, warehouse), DAILY_ROLLUPS)
 
-    If the repeated keys can be broadcast, the rollups come from the raw lines and need not wait for the
-    fact. Otherwise they come from the written fact, so that lines are shuffled by item only once.
-    """
-
-    def write_fact() -> None:
-        warehouse.write(FACT_TABLE, sales_fact(raw))
-
-    def write_rollup(dimension: Dimension, lines: DataFrame) -> None:
-        warehouse.write(ROLLUP_TABLES[dimension], roll_up(lines, DAILY_ROLLUPS[dimension], COPIES))
-        if dimension == STORE:
-            rollup = warehouse.read(ROLLUP_TABLES[STORE])
-            warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, raw.calendar, STORE.line_key, skip_undated))
 
-    repeats = repeated_keys(raw)
-    if all(map(fits_broadcast, repeats.values())):
-        steps, lines = [write_fact], fact_lines(raw, repeats)
-    else:
-        write_fact()
-        steps, lines = [], warehouse.read(FACT_TABLE).withColumn(COPIES, F.lit(1))
-    run_together(raw.spark, *steps, *(partial(write_rollup, dimension, lines) for dimension in DAILY_ROLLUPS))
+def write_rollup(dimension: Dimension, raw: RawLayer, warehouse: Warehouse, skip_undated: bool = False) -> None:
+    """Write a daily rollup of the written fact and, for stores, the moving averages."""
+    warehouse.write(ROLLUP_TABLES[dimension], roll_up(warehouse.read(FACT_TABLE), DAILY_ROLLUPS[dimension]))
+    if dimension == STORE:
+        rollup = warehouse.read(ROLLUP_TABLES[STORE])
+        warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, raw.calendar, STORE.line_key, skip_undated))
 
 
 def write_dimension(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:
-    """Write a dimension, its audit table and the small dimensions of its attributes."""
-    members, sold = raw.read(dimension.table), materialize(dimension.sold_keys(raw.sales))
+    """Write a dimension of the written fact, its audit table and the small dimensions of its attributes."""
+    members, sold = raw.read(dimension.table), materialize(dimension.sold_keys(warehouse.read(FACT_TABLE)))
     warehouse.write(dimension.warehouse_name, conformed(dimension, members, sold))
     warehouse.write(dimension.audit_name, unreferenced_members(members, sold))
     for attribute in attributes_of(dimension):

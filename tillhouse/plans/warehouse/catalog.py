@@ -15,6 +15,7 @@ from tillhouse.sources.raw import RawLayer
 
 def catalog_statements(warehouse: Warehouse, database: str) -> list[str]:
     """The SQL statements that define the reporting tables, with their declared schemas, in `database`."""
+    warehouse.require_plain_folders()
     # Dropping a database deletes its folder, so that folder must not be the warehouse itself.
     statements = [database_statement(warehouse.spark, database, warehouse.path(f"_{database}.db"))]
     for name, schema in REPORTING_SCHEMAS.items():

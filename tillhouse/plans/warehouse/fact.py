@@ -72,12 +72,12 @@ def with_copies(lines: DataFrame, counts: Mapping[Dimension, DataFrame]) -> Data
     return lines
 
 
-def fact_lines(raw: RawLayer, repeats: Mapping[Dimension, DataFrame] | None = None) -> DataFrame:
-    """Clean lines with their `copies`. Pass the `repeated_keys` if they are known already.
+def fact_lines(raw: RawLayer) -> DataFrame:
+    """Clean lines with their `copies`.
 
     Aggregating these by weight gives the same as aggregating the fact, but no line is multiplied.
     """
-    return with_copies(clean_lines(raw.sales, raw.calendar), repeats or repeated_keys(raw))
+    return with_copies(clean_lines(raw.sales, raw.calendar), repeated_keys(raw))
 
 
 def member_keys(raw: RawLayer, keys: KeyTables | None = None) -> dict[Dimension, DataFrame]:

@@ -1,11 +1,12 @@
 """The daily rollups of the sales fact by store, by customer and by item."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.rollup import RollupSpec, roll_up
+from tillhouse.operators.rollup import RollupSpec, multiplied, sum_measures, with_distinct_counts
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension
-from tillhouse.plans.warehouse.fact import COPIES, fact_lines
+from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension, clean_lines
+from tillhouse.plans.warehouse.fact import COPIES, repeated_keys, with_copies
 from tillhouse.sources.raw import RawLayer
 
 # The fact columns that every rollup sums and averages, in the order of its columns.
@@ -40,16 +41,31 @@ ITEM_DAILY = _daily(ITEM, STORE, CUSTOMER)
 DAILY_ROLLUPS = {STORE: STORE_DAILY, CUSTOMER: CUSTOMER_DAILY, ITEM: ITEM_DAILY}
 
 
+def raw_rollup(dimension: Dimension, raw: RawLayer) -> DataFrame:
+    """The dimension's daily rollup, straight from the raw lines.
+
+    Repeated keys change no distinct count, and those of the dimension itself multiply whole groups. So
+    lines look up only the other dimension's repeats, and only for the sums.
+    """
+    spec, lines, repeats = DAILY_ROLLUPS[dimension], clean_lines(raw.sales, raw.calendar), repeated_keys(raw)
+    own = repeats.pop(dimension, None)
+    totals = sum_measures(with_copies(lines, repeats), spec, COPIES)
+    if own is not None:
+        copies = F.coalesce("count", F.lit(1)).cast("int")
+        totals = multiplied(totals.join(own, dimension.line_key, "left"), spec, copies)
+    return with_distinct_counts(totals, lines, spec)
+
+
 def rollup_store_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day and store: lines, distinct items, customers and tickets, and sums and means."""
-    return roll_up(fact_lines(RawLayer(spark, location)), STORE_DAILY, COPIES)
+    return raw_rollup(STORE, RawLayer(spark, location))
 
 
 def rollup_customer_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day and customer: lines, distinct items, stores and tickets, and sums and means."""
-    return roll_up(fact_lines(RawLayer(spark, location)), CUSTOMER_DAILY, COPIES)
+    return raw_rollup(CUSTOMER, RawLayer(spark, location))
 
 
 def rollup_item_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day and item: lines, distinct stores, customers and tickets, and sums and means."""
-    return roll_up(fact_lines(RawLayer(spark, location)), ITEM_DAILY, COPIES)
+    return raw_rollup(ITEM, RawLayer(spark, location))

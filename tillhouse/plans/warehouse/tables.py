@@ -1,18 +1,23 @@
 """The sixteen warehouse tables: their folder names, their schemas and access to them."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.defaults import UNKNOWN, UNKNOWN_DATE
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import CUSTOMER, DIMENSIONS, ITEM, STORE
+from tillhouse.plans.star import CUSTOMER, DATE, DIMENSIONS, ITEM, STORE
 from tillhouse.plans.warehouse.dimensions import CATEGORY, CITY, COUNTRY, UNUSED_CUSTOMER_KEYS, Attribute
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA
 from tillhouse.plans.warehouse.moving_averages import STORE_SERIES_SCHEMA
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.sources import files, raw_schemas
 from tillhouse.sources.parquet import Schema, read_table, write_table
+from tillhouse.sources.patched import open_table
+from tillhouse.sources.versioned import OWN_FOLDERS
 
 logger = logging.getLogger(__name__)
 
@@ -71,9 +76,23 @@ class Warehouse:
         return files.join(self.location, name)
 
     def read(self, name: str) -> DataFrame:
-        """The stored table."""
+        """The stored table, whether it was built or is kept current by deliveries."""
+        if refreshed := open_table(self.spark, self.path(name)):
+            return refreshed.read().select(*WAREHOUSE_SCHEMAS[name])
         return read_table(self.spark, self.path(name), WAREHOUSE_SCHEMAS[name])
 
+    def calendar(self) -> DataFrame:
+        """(`d_date_sk`, `d_date`) for every day of the raw calendar, with or without sales."""
+        is_placeholder = (F.col("d_date_id") == UNKNOWN) & (F.col("d_date") == UNKNOWN_DATE)
+        days = self.read(DATE.warehouse_name).where(~is_placeholder).union(self.read(DATE.audit_name))
+        return days.select(DATE.key, "d_date")
+
+    def require_plain_folders(self, names: Iterable[str] = WAREHOUSE_SCHEMAS) -> None:
+        """Fail if any of these tables is one that merges or streams keep, which plain Parquet files would ruin."""
+        for name in names:
+            if OWN_FOLDERS.intersection(files.list_names(self.spark, self.path(name))):
+                raise FileExistsError(f"{self.path(name)} is kept current by another job, and isn't plain Parquet")
+
     def write(self, name: str, table: DataFrame) -> None:
         """Replace the stored table. The new one must have exactly its declared schema."""
         if table.dtypes != list(WAREHOUSE_SCHEMAS[name].items()):

@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.sizes import input_bytes
 
 # Column names, in order, with their Spark SQL types.
 Schema = Mapping[str, str]
 
-# Up to this size, a partitioned write spends its time creating files. Balancing by size would leave
-# that to a single task.
-SMALL_INPUT_BYTES = 16 * 2**20
-SMALL_INPUT_TASKS = 8
-
 
 def ddl(schema: Schema) -> str:
     """The schema as a column list for readers and CREATE TABLE."""
@@ -35,19 +29,16 @@ def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     return table if table.columns == list(schema) else table.select(*schema)
 
 
-def write_table(
-    table: DataFrame, location: str, partition_by: str | None = None, max_files: int | None = None, shuffle: bool = True
-) -> None:
+def write_table(table: DataFrame, location: str, partition_by: str | None = None, max_files: int | None = None) -> None:
     """Replace the folder's content with the table, as Snappy-compressed Parquet.
 
     `partition_by` gives each value of that column a subfolder. `max_files` limits the files per
     subfolder, or in all if there are none. It also limits the tasks that write them, so leave it
-    unset for large tables: Spark then splits big partitions and merges small ones by size. Turn
-    `shuffle` off for rows that already lie together by partition; each task then writes its own files.
+    unset for large tables: Spark then splits big partitions and merges small ones by size.
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
-    writer = (_arranged(table, partition_by, max_files) if shuffle or max_files else table).write.mode("overwrite")
+    writer = _arranged(table, partition_by, max_files).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     if max_files:
@@ -61,6 +52,4 @@ def _arranged(table: DataFrame, partition_by: str | None, max_files: int | None)
     if max_files:
         file_number = F.pmod(F.xxhash64(*map(quoted, table.columns)), F.lit(max_files))
         return table.repartition(shuffle_partitions(table.sparkSession), partition_by, file_number)
-    if input_bytes(table) <= SMALL_INPUT_BYTES:
-        return table.repartition(SMALL_INPUT_TASKS, partition_by)
     return table.hint("rebalance", partition_by)

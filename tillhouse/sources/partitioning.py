@@ -1,32 +1,41 @@
-"""How stored tables are cut into the partitions that a change rewrites. Each way is a SQL expression."""
+"""How stored tables are cut into the partitions that a change reads and rewrites. Each way is a SQL expression."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
-from tillhouse.sources.sizes import input_bytes
-
-# From this size of the sales history, a day's lines are enough for a partition of their own.
-DAILY_FROM_BYTES = 32 * 2**30
-
-BUCKET_BYTES = 256 * 2**20
-MIN_BUCKETS = 4
-MAX_BUCKETS = 4096
+PERIODS = ("day", "week", "month", "quarter", "year")
 
 
 def by_period(day: str, period: str) -> str:
-    """Partitioning by the 'year', 'quarter', 'month', 'week' or 'day' of a date column."""
+    """Partitioning by one of the PERIODS of a date column."""
     return day if period == "day" else f"trunc({day}, '{period}')"
 
 
-def by_hash(key: str, buckets: int) -> str:
-    """Partitioning into a fixed number of buckets of a key."""
-    return f"pmod(xxhash64({key}), {buckets})"
+def period_of(partition: str) -> str:
+    """The name that `by_period` gives to the period of a partition of `Layout.by_period_and_range`."""
+    return partition.partition("_")[0]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The partitions of new tables of sale lines: by `period` of sale, and by ranges of tickets or other keys.
+
+    Tickets are numbered as they are issued. So ranges keep a partition's size bounded however the chain
+    grows, and keep old undated lines apart from new ones. Ranges take turns among `buckets`, which bounds
+    the number of partitions whatever numbers the tills send.
+    """
 
+    period: str = "month"
+    keys_per_range: int = 20_000_000
+    buckets: int = 32_768
 
-def period_for(lines: DataFrame) -> str:
-    """'day' for a sales history as large as these lines, or 'month' if days would make tiny files."""
-    return "day" if input_bytes(lines) >= DAILY_FROM_BYTES else "month"
+    def __post_init__(self):
+        if self.period not in PERIODS or min(self.keys_per_range, self.buckets) < 1:
+            raise ValueError(f"The period must be one of {PERIODS}, and the numbers positive: {self}")
 
+    def by_range(self, key: str) -> str:
+        """Partitioning by ranges of an integer column."""
+        return f"pmod(coalesce({key}, 0) DIV {self.keys_per_range}, {self.buckets})"
 
-def buckets_for(rows: DataFrame) -> int:
-    """The number of buckets for a table as large as these rows."""
-    return min(max(input_bytes(rows) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+    def by_period_and_range(self, day: str, key: str) -> str:
+        """Partitioning by the period of a date column, and within it by ranges of an integer column."""
+        return f"concat({by_period(day, self.period)}, '_', {self.by_range(key)})"

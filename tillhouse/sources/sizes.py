@@ -3,20 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def _size_in_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _size_in_bytes(table._jdf.queryExecution().optimizedPlan()) <= threshold
-
-
-def input_bytes(table: DataFrame) -> int:
-    """The total size of the files and other sources that the table is computed from."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_size_in_bytes(sources.apply(position)) for position in range(sources.size()))
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def is_plain_scan(table: DataFrame) -> bool:

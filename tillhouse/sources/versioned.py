@@ -29,6 +29,10 @@ logger = logging.getLogger(__name__)
 PARTITION = "part"
 SOLE_PARTITION = "all"
 
+# All that a table's folder may hold: besides its own, a stream's checkpoint and a patched table's patches.
+PATCHES = "patches"
+OWN_FOLDERS = frozenset({"data", "commits", "checkpoint", PATCHES})
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -43,7 +47,8 @@ class Commit:
     notes: dict[str, str] = field(default_factory=dict)
 
 
-def _latest_commit(spark: SparkSession, location: str) -> Commit | None:
+def latest_commit(spark: SparkSession, location: str) -> Commit | None:
+    """The state of the table at `location`, if there is one."""
     commits = files.join(location, "commits")
     names = [name for name in files.list_names(spark, commits) if name.endswith(".json")]
     return Commit(**json.loads(files.read_text(spark, files.join(commits, names[-1])))) if names else None
@@ -52,15 +57,17 @@ def _latest_commit(spark: SparkSession, location: str) -> Commit | None:
 class VersionedTable:
     """The table at `location` as of its latest commit.
 
-    `partitioning` is SQL for a row's partition, a non-null date or integer. It counts only when the
-    table is created, which keeps it for life.
+    `partitioning` is SQL for a row's partition, a non-null date, number or plain word. It counts only
+    when the table is created, which keeps it for life. A folder that holds other files is refused.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema, partitioning: str | None = None):
+        if not OWN_FOLDERS.issuperset(files.list_names(spark, location)):
+            raise FileExistsError(f"{location} holds other files, such as a built table; use another location")
         self.spark = spark
         self.location = location
         self.schema = dict(schema)
-        self._head = _latest_commit(spark, location) or Commit(self.schema, partitioning)
+        self._head = latest_commit(spark, location) or Commit(self.schema, partitioning)
         if self._head.schema != self.schema:
             raise ValueError(f"{location} holds a table with other columns: {ddl(self._head.schema)}")
 
@@ -79,6 +86,11 @@ class VersionedTable:
         """The partitioning that the table was created with."""
         return self._head.partitioning
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have files."""
+        return sorted(self._head.folders)
+
     @property
     def progress(self) -> int | None:
         """The number of the last delivery or batch that the table reflects."""
@@ -117,13 +129,9 @@ class VersionedTable:
         replacing: Collection[str] = (),
         progress: int | None = None,
         notes: Mapping[str, str] | None = None,
-        shuffle: bool = True,
     ) -> None:
-        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`.
-
-        Rows that still lie together by partition, as `read` gives them, need no `shuffle`.
-        """
-        written = self._write(rows, shuffle)
+        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`."""
+        written = self._write(rows)
         progress = self.progress if progress is None else progress
         self._publish(written, replacing, latest_folders=written, progress=progress, notes=dict(notes or self.notes))
 
@@ -140,6 +148,10 @@ class VersionedTable:
         kept = self.read(partitions).join(stale.select(*keys), list(keys), "left_anti")
         self.commit(kept.unionByName(rows), partitions, progress)
 
+    def clear(self) -> None:
+        """Empty all partitions."""
+        self._publish([], self.partitions, latest_folders=[])
+
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders. No row changes."""
         scattered = [name for name, folders in self._head.folders.items() if len(folders) > 1]
@@ -176,10 +188,10 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._path, folders))
 
-    def _write(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         write, rows = f"{self.version + 1:010d}-{uuid.uuid4().hex}", rows.selectExpr(*map(quoted, self.schema))
         if self.partitioning:
-            write_table(rows.withColumn(PARTITION, self._partition), self._path(write), PARTITION, shuffle=shuffle)
+            write_table(rows.withColumn(PARTITION, self._partition), self._path(write), PARTITION)
         else:
             write_table(rows, self._path(write, f"{PARTITION}={SOLE_PARTITION}"))
         return self._folders_of(write)
@@ -193,9 +205,3 @@ class VersionedTable:
         files.publish_text(self.spark, commit_file, json.dumps(asdict(head)))
         self._head = head
         logger.info("Wrote %d partitions of %s; its progress is %s", len(written), self.location, self.progress)
-
-
-def open_tables(spark: SparkSession, folder: str) -> dict[str, VersionedTable]:
-    """The versioned tables directly below `folder`, by name."""
-    heads = {name: _latest_commit(spark, files.join(folder, name)) for name in files.list_names(spark, folder)}
-    return {name: VersionedTable(spark, files.join(folder, name), head.schema) for name, head in heads.items() if head}

@@ -4,46 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.plans.incremental.keys import key_tables
 from tillhouse.plans.warehouse.fact import FACT_SCHEMA, member_keys, to_fact
-from tillhouse.plans.warehouse.tables import FACT_TABLE
+from tillhouse.plans.warehouse.tables import FACT_TABLE, Warehouse
 from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table, write_table
-from tillhouse.sources.partitioning import MAX_BUCKETS, by_hash, period_for
+from tillhouse.sources.partitioning import Layout
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import STORE_SALES
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.feeds import replayed_sales
 from tillhouse.streaming.sinks import drain, rows_writer
 
-# Distinct lines are stored by runs of date keys. Hashing the runs into buckets keeps the number of
-# partitions bounded whatever keys the tills send.
-DATE_KEYS_PER_RUN = {"day": 1, "month": 32}
+TICKET = "ss_ticket_number"
 
 
-def distinct_lines(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
-    """The table that `dedup_writer` appends to. If it is new, a partition will hold about one `period`."""
-    partitioning = by_hash(f"ss_sold_date_sk DIV {DATE_KEYS_PER_RUN[period]}", MAX_BUCKETS)
-    return VersionedTable(spark, files.join(folder, "distinct_lines"), STORE_SALES, partitioning)
+def distinct_lines(spark: SparkSession, folder: str, layout: Layout = Layout()) -> VersionedTable:
+    """The table that `dedup_writer` appends to. If it is new, it will be cut into the layout's ranges of tickets."""
+    return VersionedTable(spark, files.join(folder, "distinct_lines"), STORE_SALES, layout.by_range(TICKET))
 
 
-def dedup_writer(lines: DataFrame, folder: str, period: str = "day") -> DataStreamWriter:
+def dedup_writer(lines: DataFrame, folder: str, layout: Layout = Layout()) -> DataStreamWriter:
     """Append each line when it is first seen, and drop its copies however late they come.
 
     A state store would have to hold every line ever seen. Instead, a batch is checked against the
-    table itself, and only against the dates and the tickets in which its copies could be.
+    table itself, and only against the tickets in which its copies could be, with or without a date.
     """
-    table, ticket = distinct_lines(lines.sparkSession, folder, period), "ss_ticket_number"
+    table = distinct_lines(lines.sparkSession, folder, layout)
 
     def append_unseen(batch: DataFrame, number: int) -> None:
-        stored, tickets = table.read(table.partitions_of(batch)), batch.select(ticket).distinct()
-        if fits_broadcast(tickets):
-            stored = stored.join(F.broadcast(tickets), ticket, "left_semi")
-        else:
-            stored = stored.where(F.col(ticket).between(*batch.agg(F.min(ticket), F.max(ticket)).first()))
+        in_range = F.col(TICKET).between(*batch.agg(F.min(TICKET), F.max(TICKET)).first())
+        nearby = table.read(table.partitions_of(batch)).where(in_range)
+        stored = lookup(nearby, batch.select(TICKET).distinct(), TICKET, "left_semi")
         both = batch.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
         unseen = both.groupBy(*STORE_SALES).agg(F.max("seen").alias("seen")).where(~F.col("seen"))
         table.commit(unseen, progress=number)
@@ -57,6 +52,7 @@ def fact_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWrite
     The folder is partitioned by `batch`, so a batch that runs again replaces its own rows. The tables
     that resolve the generated keys are stored beside the fact, and extended at every start.
     """
+    Warehouse(raw.spark, folder).require_plain_folders([FACT_TABLE])
     target, keyed = files.join(folder, FACT_TABLE), member_keys(raw, key_tables(raw, folder))
     members = dict(zip(keyed, run_concurrently(raw.spark, materialize, keyed.values())))
 
@@ -69,7 +65,7 @@ def fact_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWrite
 def stream_dedup_lines(spark: SparkSession, location: str) -> DataFrame:
     """The sale lines without the copies that tills sent more than once."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
-    drain(dedup_writer(replayed_sales(raw), folder, period_for(raw.sales)))
+    drain(dedup_writer(replayed_sales(raw), folder))
     return distinct_lines(spark, folder).read()
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.parquet import Schema
+from tillhouse.sources.partitioning import Layout
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import STORE_SALES
 from tillhouse.streaming.feeds import file_feed
@@ -17,22 +18,22 @@ from tillhouse.streaming.rollup import store_rollup_writer
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The function that makes a job's writer, the schema of its files, and whether it takes a `period`."""
+    """The function that makes a job's writer, the schema of its files, and whether it takes a `layout`."""
 
     writer: Callable[..., DataStreamWriter]
     schema: Schema = field(default_factory=STORE_SALES.copy)
-    takes_period: bool = False
+    takes_layout: bool = False
 
-    def watch(self, inbox: str, raw: RawLayer, folder: str, period: str = "day") -> DataStreamWriter:
+    def watch(self, inbox: str, raw: RawLayer, folder: str, layout: Layout = Layout()) -> DataStreamWriter:
         """A writer that takes the files in `inbox` to the job's tables below `folder`."""
-        options = {"period": period} if self.takes_period else {}
+        options = {"layout": layout} if self.takes_layout else {}
         return self.writer(file_feed(raw.spark, inbox, self.schema), raw, folder, **options)
 
 
 STREAM_JOBS = {
     "fact": StreamJob(fact_writer),
-    "dedup": StreamJob(lambda lines, _, folder, period: dedup_writer(lines, folder, period), takes_period=True),
-    "store-rollup": StreamJob(store_rollup_writer, takes_period=True),
+    "dedup": StreamJob(lambda lines, _, folder, layout: dedup_writer(lines, folder, layout), takes_layout=True),
+    "store-rollup": StreamJob(store_rollup_writer, takes_layout=True),
     "hourly-sales": StreamJob(hourly_sales_writer),
     "orphan-keys": StreamJob(orphan_keys_writer),
     "leaderboard": StreamJob(leaderboard_writer),

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.defaults import key_or_unknown
 from tillhouse.functions.measures import MONEY_TOTAL, money_total, total
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import absent_from
+from tillhouse.operators.lookup import absent_from, within_ranges
 from tillhouse.operators.series import DAY
 from tillhouse.plans.analytics.products import best_named_products
 from tillhouse.plans.star import LINE_KEYS, NAMED_DIMENSIONS, product_names, with_sale_date
 from tillhouse.sources import files
+from tillhouse.sources.parquet import empty_table
 from tillhouse.sources.partitioning import by_period
+from tillhouse.sources.patched import PatchedTable
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.versioned import SOLE_PARTITION, VersionedTable
@@ -71,9 +73,9 @@ def hourly_sales_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStr
     return upsert_writer(totals, hourly_sales(raw.spark, folder), list(HOUR_KEYS))
 
 
-def orphan_keys(spark: SparkSession, folder: str) -> VersionedTable:
+def orphan_keys(spark: SparkSession, folder: str) -> PatchedTable:
     """The table that `orphan_keys_writer` keeps."""
-    return VersionedTable(spark, files.join(folder, "orphan_keys"), ORPHAN_SCHEMA)
+    return PatchedTable(spark, files.join(folder, "orphan_keys"), ORPHAN_SCHEMA, list(ORPHAN_KEYS))
 
 
 def _orphan_totals(rows: DataFrame) -> DataFrame:
@@ -88,18 +90,22 @@ def _orphan_totals(rows: DataFrame) -> DataFrame:
 def orphan_keys_writer(lines: DataFrame, raw: RawLayer, folder: str) -> DataStreamWriter:
     """Keep the lines, units and dates of each customer, item and store key that its dimension lacks.
 
-    A batch is totalled per key before it meets the dimensions, which flattens hot keys.
+    A batch is totalled per key before it meets the dimensions, which flattens hot keys. It reads only its own
+    ranges of the dimensions' sorted keys, and writes only the totals that are new or changed.
     """
     table = orphan_keys(raw.spark, folder)
+    if not table.exists:
+        table.load(empty_table(raw.spark, ORPHAN_SCHEMA))
     held = union_all(
         raw.read(dimension.table).select(F.lit(dimension.line_key), dimension.key).toDF(*ORPHAN_KEYS)
         for dimension in NAMED_DIMENSIONS
     )
-    known = materialize(held.distinct())
+    known = materialize(held.distinct().orderBy(*ORPHAN_KEYS))
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        orphans = absent_from(_orphan_totals(batch), known, list(ORPHAN_KEYS))
-        table.commit(_orphan_totals(table.read().unionByName(orphans)), [SOLE_PARTITION], number)
+        totals = materialize(_orphan_totals(batch))
+        orphans = materialize(absent_from(totals, known.where(within_ranges(totals, *ORPHAN_KEYS)), list(ORPHAN_KEYS)))
+        table.replace(_orphan_totals(table.read(matching=orphans).unionByName(orphans)), number)
 
     day = F.col(DAY)
     measures = {"line_count": F.lit(1), "quantity": F.col("ss_quantity"), "first_date": day, "last_date": day}

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.lookup import absent_from
+from tillhouse.operators.lookup import absent_from, within_ranges
 from tillhouse.operators.rollup import add_up, count_distinct_values, distinct_values, sum_measures
 from tillhouse.operators.series import DAY
 from tillhouse.plans.star import clean_lines
 from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, repeated_keys, with_copies
 from tillhouse.plans.warehouse.rollups import STORE_DAILY
 from tillhouse.sources import files
-from tillhouse.sources.partitioning import by_period, period_for
+from tillhouse.sources.partitioning import Layout, by_period
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.versioned import VersionedTable
@@ -20,29 +20,30 @@ from tillhouse.streaming.sinks import drain, rows_writer
 SEEN_SCHEMA = {DAY: "date", "ss_store_sk": "bigint", "position": "int", "value": "bigint"}
 
 
-def live_store_rollup(spark: SparkSession, folder: str, period: str = "day") -> VersionedTable:
-    """The table that `store_rollup_writer` keeps. If it is new, it will be partitioned by `period`."""
+def live_store_rollup(spark: SparkSession, folder: str, layout: Layout = Layout()) -> VersionedTable:
+    """The table that `store_rollup_writer` keeps. If it is new, it will be partitioned by the layout's period."""
     location = files.join(folder, "store_daily")
-    return VersionedTable(spark, location, STORE_DAILY.schema(FACT_SCHEMA), by_period(DAY, period))
+    return VersionedTable(spark, location, STORE_DAILY.schema(FACT_SCHEMA), by_period(DAY, layout.period))
 
 
-def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, period: str = "day") -> DataStreamWriter:
+def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, layout: Layout = Layout()) -> DataStreamWriter:
     """Add each batch's sums to the stored rollup, and count the values that are new to a store-day.
 
     The items, customers and tickets seen on each store-day grow with the lines and never expire, so
-    they are kept in a table and not in a state store. A batch reads only the periods that it touches.
+    they are kept in a table and not in a state store. A batch reads only the periods and the ranges of values
+    that it touches, which spares it the old undated tickets.
     """
-    rollup = live_store_rollup(raw.spark, folder, period)
-    seen = VersionedTable(raw.spark, files.join(folder, "store_daily_seen"), SEEN_SCHEMA, rollup.partitioning)
-    if seen.partitioning != rollup.partitioning:
-        raise ValueError(f"The job in {folder} was started with another period than '{period}'")
+    rollup = live_store_rollup(raw.spark, folder, layout)
+    location = files.join(folder, "store_daily_seen")
+    seen = VersionedTable(raw.spark, location, SEEN_SCHEMA, layout.by_period_and_range(DAY, "value"))
     repeats = {dimension: materialize(table) for dimension, table in repeated_keys(raw).items()}
 
     def add_batch(batch: DataFrame, number: int) -> None:
         periods = rollup.partitions_of(batch)
         if not seen.reflects(number):
-            unseen = absent_from(distinct_values(batch, STORE_DAILY), seen.read(periods), list(SEEN_SCHEMA))
-            seen.commit(unseen, progress=number)
+            values = materialize(distinct_values(batch, STORE_DAILY))
+            nearby = seen.read(seen.partitions_of(values)).where(within_ranges(values, "position", "value"))
+            seen.commit(absent_from(values, nearby, list(SEEN_SCHEMA)), progress=number)
         sums = sum_measures(with_copies(batch, repeats), STORE_DAILY, COPIES)
         new_values = count_distinct_values(seen.last_written(), STORE_DAILY)
         rollup.commit(add_up([rollup.read(periods), sums, new_values], STORE_DAILY), periods, number)
@@ -53,5 +54,5 @@ def store_rollup_writer(lines: DataFrame, raw: RawLayer, folder: str, period: st
 def stream_rollup_store_daily(spark: SparkSession, location: str) -> DataFrame:
     """The daily store rollup, built up batch by batch."""
     raw, folder = RawLayer(spark, location), scratch_folder(spark, "stream")
-    drain(store_rollup_writer(replayed_sales(raw), raw, folder, period_for(raw.sales)))
+    drain(store_rollup_writer(replayed_sales(raw), raw, folder))
     return live_store_rollup(spark, folder).read()

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources import files
+from tillhouse.sources.patched import StoredTable
 from tillhouse.sources.versioned import VersionedTable
 
 # Takes a batch and its number, and commits to each of the job's tables with that number as progress.
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def _checkpointed(stream: DataFrame, table: VersionedTable) -> DataStreamWriter:
+def _checkpointed(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", files.join(table.location, "checkpoint"))
 
 
-def rows_writer(stream: DataFrame, tables: Sequence[VersionedTable], handle: BatchHandler) -> DataStreamWriter:
+def rows_writer(stream: DataFrame, tables: Sequence[StoredTable], handle: BatchHandler) -> DataStreamWriter:
     """A writer that hands on each batch of new rows that some of the `tables` don't reflect yet.
 
     Spark reads all of the stream's columns for every use of a batch, so select them beforehand.
