@@ -88,6 +88,30 @@ def test_merged_tables_can_be_compacted_and_queried(run, make_raw, tmp_path):
     ]
 
 
+def test_builds_and_merges_refuse_each_others_folders_before_writing(run, make_raw, tmp_path):
+    raw = make_raw(store=[store(1)], store_sales=[line(1)], store_sales_delta=[line(1, quantity=42, delivery_no=1)])
+    built, refreshed = tmp_path / "built", tmp_path / "refreshed"
+    run("build", raw.location, built)
+    run("refresh", raw.location, raw.location, refreshed, "--period", "week")
+    before = set(tmp_path.rglob("*"))
+    for arguments in [
+        ("merge-sales", raw.location, built),
+        ("merge-items", raw.location, built),
+        ("refresh", raw.location, raw.location, built),
+        ("stream", raw.location, raw.location, built, "fact", "--once"),
+        ("build", raw.location, refreshed),
+        ("merge-sales", raw.location, refreshed),
+        ("stream", raw.location, raw.location, refreshed, "fact", "--once"),
+        ("erase", refreshed),
+    ]:
+        with pytest.raises(FileExistsError):
+            run(*arguments)
+    assert set(tmp_path.rglob("*")) == before
+    assert "|Quayside|NULL|1|" in run("report", built, "--form", "sql").replace(" ", "")
+    assert "|Quayside|NULL|42|" in run("report", refreshed, "--form", "sql").replace(" ", "")
+    assert run("erase", built, "--retention-days", 30) == "Erased 0 customers\n"
+
+
 def test_stream_processes_its_inbox_once(run, make_raw, tmp_path):
     raw, inbox, tables = make_raw().location, tmp_path / "inbox", tmp_path / "tables"
     inbox.mkdir()

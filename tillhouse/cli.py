@@ -11,6 +11,8 @@ from tillhouse.plans.incremental.fact import merge_tickets
 from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import repair_late_items
 from tillhouse.plans.incremental.members import merge_item_history, upsert_customers
+from tillhouse.plans.incremental.refresh import refresh_warehouse
+from tillhouse.plans.quality.cleansing import cleanse
 from tillhouse.plans.quality.integrity import integrity_report
 from tillhouse.plans.quality.reconciliation import reconcile
 from tillhouse.plans.quality.validation import validate_lines
@@ -18,12 +20,14 @@ from tillhouse.plans.reports.report import FORMS, business_report, current_repor
 from tillhouse.plans.sampling.extract import sample_summary, write_sample
 from tillhouse.plans.warehouse.build import build_warehouse
 from tillhouse.plans.warehouse.catalog import catalog_statements, define_tables
+from tillhouse.plans.warehouse.erasure import RETENTION_DAYS, erase_lapsed_customers
 from tillhouse.plans.warehouse.tables import WAREHOUSE_SCHEMAS, Warehouse
 from tillhouse.queries import all_queries, purpose
 from tillhouse.session import get_session
 from tillhouse.sources import files
+from tillhouse.sources.partitioning import PERIODS, Layout
+from tillhouse.sources.patched import open_tables
 from tillhouse.sources.raw import RawLayer
-from tillhouse.sources.versioned import open_tables
 from tillhouse.streaming.jobs import STREAM_JOBS
 from tillhouse.streaming.sinks import drain
 
@@ -32,6 +36,8 @@ Options = argparse.Namespace
 LOCATIONS = {
     "raw": "location of the raw tables",
     "sample": "location to write the sampled raw tables to",
+    "clean": "location to write the cleansed raw tables and the folder 'quarantine' to",
+    "deliveries": "location of the delivered sales, customers and items",
     "warehouse": "location of the warehouse",
     "checked": "location to write the folders 'accepted' and 'quarantine' to",
     "tables": "location of the tables that the job keeps up to date",
@@ -46,12 +52,28 @@ def sample_command(spark: SparkSession, options: Options) -> DataFrame:
     return sample_summary(raw, write_sample(raw, options.sample))
 
 
+def cleanse_command(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the raw tables without copies, repeated keys and invalid lines, and with missing values recovered."""
+    return cleanse(RawLayer(spark, options.raw), options.clean)
+
+
 def build_command(spark: SparkSession, options: Options) -> None:
     """Build the sixteen warehouse tables from the raw tables."""
     warehouse = Warehouse(spark, options.warehouse, options.partition_fact, options.max_files)
     build_warehouse(RawLayer(spark, options.raw), warehouse, options.strict_keys, options.skip_undated)
 
 
+def refresh_command(spark: SparkSession, options: Options) -> None:
+    """Keep all sixteen tables of a warehouse current: load them once, then apply pending deliveries."""
+    raw, deliveries = RawLayer(spark, options.raw), RawLayer(spark, options.deliveries)
+    refresh_warehouse(raw, deliveries, options.warehouse, _layout(options))
+
+
+def erase_command(spark: SparkSession, options: Options) -> None:
+    """Erase lapsed customers from a built warehouse for good, and keep their sales as anonymous."""
+    print(f"Erased {erase_lapsed_customers(spark, options.warehouse, options.retention_days)} customers")
+
+
 def report_command(spark: SparkSession, options: Options) -> DataFrame:
     """Answer the six business questions from a warehouse."""
     report = business_report(Warehouse(spark, options.warehouse), [options.form] if options.form else FORMS)
@@ -91,7 +113,8 @@ def reconcile_command(spark: SparkSession, options: Options) -> DataFrame:
 
 def verify_command(spark: SparkSession, options: Options) -> None:
     """Check that a warehouse's tables agree with each other, and fail if they don't."""
-    broken = integrity_report(Warehouse(spark, options.warehouse)).where("violations > 0").collect()
+    report = integrity_report(Warehouse(spark, options.warehouse), options.skip_undated)
+    broken = report.where("violations > 0").collect()
     if broken:
         raise SystemExit("\n".join(f"{row.subject}: {row.violations} {row.problem}" for row in sorted(broken)))
 
@@ -99,7 +122,7 @@ def verify_command(spark: SparkSession, options: Options) -> None:
 def merge_sales_command(spark: SparkSession, options: Options) -> None:
     """Merge pending sale deliveries into the fact, the daily rollups and the moving averages."""
     raw = RawLayer(spark, options.raw)
-    merge_tickets(raw, raw.read("store_sales_delta"), options.tables, options.catch_up)
+    merge_tickets(raw, raw.read("store_sales_delta"), options.tables, options.catch_up, _layout(options))
     refresh_aggregates(raw, options.tables)
 
 
@@ -113,9 +136,9 @@ def merge_items_command(spark: SparkSession, options: Options) -> None:
     """Merge pending item deliveries into the version history and name keys, and repair placeholders."""
     raw = RawLayer(spark, options.raw)
     deliveries = raw.read("item_delta")
+    repair_late_items(raw, deliveries, options.tables)
     merge_item_history(raw.items, deliveries, options.tables)
     extend_product_names(raw.items, deliveries, options.tables)
-    repair_late_items(raw, deliveries, options.tables)
 
 
 def report_merged_command(spark: SparkSession, options: Options) -> DataFrame:
@@ -125,7 +148,8 @@ def report_merged_command(spark: SparkSession, options: Options) -> DataFrame:
 
 def stream_command(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
-    writer = STREAM_JOBS[options.job].watch(options.inbox, RawLayer(spark, options.raw), options.tables, options.period)
+    raw = RawLayer(spark, options.raw)
+    writer = STREAM_JOBS[options.job].watch(options.inbox, raw, options.tables, _layout(options))
     if options.once:
         drain(writer)
     else:
@@ -133,7 +157,7 @@ def stream_command(spark: SparkSession, options: Options) -> None:
 
 
 def compact_command(spark: SparkSession, options: Options) -> None:
-    """Merge the small files of tables whose jobs are stopped, and print the folders that can be removed."""
+    """Merge the small files and patches of tables whose jobs are stopped, and print the folders that can be removed."""
     for table in open_tables(spark, options.tables).values():
         table.compact()
         for folder in table.superseded_folders():
@@ -158,6 +182,19 @@ def _add_command(commands, command: Callable, *locations: str) -> argparse.Argum
     return parser
 
 
+def _add_layout(parser: argparse.ArgumentParser) -> None:
+    default = Layout()
+    group = parser.add_argument_group("layout of new tables")
+    group.add_argument("--period", choices=PERIODS, default=default.period, help="per partition (default: %(default)s)")
+    for name, meaning in (("keys_per_range", "tickets per partition"), ("buckets", "most ticket ranges per period")):
+        option, meaning = f"--{name.replace('_', '-')}", f"{meaning} (default: %(default)s)"
+        group.add_argument(option, type=_positive, default=getattr(default, name), metavar="N", help=meaning)
+
+
+def _layout(options: Options) -> Layout:
+    return Layout(options.period, options.keys_per_range, options.buckets)
+
+
 def _positive(text: str) -> int:
     if not text.isdigit() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"'{text}' is not a positive whole number")
@@ -170,6 +207,7 @@ def make_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     _add_command(commands, sample_command, "raw", "sample")
+    _add_command(commands, cleanse_command, "raw", "clean")
 
     build = _add_command(commands, build_command, "raw", "warehouse")
     build.add_argument("--partition-fact", action="store_true", help="give each sale date a subfolder of the fact")
@@ -177,6 +215,11 @@ def make_parser() -> argparse.ArgumentParser:
     build.add_argument("--strict-keys", action="store_true", help="stop if a dimension key is repeated")
     build.add_argument("--skip-undated", action="store_true", help="keep undated lines out of the moving averages")
 
+    _add_layout(_add_command(commands, refresh_command, "raw", "deliveries", "warehouse"))
+    _add_command(commands, erase_command, "warehouse").add_argument(
+        "--retention-days", type=_positive, default=RETENTION_DAYS, metavar="N", help="default: %(default)s"
+    )
+
     report = _add_command(commands, report_command, "warehouse")
     report.add_argument("--form", choices=FORMS, help="ask only as SQL or only as code")
 
@@ -188,10 +231,12 @@ def make_parser() -> argparse.ArgumentParser:
 
     _add_command(commands, validate_command, "raw", "checked")
     _add_command(commands, reconcile_command, "raw", "warehouse")
-    _add_command(commands, verify_command, "warehouse")
+    verify = _add_command(commands, verify_command, "warehouse")
+    verify.add_argument("--skip-undated", action="store_true", help="if the warehouse was built with this option")
 
     merge_sales = _add_command(commands, merge_sales_command, "raw", "tables")
     merge_sales.add_argument("--catch-up", action="store_true", help="merge all pending deliveries in one step")
+    _add_layout(merge_sales)
     _add_command(commands, merge_customers_command, "raw", "tables")
     _add_command(commands, merge_items_command, "raw", "tables")
     _add_command(commands, report_merged_command, "raw", "tables")
@@ -199,7 +244,7 @@ def make_parser() -> argparse.ArgumentParser:
     stream = _add_command(commands, stream_command, "raw", "inbox", "tables")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", default="1 minute", metavar="INTERVAL", help="between batches (default: 1 minute)")
-    stream.add_argument("--period", choices=("day", "month"), default="day", help="of partitions; month for small data")
+    _add_layout(stream)
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
 
     _add_command(commands, compact_command, "tables")
