@@ -8,6 +8,11 @@
    in a prefix tree and sends the sets of the other through it.
 4. Tasks report each set's number of links and a spanning forest, never the pairs themselves, and the
    forests are merged into connected components.
+
+A large crowd is settled first: each of its cells meets just one other, which is enough to connect most
+near copies. The *core* found so needs no more comparisons within itself, and the rest of the crowd is
+compared with all of it. So a group of near copies takes time in proportion to its size, unless its
+links are to be counted.
 """
 
 from collections.abc import Iterator
@@ -25,7 +30,7 @@ from tillhouse.llm.set_trie import SetTrie
 from tillhouse.llm.shingles import ordered_shingle_sets
 from tillhouse.llm.storage import stored
 from tillhouse.llm.workers import Batches, map_batches, offsets_of
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.lookup import lookup
 
@@ -34,20 +39,28 @@ MIN_PERCENT = 75
 
 # A cell holds about this many shingles, or this many sets if they are small.
 CELL_SHINGLES = 2**20
-CELL_SETS = 1024
+CELL_SETS = 256
+
+# A crowd of more cells than this is large.
+FEW_CELLS = 3
 
 FOUND = pa.schema({"set": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
 def jaccard_groups(
-    documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, cell_sets: int = CELL_SETS
+    documents: DataFrame,
+    words: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    count_links: bool = False,
+    cell_sets: int = CELL_SETS,
 ) -> DataFrame:
-    """(`key`, `doc_id`, `n_shingles`, `component_id`, `n_links`, `kept`) for every row.
+    """(`key`, `doc_id`, `n_shingles`, `component_id`, `kept`) for every row; with `count_links` also `n_links`.
 
     Two documents are linked if their sets of `words`-word shingles have a Jaccard similarity of `percent`
     or more. `component_id` is the smallest id that links lead to, and `kept` marks that document. A text
     with fewer words is one shingle; a null text or one without words is linked with nothing. Repeated rows
-    are copies of each other, and a null id comes after all others.
+    are copies of each other, and a null id comes after all others. Counting links changes no group, but
+    takes time with the square of the number of different texts in a group.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
@@ -59,14 +72,23 @@ def jaccard_groups(
         .agg(F.first("shared").alias("shared"), F.count("*").alias("copies"), first)
         .withColumn("set", F.monotonically_increasing_id())
     )
-    crowds, neighbours = _crowds(sets, percent)
-    cells = _cells(sets, crowds, cell_sets)
-    found = _compare(cells, _meetings(cells, neighbours), percent)
-
-    components = connected_components(found.select(F.col("set").alias("a"), F.col("root").alias("b")))
+    crowds, pairs = _crowds(sets, percent)
+    forests = []
+    parts = _part_counts(sets, crowds, cell_sets)
+    large = parts.where(F.col("parts") > FEW_CELLS)
+    if not (count_links or large.isEmpty()):
+        cells = _cells(sets, lookup(crowds, large, "crowd", "left_semi"), parts)
+        settled = _components(_compare(cells, _first_meetings(cells, pairs), percent))
+        crowds, pairs = _with_cores(crowds, pairs, settled)
+        parts = _part_counts(sets, crowds, cell_sets)
+        forests.append(settled.toDF("set", "root"))
+    cells = _cells(sets, crowds, parts)
+    found = _compare(cells, _all_meetings(cells, pairs), percent)
+
+    components = _components(union_all([found.select("set", "root"), *forests]))
     linked = stored(
         sets.join(found.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
-        .join(components.toDF("set", "component"), "set", "left")
+        .join(components, "set", "left")
         .select(
             "set_digest",
             "first",
@@ -82,8 +104,8 @@ def jaccard_groups(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("head.doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.col("head.key") == F.col("key")).alias("kept"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -93,7 +115,7 @@ def drop_near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
 
 
 def _crowds(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(`set`, `crowd`) for the sets that may have a link, and (`crowd`, `other`) for crowds that one may join.
+    """(`set`, `crowd`) for the sets that may have a link, and the pairs (`crowd`, `other`) that may hold one.
 
     If a shingle is the first that two sets share, what is left of each bounds their overlap. That gives
     the largest partner that a set can `reach` from each shingle of its prefix.
@@ -105,7 +127,8 @@ def _crowds(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         "shingle", "set", "size", reach
     )
     limits = F.min("size").alias("smallest"), F.max("reach").alias("farthest")
-    shingles = prefixes.groupBy("shingle").agg(F.min(F.xxhash64("set")).alias("leader"), F.count("*").alias("n"), *limits)
+    leader = F.min(F.xxhash64("set")).alias("leader")
+    shingles = prefixes.groupBy("shingle").agg(leader, F.count("*").alias("n"), *limits)
     live = stored(
         lookup(prefixes, stored(shingles.where(F.col("n") > 1).drop("n")), "shingle", "inner")
         .where((F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest")))
@@ -115,38 +138,67 @@ def _crowds(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     # Sets follow the first leader of any of their shingles, so a common shingle is in few crowds.
     crowds = stored(live.groupBy("set").agg(F.min("leader").alias("crowd")))
     present = live.join(crowds, "set").groupBy("shingle", "crowd").agg(*limits)
-    neighbours = (
+    pairs = (
         present.join(present.toDF("shingle", "other", "other_smallest", "other_farthest"), "shingle")
-        .where("crowd < other AND smallest <= other_farthest AND other_smallest <= farthest")
+        .where("crowd <= other AND smallest <= other_farthest AND other_smallest <= farthest")
         .select("crowd", "other")
         .distinct()
     )
-    return crowds, neighbours
+    return crowds, stored(pairs)
 
 
-def _cells(sets: DataFrame, crowds: DataFrame, cell_sets: int) -> DataFrame:
+def _part_counts(sets: DataFrame, crowds: DataFrame, cell_sets: int) -> DataFrame:
+    """(`crowd`, `parts`) for the crowds that fill more than one cell."""
+    share = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / cell_sets))
+    counts = sets.join(crowds, "set").groupBy("crowd").agg(F.ceil(F.sum(share)).alias("parts"))
+    return stored(counts.where(F.col("parts") > 1))
+
+
+def _cells(sets: DataFrame, crowds: DataFrame, parts: DataFrame) -> DataFrame:
     """(`crowd`, `part`, `parts`, `cell`): the crowds' sets, packed into cells of bounded size."""
-    members = sets.join(crowds, "set").select("crowd", "set", "size", "copies", "shared")
-    share = F.greatest(F.size("shared") / CELL_SHINGLES, F.lit(1 / cell_sets))
-    large = members.groupBy("crowd").agg(F.ceil(F.sum(share)).alias("parts")).where(F.col("parts") > 1)
+    members = lookup(crowds, parts, "crowd").fillna({"parts": 1})
     return stored(
-        lookup(members, stored(large), "crowd")
-        .fillna({"parts": 1})
+        sets.select("set", "size", "copies", "shared")
+        .join(members, "set")
         .withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
         .groupBy("crowd", "part")
         .applyInArrow(_pack_cell, "crowd long, part long, parts long, cell binary")
     )
 
 
-def _meetings(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """(`crowd`, `part`, `other`, `other_part`) for every two cells of one crowd or of neighbouring ones."""
-    own = cells.select(
-        "crowd", "part", F.col("crowd").alias("other"), F.explode(F.sequence(F.lit(0), "part")).alias("other_part")
-    )
-    others = cells.where(F.col("part") == 0).select(F.col("crowd").alias("other"), "parts")
-    across = neighbours.join(others, "other").join(cells.select("crowd", "part"), "crowd")
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part")
-    return own.unionByName(across.select("crowd", "part", "other", each_part))
+def _first_meetings(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each cell meets itself and its parent in a binary tree, and the roots of paired crowds meet each other."""
+    own = cells.selectExpr("crowd", "part", "crowd AS other", "explode(array(part, part DIV 2)) AS other_part")
+    return own.union(pairs.selectExpr("crowd", "0L", "other", "0L")).distinct()
+
+
+def _all_meetings(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(`crowd`, `part`, `other`, `other_part`) for every two cells of paired crowds."""
+    others = cells.select(F.col("crowd").alias("other"), "parts").distinct()
+    last = F.when(F.col("crowd") == F.col("other"), F.col("part")).otherwise(F.col("parts") - 1)
+    visits = spread(pairs.join(others, "other").join(cells.select("crowd", "part"), "crowd"), "crowd", "part")
+    return visits.select("crowd", "part", "other", F.explode(F.sequence(F.lit(0), last)).alias("other_part"))
+
+
+def _with_cores(crowds: DataFrame, pairs: DataFrame, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move the largest `settled` component of each crowd to a crowd of its own, which is not paired with itself."""
+    placed = crowds.join(settled, "set", "left")
+    sizes = placed.dropna().groupBy("crowd", "component").count()
+    largest = sizes.groupBy("crowd").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    cores = stored(largest.withColumn("core", F.xxhash64(F.lit("core"), "component")))
+    moved = lookup(placed, cores, ["crowd", "component"]).select("set", F.coalesce("core", "crowd").alias("crowd"))
+    for side in ("crowd", "other"):
+        pairs = pairs.join(cores.select(F.col("crowd").alias(side), "core"), side, "left")
+        rest_and_core = F.explode(F.array_compact(F.array(side, "core")))
+        pairs = pairs.withColumn(side, rest_and_core).withColumnRenamed("core", f"{side}_core")
+    unsettled = pairs.where("NOT (crowd = other AND crowd <=> crowd_core)")
+    in_order = unsettled.selectExpr("least(crowd, other) AS crowd", "greatest(crowd, other) AS other")
+    return stored(moved), in_order.distinct()
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    links = forests.select(F.col("set").alias("a"), F.col("root").alias("b"))
+    return connected_components(links).toDF("set", "component")
 
 
 def _compare(cells: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:

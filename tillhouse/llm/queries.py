@@ -22,9 +22,9 @@ def document_pieces(spark: SparkSession, location: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's group of near copies and its number of links, by 5-word shingles and a similarity of 0.75."""
+    """Every document's group of near copies, by 5-word shingles and a similarity of 0.75."""
     groups = jaccard_groups(read_corpus_table(spark, location, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:

@@ -11,6 +11,8 @@ from tillhouse.llm.workers import offsets_of, run_bounds, value_counts
 # Probes are held as rows of bits, and go through the tree in groups that take no more than this.
 PROBE_BYTES = 16 * 2**20
 
+Matches = Iterator[tuple[int, np.ndarray]]
+
 
 @dataclass
 class _Node:
@@ -58,14 +60,14 @@ class SetTrie:
         ending_here = branch[: lengths.count(end)]
         return _Node(columns, masks, first[end - 1], self._sizes[branch].min(), max(lengths) - end, ending_here), end
 
-    def similar(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    def similar(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Matches:
         """Pairs of a stored set's number and the numbers of probes with a Jaccard similarity of `percent` or more."""
         step = max(PROBE_BYTES // (len(self._alphabet) // 8 + 8), 1)
         for start in range(0, len(probes), step):
             for member, found in self._search(probes[start : start + step], sizes[start : start + step], percent):
                 yield member, start + found
 
-    def _search(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _search(self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> Matches:
         def enough(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
             return (100 + percent) * overlap >= percent * both_sizes
 
