@@ -16,6 +16,7 @@ from tillhouse.llm.chat import (
     conversation_digests,
     format_conversations,
     placeholder,
+    split_conversations,
     text_messages,
 )
 
@@ -73,7 +74,7 @@ def test_missing_parts_and_sizes_and_a_visitor_for_a_new_type(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("", "[INST]", "[/INST]", "{end}")])
 def test_control_strings_inside_texts_come_back(shuffling_spark, template):
     draw = random.Random(0)
-    fragments = [*"<[|/>]&;\\$\n😀é", "</s>", "s>", "[INST]", "[/INST]", "<|role|>", "<|content|>", "&#60;", "&amp;", "{end}"]
+    fragments = [*"<[|/>]&;\\$\n😀é", *"</s> s> [INST] [/INST] <|role|> <|content|> &#60; &amp; {end}".split()]
 
     def jumble():
         return "".join(draw.choices(fragments, k=draw.randint(0, 5)))
@@ -102,6 +103,12 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_long_conversation_is_formatted_in_sections(spark):
+    messages = split_conversations(turns_of(spark, [(1, turn, "user", str(turn)) for turn in range(5)]), 2)
+    sections = conversation_digests(format_conversations(messages))
+    assert rows_of(sections, "conv_id.id", "conv_id.section", "n_turns") == [(1, 0, 2), (1, 1, 2), (1, 2, 1)]
+
+
 def test_one_shuffle_and_no_python(spark, corpus_dir):
     formatted = format_conversations(text_messages(spark.read.parquet(f"{corpus_dir}/conversations.parquet")))
     plan = conversation_digests(formatted)._jdf.queryExecution().executedPlan().toString()

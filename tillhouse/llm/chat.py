@@ -94,7 +94,7 @@ class ChatTemplate:
         """All that lies in the spans of a formatted conversation, unescaped."""
 
         def cut(content: Column) -> Column:
-            texts = F.transform(spans, lambda span: F.substring(content, span["start"] + 1, span["end"] - span["start"]))
+            texts = F.transform(spans, lambda span: F.substring(content, span.start + 1, span.end - span.start))
             return F.array_join(texts.cast("array<string>"), "")
 
         # The one-element list has the conversation turned into bytes once, not once per span.
@@ -151,6 +151,15 @@ def _whole(amount: Column) -> Column:
     return F.when((amount > 0) & (amount < 2**31), F.ceil(amount)).otherwise(1)
 
 
+def split_conversations(messages: DataFrame, turns: int) -> DataFrame:
+    """The messages with a `conv_id` of (`id`, `section`), so that each run of that many turns is formatted apart.
+
+    This keeps rows and tasks small even if one conversation holds a large share of all messages.
+    """
+    section = F.floor(F.col("turn") / turns).alias("section")
+    return messages.withColumn("conv_id", F.struct(F.col("conv_id").alias("id"), section))
+
+
 def format_conversations(
     messages: DataFrame, template: ChatTemplate = ChatTemplate(), visitor: PartVisitor = PartVisitor()
 ) -> DataFrame:
@@ -160,7 +169,7 @@ def format_conversations(
     kept. A null role or text is empty, null `parts` are none, and a null `conv_id` is one conversation.
     `loss_spans` cover the texts of the template's loss role. `attachments` list the placeholders in order,
     with their message's number, type, uri, tokens and start. There is one shuffle. A conversation becomes
-    one row, so it must fit in one like a document.
+    one row, like a document; use `split_conversations` first if one may be too long for that.
     """
     header = F.concat(F.lit(template.role_open), template.escape(F.col("role")), F.lit(template.content_open))
     body = F.coalesce(F.transform("parts", lambda part: visitor.visit(part, template)), F.array())
