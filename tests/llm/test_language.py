@@ -37,7 +37,8 @@ def test_a_prototype_is_the_bundle_of_its_texts(spark):
 
 
 def test_held_out_accuracy(spark, corpus_dir):
-    labelled = document_languages(spark, corpus_dir).join(spark.read.parquet(f"{corpus_dir}/documents.parquet"), "doc_id")
+    documents = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    labelled = document_languages(spark, corpus_dir).join(documents, "doc_id")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
     count, accuracy = labelled.where("held_out").agg(F.count("*"), F.avg(right)).first()
     assert count > 200 and accuracy > 0.98

@@ -76,7 +76,7 @@ def test_disguises_are_mapped_back_to_their_source_characters(spark):
     before = "😀 ﬁrst\u200b — write to: "
     documents = documents_of(spark, [(n, f"{before}{text}, thanks") for n, (_, text) in enumerate(DISGUISES)])
     for (_, spans), (kind, text) in zip(rows_of(find_personal_data(documents)), DISGUISES, strict=True):
-        assert [tuple(span) for span in spans if span.disguised] == [(kind, len(before), len(before + text), True)], text
+        assert [span[:3] for span in spans if span.disguised] == [(kind, len(before), len(before + text))], text
 
 
 @pytest.mark.parametrize(

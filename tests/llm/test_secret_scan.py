@@ -56,7 +56,8 @@ def secret_filter(spark, dictionary):
 
 def test_candidates_with_their_places_and_neighbours(spark):
     values = ["p4ss-word!", "A" * 20 + "==", "hunter2hunter2", "x" * 21 + "." + "y" * 12, "QUJD" * 16 + "\nQUJD\n"]
-    text = '😀 pw = "{}", short=abc {} db://me:{}@db.example.com {}. -----BEGIN PRIVATE KEY-----\n{}-----END'.format(*values)
+    template = '😀 pw = "{}", short=abc {} db://me:{}@db.example.com {}. -----BEGIN PRIVATE KEY-----\n{}-----END'
+    text = template.format(*values)
     found = rows_of(find_candidates(files_of(spark, [(1, text, "a")] * 2)), "start", "end", "value", "before", "after")
     assert [text[start:end] for start, end, *_ in found] == [row[2] for row in found] == values
     assert all(text[:start].endswith(before) and text[end:].startswith(after) for start, end, _, before, after in found)
@@ -70,7 +71,10 @@ def test_the_dictionary_and_its_coverage(spark, dictionary):
 
 def test_held_out_accuracy_for_every_kind_of_false_positive(spark, secret_filter):
     held_out = list(cases(1, 600))
-    rows = [(n, f'{prose(n, 5)} {before}{value}" {prose(-n, 5)}', path) for n, (path, before, value, _) in enumerate(held_out)]
+    rows = [
+        (n, f'{prose(n, 5)} {before}{value}" {prose(-n, 5)}', path)
+        for n, (path, before, value, _) in enumerate(held_out)
+    ]
     verdicts = rows_of(scan_for_secrets(files_of(spark, rows), secret_filter), "doc_id", "is_secret")
     right = [verdict == held_out[doc_id][3] for doc_id, verdict in verdicts]
     assert len(right) == 600 and all(sum(right[kind::6]) >= 95 for kind in range(6))

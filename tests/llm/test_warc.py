@@ -105,8 +105,10 @@ def test_a_hot_url_spans_shards_and_a_search_fetches_few_blocks(folders):
 
 
 def test_small_payloads_can_stay_responses(spark, tmp_path):
-    write_archives(pages_of(spark, [(1, "a", "x"), (2, "b", "x"), (3, "c", "xy"), (4, "d", "xy")]), str(tmp_path), min_revisit_bytes=2)
-    assert rows_of(read_archives(spark, str(tmp_path)), "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
+    pages = pages_of(spark, [(1, "a", "x"), (2, "b", "x"), (3, "c", "xy"), (4, "d", "xy")])
+    write_archives(pages, str(tmp_path), min_revisit_bytes=2)
+    records = read_archives(spark, str(tmp_path))
+    assert rows_of(records, "page_id", "refers_to") == [(1, None), (2, None), (3, None), (4, 3)]
 
 
 def test_damage_is_noticed(spark, tmp_path):

@@ -28,7 +28,11 @@ from tillhouse.sources import files
 BLOCK_LINES = 3000
 SHARDS_FILE = "shards.json"
 
-URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+# Its groups are the host, the port, the path and the query.
+URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)\.?(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+)
 
 SCOPES = ("exact", "prefix", "host", "domain")
 LAST_CHARACTER = "\U0010ffff"

@@ -185,5 +185,6 @@ def _with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
         *(any_of(words, listed) for words in neighbours for listed in (CREDENTIAL_WORDS, HARMLESS_WORDS)),
         F.coalesce("before", F.lit("")).rlike(r"""[=:]\s*["']?$"""),
     ]
-    covered = lookup(candidates.withColumn("digest", F.md5("value")), dictionary_coverage(candidates, dictionary), "digest")
+    coverage = dictionary_coverage(candidates, dictionary)
+    covered = lookup(candidates.withColumn("digest", F.md5("value")), coverage, "digest")
     return covered.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))

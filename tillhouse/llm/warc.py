@@ -55,7 +55,8 @@ def write_archives(pages: DataFrame, location: str, date: str = UNKNOWN_DATE, mi
         .where(F.col("copies") > 1)
     )
     original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original")).alias("original")
-    decided = lookup(pages, stored(originals), "content").select("page_id", "url", "payload", original)
+    # Sorted, every attempt of a task writes the same bytes, so the places hold whichever attempt's file stays.
+    decided = lookup(pages, stored(originals), "content").sortWithinPartitions("page_id", "url", "content")
 
     def write(batches: Batches) -> Batches:
         slices = text_slices(batches, "payload")
@@ -71,7 +72,7 @@ def write_archives(pages: DataFrame, location: str, date: str = UNKNOWN_DATE, mi
                     offset += length
                 yield pa.record_batch(list(zip(*captures)), schema=CAPTURES)
 
-    return stored(map_batches(decided, write, CAPTURES))
+    return stored(map_batches(decided.select("page_id", "url", "payload", original), write, CAPTURES))
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
