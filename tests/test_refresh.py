@@ -1,5 +1,6 @@
 """A refreshed warehouse equals a fresh build after every delivery, also through stops and compaction."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -59,15 +60,15 @@ def small_raw(make_raw):
 
 
 def test_all_sixteen_tables_equal_a_build_after_each_delivery(awkward, tmp_path):
-    warehouse, numbers = Warehouse(awkward.spark, str(tmp_path)), []
-    sales, members = awkward.read("store_sales_delta"), member_deliveries(awkward)
-    for number in apply_deliveries(awkward, sales, members, warehouse.location):
+    warehouse = Warehouse(awkward.spark, str(tmp_path))
+    job = partial(apply_deliveries, awkward, awkward.read("store_sales_delta"), member_deliveries(awkward))
+    assert next(job(warehouse.location)) == 1
+    tables = open_tables(awkward.spark, warehouse.location).values()
+    run_concurrently(awkward.spark, lambda table: table.compact(), tables)
+
+    for number, expected in zip(job(warehouse.location), [1, 2, 5], strict=True):
+        assert number == expected
         assert_equals_a_build(warehouse, awkward.location, number)
-        numbers.append(number)
-        if number == 1:
-            tables = open_tables(awkward.spark, warehouse.location).values()
-            run_concurrently(awkward.spark, lambda table: table.compact(), tables)
-    assert numbers == [1, 2, 5]
     assert_same_rows(business_report(warehouse), rebuilt(awkward.location, "bi_report", 5))
     assert integrity_report(warehouse).where("violations > 0").isEmpty()
 

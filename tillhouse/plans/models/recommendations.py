@@ -34,11 +34,11 @@ class Settings:
 
     A sale's weight in an item's recent demand halves in `half_life` days, so retired items fade out. Two
     items make a rule if they share `min_baskets`, and its confidence is damped as if its first item had been
-    in `damping_baskets` more.
+    in `damping_baskets` more. The defaults were chosen with `settings_hits`, which sees only the history.
     """
 
-    half_life: int = 45
-    min_baskets: int = 3
+    half_life: int = 90
+    min_baskets: int = 2
     damping_baskets: int = 10
 
 

@@ -14,7 +14,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    context.setCheckpointDir(files.create_temporary_folder(spark, tempfile.gettempdir(), "tillhouse"))
     return context.getCheckpointDir()
 
 
