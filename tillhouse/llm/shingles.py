@@ -8,7 +8,6 @@ than it is; the sets themselves hold 56 bits of each shingle's hash.
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_texts
-from tillhouse.llm.workers import SLICE_BYTES, offsets_of, run_bounds, ship_package, value_counts
+from tillhouse.llm.workers import (
+    MULTIPLIER,
+    SLICE_BYTES,
+    bytes_and_offsets,
+    offsets_of,
+    run_bounds,
+    ship_package,
+    value_counts,
+)
 
 LOTS_PER_BUCKET = 4
 HASH_BITS = 56
 RARITY_STEPS_PER_DOUBLING = 4
 
-# The odd number nearest to 2^64 divided by the golden ratio.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-PACKED = pa.schema({"lot": pa.int64(), "bucket": pa.int64(), "fingerprints": pa.binary(), "amounts": pa.binary()})
-PACKED_DDL = "lot long, bucket long, fingerprints binary, amounts binary"
+PACKED = "lot long, bucket long, fingerprints binary, amounts binary"
 
 
 def ordered_shingle_sets(documents: DataFrame, words: int, percent: int, lot_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -45,8 +48,8 @@ def ordered_shingle_sets(documents: DataFrame, words: int, percent: int, lot_byt
 
     # Both passes over the texts read the same shuffle.
     texts = keyed_texts(documents).withColumn("lot", F.pmod(F.xxhash64("key"), F.lit(lots))).repartition("lot")
-    counts = texts.groupBy("lot").applyInArrow(lambda lot: _count_lot(lot, words, buckets), PACKED_DDL)
-    ranks = counts.groupBy("bucket").applyInArrow(_rank_bucket, PACKED_DDL)
+    counts = texts.groupBy("lot").applyInArrow(lambda lot: _count_lot(lot, words, buckets), PACKED)
+    ranks = counts.groupBy("bucket").applyInArrow(_rank_bucket, PACKED)
     order_lot = partial(_order_lot, words=words, buckets=buckets, percent=percent)
     return (
         texts.groupBy("lot")
@@ -89,49 +92,57 @@ def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * buckets >> 32 << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
 
 
-def _unpacked(rows: pa.Table, column: str, data_type: str) -> list[np.ndarray]:
-    return [np.frombuffer(packed, data_type) for packed in rows[column].to_pylist()]
+def _packed(lots, buckets, bounds: np.ndarray, fingerprints: np.ndarray, amounts: np.ndarray) -> pa.Table:
+    """A row for the entries between each two `bounds`. `lots` and `buckets` are given per row, or once."""
+
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = (bounds * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    return pa.table(
+        {
+            "lot": np.full(len(bounds) - 1, lots, np.int64),
+            "bucket": np.full(len(bounds) - 1, buckets, np.int64),
+            "fingerprints": cut(fingerprints.astype("<u4")),
+            "amounts": cut(np.minimum(amounts, 0xFFFF).astype("<u2")),
+        }
+    )
 
 
-def _packed(lot: int, bucket: int, fingerprints: np.ndarray, amounts: np.ndarray) -> dict:
-    fingerprints, amounts = fingerprints.astype("<u4"), np.minimum(amounts, 0xFFFF).astype("<u2")
-    return {"lot": lot, "bucket": bucket, "fingerprints": fingerprints.tobytes(), "amounts": amounts.tobytes()}
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds, fingerprints and amounts that these rows were packed from."""
+    fingerprints, offsets = bytes_and_offsets(rows["fingerprints"].combine_chunks())
+    return offsets // 4, fingerprints.view("<u4"), bytes_and_offsets(rows["amounts"].combine_chunks())[0].view("<u2")
 
 
 def _count_lot(lot: pa.Table, words: int, buckets: int) -> pa.Table:
     """Per bucket, the lot's fingerprints and the number of its documents that hold each."""
     slots, counts = value_counts(_slots(np.concatenate(shingle_sets(lot["text"].combine_chunks(), words)), buckets))
-    rows = [
-        _packed(lot["lot"][0].as_py(), slots[start] >> 32, slots[start:end], counts[start:end])
-        for start, end in pairwise(run_bounds(slots >> 32))
-    ]
-    return pa.Table.from_pylist(rows, PACKED)
+    bounds = run_bounds(slots >> 32)
+    return _packed(lot["lot"][0].as_py(), slots[bounds[:-1]] >> 32, bounds, slots, counts)
 
 
 def _rank_bucket(bucket: pa.Table) -> pa.Table:
     """Per lot, its fingerprints that several documents hold, with a rank that grows with their number."""
-    by_lot = _unpacked(bucket, "fingerprints", "<u4")
-    fingerprints = np.concatenate(by_lot)
+    bounds, fingerprints, counts = _unpacked(bucket)
     entries = np.sort(fingerprints.astype(np.uint64) << 32 | np.arange(len(fingerprints), dtype=np.uint64))
-    order, bounds = entries.astype(np.uint32), run_bounds(entries >> 32)
-    totals = np.add.reduceat(np.concatenate(_unpacked(bucket, "amounts", "<u2"))[order], bounds[:-1], dtype=np.int64)
+    order, runs = entries.astype(np.uint32), run_bounds(entries >> 32)
+    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
     ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.minimum(RARITY_STEPS_PER_DOUBLING * np.log2(totals), 127).astype(np.int8).repeat(np.diff(bounds))
+    ranks[order] = np.minimum(RARITY_STEPS_PER_DOUBLING * np.log2(totals), 127).astype(np.int8).repeat(np.diff(runs))
 
-    answers = zip(bucket["lot"].to_pylist(), by_lot, np.split(ranks, offsets_of(list(map(len, by_lot)))[1:-1]))
-    rows = [
-        _packed(lot, bucket["bucket"][0].as_py(), asked[rank > 0], rank[rank > 0])
-        for lot, asked, rank in answers
-        if rank.any()
-    ]
-    return pa.Table.from_pylist(rows, PACKED)
+    shared = np.flatnonzero(ranks)
+    lots, number = bucket["lot"].to_numpy(), bucket["bucket"][0].as_py()
+    answers = _packed(lots, number, shared.searchsorted(bounds), fingerprints[shared], ranks[shared])
+    return answers.filter(pc.not_equal(answers["amounts"], b""))
 
 
 def _order_lot(lot: pa.Table, answers: pa.Table, words: int, buckets: int, percent: int) -> pa.Table:
     answers = answers.sort_by("bucket")
-    by_bucket = zip(answers["bucket"].to_pylist(), _unpacked(answers, "fingerprints", "<u4"))
-    known = np.concatenate([*(bucket << 32 | found.astype(np.int64) for bucket, found in by_bucket), [2**63 - 1]])
-    ranks = np.concatenate([*_unpacked(answers, "amounts", "<u2"), [0]])
+    bounds, fingerprints, ranks = _unpacked(answers)
+    # The last slot is beyond all others, so that every search ends at one.
+    known = np.append(answers["bucket"].to_numpy().repeat(np.diff(bounds)) << 32 | fingerprints, 2**63 - 1)
+    ranks = ranks.astype(np.int64)
 
     sets = shingle_sets(lot["text"].combine_chunks(), words)
     lists, digests = [], []

@@ -20,6 +20,9 @@ from tillhouse.sources.scratch import scratch_folder
 # Array code needs some tens of bytes per byte of text, so this bounds a worker's memory.
 SLICE_BYTES = 2 * 2**20
 
+# For mixing hashes: the odd number nearest to 2^64 divided by the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 Batches = Iterator[pa.RecordBatch]
 
 _shipped_to: set[str] = set()
