@@ -8,10 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.workers import bytes_and_offsets
+from tillhouse.llm.workers import MULTIPLIER, bytes_and_offsets, offsets_of
 
-CACHE_BYTES = 12 * 2**20
-SEGMENTS_PER_CALL = 256
+CACHE_BYTES = 48 * 2**20
+SLOT_BITS = 22
+
+# The tokenizer takes far longer to start on a text than to encode a word. So it gets many segments as one
+# text, with a separator that is a token of its own after each.
+SEPARATOR = " ~"
+SEGMENTS_PER_TEXT = 64
+TEXTS_PER_CALL = 128
 
 # Each task's tokenizer threads. Executors run several tasks, so they shouldn't each take the whole machine.
 THREADS = 2
@@ -30,34 +36,69 @@ class SegmentEncoder:
 
     def __init__(self, tokenizer: Tokenizer, cuts: np.ndarray):
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
-        self._tokenizer, self._cuts = tokenizer, cuts.ravel()
-        self._segments, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._tokenizer, self._cuts = tokenizer, cuts
+        self._separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+
+        # Each slot holds the row of the cached segment that hashed to it last. Row 0 matches none.
+        self._slots = np.zeros(2**SLOT_BITS, np.int32)
+        self._segments, self._ids = pa.array([""], pa.string()), pa.array([[]], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null texts."""
         data, offsets = bytes_and_offsets(texts)
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_start[1:-1] = self._cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
-        ids = self._look_up(pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)))
+        segments = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts.astype(np.int32), data)))
+        ids = self._look_up(segments, _slots_of(data, starts))
         return pa.ListArray.from_arrays(ids.offsets.take(starts.searchsorted(offsets)), ids.values)
 
-    def _look_up(self, segments: pa.Array) -> pa.ListArray:
+    def _look_up(self, segments: pa.Array, slots: np.ndarray) -> pa.ListArray:
         # Common segments are met early, so the older half is the one worth keeping.
         while self._segments.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._segments, self._ids = (cached[: len(cached) // 2] for cached in (self._segments, self._ids))
-        rows = pc.index_in(segments, self._segments).fill_null(-1).to_numpy().copy()
-        missing = np.flatnonzero(rows < 0)
+            kept = (len(self._ids) + 1) // 2
+            self._segments, self._ids = self._segments[:kept], self._ids[:kept]
+            self._slots[self._slots >= kept] = 0
+        rows = self._slots.take(slots)
+        missing = np.flatnonzero(pc.not_equal(self._segments.take(rows), segments))
         if len(missing):
             new = segments.take(missing).dictionary_encode()
-            rows[missing] = len(self._segments) + new.indices.to_numpy()
-            calls = range(0, len(new.dictionary), SEGMENTS_PER_CALL)
-            new_ids = [self._tokenize(new.dictionary[start : start + SEGMENTS_PER_CALL]) for start in calls]
+            self._slots[slots[missing]] = rows[missing] = len(self._segments) + new.indices.to_numpy()
             self._segments = pa.concat_arrays([self._segments, new.dictionary])
-            self._ids = pa.concat_arrays([self._ids, *new_ids])
+            self._ids = pa.concat_arrays([self._ids, self._tokenize(new.dictionary)])
         return self._ids.take(rows)
 
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(segments.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        data, offsets = bytes_and_offsets(segments)
+        opening, closing = SEPARATOR.encode()
+        joinable = self._cuts[closing, data[offsets[:-1]]] & self._cuts[data[offsets[1:] - 1], opening]
+        joinable &= np.asarray(pc.invert(pc.match_substring(segments, SEPARATOR[-1]))) & (len(self._separator) == 1)
+        both = [self._tokenize_joined(segments.filter(joinable)), self._tokenize_each(segments.filter(~joinable))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~joinable, stable=True)))
+
+    def _tokenize_joined(self, segments: pa.Array) -> pa.ListArray:
+        groups = pa.ListArray.from_arrays([*range(0, len(segments), SEGMENTS_PER_TEXT), len(segments)], segments)
+        texts = pc.binary_join_element_wise(pc.binary_join(groups, SEPARATOR), "", SEPARATOR)
+        ids = self._tokenize_each(texts).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(segments):
+            return self._tokenize_each(segments)
+        return pa.ListArray.from_arrays(offsets_of(np.diff(ends, prepend=-1) - 1), np.delete(ids, ends))
+
+    def _tokenize_each(self, texts: pa.Array) -> pa.ListArray:
+        calls = (texts[start : start + TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), TEXTS_PER_CALL))
+        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return pa.array([encoding.ids for encodings in encoded for encoding in encodings], self._ids.type)
+
+
+def _slots_of(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the first 16 bytes of each segment."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    eights = np.ndarray(len(data) + 8, "<u8", padded, strides=1)
+    masks, lengths = np.array([256**count - 1 for count in range(9)], np.uint64), np.diff(starts)
+    hashes = np.zeros(len(lengths), np.uint64)
+    for skipped in (0, 8):
+        hashes ^= hashes >> 29 ^ eights[starts[:-1] + skipped] & masks.take(lengths - skipped, mode="clip")
+        hashes *= MULTIPLIER
+    return (hashes >> 64 - SLOT_BITS).view(np.int64)
