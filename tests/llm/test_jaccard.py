@@ -93,7 +93,12 @@ def test_settling_large_crowds_changes_no_group(spark):
     assert rows_of(groups, *COLUMNS[:3]) == [row[:3] for row in brute_force(rows)]
 
 
-def test_the_work_on_a_hot_group_grows_only_with_its_size(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "places",
+    [lambda n: [n % 100], lambda n: range(20 * (n % 5) + 5, 20 * (n % 5) + 14)],
+    ids=["all alike", "joined only by the original"],
+)
+def test_the_work_on_a_hot_group_grows_only_with_its_size(spark, monkeypatch, places):
     compare, meetings = jaccard._compare, []
 
     def counting_compare(cells, planned, percent):
@@ -101,7 +106,7 @@ def test_the_work_on_a_hot_group_grows_only_with_its_size(spark, monkeypatch):
         return compare(cells, planned, percent)
 
     monkeypatch.setattr(jaccard, "_compare", counting_compare)
-    rows = [(n, edited(prose(0, 100), [n % 100], f"own{n}")) for n in range(1000)]
+    rows = [(n, edited(prose(0, 100), places(n), f"own{n}")) for n in range(999)] + [(999, prose(0, 100))]
     assert set(rows_of(jaccard_groups(documents_of(spark, rows), cell_sets=16), "component_id")) == {(0,)}
     assert sum(meetings) <= 2 * 63
 

@@ -9,10 +9,10 @@
 4. Tasks report each set's number of links and a spanning forest, never the pairs themselves, and the
    forests are merged into connected components.
 
-A large crowd is settled first: each of its cells meets just one other, which is enough to connect most
-near copies. The *core* found so needs no more comparisons within itself, and the rest of the crowd is
-compared with all of it. So a group of near copies takes time in proportion to its size, unless its
-links are to be counted.
+A large crowd is settled first: each of its cells meets the crowd's most typical set and one other cell,
+which is enough to connect most near copies. The *core* found so needs no more comparisons within itself,
+and the rest of the crowd is compared with all of it. So a group of near copies takes time in proportion
+to its size, unless its links are to be counted.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keep_documents, smallest_id_first
 from tillhouse.llm.set_trie import SetTrie
-from tillhouse.llm.shingles import ordered_shingle_sets
+from tillhouse.llm.shingles import HASH_BITS, ordered_shingle_sets
 from tillhouse.llm.storage import stored
 from tillhouse.llm.workers import Batches, map_batches, offsets_of
 from tillhouse.operators.frames import spread, union_all
@@ -75,14 +75,13 @@ def jaccard_groups(
     crowds, pairs = _crowds(sets, percent)
     forests = []
     parts = _part_counts(sets, crowds, cell_sets)
-    large = parts.where(F.col("parts") > FEW_CELLS)
-    if not (count_links or large.isEmpty()):
-        cells = _cells(sets, lookup(crowds, large, "crowd", "left_semi"), parts)
+    if not (count_links or parts.where(F.col("parts") > FEW_CELLS).isEmpty()):
+        cells = _cells(sets, _with_hubs(_places(crowds, parts).where(F.col("parts") > FEW_CELLS), sets))
         settled = _components(_compare(cells, _first_meetings(cells, pairs), percent))
         crowds, pairs = _with_cores(crowds, pairs, settled)
         parts = _part_counts(sets, crowds, cell_sets)
         forests.append(settled.toDF("set", "root"))
-    cells = _cells(sets, crowds, parts)
+    cells = _cells(sets, _places(crowds, parts))
     found = _compare(cells, _all_meetings(cells, pairs), percent)
 
     components = _components(union_all([found.select("set", "root"), *forests]))
@@ -154,16 +153,23 @@ def _part_counts(sets: DataFrame, crowds: DataFrame, cell_sets: int) -> DataFram
     return stored(counts.where(F.col("parts") > 1))
 
 
-def _cells(sets: DataFrame, crowds: DataFrame, parts: DataFrame) -> DataFrame:
-    """(`crowd`, `part`, `parts`, `cell`): the crowds' sets, packed into cells of bounded size."""
-    members = lookup(crowds, parts, "crowd").fillna({"parts": 1})
-    return stored(
-        sets.select("set", "size", "copies", "shared")
-        .join(members, "set")
-        .withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
-        .groupBy("crowd", "part")
-        .applyInArrow(_pack_cell, "crowd long, part long, parts long, cell binary")
-    )
+def _places(crowds: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each `set` with its `crowd`, and the `part` that it goes to among that crowd's `parts`."""
+    return lookup(crowds, parts, "crowd").fillna({"parts": 1}).withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+
+
+def _with_hubs(places: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to every part its crowd's likely original: the set with the fewest own and the least rare shingles."""
+    typical = F.struct(F.size("shared") - F.col("size"), F.shiftright(F.col("shared")[0], HASH_BITS), "size", "set")
+    hubs = sets.join(places, "set").groupBy("crowd").agg(F.max(typical)["set"].alias("set"))
+    return stored(places.unionByName(lookup(places.drop("set").distinct(), hubs, "crowd")))
+
+
+def _cells(sets: DataFrame, places: DataFrame) -> DataFrame:
+    """(`crowd`, `part`, `parts`, `cell`): the sets of each part, packed into one value."""
+    members = lookup(places, sets.select("set", "size", "copies", "shared"), "set", "inner")
+    schema = "crowd long, part long, parts long, cell binary"
+    return stored(members.groupBy("crowd", "part").applyInArrow(_pack_cell, schema))
 
 
 def _first_meetings(cells: DataFrame, pairs: DataFrame) -> DataFrame:
