@@ -89,7 +89,8 @@ def apply_deliveries(
     gone through again, since a stop may have left other tables behind it.
     """
     spark, fact = raw.spark, load_fact(raw, folder, layout, KEY_SUBFOLDER)
-    key_folder, keys = files.join(folder, KEY_SUBFOLDER), key_tables(raw, files.join(folder, KEY_SUBFOLDER))
+    key_folder = files.join(folder, KEY_SUBFOLDER)
+    keys = key_tables(raw, key_folder)
     followers = [partial(refresh_aggregates, raw, folder)] if aggregates else []
     if fact.progress is None:
         run_together(spark, partial(load_dimensions, raw, fact.read(), keys, folder), *followers)
@@ -104,12 +105,21 @@ def apply_deliveries(
             if ITEM in delivered:
                 keys = {**keys, CATEGORY: attribute_keys(CATEGORY, delivered[ITEM], key_folder)}
                 revised = _revised_items(Warehouse(spark, folder).read(ITEM.warehouse_name), delivered[ITEM], keys)
-            rows = to_fact(sales.where(F.col(DELIVERY) == number), raw.calendar, member_keys(current, keys))
-            _merge_into_fact(fact, change_log(spark, folder), materialize(rows), revised, number)
+            rows = _fact_rows(sales.where(F.col(DELIVERY) == number), current, keys)
+            _merge_into_fact(fact, change_log(spark, folder), rows, revised, number)
         run_together(spark, partial(level_dimensions, current, delivered, keys, folder, number), *followers)
         yield number
 
 
+def _fact_rows(lines: DataFrame, members: RawLayer, keys: KeyTables) -> DataFrame:
+    """Store the fact rows of delivered lines. Only the members that they refer to are counted and keyed."""
+    needed = {
+        dimension: table.join(dimension.by_line_key(measured(dimension.sold_keys(lines))), dimension.line_key, "semi")
+        for dimension, table in member_keys(members, keys).items()
+    }
+    return materialize(to_fact(lines, members.calendar, needed))
+
+
 def _revised_items(held: DataFrame, delivered: DataFrame, keys: KeyTables) -> DataFrame | None:
     """The sold items whose delivered row changes their fact rows, if any: their `old_rows` and `new_category`."""
     items = with_generated_keys(ITEM, delivered.select(ITEM.key, CATEGORY.column).distinct(), keys)
@@ -129,7 +139,7 @@ def _merge_into_fact(
     """In one commit, replace the delivered tickets and restate the other sales of the `revised` items."""
     tickets = measured(delivered.select(TICKET).distinct())
     changes, added, partitions = ticket_changes(fact.read(), delivered), delivered.drop(DELIVERY), set()
-    if revised:
+    if revised is not None:
         partitions.update(fact.partitions_of(lookup(fact.read(), revised, ITEM.line_key, "left_semi")))
         sold = lookup(fact.read(partitions), revised, ITEM.line_key, "inner")
         # A line had a fact row for each of its item's old rows, and now has one.
@@ -146,7 +156,7 @@ def _merge_into_fact(
         log.commit(changes, progress=number)
     partitions.update(fact.partitions_of(log.read().where((F.col(DELIVERY) == number) & (F.col("gained") < 0))))
     kept = lookup(fact.read(partitions), tickets, TICKET, "left_anti")
-    if revised:
+    if revised is not None:
         kept = lookup(kept, revised, ITEM.line_key, "left_anti")
     fact.commit(kept.unionByName(added), partitions, number)
 
