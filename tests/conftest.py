@@ -1,7 +1,10 @@
 """The Spark session and the raw layers that the tests share."""
 
+import inspect
 import os
+import tempfile
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -25,6 +28,11 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Fixtures that change the whole process, so that a test which uses them must run alone.
+EXCLUSIVE_FIXTURES = {"monkeypatch", "capsys", "caplog"}
+CONCURRENT_TESTS = 6
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -66,7 +74,40 @@ def awkward(spark, locations) -> RawLayer:
     return RawLayer(spark, locations["awkward"])
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_raw(spark, tmp_path_factory) -> Callable[..., RawLayer]:
     """A function that writes rows, given by table name, as a raw layer and opens it."""
-    return lambda **tables: RawLayer(spark, write_layer(tmp_path_factory.mktemp("raw"), **tables))
+    parent = tmp_path_factory.mktemp("layers")
+    return lambda **tables: RawLayer(spark, write_layer(Path(tempfile.mkdtemp(dir=parent)), **tables))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory) -> None:
+    """Run the module's selected tests at once, since small Spark jobs leave most cores idle.
+
+    Each still reports its own outcome. Apart from `tmp_path`, their fixtures must last for the module.
+    """
+
+    def argument(test: pytest.Function, name: str):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(CONCURRENT_TESTS) as pool:
+        for test in request.session.items:
+            names = inspect.signature(test.function).parameters
+            if test.module is request.module and names and EXCLUSIVE_FIXTURES.isdisjoint(names):
+                if not test.get_closest_marker("alone"):
+                    test.stash[OUTCOME] = pool.submit(test.function, **{name: argument(test, name) for name in names})
+
+
+def pytest_configure(config) -> None:
+    config.addinivalue_line("markers", "alone: never runs side by side with other tests")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -12,6 +12,8 @@ from tillhouse.plans.analytics.losses import item_stockout_suspects, return_orig
 from tillhouse.plans.analytics.openings import store_cannibalization
 from tillhouse.plans.incremental.changes import customer_change_log
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # Items 1 and 2 are versions of one product.
 ITEMS = [item(1, i_item_id="kettle"), item(2, i_item_id="kettle"), item(3), item(4), item(5)]
 

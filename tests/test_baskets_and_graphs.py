@@ -11,6 +11,8 @@ from tests.comparison import rows_of
 from tillhouse.operators.baskets import MAX_SET_ASIDE, basket_members, frequent_pairs, frequent_sets
 from tillhouse.operators.graph import connected_components, page_rank
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def members_of(spark, baskets: list[list[int]]):
     rows = [(number, item) for number, items in enumerate(baskets) for item in (*items, items[0], None)]

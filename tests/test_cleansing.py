@@ -19,6 +19,8 @@ from tillhouse.plans.warehouse.fact import sales_fact
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.raw_schemas import EXTRACT_SCHEMAS, STORE_SALES
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 EQUATIONS = [
     ("ext_wholesale_cost", "quantity", mul, "wholesale_cost"),
     ("ext_list_price", "quantity", mul, "list_price"),

@@ -4,11 +4,15 @@ from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
+import pytest
+
 from tests.builders import customer, line
 from tests.comparison import rows_of
 from tillhouse.plans.analytics.identity import MAX_ACCOUNTS_PER_VALUE, customer_identity_groups
 from tillhouse.plans.models.matching import customer_fuzzy_match, match_accounts
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def person(key, first, last, born=(1970, 3, 14)) -> dict:
     return customer(key, first, last, **dict(zip(("c_birth_year", "c_birth_month", "c_birth_day"), born)))

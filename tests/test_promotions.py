@@ -11,6 +11,8 @@ from tests.comparison import assert_same_rows, run_sql
 from tillhouse.definitions import sql_definition
 from tillhouse.plans.models.promotions import promotion_uplift
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 KETTLE, TOASTER, VIOLIN, RAKE = range(4)
 ITEMS = [item(KETTLE), item(TOASTER), item(VIOLIN, category="Music"), item(RAKE, category="Garden")]
 

@@ -22,6 +22,8 @@ from tillhouse.plans.warehouse.tables import Warehouse
 from tillhouse.session import run_concurrently
 from tillhouse.sources.patched import open_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def rebuilt(location: str, definition: str, number: int):
     """What the definition gives over the raw tables as the deliveries up to `number` leave them."""
@@ -45,7 +47,7 @@ def assert_equals_a_build(warehouse: Warehouse, location: str, number: int) -> N
         assert_same_rows(table, rebuilt(location, definition, number))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def small_raw(make_raw):
     """Ticket 2 moves to other members. Item 2, which has two rows, and the orphan item 3 are delivered."""
     return make_raw(
@@ -73,6 +75,7 @@ def test_all_sixteen_tables_equal_a_build_after_each_delivery(awkward, tmp_path)
     assert integrity_report(warehouse).where("violations > 0").isEmpty()
 
 
+@pytest.mark.alone
 def test_stops_and_reruns_make_no_difference(small_raw, tmp_path):
     with stopping_at_every_commit():
         warehouse = restarted_until_done(lambda: refresh_warehouse(small_raw, small_raw, str(tmp_path)))
