@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
@@ -12,6 +13,8 @@ from tests.llm.corpora import ODD_ROWS, documents_of, in_order, prose
 from tillhouse.llm import exact_dedup
 from tillhouse.llm.exact_dedup import drop_exact_copies, exact_copies
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
