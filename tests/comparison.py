@@ -32,9 +32,9 @@ CONTENTS = {
 
 
 def run_sql(location: str, statement: str) -> pa.Table:
-    """The statement's result, with a view for each raw table at `location`."""
+    """The statement's result, with a view for each table at `location`."""
     with duckdb.connect() as connection:
-        for path in Path(location).glob("raw_*.parquet"):
+        for path in Path(location).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 

@@ -61,7 +61,9 @@ def test_subtotals_shuffle_tickets_without_sums(plan_of):
     assert with_tickets == [{"ss_ticket_number", "buf"}]
 
 
-def test_dimensions_beyond_the_threshold_are_not_broadcast(plan_of, shuffling_spark):
+def test_dimensions_beyond_the_threshold_are_not_broadcast(plan_of, shuffling_spark, monkeypatch):
+    # A hundredth of so few lines would show the hot keys only by luck.
+    monkeypatch.setattr("tillhouse.operators.lookup.HOT_KEY_SAMPLE", 1.0)
     plan = plan_of("fact_store_sales", shuffling_spark)
     assert any({"ss_net_profit", "_salt"} <= columns for columns in shuffled_columns(plan))
     assert all("_salts" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
