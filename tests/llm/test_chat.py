@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from dataclasses import dataclass
 
 import pytest
@@ -16,7 +17,6 @@ from tillhouse.llm.chat import (
     conversation_digests,
     format_conversations,
     placeholder,
-    split_conversations,
     text_messages,
 )
 
@@ -105,16 +105,34 @@ def test_odd_rows(spark):
     ]
 
 
-def test_a_long_conversation_is_formatted_in_sections(spark):
-    messages = split_conversations(turns_of(spark, [(1, turn, "user", str(turn)) for turn in range(5)]), 2)
-    sections = conversation_digests(format_conversations(messages))
-    assert rows_of(sections, "conv_id.id", "conv_id.section", "n_turns") == [(1, 0, 2), (1, 1, 2), (1, 2, 1)]
+def test_only_long_conversations_are_formatted_in_sections(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in range(5)] + [(2, 0, "user", "a"), (2, 10**12, "user", "b")]
+    sections = format_conversations(turns_of(spark, rows), section_messages=2)
+    texts = F.array_join(ChatTemplate().parse(F.col("formatted"))["text"], "").alias("texts")
+    expected = [(1, 0, "01"), (1, 1, "23"), (1, 2, "4"), (2, None, "ab")]
+    assert rows_of(sections.select("conv_id", "section", texts)) == expected
 
 
-def test_one_shuffle_and_no_python(spark, corpus_dir):
+@pytest.mark.parametrize("conv_id, step", [(7, 1), (None, 2**52)])
+def test_a_hot_conversation_is_spread_over_tasks_and_comes_back_in_order(shuffling_spark, conv_id, step):
+    rows = [(conv_id, n // 2 * step, ("assistant", "user")[n % 2], f"</s>é{n}") for n in range(-1000, 1000)]
+    rows.append((conv_id, None, "assistant", "last"))
+    messages = turns_of(shuffling_spark, random.Random(0).sample(rows, len(rows)))
+    sections = format_conversations(messages, section_messages=25)
+    turns = F.size(ChatTemplate().parse(F.col("formatted")))
+    placed = sections.withColumn("task", F.spark_partition_id())
+    tasks, longest = placed.agg(F.count_distinct("task"), F.max(turns)).first()
+    assert tasks == 8 and longest <= 26
+    assert [row[:5] for row in rows_of(conversation_digests(sections))] == [digests(conv_id, [row[2:] for row in rows])]
+
+
+def test_texts_are_shuffled_once_and_meet_no_python(spark, corpus_dir, capsys):
     formatted = format_conversations(text_messages(spark.read.parquet(f"{corpus_dir}/conversations.parquet")))
-    plan = conversation_digests(formatted)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Python" not in plan
+    formatted.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert [bool(re.search("text|parts|pieces", columns)) for columns in shuffles] == [False, True]
+    conversation_digests(formatted).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_no_messages(spark):

@@ -14,6 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
+
+# A conversation of more messages is formatted in sections of about this many.
+SECTION_MESSAGES = 256
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -151,38 +156,53 @@ def _whole(amount: Column) -> Column:
     return F.when((amount > 0) & (amount < 2**31), F.ceil(amount)).otherwise(1)
 
 
-def split_conversations(messages: DataFrame, turns: int) -> DataFrame:
-    """The messages with a `conv_id` of (`id`, `section`), so that each run of that many turns is formatted apart.
-
-    This keeps rows and tasks small even if one conversation holds a large share of all messages.
-    """
-    section = F.floor(F.col("turn") / turns).alias("section")
-    return messages.withColumn("conv_id", F.struct(F.col("conv_id").alias("id"), section))
+def _with_sections(messages: DataFrame, size: int) -> DataFrame:
+    """Add a `section` that grows with the turn in conversations of over `size` messages, and is null in others."""
+    turn = F.col("turn").cast("double")
+    # Within a struct, a null id finds itself in a join.
+    keyed = messages.select("conv_id", "turn", "role", "parts", F.struct("conv_id").alias("conversation"))
+    long_ones = (
+        keyed.groupBy("conversation")
+        .agg(F.count("*").alias("messages"), F.min(turn).alias("first"), F.max(turn).alias("last"))
+        .where(F.col("messages") > size)
+    )
+    turns_per_message = (F.col("last") - F.col("first") + 1) / F.col("messages")
+    place = F.coalesce((turn - F.col("first")) / turns_per_message, F.col("messages") + size)
+    return lookup(keyed, long_ones, "conversation").withColumn("section", F.floor(place / size))
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), visitor: PartVisitor = PartVisitor()
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    visitor: PartVisitor = PartVisitor(),
+    section_messages: int = SECTION_MESSAGES,
 ) -> DataFrame:
-    """(`conv_id`, `formatted`, `loss_spans`, `attachments`, `attachment_tokens`) for each conversation.
+    """(`conv_id`, `section`, `formatted`, `loss_spans`, `attachments`, `attachment_tokens`) for each conversation.
 
     Messages are ordered by turn, a null turn last, and then by role and content; repeated rows are all
     kept. A null role or text is empty, null `parts` are none, and a null `conv_id` is one conversation.
     `loss_spans` cover the texts of the template's loss role. `attachments` list the placeholders in order,
-    with their message's number, type, uri, tokens and start. There is one shuffle. A conversation becomes
-    one row, like a document; use `split_conversations` first if one may be too long for that.
+    with their message's number, type, uri, tokens and start. Texts are shuffled once.
+
+    A conversation of up to `section_messages` is one row with a null `section`. A longer one is cut into equal
+    ranges of turns, which go to different tasks. Each is a row that reads and counts like a conversation of
+    its own, and their `section` gives their order. Messages with the same turn are never parted.
     """
+    if section_messages < 1:
+        raise ValueError(f"section_messages must be at least 1, not {section_messages}")
     header = F.concat(F.lit(template.role_open), template.escape(F.col("role")), F.lit(template.content_open))
     body = F.coalesce(F.transform("parts", lambda part: visitor.visit(part, template)), F.array())
     marks = [F.array(_piece("mark", mark)) for mark in (header, F.lit(template.turn_close))]
-    conversation = Window.partitionBy("conv_id")
+    conversation = Window.partitionBy("conv_id", "section")
     number = F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "pieces")) - 1
     length = F.octet_length("text")
     so_far = conversation.orderBy("message", "place").rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
-        messages.select("conv_id", "turn", "role", F.concat(marks[0], body, marks[1]).alias("pieces"))
+        _with_sections(messages, section_messages)
+        .select("conv_id", "section", "turn", "role", F.concat(marks[0], body, marks[1]).alias("pieces"))
         .withColumn("message", number)
-        .select("conv_id", "role", "message", F.posexplode("pieces").alias("place", "piece"))
-        .select("conv_id", "role", "message", "place", "piece.*")
+        .select("conv_id", "section", "role", "message", F.posexplode("pieces").alias("place", "piece"))
+        .select("conv_id", "section", "role", "message", "place", "piece.*")
         .withColumn("end", F.sum(length).over(so_far) + len(template.begin.encode()))
         .withColumn("start", F.col("end") - length)
     )
@@ -191,7 +211,7 @@ def format_conversations(
         return F.sort_array(F.collect_list(F.when(condition & (length > 0), F.struct("start", *fields))))
 
     is_learned = (F.col("role") == template.loss_role) & (F.col("type") == "text")
-    return pieces.groupBy("conv_id").agg(
+    return pieces.groupBy("conv_id", "section").agg(
         F.concat(F.lit(template.begin), F.array_join(in_order(F.lit(True), "text")["text"], "")).alias("formatted"),
         in_order(is_learned, "end").alias("loss_spans"),
         in_order(F.isnotnull("tokens"), "message", "type", "uri", "tokens").alias("attachments"),
@@ -202,23 +222,33 @@ def format_conversations(
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Counts and digests of the turns and of the text under the loss mask, read back from formatted conversations.
 
-    They can be compared with those of the source messages to show that formatting lost nothing.
+    They can be compared with those of the source messages to show that formatting lost nothing. Sections are
+    read back where they lie. SHA-256 can't be computed in pieces, so their plain texts then meet in one row,
+    which holds up to 2 GB; beyond that, give each section a `conv_id` of its own first.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return conversations.select(
+    read_back = conversations.withColumn("turns", template.parse(F.col("formatted"))).select(
         "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
+        "section",
+        F.array_join(lines, "").alias("lines"),
         template.masked_text(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+        F.size("turns").cast("long").alias("n_turns"),
         F.length("formatted").cast("long").alias("formatted_chars"),
         F.size("attachments").cast("long").alias("n_attachments"),
         "attachment_tokens",
-    ).select(
+    )
+
+    def joined(text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("section", text)))[text], "").alias(text)
+
+    sizes = "formatted_chars", "n_attachments", "attachment_tokens"
+    totals = [F.sum(name).alias(name) for name in ("n_turns", *sizes)]
+    whole, sections = read_back.where(F.isnull("section")).drop("section"), read_back.where(F.isnotnull("section"))
+    return whole.unionByName(sections.groupBy("conv_id").agg(joined("lines"), joined("learned"), *totals)).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_attachments",
-        "attachment_tokens",
+        *sizes,
     )
