@@ -1,8 +1,8 @@
 """The job that builds the whole warehouse from the raw extract.
 
 The raw lines are read, cleaned and joined once, for the fact. The rollups and the dimensions then come
-side by side from the columns of the written fact that each needs. Generated keys depend on the raw
-members alone, so they agree in all tables.
+side by side from the columns of the written fact that each needs. Keys are generated once, from the
+raw members alone, so they agree in all tables.
 """
 
 from functools import partial
@@ -16,7 +16,7 @@ from tillhouse.operators.members import unreferenced_members
 from tillhouse.operators.rollup import roll_up
 from tillhouse.plans.quality.keys import BUILD_KEYS, check_keys
 from tillhouse.plans.star import DIMENSIONS, STORE, Dimension
-from tillhouse.plans.warehouse.dimensions import attribute_dimension, attributes_of, conformed
+from tillhouse.plans.warehouse.dimensions import KeyTables, attribute_dimension, attributes_of, conformed, stored_keys
 from tillhouse.plans.warehouse.fact import sales_fact
 from tillhouse.plans.warehouse.moving_averages import quantity_series
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
@@ -45,12 +45,13 @@ def build_warehouse(raw: RawLayer, warehouse: Warehouse, strict_keys: bool = Fal
     run_concurrently(raw.spark, raw.require_columns, EXTRACT_SCHEMAS)
     if strict_keys:
         check_keys(raw, BUILD_KEYS, strict=True)
+    keys = stored_keys(raw)
     warnings = [] if strict_keys else [partial(check_keys, raw, BUILD_KEYS)]
-    run_together(raw.spark, lambda: warehouse.write(FACT_TABLE, sales_fact(raw)), *warnings)
+    run_together(raw.spark, lambda: warehouse.write(FACT_TABLE, sales_fact(raw, keys)), *warnings)
     run_together(
         raw.spark,
         *(partial(write_rollup, dimension, raw, warehouse, skip_undated) for dimension in DAILY_ROLLUPS),
-        *(partial(write_dimension, dimension, raw, warehouse) for dimension in DIMENSIONS),
+        *(partial(write_dimension, dimension, raw, warehouse, keys) for dimension in DIMENSIONS),
     )
 
 
@@ -68,10 +69,10 @@ def write_rollup(dimension: Dimension, raw: RawLayer, warehouse: Warehouse, skip
         warehouse.write(STORE_SERIES_TABLE, quantity_series(rollup, raw.calendar, STORE.line_key, skip_undated))
 
 
-def write_dimension(dimension: Dimension, raw: RawLayer, warehouse: Warehouse) -> None:
+def write_dimension(dimension: Dimension, raw: RawLayer, warehouse: Warehouse, keys: KeyTables) -> None:
     """Write a dimension of the written fact, its audit table and the small dimensions of its attributes."""
     members, sold = raw.read(dimension.table), materialize(dimension.sold_keys(warehouse.read(FACT_TABLE)))
-    warehouse.write(dimension.warehouse_name, conformed(dimension, members, sold))
+    warehouse.write(dimension.warehouse_name, conformed(dimension, members, sold, keys))
     warehouse.write(dimension.audit_name, unreferenced_members(members, sold))
     for attribute in attributes_of(dimension):
         warehouse.write(attribute.table, attribute_dimension(attribute, warehouse.read(dimension.warehouse_name)))

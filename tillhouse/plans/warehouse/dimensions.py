@@ -14,8 +14,10 @@ from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import referenced_members, unreferenced_members
 from tillhouse.plans.star import CUSTOMER, DATE, ITEM, STORE, Dimension
+from tillhouse.session import run_concurrently
 from tillhouse.sources.parquet import Schema
 from tillhouse.sources.raw import RawLayer
+from tillhouse.sources.scratch import materialize
 
 # Keys of tables that the warehouse doesn't hold.
 UNUSED_CUSTOMER_KEYS = ("c_current_cdemo_sk", "c_current_hdemo_sk", "c_current_addr_sk")
@@ -70,6 +72,15 @@ def generate_keys(dimension: Dimension, members: DataFrame) -> KeyTables:
     return {attribute: assign_keys(members, attribute.column, attribute.key) for attribute in attributes_of(dimension)}
 
 
+def stored_keys(raw: RawLayer) -> KeyTables:
+    """The generated keys of all attributes, computed side by side and once for all tables that use them."""
+
+    def store(attribute: Attribute) -> DataFrame:
+        return materialize(assign_keys(raw.read(attribute.dimension.table), attribute.column, attribute.key))
+
+    return dict(zip(ATTRIBUTES, run_concurrently(raw.spark, store, ATTRIBUTES)))
+
+
 def with_generated_keys(dimension: Dimension, members: DataFrame, keys: KeyTables) -> DataFrame:
     """Add the keys of the dimension's attributes to its members; a key is null where its text is."""
     for attribute in attributes_of(dimension):

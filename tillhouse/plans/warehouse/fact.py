@@ -5,7 +5,7 @@ as one. No line is lost, but repeated dimension keys multiply lines; the quality
 Equal member rows are counted before they are joined, and only the fact itself spells out the copies.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from tillhouse.plans.warehouse.dimensions import (
     ATTRIBUTES,
     KeyTables,
     attributes_of,
-    generate_keys,
+    stored_keys,
     with_generated_keys,
 )
+from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table, write_table
 from tillhouse.sources.raw import RawLayer
@@ -45,16 +46,17 @@ JOINED_DIMENSIONS = (STORE, ITEM)
 COPIES = "copies"
 
 
-def repeated_keys(raw: RawLayer, dimensions: Iterable[Dimension] = JOINED_DIMENSIONS) -> dict[Dimension, DataFrame]:
+def repeated_keys(raw: RawLayer, dimensions: Sequence[Dimension] = JOINED_DIMENSIONS) -> dict[Dimension, DataFrame]:
     """For each raw dimension, the line keys that several of its rows have, with the `count` of those rows.
 
     They are few, so they can often be broadcast where the dimension itself can't.
     """
-    tables = {}
-    for dimension in dimensions:
+
+    def repeats(dimension: Dimension) -> DataFrame:
         counts = member_counts(dimension.by_line_key(raw.read(dimension.table)), dimension.line_key)
-        tables[dimension] = measured(counts.where(F.col("count") > 1))
-    return tables
+        return measured(counts.where(F.col("count") > 1))
+
+    return dict(zip(dimensions, run_concurrently(raw.spark, repeats, dimensions)))
 
 
 def attribute_counts(dimension: Dimension, raw: RawLayer) -> DataFrame:
@@ -82,12 +84,13 @@ def fact_lines(raw: RawLayer) -> DataFrame:
 
 def member_keys(raw: RawLayer, keys: KeyTables | None = None) -> dict[Dimension, DataFrame]:
     """The `attribute_counts` of stores and items with generated keys for texts, taken from `keys` if given."""
-    tables = {}
-    for dimension in JOINED_DIMENSIONS:
-        known = keys or generate_keys(dimension, raw.read(dimension.table))
+    keys = keys or stored_keys(raw)
+
+    def keyed(dimension: Dimension) -> DataFrame:
         texts = [attribute.column for attribute in attributes_of(dimension)]
-        tables[dimension] = with_generated_keys(dimension, attribute_counts(dimension, raw), known).drop(*texts)
-    return tables
+        return measured(with_generated_keys(dimension, attribute_counts(dimension, raw), keys).drop(*texts))
+
+    return dict(zip(JOINED_DIMENSIONS, run_concurrently(raw.spark, keyed, JOINED_DIMENSIONS)))
 
 
 def to_fact(lines: DataFrame, calendar: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
