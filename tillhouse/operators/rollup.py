@@ -89,10 +89,14 @@ def sum_measures(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFr
     return rows.groupBy(*spec.group).agg(F.count("*").alias("_rows"), count, *sums)
 
 
-def multiplied(totals: DataFrame, spec: RollupSpec, factor: Column) -> DataFrame:
-    """The `sum_measures` that `factor` copies of each group's rows would have."""
+def multiplied(totals: DataFrame, spec: RollupSpec, factor: str) -> DataFrame:
+    """The `sum_measures` of as many copies of each group's rows as its `factor` column says.
+
+    Null stands for one copy, and spares those groups the slow products of wide decimals.
+    """
     types, additive = dict(totals.dtypes), [spec.count_column, *spec.sum_columns]
-    return totals.withColumns({name: (F.col(name) * factor).cast(types[name]) for name in additive})
+    products = {name: f"coalesce(CAST(int({factor}) * {name} AS {types[name]}), {name})" for name in additive}
+    return totals.withColumns({name: F.expr(product) for name, product in products.items()})
 
 
 def distinct_values(rows: DataFrame, spec: RollupSpec) -> DataFrame:

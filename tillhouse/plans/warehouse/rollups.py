@@ -51,8 +51,7 @@ def raw_rollup(dimension: Dimension, raw: RawLayer) -> DataFrame:
     own = repeats.pop(dimension, None)
     totals = sum_measures(with_copies(lines, repeats), spec, COPIES)
     if own is not None:
-        copies = F.coalesce("count", F.lit(1)).cast("int")
-        totals = multiplied(totals.join(own, dimension.line_key, "left"), spec, copies)
+        totals = multiplied(totals.join(own, dimension.line_key, "left"), spec, "count")
     return with_distinct_counts(totals, lines, spec)
 
 
