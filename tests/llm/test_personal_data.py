@@ -11,7 +11,7 @@ import time
 import pytest
 
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, documents_of, in_order
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, documents_of, in_order
 from tillhouse.llm.personal_data import KINDS, find_personal_data, redact_personal_data, spans_in
 from tillhouse.llm.queries import personal_data_spans
 from tillhouse.llm.transducers import unmask
@@ -112,7 +112,8 @@ def test_redaction_of_odd_rows(spark):
     text = "Mail zoé.x@example.com or call +1 202 555 0143 from 192[.]0[.]2[.]1"
     redacted = redact_personal_data(documents_of(spark, [*ODD_ROWS, (20, "x " * 100_000 + text)]))
     expected = [(20, "x " * 100_000 + "Mail [EMAIL] or call [PHONE] from [IP]")]
-    assert rows_of(redacted) == in_order([*((doc_id, text or "") for doc_id, text in ODD_ROWS), *expected])
+    expected += [(doc_id, text or "") for doc_id, text in ODD_ROWS]
+    assert rows_of(redacted) == in_order((*row, *["extra"] * len(CLASHING_COLUMNS)) for row in expected)
 
 
 def test_no_documents(spark):

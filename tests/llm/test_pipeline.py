@@ -7,7 +7,6 @@ import corpus_pipeline
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, edited, prose, table_of
 from tillhouse.llm.__main__ import main
-from tillhouse.llm.token_files import read_token_files
 from tillhouse.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -52,7 +51,27 @@ def test_commands_write_their_results(spark, tmp_path):
     documents = write_corpus(spark, tmp_path, [(1, "Write to jo@example.com")]) + "/documents.parquet"
     main(["redact", documents, str(tmp_path / "redacted")])
     main(["token-files", str(tmp_path / "redacted"), "byte_bpe_50k.json", str(tmp_path / "tokens")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "redacted"))) == [(1, "Write to [EMAIL]")]
-    assert rows_of(read_token_files(spark, str(tmp_path / "tokens")), "doc_id", "start") == [(1, 0)]
+    main(["read-tokens", str(tmp_path / "tokens"), str(tmp_path / "ids")])
+    redacted = spark.read.parquet(str(tmp_path / "redacted"))
+    assert redacted.columns == spark.read.parquet(documents).columns
+    assert rows_of(redacted, "doc_id", "text", "lang") == [(1, "Write to [EMAIL]", "en")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "ids")), "doc_id", "start") == [(1, 0)]
     with pytest.raises(SystemExit):
         main(["redact", documents])
+
+
+def test_commands_encode_and_decode_pieces(spark, tmp_path):
+    documents = write_corpus(spark, tmp_path, [(1, "Two tills ☕")]) + "/documents.parquet"
+    main(["pieces", documents, "piece_bpe_32k.model", str(tmp_path / "ids")])
+    main(["decode", str(tmp_path / "ids"), "piece_bpe_32k.model", str(tmp_path / "texts")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "texts"))) == [(1, "Two tills ☕")]
+
+
+def test_commands_archive_pages_and_fetch_a_domain(spark, tmp_path):
+    pages, urls, archives, records = (str(tmp_path / name) for name in ("pages", "urls", "archives", "records"))
+    rows = [(1, "https://shop.example.com/a", "one"), (2, "https://example.org/", "two")]
+    table_of(spark, rows, page_id="int64", url="string", html="string").write.parquet(pages)
+    table_of(spark, [("example.com",)], url="string").write.parquet(urls)
+    main(["archive", pages, archives])
+    main(["fetch", urls, "domain", archives, records])
+    assert rows_of(spark.read.parquet(records), "page_id", "payload") == [(1, b"one")]

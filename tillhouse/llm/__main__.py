@@ -6,20 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.capture_index import write_capture_index
+from tillhouse.llm.capture_index import find_captures, write_capture_index
 from tillhouse.llm.chat import format_conversations, text_messages
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.jaccard import drop_near_copies
 from tillhouse.llm.language import identify_languages, learn_languages
 from tillhouse.llm.personal_data import redact_personal_data
-from tillhouse.llm.pieces import encode_pieces
+from tillhouse.llm.pieces import decode_pieces, encode_pieces
 from tillhouse.llm.secret_scan import common_words, scan_for_secrets, train_secret_filter
-from tillhouse.llm.token_files import write_token_files
-from tillhouse.llm.warc import write_archives
+from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.warc import fetch_records, write_archives
 from tillhouse.session import get_session
 from tillhouse.sources import files
 
+INDEX_FOLDER = "index"
+
 
 def languages(spark: SparkSession, documents: str, examples: str) -> DataFrame:
     """Predict each document's language from examples with `text` and `lang`."""
@@ -63,14 +65,29 @@ def pieces(spark: SparkSession, documents: str, model: str) -> DataFrame:
     return encode_pieces(spark.read.parquet(documents), model)
 
 
+def decode(spark: SparkSession, encoded: str, model: str) -> DataFrame:
+    """Turn the ids that `pieces` wrote back into texts."""
+    return decode_pieces(spark.read.parquet(encoded), model)
+
+
 def token_files(spark: SparkSession, documents: str, tokenizer: str, output: str) -> None:
     """Write the documents' token ids as compressed binary files."""
     write_token_files(spark.read.parquet(documents), output, tokenizer)
 
 
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Check and decode the files that `token-files` wrote, into one row per document."""
+    return read_token_files(spark, folder)
+
+
 def archive(spark: SparkSession, pages: str, output: str) -> None:
     """Write the pages as WARC archives, with their index in the subfolder `index`."""
-    write_capture_index(write_archives(spark.read.parquet(pages), output), files.join(output, "index"))
+    write_capture_index(write_archives(spark.read.parquet(pages), output), files.join(output, INDEX_FOLDER))
+
+
+def fetch(spark: SparkSession, urls: str, scope: str, archives: str) -> DataFrame:
+    """Fetch the archived records of each `url`. The scope is exact, prefix, host or domain."""
+    return fetch_records(find_captures(spark.read.parquet(urls), files.join(archives, INDEX_FOLDER), scope), archives)
 
 
 COMMANDS = (
@@ -82,8 +99,11 @@ COMMANDS = (
     scan_secrets,
     format_chats,
     pieces,
+    decode,
     token_files,
+    read_tokens,
     archive,
+    fetch,
 )
 
 

@@ -8,16 +8,18 @@ characters. Every search takes time in proportion to the text, and nothing is sh
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_texts
 from tillhouse.llm.transducers import TRANSDUCERS, unmask
-from tillhouse.llm.workers import Batches, map_batches, text_slices
+from tillhouse.llm.workers import Batches, map_batches, ship_package, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -56,17 +58,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
-    """(`doc_id`, `text`) for every row, with `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]` in place of each span.
+    """Every row with `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]` in place of each span of its `text`.
 
-    Overlapping spans are replaced as one, under the first's kind. A null text becomes empty.
+    Overlapping spans are replaced as one, under the first's kind. A null text becomes empty. Other columns
+    stay as they are, and are not searched.
     """
 
-    def redact(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            texts = list(map(_redacted, batch["text"].to_pylist(), _search(batch["text"])))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        slices = (batch["text"] for batch in text_slices([pa.record_batch({"text": texts})]))
+        redacted = (map(_redacted, some.to_pylist(), _search(some)) for some in slices)
+        return pa.array(chain.from_iterable(redacted), pa.string())
 
-    return map_batches(keyed_texts(documents).drop("key"), redact, "doc_id long, text string")
+    ship_package(documents.sparkSession)
+    return documents.withColumn("text", redact(F.coalesce("text", F.lit(""))))
 
 
 def spans_in(text: str) -> list[Span]:
