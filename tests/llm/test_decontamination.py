@@ -63,6 +63,22 @@ def test_the_place_of_a_passage_with_every_sixth_word_replaced(spark):
     assert rows_of(found.drop("key")) == [(1, 7, 100, 139, 34)]
 
 
+def test_stray_words_between_two_parts_of_a_passage_are_not_counted(spark):
+    item = prose(0, 70)
+    documents = documents_of(spark, [(1, edited(item, set(range(20, 50)) - {35}))])
+    found = benchmark_overlaps(documents, benchmark_of(spark, [(7, item)]))
+    assert rows_of(found.drop("key")) == [(1, 7, 0, 69, 40)]
+
+
+def test_documents_are_read_once_and_their_words_are_never_shuffled(spark, corpus_dir, capsys):
+    tables = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    benchmark_overlaps(*tables).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert plan.count("documents.parquet") == 1 and "Python" not in plan
+    assert shuffles and not re.search(r"\b(text|words|passage)#", " ".join(shuffles))
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(6, 40_000).split()[-20:])
     items = [(1, ending), (1, ending), (None, ending), (2, None), (3, ""), (4, "WORD!"), (5, "that comes twice")]

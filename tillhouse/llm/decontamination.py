@@ -2,7 +2,8 @@
 
 A mask laid over a run of words hashes those under its ones and ignores the others, so a passage is
 found although some of its words were replaced. Equal hashes in a document and a benchmark item fix an
-alignment of the two, and the words around the hits are then compared one by one.
+alignment of the two, and the words around each hit are then compared one by one. With a benchmark that
+can be broadcast, all this happens in the task that reads the document, and only verified places leave it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import drop_documents, keyed_texts
 from tillhouse.llm.storage import stored
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.sizes import fits_broadcast
 
 # An overlap is a window of 16 words with at most 3 replaced. A shorter item is its own window, and is
 # allowed one replacement for every 3 words beyond 7. One of these masks fits into every such overlap.
@@ -18,6 +20,9 @@ MASKS = ("1110111", "110100000111")
 WINDOW_WORDS = 16
 MIN_PASSAGE_WORDS = 8
 
+# A window that holds a hit starts at most this many words before it.
+LEAD_WORDS = WINDOW_WORDS - min(map(len, MASKS))
+
 # Kana and Chinese characters, which are written without spaces, count as one word each.
 UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
@@ -41,31 +46,17 @@ def benchmark_overlaps(
         .distinct()
         .withColumn("item", F.monotonically_increasing_id())
     )
-    item_seeds = stored(_seeds(items, "item").withColumnRenamed("place", "item_place"))
+    item_seeds = stored(_seeds(items, "item").select("item", F.col("place").alias("item_place"), "seed"))
     texts = keyed_texts(documents)
-    seeds = _seeds(texts.withColumn("words", _words()), "key")
     if item_seeds.count() <= max_broadcast_seeds:
+        seeds = _seeds(texts.withColumn("words", _words()), "key", "doc_id")
         hits = seeds.join(F.broadcast(item_seeds), "seed")
     else:
-        hits = lookup(seeds, item_seeds, "seed", "inner")
-
-    shift = F.col("shift")
-    regions = stored(
-        hits.groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.min("item_place").alias("first_hit"), F.max("item_place").alias("last_hit"))
-        .withColumn("start", F.greatest(F.col("first_hit") - WINDOW_WORDS, -shift, F.lit(0)))
-        .withColumn("length", F.col("last_hit") + WINDOW_WORDS - F.col("start"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "shift", "start", "length")).alias("regions"))
-    )
-    passages = (
-        texts.join(regions, "key")
-        .withColumn("words", _words())
-        .select("key", "doc_id", "words", F.inline("regions"))
-        .withColumn("passage", F.slice("words", F.col("start") + shift + 1, "length"))
-        .drop("words")
-    )
-    return _verified(lookup(stored(passages), items, "item", "inner")).distinct()
+        hits = _shuffled_hits(texts, item_seeds)
+
+    lead = F.least("place", "item_place", F.lit(LEAD_WORDS))
+    passages = hits.withColumn("lead", lead).withColumn("passage", _around("place")).drop("words", "seed")
+    return _verified(lookup(passages if fits_broadcast(items) else stored(passages), items, "item", "inner"))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -93,8 +84,8 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
 
-def _seeds(texts: DataFrame, owner: str) -> DataFrame:
-    """(`owner`, `place`, `seed`) for every mask and place; a text too short for a passage is one seed."""
+def _seeds(texts: DataFrame, *owner: str) -> DataFrame:
+    """(`owner`, `words`, `place`, `seed`) for every mask and place; a text too short for a passage is one seed."""
     place, size = F.col("place"), F.size("words")
 
     def masked(mask: str) -> Column:
@@ -104,27 +95,43 @@ def _seeds(texts: DataFrame, owner: str) -> DataFrame:
     seeds = F.when(size < MIN_PASSAGE_WORDS, F.array(F.xxhash64("words"))).otherwise(F.array(*map(masked, MASKS)))
     places = F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - min(map(len, MASKS)), F.lit(0))))
     return (
-        texts.select(owner, "words", F.explode(places).alias("place"))
-        .select(owner, "place", F.explode(seeds).alias("seed"))
+        texts.select(*owner, "words", F.explode(places).alias("place"))
+        .withColumn("seed", F.explode(seeds))
         .where(F.isnotnull("seed"))
     )
 
 
-def _verified(aligned: DataFrame) -> DataFrame:
-    """The alignments of a `passage` with an item's `words` that have a window with few enough replacements."""
-    start, equal, needed = F.col("start"), F.col("equal"), F.col("needed")
-    window = F.least(F.size("words"), F.lit(WINDOW_WORDS))
+def _shuffled_hits(texts: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Each hit with its document's `words`. Seeds travel alone, and a text once, to meet all its hits."""
+    hits = lookup(_seeds(texts.withColumn("words", _words()), "key").drop("words"), item_seeds, "seed", "inner")
+    per_text = hits.groupBy("key").agg(F.collect_set(F.struct("place", "item", "item_place")).alias("hits"))
+    return texts.join(per_text, "key").withColumn("words", _words()).select("key", "doc_id", "words", F.inline("hits"))
+
+
+def _around(place: str) -> Column:
+    """The `words` of all windows that could hold a hit at this place."""
+    return F.slice("words", F.col(place) - F.col("lead") + 1, F.col("lead") + WINDOW_WORDS)
+
+
+def _verified(hits: DataFrame) -> DataFrame:
+    """Compare each hit's `passage` with its item's `words`, and sum up the windows with few enough replacements."""
+    place, equal, needed, window = map(F.col, ("place", "equal", "needed", "window"))
     tolerated = F.floor(F.greatest(window - (MIN_PASSAGE_WORDS - 1), F.lit(0)) / 3)
-    places = F.transform("passage", lambda word, place: F.when(word == F.get("words", start + place), place))
-    opens_window = F.transform(equal, lambda place, n: F.when(F.get(equal, n + needed - 1) - place < window, n))
+    agreement = F.zip_with("passage", _around("item_place"), lambda word, wanted: word == wanted)
+    places = F.transform(agreement, lambda agrees, n: F.when(agrees, place - F.col("lead") + n))
+    opens_window = F.transform(equal, lambda start, n: F.when(F.get(equal, n + needed - 1) - start < window, n))
     first, last = F.array_min("openers"), F.array_max("openers") + needed - 1
-    overlap = F.struct(
-        (F.get(equal, first) + start + F.col("shift")).alias("first_word"),
-        (F.get(equal, last) + start + F.col("shift")).alias("last_word"),
-        (last - first + 1).alias("matched_words"),
-    )
     return (
-        aligned.withColumns({"equal": F.array_compact(places), "needed": (window - tolerated).cast("int")})
-        .withColumn("openers", F.array_compact(opens_window))
-        .select("key", "doc_id", "item_id", F.inline(F.when(F.size("openers") > 0, F.array(overlap))))
+        hits.withColumn("window", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
+        .withColumns({"equal": F.array_compact(places), "needed": (window - tolerated).cast("int")})
+        .withColumn("openers", opens_window)
+        .withColumn("matched", F.explode(F.slice(equal, first + 1, last - first + 1)))
+        .groupBy("key", "doc_id", "item_id", "item", (place - F.col("item_place")).alias("shift"))
+        .agg(
+            F.min("matched").alias("first_word"),
+            F.max("matched").alias("last_word"),
+            F.count_distinct("matched").cast("int").alias("matched_words"),
+        )
+        .drop("item", "shift")
+        .distinct()
     )
