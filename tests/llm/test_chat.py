@@ -122,15 +122,32 @@ def test_a_hot_conversation_is_spread_over_tasks_and_comes_back_in_order(shuffli
     turns = F.size(ChatTemplate().parse(F.col("formatted")))
     placed = sections.withColumn("task", F.spark_partition_id())
     tasks, longest = placed.agg(F.count_distinct("task"), F.max(turns)).first()
-    assert tasks == 8 and longest <= 26
+    assert tasks == 8 and longest == 25
     assert [row[:5] for row in rows_of(conversation_digests(sections))] == [digests(conv_id, [row[2:] for row in rows])]
 
 
+def test_sections_are_even_however_the_turns_are_numbered(shuffling_spark):
+    conversations = {
+        None: [(None, f"{n:03}") for n in range(205)],
+        1: [(n, str(n)) for n in range(204)] + [(10**15, "far later")],
+        2: [(0, f"{n:03}") for n in range(205)],
+        3: [(0, "the same row")] * 205,
+    }
+    rows = [(conv_id, turn, "assistant", text) for conv_id, turns in conversations.items() for turn, text in turns]
+    messages = turns_of(shuffling_spark, random.Random(0).sample(rows, len(rows)))
+    sections = format_conversations(messages, section_messages=10)
+    sizes = sections.select("conv_id", "section", F.size("loss_spans").alias("messages"))
+    assert rows_of(sizes) == [(conv_id, n, 10 if n < 20 else 5) for conv_id in conversations for n in range(21)]
+    assert [row[:5] for row in rows_of(conversation_digests(sections))] == [
+        digests(conv_id, [("assistant", text) for _, text in turns]) for conv_id, turns in conversations.items()
+    ]
+
+
 def test_texts_are_shuffled_once_and_meet_no_python(spark, corpus_dir, capsys):
     formatted = format_conversations(text_messages(spark.read.parquet(f"{corpus_dir}/conversations.parquet")))
     formatted.explain("formatted")
     shuffles = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
-    assert [bool(re.search("text|parts|pieces", columns)) for columns in shuffles] == [False, True]
+    assert [bool(re.search("text|parts|pieces", columns)) for columns in shuffles] == [True]
     conversation_digests(formatted).explain()
     assert "Python" not in capsys.readouterr().out
 

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.storage import stored
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ranking import running_totals
 
-# A conversation of more messages is formatted in sections of about this many.
+# A conversation of more messages is formatted in sections of this many.
 SECTION_MESSAGES = 256
 
 PART_FIELDS = {
@@ -156,19 +158,28 @@ def _whole(amount: Column) -> Column:
     return F.when((amount > 0) & (amount < 2**31), F.ceil(amount)).otherwise(1)
 
 
+def _message_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("pieces")]
+
+
 def _with_sections(messages: DataFrame, size: int) -> DataFrame:
-    """Add a `section` that grows with the turn in conversations of over `size` messages, and is null in others."""
-    turn = F.col("turn").cast("double")
+    """Add a `section` that counts up every `size` messages in conversations that have more, and is null in others.
+
+    The messages of all long conversations are ranked together, range by range, so no task holds a whole one.
+    """
     # Within a struct, a null id finds itself in a join.
-    keyed = messages.select("conv_id", "turn", "role", "parts", F.struct("conv_id").alias("conversation"))
-    long_ones = (
-        keyed.groupBy("conversation")
-        .agg(F.count("*").alias("messages"), F.min(turn).alias("first"), F.max(turn).alias("last"))
-        .where(F.col("messages") > size)
-    )
-    turns_per_message = (F.col("last") - F.col("first") + 1) / F.col("messages")
-    place = F.coalesce((turn - F.col("first")) / turns_per_message, F.col("messages") + size)
-    return lookup(keyed, long_ones, "conversation").withColumn("section", F.floor(place / size))
+    keyed = messages.withColumns({"conversation": F.struct("conv_id"), "section": F.lit(None).cast("long")})
+    long_ones = stored(keyed.groupBy("conversation").count().where(F.col("count") > size))
+    if long_ones.isEmpty():
+        return keyed
+    ends, _ = running_totals(long_ones, ["conversation"], {"end": F.col("count")})
+    firsts = ends.select("conversation", (F.col("end") - F.col("count") + 1).alias("first"))
+
+    # Repeated rows are interchangeable. Their input partition lets ranges be cut between them.
+    long_messages = lookup(keyed, firsts, "conversation", "inner").withColumn("origin", F.spark_partition_id())
+    ranked, _ = running_totals(long_messages, ["conversation", *_message_order(), "origin"], {"rank": F.lit(1)})
+    sections = ranked.withColumn("section", F.expr(f"(rank - first) DIV {size}")).select(keyed.columns)
+    return lookup(keyed, long_ones, "conversation", "left_anti").unionByName(sections)
 
 
 def format_conversations(
@@ -182,24 +193,24 @@ def format_conversations(
     Messages are ordered by turn, a null turn last, and then by role and content; repeated rows are all
     kept. A null role or text is empty, null `parts` are none, and a null `conv_id` is one conversation.
     `loss_spans` cover the texts of the template's loss role. `attachments` list the placeholders in order,
-    with their message's number, type, uri, tokens and start. Texts are shuffled once.
+    with their message's number, type, uri, tokens and start.
 
-    A conversation of up to `section_messages` is one row with a null `section`. A longer one is cut into equal
-    ranges of turns, which go to different tasks. Each is a row that reads and counts like a conversation of
-    its own, and their `section` gives their order. Messages with the same turn are never parted.
+    A conversation of up to `section_messages` is one row with a null `section`, and its texts are shuffled once.
+    A longer one is first sorted and cut into sections of that many messages, whatever its turns are numbered
+    like. Each goes to a task as a conversation of its own, and `section` gives their order, from 0.
     """
     if section_messages < 1:
         raise ValueError(f"section_messages must be at least 1, not {section_messages}")
     header = F.concat(F.lit(template.role_open), template.escape(F.col("role")), F.lit(template.content_open))
     body = F.coalesce(F.transform("parts", lambda part: visitor.visit(part, template)), F.array())
     marks = [F.array(_piece("mark", mark)) for mark in (header, F.lit(template.turn_close))]
+    flattened = messages.select("conv_id", "turn", "role", F.concat(marks[0], body, marks[1]).alias("pieces"))
     conversation = Window.partitionBy("conv_id", "section")
-    number = F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "pieces")) - 1
+    number = F.row_number().over(conversation.orderBy(*_message_order())) - 1
     length = F.octet_length("text")
     so_far = conversation.orderBy("message", "place").rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
-        _with_sections(messages, section_messages)
-        .select("conv_id", "section", "turn", "role", F.concat(marks[0], body, marks[1]).alias("pieces"))
+        _with_sections(flattened, section_messages)
         .withColumn("message", number)
         .select("conv_id", "section", "role", "message", F.posexplode("pieces").alias("place", "piece"))
         .select("conv_id", "section", "role", "message", "place", "piece.*")
