@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.storage import stored
 from tillhouse.sources import files
+from tillhouse.sources.sizes import fits_broadcast
+
+# The Bloom filter of rejected keys is broadcast, and has at most this many rows of 64 bits.
+FILTER_ROWS = 2**21
 
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -34,11 +38,24 @@ def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return kept.dropDuplicates([key]).drop(key)
 
 
-def drop_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose `key` was not rejected, with all their columns."""
+def drop_documents(documents: DataFrame, rejected: DataFrame, filter_rows: int = FILTER_ROWS) -> DataFrame:
+    """The documents whose `key` was not rejected, with all their columns.
+
+    If the keys are too many to broadcast, a Bloom filter of bounded size is broadcast instead. Documents that
+    it clears stay where they are, and only the others are shuffled to meet the keys.
+    """
     key = _unused_name(documents)
-    keyed = documents.withColumn(key, document_key())
-    return keyed.join(stored(rejected.select("key")).toDF(key), key, "left_anti").drop(key)
+    keyed, keys = documents.withColumn(key, document_key()), stored(rejected.select("key").distinct()).toDF(key)
+    if fits_broadcast(keys):
+        return keyed.join(F.broadcast(keys), key, "left_anti").drop(key)
+
+    # The lowest 18 bits of a key's hash choose three bits of a row, and the others choose the row.
+    row = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(filter_rows))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {low}) & 63))" for low in (0, 6, 12)))
+    bloom = F.broadcast(stored(keys.groupBy(row.alias(f"{key}row")).agg(F.bit_or(bits).alias(f"{key}bits"))))
+    is_suspect = (row == F.col(f"{key}row")) & (bits.bitwiseAND(F.col(f"{key}bits")) == bits)
+    cleared, suspects = (keyed.join(bloom, is_suspect, how) for how in ("left_anti", "left_semi"))
+    return cleared.drop(key).union(suspects.join(keys, key, "left_anti").drop(key))
 
 
 def _unused_name(table: DataFrame) -> str:
