@@ -70,6 +70,12 @@ def test_letterless_and_foreign_texts_go_but_short_ones_stay(spark, profiles):
     assert (kept.columns, rows_of(kept, "doc_id")) == (documents.columns, [(1,), (3,)])
 
 
+def test_filtering_is_one_scan_without_a_shuffle(spark, corpus_dir, profiles, capsys):
+    drop_unidentified(spark.read.parquet(f"{corpus_dir}/documents.parquet"), profiles).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark, profiles):
     nothing, documents = learn_languages(examples_of(spark, [])), documents_of(spark, [(1, prose(0, 50))])
     assert rows_of(identify_languages(documents, nothing), "lang_pred", "score") == [("und", 0.0)]

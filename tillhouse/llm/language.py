@@ -3,7 +3,7 @@
 Every letter has a fixed random vector of +1 and -1. An n-gram's vector binds those of its letters: each
 is rotated by its place, and they are multiplied. A text's profile is the sum of its n-grams' vectors, a
 language's prototype the sum of its texts' profiles, and a text gets the language with the nearest
-prototype by cosine. Neither learning nor predicting shuffles any text.
+prototype by cosine. Neither learning, predicting nor filtering shuffles any text.
 """
 
 import hashlib
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import drop_documents, keyed_texts
-from tillhouse.llm.workers import Batches, map_batches, text_slices, value_counts
+from tillhouse.llm.corpus import keyed_texts
+from tillhouse.llm.workers import Batches, map_batches, ship_package, text_slices, value_counts
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -45,6 +45,15 @@ class LanguageProfiles:
     languages: tuple[str, ...]
     prototypes: np.ndarray
 
+    def nearest(self, text: str) -> tuple[str, float, int]:
+        """The text's language, its cosine with that prototype, and its number of letters."""
+        ngrams, letter_count = _ngrams(text)
+        if not (letter_count and self.languages):
+            return UNDETERMINED, 0.0, letter_count
+        profile = _encoder(self.prototypes.shape[1]).profile(ngrams)
+        cosines = self.prototypes @ profile / max(np.linalg.norm(profile), 1)
+        return self.languages[cosines.argmax()], min(max(cosines.max(), 0.0), 1.0), letter_count
+
 
 class _Encoder:
     """Makes profiles. Vectors are held as bits, 1 for -1, so that multiplying them is an exclusive or."""
@@ -165,20 +174,12 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     The score is the cosine with the nearest prototype, 0 if negative; ties go to the first language by
     name. A text that is null or has no letter gets `und` and 0, as does any text if nothing was learned.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((profiles.languages, profiles.prototypes))
-
-    def nearest(text: str) -> tuple[str, float, int]:
-        languages, prototypes = shared.value
-        ngrams, letter_count = _ngrams(text)
-        if not (letter_count and languages):
-            return UNDETERMINED, 0.0, letter_count
-        profile = _encoder(prototypes.shape[1]).profile(ngrams)
-        cosines = prototypes @ profile / max(np.linalg.norm(profile), 1)
-        return languages[cosines.argmax()], min(max(cosines.max(), 0.0), 1.0), letter_count
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
 
     def predict(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            found = dict(zip(["lang_pred", "score", "n_letters"], zip(*map(nearest, batch["text"].to_pylist()))))
+            verdicts = map(shared.value.nearest, batch["text"].to_pylist())
+            found = dict(zip(["lang_pred", "score", "n_letters"], zip(*verdicts)))
             yield pa.record_batch({"key": batch["key"], "doc_id": batch["doc_id"], **found})
 
     schema = "key string, doc_id long, lang_pred string, score double, n_letters long"
@@ -188,8 +189,18 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 def drop_unidentified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents, less those without letters and those that resemble no learned language.
 
-    A low score is no evidence against a very short text, or against any if no language was learned.
+    A low score is no evidence against a very short text, or against any if no language was learned. Each row
+    is judged as it is read, and keeps all its columns.
     """
-    letters = F.col("n_letters")
-    foreign = (letters >= MIN_LETTERS_TO_JUDGE) & (F.col("score") < min_score) & F.lit(bool(profiles.languages))
-    return drop_documents(documents, identify_languages(documents, profiles).where((letters == 0) | foreign))
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+
+    def stays(text: str | None) -> bool:
+        _, score, letters = shared.value.nearest(text or "")
+        return bool(letters and (score >= min_score or letters < MIN_LETTERS_TO_JUDGE or not shared.value.languages))
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        return pa.array([stays(text.as_py()) for text in texts], pa.bool_())
+
+    ship_package(documents.sparkSession)
+    return documents.where(is_identified("text"))
