@@ -5,9 +5,15 @@ count, to the bucket that totals it, and hears back about those that occur in mo
 Shingles travel packed, six bytes each, and one that is in a third of all documents costs no more than
 one entry per lot. Buckets count by a short fingerprint, which can only make a shingle look more common
 than it is; the sets themselves hold 56 bits of each shingle's hash.
+
+With very many buckets, a lot has too few shingles for each to pack. Its counts then go through relays.
+A relay adds up those of one *crew* of lots for one *band* of buckets, sends them on as a lot would, and
+hands the answers back. So no task hears from more senders than about the square root of their number.
 """
 
+from collections.abc import Callable
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,29 +34,35 @@ from tillhouse.llm.workers import (
 )
 
 LOTS_PER_BUCKET = 4
+DIRECT_BUCKETS = 4096
 HASH_BITS = 56
 RARITY_STEPS_PER_DOUBLING = 4
 
+# Between a lot and a relay, `bucket` is a band, and each fingerprint has its bucket in four more bytes.
 PACKED = "lot long, bucket long, fingerprints binary, amounts binary"
 
 
-def ordered_shingle_sets(documents: DataFrame, words: int, percent: int, lot_bytes: int = SLICE_BYTES) -> DataFrame:
+def ordered_shingle_sets(
+    documents: DataFrame, words: int, percent: int, lot_bytes: int = SLICE_BYTES, direct_buckets: int = DIRECT_BUCKETS
+) -> DataFrame:
     """(`key`, `doc_id`, `size`, `shared`, `set_digest`) for every row.
 
     `size` counts the distinct shingles. `shared` lists, in the global order, those that another document
     has too; the others would all come before them and can add to no overlap. It is null, as is the digest
-    that equal sets have in common, unless they make up `percent` of the set.
+    that equal sets have in common, unless they make up `percent` of the set. Counts for more than
+    `direct_buckets` buckets are relayed, which changes only their route.
     """
     spark = documents.sparkSession
     ship_package(spark)
     lots = (documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0) // lot_bytes + 1
     buckets = lots // LOTS_PER_BUCKET + 1
+    band = 1 if buckets <= direct_buckets else isqrt(buckets) + 1
 
     # Both passes over the texts read the same shuffle.
     texts = keyed_texts(documents).withColumn("lot", F.pmod(F.xxhash64("key"), F.lit(lots))).repartition("lot")
-    counts = texts.groupBy("lot").applyInArrow(lambda lot: _count_lot(lot, words, buckets), PACKED)
-    ranks = counts.groupBy("bucket").applyInArrow(_rank_bucket, PACKED)
-    order_lot = partial(_order_lot, words=words, buckets=buckets, percent=percent)
+    counts = texts.groupBy("lot").applyInArrow(lambda lot: _count_lot(lot, words, buckets, band), PACKED)
+    ranks = _ranks(counts) if band == 1 else _relayed_ranks(counts, band)
+    order_lot = partial(_order_lot, words=words, buckets=buckets, band=band, percent=percent)
     return (
         texts.groupBy("lot")
         .cogroup(ranks.groupBy("lot"))
@@ -61,6 +73,18 @@ def ordered_shingle_sets(documents: DataFrame, words: int, percent: int, lot_byt
     )
 
 
+def _ranks(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("bucket").applyInArrow(_rank_bucket, PACKED)
+
+
+def _relayed_ranks(counts: DataFrame, band: int) -> DataFrame:
+    """Like `_ranks`, for counts that are packed by bands of that many buckets. A crew has as many lots."""
+    crews = counts.withColumn("crew", F.expr(f"lot DIV {band}"))
+    requests = crews.repartition("crew", "bucket").groupBy("crew", "bucket")
+    answers = _ranks(requests.applyInArrow(_merge_requests, PACKED)).withColumn("band", F.expr(f"bucket DIV {band}"))
+    return requests.cogroup(answers.groupBy("lot", "band")).applyInArrow(_answer_requests, PACKED)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The hashes of each text's distinct shingles.
 
@@ -103,23 +127,71 @@ def _packed(lots, buckets, bounds: np.ndarray, fingerprints: np.ndarray, amounts
         {
             "lot": np.full(len(bounds) - 1, lots, np.int64),
             "bucket": np.full(len(bounds) - 1, buckets, np.int64),
-            "fingerprints": cut(fingerprints.astype("<u4")),
+            "fingerprints": cut(fingerprints),
             "amounts": cut(np.minimum(amounts, 0xFFFF).astype("<u2")),
         }
     )
 
 
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fingerprint_type(band: int) -> str:
+    return "<u4" if band == 1 else "<i8"
+
+
+def _unpacked(rows: pa.Table, fingerprint_type: str = "<u4") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds, fingerprints and amounts that these rows were packed from."""
-    fingerprints, offsets = bytes_and_offsets(rows["fingerprints"].combine_chunks())
-    return offsets // 4, fingerprints.view("<u4"), bytes_and_offsets(rows["amounts"].combine_chunks())[0].view("<u2")
+    fingerprints, _ = bytes_and_offsets(rows["fingerprints"].combine_chunks())
+    amounts, offsets = bytes_and_offsets(rows["amounts"].combine_chunks())
+    return offsets // 2, fingerprints.view(fingerprint_type), amounts.view("<u2")
+
 
+def _requests(sender: int, slots: np.ndarray, counts: np.ndarray, band: int = 1) -> pa.Table:
+    """Ascending slots and their counts, in one row for each band of that many buckets."""
+    bands = (slots >> 32) // band
+    bounds = run_bounds(bands)
+    return _packed(sender, bands[bounds[:-1]], bounds, slots.astype(_fingerprint_type(band)), counts)
+
+
+def _answers(requests: pa.Table, bounds: np.ndarray, fingerprints: np.ndarray, ranks: np.ndarray) -> pa.Table:
+    """Per sender, those of its fingerprints whose rank isn't 0."""
+    shared = np.flatnonzero(ranks)
+    senders, number = requests["lot"].to_numpy(), requests["bucket"][0].as_py()
+    answers = _packed(senders, number, shared.searchsorted(bounds), fingerprints[shared], ranks[shared])
+    return answers.filter(pc.not_equal(answers["amounts"], b""))
+
+
+def _rank_finder(answers: pa.Table, band: int = 1) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives each slot its rank in these answers, or 0."""
+    answers = answers.sort_by("bucket")
+    bounds, known, ranks = _unpacked(answers, _fingerprint_type(band))
+    if band == 1:
+        known = answers["bucket"].to_numpy().repeat(np.diff(bounds)) << 32 | known
+    # The last slot is beyond all others, so that every search ends at one.
+    known, ranks = np.append(known, 2**63 - 1), np.append(ranks.astype(np.int64), 0)
 
-def _count_lot(lot: pa.Table, words: int, buckets: int) -> pa.Table:
-    """Per bucket, the lot's fingerprints and the number of its documents that hold each."""
+    def ranks_of(slots: np.ndarray) -> np.ndarray:
+        found = known.searchsorted(slots)
+        return np.where(known[found] == slots, ranks[found], 0)
+
+    return ranks_of
+
+
+def _count_lot(lot: pa.Table, words: int, buckets: int, band: int) -> pa.Table:
+    """Per band of buckets, the lot's fingerprints and the number of its documents that hold each."""
     slots, counts = value_counts(_slots(np.concatenate(shingle_sets(lot["text"].combine_chunks(), words)), buckets))
-    bounds = run_bounds(slots >> 32)
-    return _packed(lot["lot"][0].as_py(), slots[bounds[:-1]] >> 32, bounds, slots, counts)
+    return _requests(lot["lot"][0].as_py(), slots, counts, band)
+
+
+def _merge_requests(requests: pa.Table) -> pa.Table:
+    """Per bucket of a relay's band, the counts of its whole crew."""
+    _, slots, counts = _unpacked(requests, "<i8")
+    distinct, numbers = np.unique(slots, return_inverse=True)
+    return _requests(requests["crew"][0].as_py(), distinct, np.bincount(numbers, counts))
+
+
+def _answer_requests(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """Per lot of a relay's crew, its part of the buckets' answers."""
+    bounds, slots, _ = _unpacked(requests, "<i8")
+    return _answers(requests, bounds, slots, _rank_finder(answers)(slots))
 
 
 def _rank_bucket(bucket: pa.Table) -> pa.Table:
@@ -130,28 +202,18 @@ def _rank_bucket(bucket: pa.Table) -> pa.Table:
     totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
     ranks = np.empty(len(order), np.int32)
     ranks[order] = np.minimum(RARITY_STEPS_PER_DOUBLING * np.log2(totals), 127).astype(np.int8).repeat(np.diff(runs))
+    return _answers(bucket, bounds, fingerprints, ranks)
 
-    shared = np.flatnonzero(ranks)
-    lots, number = bucket["lot"].to_numpy(), bucket["bucket"][0].as_py()
-    answers = _packed(lots, number, shared.searchsorted(bounds), fingerprints[shared], ranks[shared])
-    return answers.filter(pc.not_equal(answers["amounts"], b""))
-
-
-def _order_lot(lot: pa.Table, answers: pa.Table, words: int, buckets: int, percent: int) -> pa.Table:
-    answers = answers.sort_by("bucket")
-    bounds, fingerprints, ranks = _unpacked(answers)
-    # The last slot is beyond all others, so that every search ends at one.
-    known = np.append(answers["bucket"].to_numpy().repeat(np.diff(bounds)) << 32 | fingerprints, 2**63 - 1)
-    ranks = ranks.astype(np.int64)
 
+def _order_lot(lot: pa.Table, answers: pa.Table, words: int, buckets: int, band: int, percent: int) -> pa.Table:
+    ranks_of = _rank_finder(answers, band)
     sets = shingle_sets(lot["text"].combine_chunks(), words)
     lists, digests = [], []
     for hashes in sets:
-        slots = _slots(hashes, buckets)
-        found = known.searchsorted(slots)
-        is_shared = known[found] == slots
+        ranks = ranks_of(_slots(hashes, buckets))
+        is_shared = ranks > 0
         if 100 * np.count_nonzero(is_shared) >= percent * len(hashes) > 0:
-            shared = ranks[found[is_shared]] << HASH_BITS | hashes[is_shared].astype(np.int64) & (2**HASH_BITS - 1)
+            shared = ranks[is_shared] << HASH_BITS | hashes[is_shared].astype(np.int64) & (2**HASH_BITS - 1)
             lists.append(value_counts(shared)[0])
             digests.append(xxhash.xxh3_128_digest(hashes))
         else:
