@@ -1,10 +1,12 @@
 """Applying decisions to documents."""
 
+import re
+
 import pytest
 
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, in_order, prose
-from tillhouse.llm.corpus import FILTER_ROWS, drop_documents, keyed_texts
+from tillhouse.llm.corpus import FILTER_ROWS, drop_documents, keep_documents, keyed_texts
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -18,3 +20,12 @@ def test_just_the_rejected_documents_go_however_full_the_filter_is(shuffling_spa
     kept = drop_documents(documents, keyed_texts(documents_of(shuffling_spark, rejected)), filter_rows)
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept, "doc_id", "text") == in_order(row for row in ROWS if row not in rejected)
+
+
+def test_repeated_rows_are_merged_before_the_only_shuffle_of_texts(shuffling_spark, capsys):
+    documents = documents_of(shuffling_spark, [*ROWS, *[ROWS[0]] * 200])
+    kept = keep_documents(documents, keyed_texts(documents_of(shuffling_spark, ROWS[::2])))
+    assert rows_of(kept, "doc_id", "text") == in_order(set(ROWS[::2]))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and re.search(r"Exchange.*\n.*partial_first", plan)

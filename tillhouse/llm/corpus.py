@@ -34,8 +34,9 @@ def smallest_id_first() -> list[Column]:
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose `key` was chosen, with all their columns; rows that repeat id and text stay once."""
     key = _unused_name(documents)
-    kept = documents.withColumn(key, document_key()).join(stored(chosen.select("key")).toDF(key), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # Repeated rows are merged before their shuffle, which the join then shares.
+    once_each = documents.withColumn(key, document_key()).dropDuplicates([key])
+    return once_each.join(stored(chosen.select("key").distinct()).toDF(key), key, "left_semi").drop(key)
 
 
 def drop_documents(documents: DataFrame, rejected: DataFrame, filter_rows: int = FILTER_ROWS) -> DataFrame:
