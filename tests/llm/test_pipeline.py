@@ -75,3 +75,28 @@ def test_commands_archive_pages_and_fetch_a_domain(spark, tmp_path):
     main(["archive", pages, archives])
     main(["fetch", urls, "domain", archives, records])
     assert rows_of(spark.read.parquet(records), "page_id", "payload") == [(1, b"one")]
+    main(["extract", archives, str(tmp_path / "restored")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "restored"))) == rows
+
+
+def test_commands_learn_languages_once_and_apply_them_later(spark, tmp_path):
+    examples, profiles, found, kept = (str(tmp_path / name) for name in ("examples", "profiles", "found", "kept"))
+    rows = [("front", prose(1, 300, "abcdef")), ("back", prose(2, 300, "uvwxyz"))]
+    table_of(spark, rows, lang="string", text="string").write.parquet(examples)
+    corpus = write_corpus(spark, tmp_path, [(1, prose(3, 50, "uvwxyz")), (2, "42")])
+    main(["train-languages", examples, profiles])
+    main(["languages", f"{corpus}/documents.parquet", profiles, found])
+    main(["filter-languages", f"{corpus}/documents.parquet", profiles, kept])
+    assert rows_of(spark.read.parquet(found), "doc_id", "lang_pred") == [(1, "back"), (2, "und")]
+    assert rows_of(spark.read.parquet(kept), "doc_id") == [(1,)]
+
+
+def test_commands_keep_every_candidate_after_training_on_no_findings(spark, tmp_path):
+    findings, model, found = (str(tmp_path / name) for name in ("findings", "model", "found"))
+    texts = dict.fromkeys(["path", "before", "value", "after"], "string")
+    table_of(spark, [], **texts, is_secret="bool").write.parquet(findings)
+    documents = str(tmp_path / "documents")
+    table_of(spark, [(1, "x" * 20, "a")], doc_id="int64", text="string", source="string").write.parquet(documents)
+    main(["train-secrets", documents, findings, model])
+    main(["scan-secrets", documents, model, found])
+    assert rows_of(spark.read.parquet(found), "doc_id", "is_secret") == [(1, True)]

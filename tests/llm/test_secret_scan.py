@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, prose, table_of
 from tillhouse.llm.secret_scan import (
+    SecretFilter,
     common_words,
     dictionary_coverage,
     find_candidates,
@@ -95,3 +96,12 @@ def test_without_examples_every_candidate_stays(spark, dictionary):
     untrained = train_secret_filter(findings_of(spark, []), dictionary)
     found = scan_for_secrets(files_of(spark, [(1, "x" * 20, "a")]), untrained)
     assert rows_of(found, "probability", "is_secret") == [(1.0, True)]
+
+
+def test_a_saved_filter_judges_alike_and_is_never_overwritten(spark, secret_filter, tmp_path):
+    rows = [(n, f'{before}{value}"', path) for n, (path, before, value, _) in enumerate(cases(3, 60))]
+    secret_filter.save(str(tmp_path))
+    loaded, documents = SecretFilter.load(spark, str(tmp_path)), files_of(spark, rows)
+    assert rows_of(scan_for_secrets(documents, loaded)) == rows_of(scan_for_secrets(documents, secret_filter))
+    with pytest.raises(FileExistsError):
+        secret_filter.save(str(tmp_path))

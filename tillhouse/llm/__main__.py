@@ -11,21 +11,32 @@ from tillhouse.llm.chat import format_conversations, text_messages
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.jaccard import drop_near_copies
-from tillhouse.llm.language import identify_languages, learn_languages
+from tillhouse.llm.language import LanguageProfiles, drop_unidentified, identify_languages, learn_languages
 from tillhouse.llm.personal_data import redact_personal_data
 from tillhouse.llm.pieces import decode_pieces, encode_pieces
-from tillhouse.llm.secret_scan import common_words, scan_for_secrets, train_secret_filter
+from tillhouse.llm.secret_scan import SecretFilter, common_words, scan_for_secrets, train_secret_filter
+from tillhouse.llm.storage import stored
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.llm.warc import fetch_records, write_archives
+from tillhouse.llm.warc import fetch_records, read_archives, restore_pages, write_archives
 from tillhouse.session import get_session
 from tillhouse.sources import files
 
 INDEX_FOLDER = "index"
 
 
-def languages(spark: SparkSession, documents: str, examples: str) -> DataFrame:
-    """Predict each document's language from examples with `text` and `lang`."""
-    return identify_languages(spark.read.parquet(documents), learn_languages(spark.read.parquet(examples))).drop("key")
+def train_languages(spark: SparkSession, examples: str, output: str) -> None:
+    """Learn language profiles from examples with `text` and `lang`."""
+    learn_languages(spark.read.parquet(examples)).save(spark, output)
+
+
+def languages(spark: SparkSession, documents: str, profiles: str) -> DataFrame:
+    """Predict each document's language with the profiles that `train-languages` wrote."""
+    return identify_languages(spark.read.parquet(documents), LanguageProfiles.load(spark, profiles)).drop("key")
+
+
+def filter_languages(spark: SparkSession, documents: str, profiles: str) -> DataFrame:
+    """Keep the documents that resemble one of the profiles' languages."""
+    return drop_unidentified(spark.read.parquet(documents), LanguageProfiles.load(spark, profiles))
 
 
 def exact_dedup(spark: SparkSession, documents: str) -> DataFrame:
@@ -48,10 +59,14 @@ def redact(spark: SparkSession, documents: str) -> DataFrame:
     return redact_personal_data(spark.read.parquet(documents))
 
 
-def scan_secrets(spark: SparkSession, documents: str, findings: str) -> DataFrame:
-    """List possible credentials, judged by what labelled findings teach."""
-    texts = spark.read.parquet(documents)
-    return scan_for_secrets(texts, train_secret_filter(spark.read.parquet(findings), common_words(texts)))
+def train_secrets(spark: SparkSession, documents: str, findings: str, output: str) -> None:
+    """Learn to tell credentials from look-alikes, from labelled findings and the documents' common words."""
+    train_secret_filter(spark.read.parquet(findings), common_words(spark.read.parquet(documents))).save(output)
+
+
+def scan_secrets(spark: SparkSession, documents: str, model: str) -> DataFrame:
+    """List possible credentials, judged by the model that `train-secrets` wrote."""
+    return scan_for_secrets(spark.read.parquet(documents), SecretFilter.load(spark, model))
 
 
 def format_chats(spark: SparkSession, messages: str) -> DataFrame:
@@ -90,12 +105,20 @@ def fetch(spark: SparkSession, urls: str, scope: str, archives: str) -> DataFram
     return fetch_records(find_captures(spark.read.parquet(urls), files.join(archives, INDEX_FOLDER), scope), archives)
 
 
+def extract(spark: SparkSession, archives: str) -> DataFrame:
+    """Read all pages back from a folder of WARC archives, revisits included."""
+    return restore_pages(stored(read_archives(spark, archives)))
+
+
 COMMANDS = (
+    train_languages,
     languages,
+    filter_languages,
     exact_dedup,
     near_dedup,
     decontaminate,
     redact,
+    train_secrets,
     scan_secrets,
     format_chats,
     pieces,
@@ -104,6 +127,7 @@ COMMANDS = (
     read_tokens,
     archive,
     fetch,
+    extract,
 )
 
 

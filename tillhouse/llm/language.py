@@ -15,7 +15,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_texts
@@ -45,6 +45,16 @@ class LanguageProfiles:
     languages: tuple[str, ...]
     prototypes: np.ndarray
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the profiles to a new folder, as a Parquet table of `lang` and `vector`."""
+        rows = list(zip(self.languages, self.prototypes.tolist()))
+        spark.createDataFrame(rows, "lang string, vector array<double>").write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "LanguageProfiles":
+        """The profiles that `save` wrote."""
+        return _collect_profiles(spark.read.parquet(location))
+
     def nearest(self, text: str) -> tuple[str, float, int]:
         """The text's language, its cosine with that prototype, and its number of letters."""
         ngrams, letter_count = _ngrams(text)
@@ -152,19 +162,21 @@ def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> Langua
                 yield pa.record_batch({"lang": [language], "vector": [vector]})
 
     labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
-    rows = (
+    return _collect_profiles(
         map_batches(labelled, partial_sums, "lang string, vector array<long>")
         .select("lang", F.posexplode("vector").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"].alias("vector"))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
     )
+
+
+def _collect_profiles(vectors: DataFrame) -> LanguageProfiles:
+    rows = vectors.select("lang", "vector").orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values; is it the right column?")
-    sums = np.array([row.vector for row in rows], float).reshape(len(rows), dimensions)
+    sums = np.array([row.vector for row in rows], float) if rows else np.zeros((0, DIMENSIONS))
     return LanguageProfiles(tuple(row.lang for row in rows), sums / np.linalg.norm(sums, axis=1, keepdims=True))
 
 

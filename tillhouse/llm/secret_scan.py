@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import document_key
-from tillhouse.llm.storage import stored
+from tillhouse.llm.storage import stored, unused_folder
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources import files
 
 PRIVATE_KEY = r"(?<=PRIVATE KEY-----\s{1,2})[A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{39,}+"
 ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?![=:/]|\w+://)[^\s"'`,;<>@]{8,}+(?:@[^\s"'.]*+(?=["'\s]|\z))?"""
@@ -61,6 +62,21 @@ class SecretFilter:
     dictionary: DataFrame
     forest: RandomForestClassificationModel | None
 
+    def save(self, location: str) -> None:
+        """Write the filter to a new folder. The dictionary comes last, and so marks it as complete."""
+        folder = unused_folder(self.dictionary.sparkSession, location)
+        if self.forest is not None:
+            self.forest.save(files.join(folder, "forest"))
+        self.dictionary.write.parquet(files.join(folder, "dictionary"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "SecretFilter":
+        """The filter that `save` wrote."""
+        dictionary = _checked(spark.read.parquet(files.join(location, "dictionary")))
+        if "forest" not in files.list_names(spark, location):
+            return cls(dictionary, None)
+        return cls(dictionary, RandomForestClassificationModel.load(files.join(location, "forest")))
+
 
 def common_words(documents: DataFrame) -> DataFrame:
     """A dictionary for the corpus: the DICTIONARY_WORDS most frequent `word`s of all its texts, seen twice or more."""
@@ -105,9 +121,7 @@ def train_secret_filter(findings: DataFrame, dictionary: DataFrame, max_examples
 
     Findings without a label or a value are ignored, and repeated ones count once.
     """
-    dictionary = stored(dictionary.select("word").where(F.length("word") <= LONGEST_WORD))
-    if dictionary.count() > DICTIONARY_WORDS:
-        raise ValueError(f"The dictionary has more than {DICTIONARY_WORDS} words")
+    dictionary = _checked(stored(dictionary.select("word").where(F.length("word") <= LONGEST_WORD)))
     label = F.col("is_secret").cast("double").alias("label")
     labelled = stored(findings.select(*CANDIDATE_COLUMNS, label).dropna(subset=["value", "label"]).distinct())
     lot = F.pmod(F.xxhash64(*CANDIDATE_COLUMNS), F.lit(max(labelled.count(), 1)))
@@ -162,6 +176,12 @@ def dictionary_coverage(values: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _checked(dictionary: DataFrame) -> DataFrame:
+    if dictionary.count() > DICTIONARY_WORDS:
+        raise ValueError(f"The dictionary has more than {DICTIONARY_WORDS} words")
+    return dictionary
+
+
 def _words(column: str) -> Column:
     """The lower-case words of a text, with names such as `apiKey` taken apart."""
     spaced = F.regexp_replace(F.coalesce(column, F.lit("")), "(?<=[a-z])(?=[A-Z])", " ")
