@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import day
 from tests.comparison import assert_same_rows, rows_of
 from tillhouse.functions.hashing import HASH_RANGE, stable_hash
+from tillhouse.functions.measures import MONEY, weighted_money_total
 from tillhouse.functions.text import folded, quoted, text_literal
 from tillhouse.operators.cleaning import fill_nulls
 from tillhouse.operators.frames import NUMBERS_PER_BLOCK, count_up
@@ -139,6 +140,12 @@ def test_rollup_weighs_copies_and_rounds_ties_away_from_zero(spark):
     assert dict(rollup.dtypes) == spec.schema(dict(table.dtypes))
 
 
+def test_no_possible_amount_loses_a_cent_in_a_total(spark):
+    amounts = spark.range(1 - 10**7, 10**7).selectExpr("id DIV 100 AS units", f"CAST(id * 0.01 AS {MONEY}) AS paid")
+    totals = amounts.groupBy("units").agg((weighted_money_total("paid", "1") - F.sum("paid")).alias("error"))
+    assert totals.where("error != 0").isEmpty()
+
+
 def test_running_totals_carry_on_across_ranges(shuffling_spark):
     amounts = [Decimal(Random(n).randrange(-500, 900)) / 100 for n in range(300)]
     table = shuffling_spark.createDataFrame(list(enumerate(amounts)), "position int, paid decimal(7,2)")

@@ -24,8 +24,11 @@ def weighted_total(column: str, weight: str) -> Column:
 
 
 def weighted_money_total(column: str, weight: str) -> Column:
-    """Like `weighted_total`, for money. It sums whole cents, which is exact and much faster than wide decimals."""
-    return F.expr(f"CAST(sum(bigint({column} * 100) * {weight}) * 0.01 AS {MONEY_TOTAL})")
+    """Like `weighted_total`, for money. It sums whole cents, which is exact and much faster than wide decimals.
+
+    A double holds an amount's seven digits with room to spare, and is the quickest way to its cents.
+    """
+    return F.expr(f"CAST(sum(bigint(rint(double({column}) * 100)) * {weight}) * 0.01 AS {MONEY_TOTAL})")
 
 
 def money_mean(amount: str, count: str) -> Column:
