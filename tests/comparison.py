@@ -75,3 +75,19 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 def rows_written(folder: Path) -> int:
     """The rows in all Parquet files below a folder, whether still in use or not."""
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def rows_shuffled(table: DataFrame) -> int:
+    """Compute the table, and return how many rows the shuffles of its plan wrote."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())

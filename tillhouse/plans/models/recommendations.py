@@ -13,11 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total
 from tillhouse.operators.baskets import basket_count, basket_members, frequent_pairs
-from tillhouse.operators.frames import count_up, spread
+from tillhouse.operators.frames import count_up
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals, top_per_group
+from tillhouse.operators.scoring import best_by_rules
 from tillhouse.operators.series import DAY
 from tillhouse.plans.models.holdout import cutoff_day, with_age
 from tillhouse.plans.star import dated_lines
@@ -67,26 +67,27 @@ def recommend_items(
         lambda: _items_by_popularity(bought, members, baskets, settings.half_life),
         lambda: _rules(members, baskets, settings),
     )
-    rules = materialize(lookup(rules, items, ITEM, "inner"))
+    base, order = F.col("share") * F.col("freshness"), [F.desc("score"), ITEM]
+    weighted = lookup(rules, items, ITEM, "inner").select("owned", ITEM, F.col("gain") * F.col("freshness"), base)
 
     # However many popular items a customer owns, the first `count` that they lack are within this depth.
-    popular = lookup(count_up(customers, F.col("items_bought") + count, "rank"), items, "rank", "inner")
-    owned = lookup(bought.select(CUSTOMER, F.col(ITEM).alias("owned")), customers, CUSTOMER)
-    suggested = lookup(spread(owned, CUSTOMER, "owned"), rules, "owned", "inner")
-    base = (F.col("share") * F.col("freshness")).alias("base")
-    boost = (F.col("gain") * F.col("freshness") / F.col("items_bought")).alias("boost")
-    scored = (
-        suggested.select(CUSTOMER, ITEM, base, boost)
-        .unionByName(popular.select(CUSTOMER, ITEM, base), allowMissingColumns=True)
-        .unionByName(bought.select(CUSTOMER, ITEM, F.lit(True).alias("is_owned")), allowMissingColumns=True)
-        .groupBy(CUSTOMER, ITEM)
-        .agg((F.max("base") + total("boost")).alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
+    ranked = lookup(count_up(customers, F.col("items_bought") + count, "rank"), items, "rank", "inner")
+    lacking = ranked.select(CUSTOMER, ITEM, base.alias("score")).join(bought, [CUSTOMER, ITEM], "left_anti")
+    rules, popular = run_together(
+        lines.sparkSession,
+        lambda: materialize(weighted.toDF("owned", "item", "weight", "base")),
+        lambda: materialize(top_per_group(lacking, [CUSTOMER], order, count).drop("place")),
     )
 
+    # Rules only raise scores, so nothing below the last of those popular items can get a place.
+    owned = bought.groupBy(CUSTOMER).agg(F.sort_array(F.collect_list(ITEM)))
+    buyers = owned.join(popular.groupBy(CUSTOMER).agg(F.min("score")), CUSTOMER).toDF("buyer", "items", "floor")
+    suggested = best_by_rules(buyers, rules, count)
+    scored = popular.union(suggested).groupBy(CUSTOMER, ITEM).agg(F.max("score").alias("score"))
+
     later = lines.where(F.col("age") < 0).select(CUSTOMER, ITEM, F.lit(True).alias("bought_later")).distinct()
     return (
-        top_per_group(scored, [CUSTOMER], [F.desc("score"), ITEM], count)
+        top_per_group(scored, [CUSTOMER], order, count)
         .join(later, [CUSTOMER, ITEM], "left")
         .select(CUSTOMER, "place", ITEM, "score", F.col("bought_later").isNotNull().alias("bought_later"))
     )
