@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.comparison import rows_of
-from tillhouse.operators.lookup import absent_from
+from tests.comparison import rows_of, rows_shuffled
+from tillhouse.operators.lookup import LOOKUP_JOINS, absent_from, sparse_lookup
 from tillhouse.queries import all_queries
 
 
@@ -76,6 +76,15 @@ def test_a_large_table_is_searched_for_a_few_keys_before_any_shuffle(spark, caps
     assert rows_of(absent) == [(-2,), (-1,)]
 
 
+@pytest.mark.parametrize("how", LOOKUP_JOINS)
+def test_a_sparse_lookup_equals_a_join_and_shuffles_few_rows(shuffling_spark, how):
+    rows = shuffling_spark.range(5000).selectExpr("id", "nullif(id DIV 2, 7) AS key")
+    table = shuffling_spark.range(-3, 20).selectExpr("int(nullif(id DIV 2, 3)) AS key", "id AS value")
+    joined = sparse_lookup(rows, table, "key", how)
+    assert rows_shuffled(joined) < 500
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("name", ["store_quantity_ma", "store_active_range", "dim_store", "item_abc_classes"])
 def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan_of(name))

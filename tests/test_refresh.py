@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import customer, item, line, store
-from tests.comparison import CONTENTS, assert_same_rows, rows_of, run_sql
+from tests.comparison import CONTENTS, assert_same_rows, rows_of, rows_written, run_sql
 from tests.stops import restarted_until_done, stopping_at_every_commit
 from tillhouse.definitions import sql_definition
 from tillhouse.plans.incremental.refresh import (
@@ -85,6 +85,19 @@ def test_stops_and_reruns_make_no_difference(small_raw, tmp_path):
     assert set(Path(tmp_path).rglob("*")) == before
 
 
+def test_a_delivery_writes_only_the_fact_and_rollup_rows_that_it_changes(make_raw, tmp_path):
+    raw = make_raw(
+        item=[item(1), item(2)],
+        store_sales=[line(n, item=1 if n % 40 else 2, on=n) for n in range(100)],
+        store_sales_delta=[line(7, on=7, quantity=5, delivery_no=1)],
+        item_delta=[item(2, "Rake", "Garden", delivery_no=1)],
+    )
+    assert_equals_a_build(refresh_warehouse(raw, raw, str(tmp_path)), raw.location, 1)
+    assert rows_written(tmp_path / "f_store_sales") == 100 + (1 + 3) + 2  # New rows, then hidden keys.
+    for rollup in ("a_store_sales_item_lvl", "a_store_sales_customer_lvl"):
+        assert rows_written(tmp_path / rollup) == 100 + 1 + 1
+
+
 def test_the_summary_of_a_refresh(small_raw):
     summary = {row[1]: row[2:] for row in rows_of(warehouse_refresh(small_raw.spark, small_raw.location))}
     assert set(summary) == set(CONTENTS)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import day, line, write_rows
-from tests.comparison import rows_of
+from tests.comparison import rows_of, rows_shuffled
 from tests.stops import restarted_until_done, stopping_at_every_commit
 from tillhouse.sources import files
 from tillhouse.sources.parquet import read_table, write_table
@@ -161,6 +161,25 @@ def test_compaction_changes_no_row_and_frees_folders(table, rows):
     assert rows_of(table.spark.read.parquet(*table.superseded_folders()), "units") == [(1,), (2,), (5,)]
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_hiding_affects_only_earlier_rows_and_ends_with_compaction(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    table = VersionedTable(spark, str(tmp_path / "units"), {"ticket": "bigint", "item": "bigint"}, "ticket % 2")
+    table.commit(spark.range(2000).selectExpr("id AS ticket", "nullif(id, 4) AS item"))
+    first_files = set(table.read().inputFiles())
+    table.commit(spark.sql("SELECT 1L AS ticket, 2L AS item"), hiding=[spark.range(2).toDF("ticket")])
+    hiding = [spark.range(3, 4).toDF("ticket"), spark.range(2, 3).toDF("item")]
+    table.commit(spark.sql("SELECT 0L AS ticket, 2L AS item"), hiding=hiding)
+    table.commit(spark.sql("SELECT 3L AS ticket, 2L AS item"))
+
+    table, expected = reopened(table), [(0, 2), (3, 2), (4, None), *((n, n) for n in range(5, 2000))]
+    assert rows_of(table.read()) == expected
+    assert first_files < set(table.read().inputFiles()) and len(table.superseded_folders()) == 1
+    assert rows_shuffled(table.read()) < 100
+    table.compact()
+    assert rows_of(spark.read.parquet(*reopened(table).read().inputFiles())) == expected
+
+
 def test_text_is_published_whole_and_once(spark, tmp_path):
     location = str(tmp_path / "notes" / "first.json")
     files.publish_text(spark, location, "café")

@@ -7,9 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import fits_broadcast, is_plain_scan
+from tillhouse.sources.sizes import estimated_bytes, fits_broadcast, is_plain_scan
 
 # Hot keys are spotted in a sample. The sample decides where rows go, never which rows match.
 HOT_KEY_SAMPLE = 0.01
@@ -18,6 +19,10 @@ MIN_SAMPLED_ROWS = 20
 # Pieces of hot keys land on partitions at random, so they must be small for the load to even out.
 PIECES_PER_PARTITION = 16
 
+# A screen has a 64-bit word for so many bytes of its table, which is a few keys, and never more words than this.
+BYTES_PER_SCREEN_WORD = 16
+MAX_SCREEN_WORDS = 2**19
+
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -49,6 +54,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted_rows.drop(*hot.columns).join(salted_table.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` that few of the stored `rows` match. The others aren't shuffled, even if the table is large."""
+    keys, table = [on] if isinstance(on, str) else list(on), measured(table)
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    suspects, others = screen(rows, table, keys)
+    joined = lookup(suspects, table, keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+
+
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split rows into those whose `keys` the table may have and those that it surely lacks.
+
+    The screen is a broadcast Bloom filter of bounded size. Beyond some ten million keys it lets most rows through.
+    """
+    words = min(estimated_bytes(table) // BYTES_PER_SCREEN_WORD + 1, MAX_SCREEN_WORDS)
+    code = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"pmod(shiftright({code}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
+    wanted = table.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(filled), passes, "left_semi"), rows.join(F.broadcast(filled), passes, "left_anti")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys` a table lacks that may be far larger than they are. Neither side repeats keys.
 

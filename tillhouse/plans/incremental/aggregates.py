@@ -6,18 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup, measured
+from tillhouse.operators.lookup import measured, sparse_lookup
 from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY, days_between, moving_averages, on_calendar
 from tillhouse.plans.incremental.deliveries import DELIVERY, pending_rows
-from tillhouse.plans.incremental.fact import (
-    STORE_DAY,
-    change_log,
-    fact_around,
-    fact_periods,
-    merge_tickets,
-    stored_fact,
-)
+from tillhouse.plans.incremental.fact import STORE_DAY, change_log, fact_around, merge_tickets, stored_fact
 from tillhouse.plans.star import CUSTOMER, ITEM, STORE, Dimension
 from tillhouse.plans.warehouse.fact import COPIES, FACT_SCHEMA, fact_lines
 from tillhouse.plans.warehouse.moving_averages import (
@@ -76,7 +69,7 @@ def refresh_store_rollup(raw: RawLayer, folder: str) -> VersionedTable:
     fact, rollup = stored_fact(raw.spark, folder), load_store_rollup(raw, folder)
     if rollup.progress != fact.progress:
         touched = _touched_between(rollup, fact, folder)
-        rows = lookup(fact_around(fact, touched), touched, STORE_DAY, "left_semi")
+        rows = sparse_lookup(fact_around(fact, touched), touched, STORE_DAY, "left_semi")
         restated = roll_up(rows, STORE_DAILY).withColumn("is_restated", F.lit(True))
         rollup.upsert(restated, STORE_DAY, fact.progress, stale=touched)
     return rollup
@@ -98,18 +91,18 @@ def refresh_store_series(raw: RawLayer, folder: str) -> VersionedTable:
 def refresh_member_rollup(dimension: Dimension, raw: RawLayer, folder: str) -> VersionedTable:
     """Bring the daily item or customer rollup level with the stored fact.
 
-    These rollups are nearly as long as the fact and are partitioned by its periods. Only the days and
-    members that deliveries have touched are rolled up again.
+    These rollups are nearly as long as the fact, and a delivery touches few of a period's rows. Only those
+    days and members are rolled up again and appended, and their old rows are hidden.
     """
     fact, spec = stored_fact(raw.spark, folder), DAILY_ROLLUPS[dimension]
     location = files.join(folder, ROLLUP_TABLES[dimension])
-    rollup = VersionedTable(raw.spark, location, spec.schema(FACT_SCHEMA), fact_periods(fact))
+    rollup = VersionedTable(raw.spark, location, spec.schema(FACT_SCHEMA))
     if not rollup.exists:
         rollup.commit(roll_up(fact.read(), spec), progress=fact.progress)
     elif rollup.progress != fact.progress:
         touched = _touched_between(rollup, fact, folder, spec.group)
-        rows = lookup(fact_around(fact, touched), touched, spec.group, "left_semi")
-        rollup.upsert(roll_up(rows, spec), spec.group, fact.progress, stale=touched)
+        rows = sparse_lookup(fact_around(fact, touched), touched, spec.group, "left_semi")
+        rollup.commit(roll_up(rows, spec), progress=fact.progress, hiding=[touched])
     return rollup
 
 

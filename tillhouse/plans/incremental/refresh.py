@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.defaults import UNKNOWN, UNKNOWN_KEY, key_or_unknown
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import count_up, union_all
-from tillhouse.operators.lookup import lookup, measured
+from tillhouse.operators.lookup import lookup, measured, sparse_lookup
 from tillhouse.operators.versions import keep_greatest
 from tillhouse.plans.incremental.aggregates import refresh_aggregates
 from tillhouse.plans.incremental.deliveries import DELIVERY, delivery_numbers
@@ -31,6 +31,7 @@ from tillhouse.sources import files
 from tillhouse.sources.partitioning import Layout
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.versioned import VersionedTable
 
 # Every generated key ever given is kept here. The small dimensions hold only those in use.
@@ -136,12 +137,17 @@ def _revised_items(held: DataFrame, delivered: DataFrame, keys: KeyTables) -> Da
 def _merge_into_fact(
     fact: VersionedTable, log: VersionedTable, delivered: DataFrame, revised: DataFrame | None, number: int
 ) -> None:
-    """In one commit, replace the delivered tickets and restate the other sales of the `revised` items."""
-    tickets = measured(delivered.select(TICKET).distinct())
-    changes, added, partitions = ticket_changes(fact.read(), delivered), delivered.drop(DELIVERY), set()
+    """In one commit, replace the delivered tickets and restate the other sales of the `revised` items.
+
+    An item's sales lie in all periods, so the old rows are hidden and no partition is rewritten.
+    """
+    stored, tickets = fact.read(), measured(delivered.select(TICKET).distinct())
+    changes, added, hiding = ticket_changes(stored, delivered), delivered.drop(DELIVERY), []
     if revised is not None:
-        partitions.update(fact.partitions_of(lookup(fact.read(), revised, ITEM.line_key, "left_semi")))
-        sold = lookup(fact.read(partitions), revised, ITEM.line_key, "inner")
+        hiding.append(revised.select(ITEM.line_key))
+        sold = sparse_lookup(stored, revised, ITEM.line_key, "inner")
+        if not fits_broadcast(tickets):
+            sold = materialize(sold)
         # A line had a fact row for each of its item's old rows, and now has one.
         lines = materialize(
             lookup(sold, tickets, TICKET, "left_anti")
@@ -154,11 +160,8 @@ def _merge_into_fact(
 
     if not log.reflects(number):
         log.commit(changes, progress=number)
-    partitions.update(fact.partitions_of(log.read().where((F.col(DELIVERY) == number) & (F.col("gained") < 0))))
-    kept = lookup(fact.read(partitions), tickets, TICKET, "left_anti")
-    if revised is not None:
-        kept = lookup(kept, revised, ITEM.line_key, "left_anti")
-    fact.commit(kept.unionByName(added), partitions, number)
+    lost = log.read().where((F.col(DELIVERY) == number) & (F.col("gained") < 0))
+    fact.commit(added, progress=number, hiding=[tickets.join(lost, TICKET, "left_semi"), *hiding])
 
 
 def refresh_summary(warehouse: Warehouse) -> DataFrame:

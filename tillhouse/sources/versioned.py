@@ -9,6 +9,9 @@ folders that make up the table:
 
 Until its commit file exists a change has no effect, and nothing is ever deleted. A table has one
 writer at a time.
+
+A change to a few rows in many partitions needn't rewrite them: it can hide the old rows by their keys and
+append the new ones. Reads skip hidden rows, and `compact` leaves them behind.
 """
 
 import json
@@ -21,14 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
+from tillhouse.operators.lookup import screen
 from tillhouse.sources import files
 from tillhouse.sources.parquet import Schema, ddl, empty_table, write_table
+from tillhouse.sources.sizes import fits_broadcast
 
 logger = logging.getLogger(__name__)
 
 PARTITION = "part"
 SOLE_PARTITION = "all"
 
+# The commit that wrote a row or hid a key. Rows lack it if nothing was hidden when they were written.
+VERSION = "_version"
+
 # All that a table's folder may hold: besides its own, a stream's checkpoint and a patched table's patches.
 PATCHES = "patches"
 OWN_FOLDERS = frozenset({"data", "commits", "checkpoint", PATCHES})
@@ -36,7 +44,10 @@ OWN_FOLDERS = frozenset({"data", "commits", "checkpoint", PATCHES})
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: its layout, its folders by partition, and what the writer noted with them."""
+    """A table's state: its layout, its folders by partition, and what the writer noted with them.
+
+    `hidden` has the folder of the hidden keys for each list of key columns, joined by commas.
+    """
 
     schema: dict[str, str]
     partitioning: str | None
@@ -45,6 +56,7 @@ class Commit:
     latest_folders: list[str] = field(default_factory=list)
     progress: int | None = None
     notes: dict[str, str] = field(default_factory=dict)
+    hidden: dict[str, str] = field(default_factory=dict)
 
 
 def latest_commit(spark: SparkSession, location: str) -> Commit | None:
@@ -54,6 +66,17 @@ def latest_commit(spark: SparkSession, location: str) -> Commit | None:
     return Commit(**json.loads(files.read_text(spark, files.join(commits, names[-1])))) if names else None
 
 
+def _not_hidden(rows: DataFrame, hidden: DataFrame) -> DataFrame:
+    """The rows whose keys weren't hidden after they were written."""
+    keys, marks = hidden.columns[:-1], hidden.toDF(*(f"_hidden_{name}" for name in hidden.columns))
+    is_hidden = [F.col(key) == F.col(f"_hidden_{key}") for key in keys]
+    is_hidden.append(F.coalesce(VERSION, F.lit(-1)) < F.col(f"_hidden_{VERSION}"))
+    if fits_broadcast(hidden):
+        return rows.join(F.broadcast(marks), is_hidden, "left_anti")
+    suspects, others = screen(rows, hidden, keys)
+    return others.union(suspects.join(marks, is_hidden, "left_anti"))
+
+
 class VersionedTable:
     """The table at `location` as of its latest commit.
 
@@ -109,11 +132,17 @@ class VersionedTable:
         """The rows of the given partitions, or of all. Later commits don't affect the result."""
         by_partition = self._head.folders
         names = by_partition if partitions is None else partitions
-        return self._read_folders([folder for name in names for folder in by_partition.get(name, [])])
+        folders = [folder for name in names for folder in by_partition.get(name, [])]
+        if not self._head.hidden:
+            return self._read_folders(folders, self.schema)
+        rows = self._read_folders(folders, {**self.schema, VERSION: "int"})
+        for columns in self._head.hidden:
+            rows = _not_hidden(rows, self._hidden_keys(columns.split(",")))
+        return rows.drop(VERSION)
 
     def last_written(self) -> DataFrame:
         """The rows that were passed to the latest `commit`."""
-        return self._read_folders(self._head.latest_folders)
+        return self._read_folders(self._head.latest_folders, self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
@@ -129,11 +158,16 @@ class VersionedTable:
         replacing: Collection[str] = (),
         progress: int | None = None,
         notes: Mapping[str, str] | None = None,
+        hiding: Sequence[DataFrame] = (),
     ) -> None:
-        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`."""
-        written = self._write(rows)
-        progress = self.progress if progress is None else progress
-        self._publish(written, replacing, latest_folders=written, progress=progress, notes=dict(notes or self.notes))
+        """In one step, empty the partitions in `replacing`, add `rows` and record `progress` and `notes`.
+
+        Each table in `hiding` has its own choice of columns, and hides the earlier rows with its non-null values.
+        """
+        hidden = self._head.hidden | {",".join(keys.columns): self._write_hidden(keys) for keys in hiding}
+        written = self._write(rows, with_version=bool(hidden))
+        progress, notes = self.progress if progress is None else progress, dict(notes or self.notes)
+        self._publish(written, replacing, latest_folders=written, progress=progress, notes=notes, hidden=hidden)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], progress: int | None = None, stale: DataFrame | None = None
@@ -153,17 +187,17 @@ class VersionedTable:
         self._publish([], self.partitions, latest_folders=[])
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders. No row changes."""
-        scattered = [name for name, folders in self._head.folders.items() if len(folders) > 1]
+        """Rewrite the partitions that appends have scattered, or all if rows are hidden. No row changes."""
+        scattered = [name for name, folders in self._head.folders.items() if len(folders) > 1 or self._head.hidden]
         if scattered:
-            self._publish(self._write(self.read(scattered)), scattered)
+            self._publish(self._write(self.read(scattered)), scattered, hidden={})
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier commits and abandoned runs that the table no longer uses.
 
         They are safe to remove once every query that opened an earlier version has ended.
         """
-        in_use = set(self._head.latest_folders).union(*self._head.folders.values())
+        in_use = set(self._head.latest_folders).union(self._head.hidden.values(), *self._head.folders.values())
         return [
             self._path(folder)
             for write in files.list_names(self.spark, self._path())
@@ -183,13 +217,29 @@ class VersionedTable:
         names = files.list_names(self.spark, self._path(write))
         return [files.join(write, name) for name in names if name.startswith(f"{PARTITION}=")]
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._path, folders))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write, rows = f"{self.version + 1:010d}-{uuid.uuid4().hex}", rows.selectExpr(*map(quoted, self.schema))
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).parquet(*map(self._path, folders))
+
+    def _hidden_keys(self, columns: Sequence[str]) -> DataFrame:
+        folder = self._head.hidden.get(",".join(columns))
+        schema = {**{name: self.schema[name] for name in columns}, VERSION: "int"}
+        return self._read_folders([folder] if folder else [], schema)
+
+    def _new_write(self) -> str:
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex}"
+
+    def _write_hidden(self, keys: DataFrame) -> str:
+        folder = files.join(self._new_write(), f"{PARTITION}=hidden")
+        both = self._hidden_keys(keys.columns).union(keys.withColumn(VERSION, F.lit(self.version + 1)))
+        write_table(both.groupBy(*keys.columns).agg(F.max(VERSION).alias(VERSION)), self._path(folder))
+        return folder
+
+    def _write(self, rows: DataFrame, with_version: bool = False) -> list[str]:
+        write, rows = self._new_write(), rows.selectExpr(*map(quoted, self.schema))
+        if with_version:
+            rows = rows.withColumn(VERSION, F.lit(self.version + 1))
         if self.partitioning:
             write_table(rows.withColumn(PARTITION, self._partition), self._path(write), PARTITION)
         else:
