@@ -8,9 +8,10 @@ import pytest
 from tests.builders import customer, date_key, day, item, line
 from tests.comparison import CONTENTS, assert_matches_definition, rows_of
 from tests.stops import STOP_MESSAGE, Stopped, restarted_until_done, stopping_at_every_commit
+from tillhouse.operators.rollup import roll_up
 from tillhouse.plans.warehouse.build import build_warehouse
 from tillhouse.plans.warehouse.erasure import STAGING_FOLDER, customer_erasure, erase_lapsed_customers
-from tillhouse.plans.warehouse.tables import Warehouse
+from tillhouse.plans.warehouse.tables import FACT_TABLE, ROLLUP_TABLES, Warehouse
 
 # The last sale is on day 500, so a last contact on day 135 is just recent enough.
 LAST_SALES = {1: 500, 2: 135, 3: 134, 4: 10, 5: None, 9: 20}
@@ -57,6 +58,27 @@ def test_erasure_through_stops_equals_a_build_without_the_customers(make_raw, tm
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_only_anonymous_sales_are_rolled_up_again(make_raw, shuffling_spark, tmp_path):
+    def sales(erased=()) -> list[dict]:
+        visits = [(0, 1), (0, 2), (0, 2), (0, 3), (0, None), (1, 2), (1, 3), (2, 3), (2, 1), (3, None), (500, 1)]
+        return [line(n, n % 2, None if who in erased else who, on=on) for n, (on, who) in enumerate(visits)]
+
+    def counted_roll_up(rows, spec):
+        rolled_up.append(rows.count())
+        return roll_up(rows, spec)
+
+    raw, rolled_up = make_raw(store_sales=sales()), []
+    warehouse = Warehouse(raw.spark, str(tmp_path))
+    build_warehouse(raw, warehouse)
+    with patch("tillhouse.plans.warehouse.erasure.roll_up", counted_roll_up):
+        assert erase_lapsed_customers(shuffling_spark, warehouse.location) == 2
+
+    assert rolled_up == [8]
+    without_them = make_raw(store_sales=sales({2, 3})).location
+    for name in (FACT_TABLE, *ROLLUP_TABLES.values()):
+        assert_matches_definition(warehouse.read(name), without_them, CONTENTS[name])
+
+
 def test_the_summary_of_an_erasure(spark, make_raw):
     summary = {row[0]: row[1:] for row in rows_of(customer_erasure(spark, make_raw(**extract()).location))}
     assert summary["f_store_sales"] == (14, 14, 26, None)

@@ -82,10 +82,14 @@ def sum_measures(rows: DataFrame, spec: RollupSpec, weight: str = "1") -> DataFr
     """The weighted count and sums of each group, and its unweighted number of `_rows`."""
     types = dict(rows.dtypes)
     count = weighted_total(f"isnotnull({spec.counted})", weight).alias(spec.count_column)
-    sums = [
-        (weighted_money_total if types[name] == MONEY else weighted_total)(name, weight).alias(column)
-        for name, column in zip(spec.measures, spec.sum_columns)
-    ]
+
+    def summed(name: str) -> Column:
+        if types[name] != MONEY:
+            return weighted_total(name, weight)
+        # Without weights, Spark itself sums such narrow decimals as cents.
+        return F.sum(name) if weight == "1" else weighted_money_total(name, weight)
+
+    sums = [summed(name).alias(column) for name, column in zip(spec.measures, spec.sum_columns)]
     return rows.groupBy(*spec.group).agg(F.count("*").alias("_rows"), count, *sums)
 
 

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.defaults import UNKNOWN_KEY
 from tillhouse.functions.measures import total
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import sparse_lookup
 from tillhouse.operators.members import unreferenced_members
 from tillhouse.operators.rollup import roll_up
 from tillhouse.operators.series import DAY
-from tillhouse.plans.star import CUSTOMER, DATE, with_sale_date
+from tillhouse.plans.star import CUSTOMER, DATE, ITEM, STORE, Dimension, with_sale_date
 from tillhouse.plans.warehouse.build import UNITS_COLUMNS, scratch_warehouse
 from tillhouse.plans.warehouse.dimensions import conformed
 from tillhouse.plans.warehouse.rollups import DAILY_ROLLUPS
 from tillhouse.plans.warehouse.tables import FACT_TABLE, ROLLUP_TABLES, WAREHOUSE_SCHEMAS, Warehouse
-from tillhouse.session import run_concurrently
+from tillhouse.session import run_concurrently, run_together
 from tillhouse.sources import files
 from tillhouse.sources.parquet import empty_table
 from tillhouse.sources.raw import RawLayer
@@ -88,20 +88,42 @@ def _build_mark(warehouse: Warehouse) -> list[str]:
     return files.list_names(warehouse.spark, warehouse.path(DATE.warehouse_name))
 
 
+def _recounted_rollup(dimension: Dimension, warehouse: Warehouse, merging: DataFrame) -> DataFrame:
+    """The store or item rollup once the customers of the `merging` fact rows count as one. Nothing else changes."""
+    rollup, group = warehouse.read(ROLLUP_TABLES[dimension]), DAILY_ROLLUPS[dimension].group
+    lost = merging.select(*group, CUSTOMER.line_key).distinct().groupBy(*group).agg((F.count("*") - 1).alias("lost"))
+    marked = sparse_lookup(rollup, lost.where("lost > 0"), group)
+    return marked.withColumn(CUSTOMER_COUNT, F.col(CUSTOMER_COUNT) - F.zeroifnull("lost")).select(*rollup.columns)
+
+
+def _customer_rollup(warehouse: Warehouse, erased: DataFrame, unknown_sales: DataFrame) -> DataFrame:
+    """The customer rollup without the erased customers. Only the unknown customer's days are rolled up again."""
+    rollup = warehouse.read(ROLLUP_TABLES[CUSTOMER]).where(F.col(CUSTOMER.line_key) != UNKNOWN_KEY)
+    kept = sparse_lookup(rollup, erased.toDF(CUSTOMER.line_key), CUSTOMER.line_key, "left_anti")
+    return roll_up(unknown_sales, DAILY_ROLLUPS[CUSTOMER]).unionByName(kept)
+
+
 def _stage(warehouse: Warehouse, erased: DataFrame) -> None:
     spark, staging, fact = warehouse.spark, _staging(warehouse), warehouse.read(FACT_TABLE)
-    marked = lookup(fact, erased.toDF(CUSTOMER.line_key).withColumn("stand_in", F.lit(UNKNOWN_KEY)), CUSTOMER.line_key)
-    anonymous = marked.withColumn(CUSTOMER.line_key, F.coalesce("stand_in", CUSTOMER.line_key))
-    staging.write(FACT_TABLE, anonymous.select(*fact.columns))
+    stand_ins = erased.toDF(CUSTOMER.line_key).withColumn("stand_in", F.lit(UNKNOWN_KEY))
+    marked, new_key = sparse_lookup(fact, stand_ins, CUSTOMER.line_key), F.coalesce("stand_in", CUSTOMER.line_key)
+    anonymous, merging = marked.withColumn(CUSTOMER.line_key, new_key), marked.where(new_key == UNKNOWN_KEY)
+    run_together(
+        spark,
+        lambda: staging.write(FACT_TABLE, anonymous.select(*fact.columns)),
+        lambda: staging.write(ROLLUP_TABLES[STORE], _recounted_rollup(STORE, warehouse, merging)),
+        lambda: staging.write(ROLLUP_TABLES[ITEM], _recounted_rollup(ITEM, warehouse, merging)),
+    )
 
     # The unknown customer may get their first sales.
     fact, held, audit = staging.read(FACT_TABLE), *map(warehouse.read, (CUSTOMER.warehouse_name, CUSTOMER.audit_name))
-    unknown = CUSTOMER.sold_keys(fact.where(F.col(CUSTOMER.line_key) == UNKNOWN_KEY))
+    unknown_sales = fact.where(F.col(CUSTOMER.line_key) == UNKNOWN_KEY)
+    unknown = CUSTOMER.sold_keys(unknown_sales)
     newly_sold = materialize(unknown.subtract(held.select(CUSTOMER.key).where(F.col(CUSTOMER.key) == UNKNOWN_KEY)))
     tables = {
         CUSTOMER.warehouse_name: unreferenced_members(held, erased).union(conformed(CUSTOMER, audit, newly_sold)),
         CUSTOMER.audit_name: unreferenced_members(audit, erased.union(newly_sold)),
-        **{name: roll_up(fact, DAILY_ROLLUPS[dimension]) for dimension, name in ROLLUP_TABLES.items()},
+        ROLLUP_TABLES[CUSTOMER]: _customer_rollup(warehouse, erased, unknown_sales),
     }
     run_concurrently(spark, lambda name: staging.write(name, tables[name]), tables)
     by_date = any(name.startswith(f"{DAY}=") for name in files.list_names(spark, warehouse.path(FACT_TABLE)))
