@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.builders import customer, day, item, line, store
-from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, rows_written, run_sql
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, rows_shuffled, rows_written, run_sql
 from tests.stops import restarted_until_done, stopping_at_every_commit
 from tillhouse.definitions import sql_definition
 from tillhouse.plans.incremental.aggregates import refresh_aggregates
-from tillhouse.plans.incremental.fact import load_fact, merge_tickets, stored_fact
+from tillhouse.plans.incremental.fact import ROW_KEYS, load_fact, merge_tickets, stored_fact, ticket_changes
 from tillhouse.plans.incremental.keys import extend_product_names
 from tillhouse.plans.incremental.late_items import placeholder_report, repair_late_items
 from tillhouse.plans.incremental.members import merge_item_history, upsert_customers
@@ -120,6 +120,14 @@ def test_correcting_an_undated_ticket_rewrites_only_its_range_of_undated_lines(m
     assert rows_written(tmp_path / "f_store_sales") == 100 + 10
 
 
+def test_replaced_tickets_are_found_without_shuffling_the_stored_fact(shuffling_spark):
+    stored = shuffling_spark.range(5000).selectExpr(*(f"id AS {name}" for name in ROW_KEYS))
+    delivered = stored.where("ss_ticket_number IN (0, 4999)").selectExpr("*", "1 AS delivery_no")
+    changes = ticket_changes(stored, delivered)
+    assert rows_shuffled(changes) < 100
+    assert rows_of(changes, "ss_ticket_number", "gained") == [(0, -1), (0, 1), (4999, -1), (4999, 1)]
+
+
 @pytest.mark.parametrize(("job", "patched_rows"), [("customers", 3), ("history", 6)])
 def test_a_delivery_writes_only_the_rows_of_its_own_keys(make_raw, tmp_path, job, patched_rows):
     raw = make_raw(

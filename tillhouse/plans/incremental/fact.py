@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup, measured
+from tillhouse.operators.lookup import lookup, measured, sparse_lookup
 from tillhouse.operators.series import DAY
 from tillhouse.plans.incremental.deliveries import DELIVERY, delivery_numbers, pending_rows
 from tillhouse.plans.incremental.keys import key_tables
@@ -98,7 +98,7 @@ def ticket_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     previous = F.lag(DELIVERY).over(Window.partitionBy(TICKET).orderBy(DELIVERY))
     arrivals = delivered.select(TICKET, DELIVERY).distinct().withColumn("replaces", previous)
     placed = stored.select(*ROW_KEYS, F.lit(None).alias("came_in")).union(delivered.select(*ROW_KEYS, DELIVERY))
-    replaced = lookup(placed, arrivals, TICKET, "inner").where(F.col("came_in").eqNullSafe(F.col("replaces")))
+    replaced = sparse_lookup(placed, arrivals, TICKET, "inner").where(F.col("came_in").eqNullSafe(F.col("replaces")))
     lost = replaced.selectExpr(*ROW_KEYS, DELIVERY, "-1L AS gained")
     return lost.union(delivered.selectExpr(*ROW_KEYS, DELIVERY, "1L"))
 

@@ -91,7 +91,7 @@ def apply_deliveries(
     """
     spark, fact = raw.spark, load_fact(raw, folder, layout, KEY_SUBFOLDER)
     key_folder = files.join(folder, KEY_SUBFOLDER)
-    keys = key_tables(raw, key_folder)
+    keys, keyed = key_tables(raw, key_folder), None
     followers = [partial(refresh_aggregates, raw, folder)] if aggregates else []
     if fact.progress is None:
         run_together(spark, partial(load_dimensions, raw, fact.read(), keys, folder), *followers)
@@ -106,19 +106,21 @@ def apply_deliveries(
             if ITEM in delivered:
                 keys = {**keys, CATEGORY: attribute_keys(CATEGORY, delivered[ITEM], key_folder)}
                 revised = _revised_items(Warehouse(spark, folder).read(ITEM.warehouse_name), delivered[ITEM], keys)
-            rows = _fact_rows(sales.where(F.col(DELIVERY) == number), current, keys)
+            if delivered or keyed is None:
+                keyed = member_keys(current, keys)
+            rows = _fact_rows(sales.where(F.col(DELIVERY) == number), raw.calendar, keyed)
             _merge_into_fact(fact, change_log(spark, folder), rows, revised, number)
         run_together(spark, partial(level_dimensions, current, delivered, keys, folder, number), *followers)
         yield number
 
 
-def _fact_rows(lines: DataFrame, members: RawLayer, keys: KeyTables) -> DataFrame:
-    """Store the fact rows of delivered lines. Only the members that they refer to are counted and keyed."""
+def _fact_rows(lines: DataFrame, calendar: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Store the fact rows of delivered lines, given `member_keys`. Only those that they refer to are joined."""
     needed = {
         dimension: table.join(dimension.by_line_key(measured(dimension.sold_keys(lines))), dimension.line_key, "semi")
-        for dimension, table in member_keys(members, keys).items()
+        for dimension, table in members.items()
     }
-    return materialize(to_fact(lines, members.calendar, needed))
+    return materialize(to_fact(lines, calendar, needed))
 
 
 def _revised_items(held: DataFrame, delivered: DataFrame, keys: KeyTables) -> DataFrame | None:
